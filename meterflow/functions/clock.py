@@ -18,6 +18,13 @@ def moment(value: datetime | None) -> Column:
     return F.lit(value and value.isoformat()).cast("timestamp_ntz")
 
 
+def hour_index(ts: Column) -> Column:
+    """The clock hour that a time lies in, counted from 1970."""
+    # Arithmetic is three times as fast as the calendar functions, but rounds the wrong way before 1970.
+    seconds = F.unix_timestamp(ts)
+    return F.when(seconds > 0, F.floor(seconds / 3600)).otherwise(F.unix_date(day_of(ts)) * 24 + F.hour(ts))
+
+
 def day_of(ts: Column) -> Column:
     return ts.cast("date")
 
@@ -27,11 +34,6 @@ def month_of(ts: Column) -> Column:
     return F.trunc(day_of(ts), "month")
 
 
-def hour_index(ts: Column) -> Column:
-    """The clock hour that a time lies in, counted from 1970."""
-    return F.unix_date(day_of(ts)).cast("bigint") * 24 + F.hour(ts)
-
-
 def add_hours(ts: Column, hours: Column) -> Column:
     return ts + hours * F.expr("INTERVAL 1 HOUR")
 

@@ -6,7 +6,7 @@ a category that grows with the data. So that a model's size does not depend on t
 - each category's most frequent values get a code of their own, and all other values share one;
 - every building is also described by its *level*, the mean training label of its meter. Levels are a
   table that is joined to the rows and never collected;
-- a missing number takes the training mean and sets a flag.
+- a missing number takes the training mean.
 
 Everything is learned from the training rows alone.
 """
@@ -14,7 +14,7 @@ Everything is learned from the training rows alone.
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from meterflow.ml.settings import MAX_BINS
@@ -23,7 +23,9 @@ from meterflow.schemas import SERIES
 from meterflow.sources.folders import materialize
 
 # The predictor behind each position of the feature vector.
-SLOT_PREDICTORS = (*CATEGORIES, "building_id", "hour", *NULLABLE_NUMBERS, *NULLABLE_NUMBERS)
+SLOT_PREDICTORS = (*CATEGORIES, "building_id", "hour", *NULLABLE_NUMBERS)
+
+_AVERAGED = ("label", *NULLABLE_NUMBERS)
 
 
 @dataclass(frozen=True)
@@ -42,21 +44,20 @@ class Encoding:
         codes = {name: self._code(name) for name in CATEGORIES}
         usual_level = F.get(F.lit([self.mean_label, *self.meter_levels]), codes["meter"])
         filled = [F.coalesce(name, F.lit(self.means[name])) for name in NULLABLE_NUMBERS]
-        flags = [F.col(name).isNull() for name in NULLABLE_NUMBERS]
-        slots = [*codes.values(), F.coalesce(level, usual_level), F.col("hour"), *filled, *flags]
+        slots = [*codes.values(), F.coalesce(level, usual_level), F.col("hour"), *filled]
         # Single precision hides the last digits of the means, which depend on the order of summation.
         vector = array_to_vector(F.array(*[slot.cast("float") for slot in slots]))
         return vector.alias("features", metadata=self._declaration())
 
     def _code(self, category: str) -> Column:
         """The value's position among the frequent ones, from 1; 0 for any other value and for null."""
-        values = F.expr(f"array({', '.join(map(str, self.frequent[category]))})").cast("array<bigint>")
-        return F.coalesce(F.array_position(values, F.col(category).cast("bigint")), F.lit(0)).cast("int")
+        values = f"CAST(array({', '.join(map(str, self.frequent[category]))}) AS array<bigint>)"
+        return F.expr(f"int(coalesce(array_position({values}, bigint({category})), 0))")
 
     def _declaration(self) -> dict:
         """The column metadata that tells Spark ML which slots are categories."""
         nominal = [
-            {"idx": slot, "name": name, "num_vals": max(len(self.frequent[name]) + 1, 2)}
+            {"idx": slot, "name": name, "num_vals": len(self.frequent[name]) + 1}
             for slot, name in enumerate(CATEGORIES)
         ]
         numeric = [{"idx": slot} for slot in range(len(CATEGORIES), len(SLOT_PREDICTORS))]
@@ -65,36 +66,40 @@ class Encoding:
 
 def fit_encoding(rows: DataFrame) -> tuple[Encoding, DataFrame]:
     """Learn from labelled rows in one scan. Returns the encoding and the table of each series' ``level``."""
-    averaged = ("label", *NULLABLE_NUMBERS)
-    profile = materialize(
-        rows.groupBy(*CATEGORIES).agg(
-            *[F.count(name).alias(f"{name}_n") for name in averaged],
-            *[F.sum(F.col(name).cast("double")).alias(f"{name}_sum") for name in averaged],
-        )
-    )
-
-    def mean_of(name):
-        return F.coalesce(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n")), F.lit(0.0))
-
-    overall = profile.agg(F.sum("label_n").alias("n"), *[mean_of(name).alias(name) for name in averaged]).first()
-    if not overall.n:
-        raise ValueError("there are no rows to train on")
+    totals = {"combinations": "1"} | {f"{name}_n": f"count({name})" for name in _AVERAGED}
+    totals |= {f"{name}_sum": f"coalesce(sum(double({name})), 0)" for name in _AVERAGED}
+    profile = materialize(rows.groupBy(*CATEGORIES).agg(*[F.expr(f"{sql} AS {name}") for name, sql in totals.items()]))
 
-    by_frequency = Window.partitionBy("category").orderBy(F.desc("n"), "value")
-    frequent = sorted(
-        profile.unpivot(["label_n", "label_sum"], list(CATEGORIES), "category", "value")
+    by_frequency = Window.partitionBy("category").orderBy(F.desc("label_n"), "value")
+    frequent = (
+        profile.unpivot(list(totals), list(CATEGORIES), "category", "value")
         .where(F.col("value").isNotNull())
         .groupBy("category", "value")
-        .agg(F.sum("label_n").alias("n"), mean_of("label").alias("level"))
+        .agg(*[F.expr(f"sum({name}) AS {name}") for name in totals])
         .withColumn("place", F.row_number().over(by_frequency))
         .where(F.col("place") < MAX_BINS)
         .collect()
     )
+    if not frequent:
+        raise ValueError("there are no rows to train on")
+
+    # Every row has one of seven weekdays, so their totals add up to those of all rows.
+    everything = [group for group in frequent if group.category == "weekday"]
+    # Spark refuses a category with more codes than there are different rows.
+    max_codes = sum(group.combinations for group in everything)
+    coded = sorted(group for group in frequent if group.place < max_codes)
+    groups = {name: [group for group in coded if group.category == name] for name in CATEGORIES}
     encoding = Encoding(
-        row_count=overall.n,
-        mean_label=overall.label,
-        frequent={name: [row.value for row in frequent if row.category == name] for name in CATEGORIES},
-        meter_levels=[row.level for row in frequent if row.category == "meter"],
-        means={name: overall[name] for name in NULLABLE_NUMBERS},
+        row_count=sum(group.label_n for group in everything),
+        mean_label=_mean(everything, "label"),
+        frequent={name: [group.value for group in groups[name]] for name in CATEGORIES},
+        meter_levels=[_mean([group], "label") for group in groups["meter"]],
+        means={name: _mean(everything, name) for name in NULLABLE_NUMBERS},
     )
-    return encoding, profile.groupBy(*SERIES).agg(mean_of("label").alias("level"))
+    return encoding, profile.groupBy(*SERIES).agg((F.sum("label_sum") / F.sum("label_n")).alias("level"))
+
+
+def _mean(groups: list[Row], name: str) -> float:
+    """A column's mean over groups of rows; 0 if it has no values."""
+    count = sum(group[f"{name}_n"] for group in groups)
+    return sum(group[f"{name}_sum"] for group in groups) / count if count else 0.0

@@ -1,6 +1,6 @@
 """The eleven predictors of energy use, for readings and for forecast requests."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -67,7 +67,8 @@ class BuildingCoding:
         return cls(Vocabulary.fit(metered, "primary_use"), log_area)
 
     def apply(self, buildings: DataFrame) -> DataFrame:
-        return self.uses.encode(building_predictors(buildings, self.log_area), "primary_use", "primary_use")
+        chosen = building_predictors(buildings, self.log_area)
+        return materialize(self.uses.encode(chosen, "primary_use", "primary_use"))
 
 
 def building_predictors(buildings: DataFrame, log_area: bool = True) -> DataFrame:
@@ -76,39 +77,27 @@ def building_predictors(buildings: DataFrame, log_area: bool = True) -> DataFram
     return chosen.withColumn("square_feet", F.log1p("square_feet")) if log_area else chosen
 
 
-def uncoded_surroundings(
-    buildings: DataFrame, weather: DataFrame, measures: Sequence[str] = WEATHER_PREDICTORS
-) -> Surroundings:
-    """Surroundings that need no fitting, because they leave the building use as text."""
-    return Surroundings(building_predictors(buildings), materialize(repair(weather, measures)))
+def training_weather(weather: DataFrame, measures: Sequence[str] = WEATHER_PREDICTORS) -> DataFrame:
+    """Repaired weather, stored so that Spark knows its size before it decides to shuffle the readings."""
+    return materialize(repair(weather, measures).drop("is_added"))
 
 
-def training_surroundings(
-    readings: DataFrame, buildings: DataFrame, weather: DataFrame, log_area: bool = True
-) -> tuple[Surroundings, BuildingCoding]:
-    """Surroundings for the given readings, and the coding that was fitted to them."""
-
-    def coded_buildings():
-        coding = BuildingCoding.fit(readings, buildings, log_area)
-        return coding, materialize(coding.apply(buildings))
-
-    def repaired_weather():
-        return materialize(repair(weather, WEATHER_PREDICTORS))
+def scoring_weather(weather: DataFrame) -> DataFrame:
+    """Like ``training_weather``, with repeated rows averaged so that a request gets one answer."""
+    return materialize(one_row_per_time(repair(weather, WEATHER_PREDICTORS), WEATHER_PREDICTORS))
 
-    (coding, coded), repaired = concurrently(readings.sparkSession, [coded_buildings, repaired_weather])
-    return Surroundings(coded, repaired), coding
 
+def fit_surroundings(
+    readings: DataFrame, buildings: DataFrame, prepare_weather: Callable[[], DataFrame], log_area: bool = True
+) -> tuple[Surroundings, BuildingCoding]:
+    """Fit the building coding to the readings while the weather is being prepared."""
 
-def scoring_surroundings(coding: BuildingCoding, buildings: DataFrame, weather: DataFrame) -> Surroundings:
-    """Surroundings for requests. Repeated weather rows are averaged, so that a request gets one answer."""
-
-    def coded_buildings():
-        return materialize(coding.apply(buildings))
-
-    def repaired_weather():
-        return materialize(one_row_per_time(repair(weather, WEATHER_PREDICTORS), WEATHER_PREDICTORS))
+    def code_buildings():
+        coding = BuildingCoding.fit(readings, buildings, log_area)
+        return coding, coding.apply(buildings)
 
-    return Surroundings(*concurrently(buildings.sparkSession, [coded_buildings, repaired_weather]))
+    (coding, coded), weather = concurrently(readings.sparkSession, [code_buildings, prepare_weather])
+    return Surroundings(coded, weather), coding
 
 
 def is_validation(holdout_start: datetime = HOLDOUT_START) -> Column:

@@ -1,9 +1,9 @@
 """Joining large tables to keyed ones without sending a hot key to a single task."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.session import shuffle_partitions
@@ -43,8 +43,10 @@ def lookup(
         marked = side.withColumn("_key_hash", key_hash).join(salt_counts, "_key_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    # The source partition tells identical rows apart, and is the same when a lost task runs again.
-    left = salted(rows, F.spark_partition_id() % salts)
+    # A task that is run again must salt alike. That rules out random numbers, row positions and the last
+    # digits of computed doubles. The source partition is stable, and also spreads identical rows.
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind and "map<" not in kind]
+    left = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *exact), salts).cast("int"))
     right = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
@@ -54,6 +56,22 @@ def with_site(rows: DataFrame, buildings: DataFrame) -> DataFrame:
     return lookup(rows, buildings.select("building_id", "site_id"), ["building_id"])
 
 
+def add_up_by(
+    attribute: str, rows: DataFrame, buildings: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]
+) -> DataFrame:
+    """Counts and sums per keys and an ``attribute`` of the building, which is null if it is not registered.
+
+    If the register cannot be broadcast, rows are first totalled per building. The join then shuffles
+    totals instead of readings, and a building has no more of them for being hot.
+    """
+    aggregates = [aggregate.alias(name) for name, aggregate in totals.items()]
+    register = buildings.select("building_id", attribute)
+    if not is_small(register):
+        rows = rows.groupBy("building_id", *keys).agg(*aggregates)
+        aggregates = [F.sum(name).alias(name) for name in totals]
+    return rows.join(register, "building_id", "left").groupBy(attribute, *keys).agg(*aggregates)
+
+
 def upsert_by(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """A merge rule under which each changed row replaces the stored row with the same non-null keys."""
 

@@ -3,6 +3,7 @@
 from functools import partial, reduce
 from operator import add
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,5 +46,14 @@ def dense_matrix(training_rows: DataFrame) -> DataFrame:
     )
 
 
+def as_vectors(matrix: DataFrame) -> DataFrame:
+    """The matrix as ``features`` and ``label`` for a Spark ML learner, with its categories still declared."""
+    # The assembler only looks at the declarations of double columns.
+    slots = [field for field in matrix.schema if field.name not in ("ts", "label")]
+    doubles = [F.col(slot.name).cast("double").alias(slot.name, metadata=slot.metadata) for slot in slots]
+    assembler = VectorAssembler(inputCols=[slot.name for slot in slots], outputCol="features")
+    return assembler.transform(matrix.select(*doubles, "label")).select("features", "label")
+
+
 def _nominal(code: Column, name: str, size: int) -> Column:
     return code.alias(name, metadata={"ml_attr": {"type": "nominal", "name": name, "num_vals": size}})

@@ -11,11 +11,11 @@ def highest_buildings(readings: DataFrame, count: int) -> DataFrame:
     """The buildings with the highest mean reading per meter type, and the type's mean with and without each."""
     values = readings.where(F.col("meter_reading").isNotNull())
     series = values.groupBy(*SERIES).agg(F.count("*").alias("n"), F.sum("meter_reading").alias("total"))
-    series = series.withColumn("mean_reading", F.col("total") / F.col("n"))
+    series = materialize(series).withColumn("mean_reading", F.col("total") / F.col("n"))
 
     # Spark cuts each task's rows to the first few per meter type before it shuffles for this window.
     ranking = Window.partitionBy("meter").orderBy(F.desc("mean_reading"), "building_id")
-    leaders = materialize(series.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= count))
+    leaders = series.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= count)
     rest = series.join(leaders, list(SERIES), "left_anti").groupBy("meter")
     rest = rest.agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 

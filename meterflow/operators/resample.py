@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import hour_index, hour_start
-from meterflow.operators.reshape import spread
+from meterflow.operators.joins import add_up_by
+from meterflow.operators.reshape import spread, stack
 
 HOUR = 1
 DAY = 24
@@ -19,12 +20,14 @@ DAY = 24
 
 def bucket_totals(rows: DataFrame, value: str, keys: Sequence[str], grain: int) -> DataFrame:
     """The count and sum of the non-null values per group and bucket of ``grain`` hours."""
-    bucket = _round_down(hour_index(F.col("ts")), grain)
-    return rows.groupBy(*keys, bucket.alias("bucket")).agg(F.count(value).alias("n"), F.sum(value).alias("total"))
+    buckets = _with_bucket(rows, grain).groupBy(*keys, "bucket")
+    return buckets.agg(F.count(value).alias("n"), F.sum(value).alias("total"))
 
 
-def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return totals.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+def site_totals(readings: DataFrame, buildings: DataFrame, keys: Sequence[str], grain: int) -> DataFrame:
+    """The ``bucket_totals`` of readings per ``site_id`` and keys."""
+    totals = {"n": F.count("meter_reading"), "total": F.sum("meter_reading")}
+    return add_up_by("site_id", _with_bucket(readings, grain), buildings, [*keys, "bucket"], totals)
 
 
 def with_empty_buckets(buckets: DataFrame, keys: Sequence[str], grain: Column | int) -> DataFrame:
@@ -53,14 +56,10 @@ def resample(rows: DataFrame, value: str, keys: Sequence[str], grain: int, name:
 
 def hourly_and_daily(rows: DataFrame, value: str, keys: Sequence[str], name: str) -> DataFrame:
     """Resample to both grains in one scan; the column ``grain`` is 'hour' or 'day'."""
-    grain = F.when(F.col("grain") == "day", DAY).otherwise(HOUR)
-    both = (
-        bucket_totals(rows, value, keys, HOUR)
-        .withColumn("grain", F.explode(F.lit(["hour", "day"])))
-        .withColumn("bucket", _round_down(F.col("bucket"), grain))
-    )
-    groups = [*keys, "grain"]
-    return means(add_up(both, groups), groups, grain, name)
+    hours = bucket_totals(rows, value, keys, HOUR)
+    days = hours.groupBy(*keys, _round_down(F.col("bucket"), DAY).alias("bucket"))
+    both = stack({"hour": hours, "day": days.agg(F.sum("n").alias("n"), F.sum("total").alias("total"))}, "grain")
+    return means(both, [*keys, "grain"], F.when(F.col("grain") == "day", DAY).otherwise(HOUR), name)
 
 
 def by_date(daily: DataFrame) -> DataFrame:
@@ -68,5 +67,9 @@ def by_date(daily: DataFrame) -> DataFrame:
     return daily.withColumnRenamed("bucket_start", "day").withColumn("day", F.col("day").cast("date"))
 
 
-def _round_down(hour: Column, grain: Column | int) -> Column:
-    return hour - F.pmod(hour, F.lit(grain))
+def _with_bucket(rows: DataFrame, grain: int) -> DataFrame:
+    return rows.withColumn("bucket", _round_down(hour_index(F.col("ts")), grain))
+
+
+def _round_down(hour: Column, grain: int) -> Column:
+    return F.floor(hour / grain) * grain

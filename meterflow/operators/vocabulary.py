@@ -10,7 +10,7 @@ from meterflow.operators.joins import lookup
 from meterflow.operators.ordering import number_rows
 from meterflow.sources.records import from_records
 
-# Up to this many values are ranked by one top-k query; more are ranked by a distributed sort.
+# Up to this many values are ranked by one top-k query and broadcast; more are sorted and joined on the cluster.
 SMALL_VOCABULARY = 10_000
 
 
@@ -44,4 +44,6 @@ class Vocabulary:
         """Put the column's codes in ``output``. Unseen values share the code ``size``; null stays null."""
         codes = self.codes.select(F.col("value").alias(column), F.col("code").alias("_code"))
         code = F.when(F.col(column).isNotNull(), F.coalesce("_code", F.lit(self.size)))
-        return lookup(rows, codes, [column]).select(*rows.columns, "_code").withColumn(output, code).drop("_code")
+        is_short = self.size <= SMALL_VOCABULARY
+        matched = rows.join(F.broadcast(codes), column, "left") if is_short else lookup(rows, codes, [column])
+        return matched.select(*rows.columns, "_code").withColumn(output, code).drop("_code")

@@ -13,7 +13,6 @@ from meterflow.operators.joins import key_sample
 from meterflow.operators.reshape import spread
 from meterflow.operators.spans import gaps, hour_spans, span_hours
 from meterflow.schemas import MEASURES, WEATHER_KEY
-from meterflow.sources.folders import materialize
 from meterflow.sources.records import from_records
 
 # Sites that must have weather even if a table holds no row for them.
@@ -117,8 +116,7 @@ def repair(
 ) -> DataFrame:
     """Add the missing hours and fill null measures from ``site_day_fills``. Every input row stays."""
     grid = HourGrid.of(weather.select(*WEATHER_KEY, *measures), expected_sites)
-    fills = materialize(site_day_fills(grid, measures).select(*SITE_DAY, *measures))
-    sample = with_site_day(key_sample(weather))
+    fills, sample = site_day_fills(grid, measures), with_site_day(key_sample(weather))
     return patch_nulls(with_site_day(grid.completed()), fills, SITE_DAY, measures, sample).drop("month", "day")
 
 
@@ -134,7 +132,7 @@ def repair_by_date(
     grid = HourGrid.of(weather.select(*WEATHER_KEY, *measures), expected_sites)
     days = dated(grid.with_every_day()).groupBy(*site_date).agg(*mean_measures(measures))
     carried = [measure for measure in measures if measure in CARRIED_MEASURES]
-    fills = materialize(forward_fill(days, carried, groups=["site_id"], order=["date"]))
+    fills = forward_fill(days, carried, groups=["site_id"], order=["date"])
     return patch_nulls(dated(grid.completed()), fills, site_date, measures, dated(key_sample(weather))).drop("date")
 
 

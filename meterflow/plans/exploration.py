@@ -8,7 +8,6 @@ from meterflow.operators.accuracy import placed_forecasts
 from meterflow.operators.cleaning import KNOWN_FAULTS, CleaningRules, clean, history
 from meterflow.operators.folds import time_order
 from meterflow.operators.histogram import histogram
-from meterflow.operators.joins import with_site
 from meterflow.operators.ordering import first_rows
 from meterflow.operators.resample import (
     DAY,
@@ -16,7 +15,9 @@ from meterflow.operators.resample import (
     bucket_totals,
     by_date,
     hourly_and_daily,
+    means,
     resample,
+    site_totals,
     with_empty_buckets,
 )
 from meterflow.schemas import SERIES
@@ -76,8 +77,8 @@ def outlier_impact(spark: SparkSession, data_dir: str, *, rules: CleaningRules =
 def site_daily_means(spark: SparkSession, data_dir: str, *, rules: CleaningRules = KNOWN_FAULTS) -> DataFrame:
     """Each site's mean cleaned reading per day. Unregistered buildings form one site with a null id."""
     readings, buildings = read_tables(spark, data_dir, "meter_readings", "buildings")
-    sited = with_site(clean(readings, rules), buildings)
-    return by_date(resample(sited, "meter_reading", ["site_id"], DAY, "mean_reading"))
+    totals = site_totals(clean(readings, rules), buildings, [], DAY)
+    return by_date(means(totals, ["site_id"], DAY, "mean_reading"))
 
 
 def series_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:

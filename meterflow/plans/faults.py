@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import day_of, hour_start
-from meterflow.operators.joins import with_site
+from meterflow.operators.joins import add_up_by, with_site
 from meterflow.operators.outliers import highest_buildings, trim_high_values
 from meterflow.operators.spans import hour_spans, merge_spans, span_hours, with_gap_before
 from meterflow.schemas import SERIES
@@ -67,16 +67,14 @@ def false_zero_windows(spark: SparkSession, data_dir: str, *, zero_percent: int
     A day without readings says nothing either way, and does not end a period.
     """
     group = ["site_id", "meter"]
-    readings = with_site(_valued_readings(spark, data_dir), read_table(spark, data_dir, "buildings"))
-    days = (
-        readings.where(F.col("site_id").isNotNull())
-        .groupBy(*group, day_of(F.col("ts")).alias("day"))
-        .agg(F.count("*").alias("n_readings"), F.count_if(F.col("meter_reading") == 0).alias("n_zero"))
-    )
+    readings = _valued_readings(spark, data_dir).withColumn("day", day_of(F.col("ts")))
+    counts = {"n_readings": F.count("*"), "n_zero": F.count_if(F.col("meter_reading") == 0)}
+    days = add_up_by("site_id", readings, read_table(spark, data_dir, "buildings"), ["meter", "day"], counts)
     is_dead = 100 * F.col("n_zero") >= zero_percent * F.col("n_readings")
     live_days_so_far = F.count_if(~is_dead).over(Window.partitionBy(*group).orderBy("day"))
     return (
-        days.withColumn("period", live_days_so_far)
+        days.where(F.col("site_id").isNotNull())
+        .withColumn("period", live_days_so_far)
         .where(is_dead)
         .groupBy(*group, "period")
         .agg(

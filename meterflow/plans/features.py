@@ -1,6 +1,7 @@
 """The tables that models are trained on and applied to."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from meterflow.operators.cleaning import KNOWN_FAULTS, CleaningRules, clean
 from meterflow.operators.features import (
     HOLDOUT_START,
     BuildingCoding,
+    fit_surroundings,
     is_validation,
-    scoring_surroundings,
-    training_surroundings,
+    scoring_weather,
+    training_weather,
 )
 from meterflow.operators.matrix import dense_matrix
 from meterflow.schemas import READING_COLUMNS
@@ -42,8 +44,8 @@ def scoring_table(spark: SparkSession, data_dir: str, *, rules: CleaningRules =
     """Every forecast request, exactly once, with the predictors and the use codes of ``training_table``."""
     readings, buildings = read_tables(spark, data_dir, "meter_readings", "buildings")
     requests, weather = read_tables(spark, data_dir, "forecast_requests", "weather_test")
-    coding = BuildingCoding.fit(clean(readings, rules), buildings)
-    return scoring_surroundings(coding, buildings, weather).scoring_rows(requests)
+    surroundings, _ = fit_surroundings(clean(readings, rules), buildings, partial(scoring_weather, weather))
+    return surroundings.scoring_rows(requests)
 
 
 def training_matrix(spark: SparkSession, data_dir: str, *, rules: CleaningRules = KNOWN_FAULTS) -> DataFrame:
@@ -81,12 +83,12 @@ def coded_training_table(spark: SparkSession, data_dir: str, rules: CleaningRule
     """``training_table``, and the building coding that a model trained on it needs for scoring."""
     readings, buildings, weather = read_tables(spark, data_dir, "meter_readings", "buildings", "weather_train")
     kept = clean(readings, rules)
-    surroundings, coding = training_surroundings(kept, buildings, weather)
+    surroundings, coding = fit_surroundings(kept, buildings, partial(training_weather, weather))
     return surroundings.training_rows(kept), coding
 
 
 def coded_baseline_table(readings: DataFrame, data_dir: str) -> tuple[DataFrame, BuildingCoding]:
     """The baseline predictors of the given readings, and the building coding fitted to them."""
     buildings, weather = read_tables(readings.sparkSession, data_dir, "buildings", "weather_train")
-    surroundings, coding = training_surroundings(readings, buildings, weather, log_area=False)
+    surroundings, coding = fit_surroundings(readings, buildings, partial(training_weather, weather), log_area=False)
     return surroundings.baseline_rows(readings), coding

@@ -10,7 +10,6 @@ from meterflow.functions.numeric import root_mean_square
 from meterflow.operators.accuracy import check_forecasts, forecast_pairs
 from meterflow.operators.cleaning import KNOWN_FAULTS, CleaningRules, history
 from meterflow.operators.features import HOLDOUT_START, is_validation
-from meterflow.operators.joins import with_site
 from meterflow.operators.mean_models import with_mean_label
 from meterflow.operators.ordering import first_rows
 from meterflow.schemas import SERIES
@@ -24,7 +23,7 @@ def validate_forecast_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast file's RMSLE, log bias and RMSE against delivered readings: overall, per meter type and per site."""
-    series = with_site(_series_errors(spark, data_dir), read_table(spark, data_dir, "buildings"))
+    series = _series_errors(spark, data_dir).join(read_table(spark, data_dir, "buildings"), "building_id", "left")
     scopes = F.create_map(F.lit("all"), F.lit(0), F.lit("meter"), "meter", F.lit("site"), "site_id")
     return (
         series.select("*", F.explode(scopes).alias("scope", "scope_id"))

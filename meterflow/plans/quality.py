@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.numeric import total
 from meterflow.operators.cleaning import KNOWN_FAULTS, CleaningRules, history
-from meterflow.operators.joins import with_site
+from meterflow.operators.joins import add_up_by
 from meterflow.operators.narrowing import narrowing_plan, numeric_ranges
 from meterflow.operators.reshape import stack
 from meterflow.schemas import READING_KEY, SERIES, WEATHER_KEY
@@ -53,9 +53,8 @@ def cleaning_audit(spark: SparkSession, data_dir: str, *, rules: CleaningRules =
         "n_zero": kept & (value == 0),
         "n_negative": kept & (value < 0),
     }
-    series = readings.groupBy(*SERIES).agg(*[F.count_if(test).alias(name) for name, test in conditions.items()])
-    sites = with_site(series, buildings).groupBy("site_id", "meter")
-    return sites.agg(*[F.sum(name).alias(name) for name in conditions])
+    counts = {name: F.count_if(condition) for name, condition in conditions.items()}
+    return add_up_by("site_id", readings, buildings, ["meter"], counts)
 
 
 def repeated_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     buildings = read_table(spark, data_dir, "buildings")
 
     def coverage(rows, weather):
-        wanted = with_site(rows, buildings).groupBy(*WEATHER_KEY).agg(F.count("*").alias("n"))
+        wanted = add_up_by("site_id", rows, buildings, ["ts"], {"n": F.count("*")})
         offered = weather.groupBy(*WEATHER_KEY).agg(F.count("*").alias("matches"))
         n, matches = F.col("n"), F.col("matches")
         return (
@@ -103,7 +102,8 @@ def cold_start_requests(spark: SparkSession, data_dir: str, *, rules: CleaningRu
     building_history = F.sum("n_history").over(Window.partitionBy("building_id"))
     status = F.when(F.col("n_history") > 0, "known").when(building_history > 0, "new_meter").otherwise("new_building")
     requested = series.withColumn("status", status).where(F.col("n_requests") > 0)
-    return with_site(requested, buildings).withColumn("is_registered", F.col("site_id").isNotNull()).drop("site_id")
+    registered = buildings.select("building_id", F.lit(True).alias("is_registered"))
+    return requested.join(registered, "building_id", "left").fillna({"is_registered": False})
 
 
 def _per_input(spark: SparkSession, data_dir: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from meterflow.functions.clock import week_position
 from meterflow.operators.backfitting import additive_effects
 from meterflow.operators.cleaning import KNOWN_FAULTS, CleaningRules, history
-from meterflow.operators.features import uncoded_surroundings
-from meterflow.operators.joins import lookup
+from meterflow.operators.features import Surroundings, building_predictors, training_weather
+from meterflow.operators.joins import add_up_by
 from meterflow.schemas import SERIES
 from meterflow.sources.tables import read_table, read_tables
 
@@ -15,12 +15,10 @@ from meterflow.sources.tables import read_table, read_tables
 def load_shapes(spark: SparkSession, data_dir: str, *, rules: CleaningRules = KNOWN_FAULTS) -> DataFrame:
     """The typical week of each building use and meter type: mean ln(1 + reading) per weekday and hour."""
     readings, buildings = read_tables(spark, data_dir, "meter_readings", "buildings")
-    rows = lookup(history(readings, rules), buildings.select("building_id", "primary_use"), ["building_id"])
-    return (
-        rows.withColumns(week_position(F.col("ts")))
-        .groupBy("primary_use", "meter", "weekday", "hour")
-        .agg(F.count("*").alias("n"), F.avg("label").alias("mean_label"))
-    )
+    rows = history(readings, rules).withColumns(week_position(F.col("ts")))
+    totals = {"n": F.count("*"), "total": F.sum("label")}
+    shapes = add_up_by("primary_use", rows, buildings, ["meter", "weekday", "hour"], totals)
+    return shapes.withColumn("mean_label", F.col("total") / F.col("n")).drop("total")
 
 
 def additive_load_model(
@@ -68,5 +66,5 @@ def temperature_slopes(spark: SparkSession, data_dir: str, *, rules: CleaningRul
 def _with_temperature(spark: SparkSession, data_dir: str, rules: CleaningRules) -> DataFrame:
     """The usable readings that have an observed or repaired air temperature."""
     readings, buildings, weather = read_tables(spark, data_dir, "meter_readings", "buildings", "weather_train")
-    rows = uncoded_surroundings(buildings, weather, ["air_temperature"]).attach(history(readings, rules))
-    return rows.where(F.col("air_temperature").isNotNull())
+    surroundings = Surroundings(building_predictors(buildings), training_weather(weather, ["air_temperature"]))
+    return surroundings.attach(history(readings, rules)).where(F.col("air_temperature").isNotNull())

@@ -35,6 +35,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory or on disk for the length of a block. Lost partitions are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     try:
         yield rows.persist()
     finally:

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.clock import hour_start, whole_hours
 from meterflow.operators.cleaning import KNOWN_FAULTS, CleaningRules, clean
-from meterflow.operators.features import uncoded_surroundings
-from meterflow.operators.joins import upsert_by, with_site
-from meterflow.operators.resample import HOUR, bucket_totals
+from meterflow.operators.features import Surroundings, building_predictors, training_weather
+from meterflow.operators.resample import HOUR, site_totals
 from meterflow.schemas import SERIES
 from meterflow.sources.folders import output_folder
 from meterflow.sources.merge_table import MergeTable, Partitioning
 from meterflow.sources.tables import read_table, read_tables, table_path
-from meterflow.streaming.runner import AppendTable, Pace, checkpoint_path, follow_table, run
+from meterflow.streaming.runner import AppendTable, Pace, checkpoint_path, follow_table, run, run_aggregate
 
 _TRAINING_ROWS = (
     "building_id bigint, meter int, ts timestamp_ntz, site_id bigint, primary_use string, square_feet double, "
@@ -39,7 +38,8 @@ def stream_training_rows(
     The building use stays text, since its codes can only be fitted once the training rows are chosen.
     """
     folder = output_folder(spark, output_dir, "stream_training_rows")
-    surroundings = uncoded_surroundings(*read_tables(spark, data_dir, "buildings", "weather_train"))
+    buildings, weather = read_tables(spark, data_dir, "buildings", "weather_train")
+    surroundings = Surroundings(building_predictors(buildings), training_weather(weather))
     table = AppendTable(spark, table_path(folder, "training_rows"), _TRAINING_ROWS)
 
     def write_batch(readings, batch):
@@ -74,7 +74,7 @@ def stream_site_hourly_means(
         return totals.withColumn("mean_reading", F.try_divide("total", "n"))
 
     def write_batch(readings, batch):
-        totals = bucket_totals(with_site(readings, buildings), "meter_reading", ["site_id", "meter"], HOUR)
+        totals = site_totals(readings, buildings, ["meter"], HOUR)
         table.merge(batch, totals.withColumn("hour_start", hour_start(F.col("bucket"))).drop("bucket"), add_totals)
 
     stream = clean(follow_table(spark, data_dir, "meter_readings", pace), rules)
@@ -103,9 +103,5 @@ def stream_stuck_meters(
         .drop("first_ts")
     )
     table = MergeTable(spark, table_path(folder, "meter_status"), status.schema, Partitioning.by_hash("building_id"))
-
-    def write_batch(changed, batch):
-        table.merge(batch, changed, upsert_by(SERIES))
-
-    run(status, write_batch, checkpoint_path(folder, "meter_status"), pace, mode="update")
+    run_aggregate(status, SERIES, table, checkpoint_path(folder, "meter_status"), pace)
     return table.read()

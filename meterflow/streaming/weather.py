@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators.joins import upsert_by
 from meterflow.operators.weather import SITE_DAY, mean_measures, with_site_day
 from meterflow.sources.folders import output_folder
 from meterflow.sources.merge_table import MergeTable, Partitioning
 from meterflow.sources.tables import table_path
-from meterflow.streaming.runner import Pace, checkpoint_path, follow_table, run
+from meterflow.streaming.runner import Pace, checkpoint_path, follow_table, run_aggregate
 
 
 def stream_weather_day_means(
@@ -22,9 +21,5 @@ def stream_weather_day_means(
     observations = with_site_day(follow_table(spark, data_dir, "weather_test", pace))
     days = observations.groupBy(*SITE_DAY).agg(F.count("*").alias("n_rows"), *mean_measures())
     table = MergeTable(spark, table_path(folder, "weather_day_means"), days.schema, Partitioning.by_value("month"))
-
-    def write_batch(changed, batch):
-        table.merge(batch, changed, upsert_by(SITE_DAY))
-
-    run(days, write_batch, checkpoint_path(folder, "weather_day_means"), pace, mode="update")
+    run_aggregate(days, SITE_DAY, table, checkpoint_path(folder, "weather_day_means"), pace)
     return table.read()

@@ -3,8 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from meterflow.jobs.forecast import labelled_rows
+from meterflow.operators.cleaning import KNOWN_FAULTS
 from meterflow.session import build_session
+from meterflow.sources.folders import materialize
 from tests import made_up
+from tests.execution import nothing_is_small
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +16,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tests run many short queries, for which the JVM's optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving, so that any dependence on the session's zone fails a test.
         "spark.sql.session.timeZone": "America/New_York",
@@ -24,19 +30,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def no_broadcasts(spark):
-    """Makes every table count as large, as on a cluster."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with nothing_is_small(spark):
+        yield
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
-
-
-@pytest.fixture(scope="session")
-def medium_tables() -> str:
+def realistic_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -53,3 +52,9 @@ def empty_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def learnable_tables(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("learnable"), made_up.learnable_rows())
+
+
+@pytest.fixture(scope="session")
+def labelled(spark, learnable_tables):
+    """The stored training rows of the learnable tables."""
+    return materialize(labelled_rows(spark, learnable_tables, KNOWN_FAULTS)[0])

@@ -169,6 +169,19 @@ def learnable_rows() -> dict[str, list[tuple]]:
     }
 
 
+def assert_true_forecasts(forecasts: DataFrame) -> None:
+    """Each learnable request has one usable forecast, and those for known meters are close to ``true_label``."""
+    requests = learnable_rows()["forecast_requests"]
+    answers = tuples(forecasts, "row_id", "meter_reading")
+    assert [answer[0] for answer in answers] == [request[0] for request in requests]
+    assert all(0 <= value < math.inf for _, value in answers)
+
+    distinct = {(request[1:], value) for request, (_, value) in zip(requests, answers)}
+    assert len(distinct) == len(dict(distinct)) < len(requests)
+    errors = [math.log1p(value) - true_label(*key) for key, value in distinct if key[0] <= 204]
+    assert math.hypot(*errors) / math.sqrt(len(errors)) < 0.3
+
+
 def _temperature(ts: datetime) -> float:
     return 30.0 - 4 * abs(ts.month - 7)
 

@@ -1,36 +1,39 @@
-"""Every job that has a statement in a ``*_sql`` module must return exactly what DuckDB does."""
+"""Every job with a statement in the SQL module beside it must return what DuckDB does, by a plan that scales."""
 
 import importlib
-import inspect
-import pkgutil
+import importlib.util
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
-import meterflow
+from meterflow.catalog import JOBS
 from tests.comparison import assert_matches_sql
+from tests.execution import assert_scalable_plan, nothing_is_small
 
 
-def jobs_with_sql():
-    """Pair each function with the constant of the same name in the SQL module beside it."""
-    for found in pkgutil.walk_packages(meterflow.__path__, "meterflow."):
-        if found.name.endswith("_sql") and not found.name.endswith(".shared_sql"):
-            statements = importlib.import_module(found.name)
-            module = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, job in inspect.getmembers(module, inspect.isfunction):
-                if job.__module__ == module.__name__ and hasattr(statements, name.upper()) and name[0] != "_":
-                    yield pytest.param(job, getattr(statements, name.upper()), id=name)
+def statement_of(name: str) -> str | None:
+    module = f"{JOBS[name].__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
-pytestmark = pytest.mark.parametrize("job, statement", list(jobs_with_sql()))
+@pytest.fixture(scope="module", params=["realistic_tables", "awkward_tables", "empty_tables"])
+def checks(request, spark):
+    """The running check of each selected job. Small jobs mostly wait, so several are run at a time."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
 
+    def check(name):
+        result = JOBS[name](spark, data_dir)
+        assert_scalable_plan(result)
+        assert_matches_sql(result, statement_of(name), data_dir)
 
-def test_on_realistic_tables(spark, medium_tables, job, statement):
-    assert_matches_sql(job(spark, medium_tables), statement, medium_tables)
+    joins = nothing_is_small(spark) if request.param == "awkward_tables" else nullcontext()
+    with joins, ThreadPoolExecutor(4) as pool:
+        yield {test["name"]: pool.submit(check, test["name"]) for test in selected if test["checks"] == request.param}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_awkward_tables_too_large_to_broadcast(spark, no_broadcasts, awkward_tables, job, statement):
-    assert_matches_sql(job(spark, awkward_tables), statement, awkward_tables)
-
-
-def test_on_empty_tables(spark, empty_tables, job, statement):
-    assert_matches_sql(job(spark, empty_tables), statement, empty_tables)
+@pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
+def test_job_agrees_with_sql(checks, name):
+    checks[name].result()
