@@ -15,7 +15,12 @@ from meterflow.sources.tables import publish
 
 
 def exploration_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: CleaningRules = KNOWN_FAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    forecast_file: str | None = None,
+    rules: CleaningRules = KNOWN_FAULTS,
 ) -> DataFrame:
     """Write the four exploration reports as tables, and return the rows, empty rows and values of each."""
     folder = output_folder(spark, output_dir, "exploration_job")
@@ -23,7 +28,7 @@ def exploration_job(
         "cutoff_histograms": partial(cutoff_histograms, rules=rules),
         "outlier_impact": partial(outlier_impact, rules=rules),
         "temperature_profile": temperature_profile,
-        "forecast_profile": partial(forecast_profile, rules=rules),
+        "forecast_profile": partial(forecast_profile, forecast_file=forecast_file, rules=rules),
     }
 
     def written(name):

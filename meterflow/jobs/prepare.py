@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from meterflow.functions.numeric import total
 from meterflow.operators.cleaning import KNOWN_FAULTS, CleaningRules, clean
 from meterflow.operators.features import BuildingCoding
-from meterflow.operators.joins import lookup
-from meterflow.operators.narrowing import narrow
+from meterflow.operators.joins import lookup, metered
+from meterflow.operators.narrowing import narrow, numeric_ranges
 from meterflow.sources.folders import output_folder
 from meterflow.sources.tables import publish, read_table, read_tables, table_path
 
@@ -47,7 +47,10 @@ def narrow_joined_readings(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, output_dir, "narrow_joined_readings")
     readings, buildings = read_tables(spark, data_dir, "meter_readings", "buildings")
     joined = lookup(readings, buildings, ["building_id"])
-    narrowed = narrow(joined)
+    # The joined ranges are those of the readings and of the buildings they mention, so the join runs only once.
+    building_ranges = numeric_ranges(metered(buildings, readings).drop("building_id"))
+    ranges = numeric_ranges(readings).unionByName(building_ranges.withColumn("n_rows", F.lit(readings.count())))
+    narrowed = narrow(joined, ranges)
     stored = publish(narrowed.rows, folder, "joined_readings")
 
     publish(narrowed.report.coalesce(1), folder, "joined_readings_sizes")

@@ -21,9 +21,11 @@ from meterflow.schemas import SERIES
 from meterflow.session import concurrently
 from meterflow.sources.folders import read_text, write_text
 
-# Every task sends a histogram per tree node, so tasks with fewer rows than this cost more than they save.
+# Every task sends a histogram per tree node, so small tasks cost more than they save. Past a number of
+# tasks that keeps a large cluster busy, they grow instead of multiplying, as far as memory allows.
 MIN_TASK_ROWS = 100_000
 MAX_TASK_ROWS = 2_000_000
+ENOUGH_TASKS = 4_000
 # Early stopping first grows this many times its patience in trees.
 FIRST_HORIZON_PATIENCES = 5
 
@@ -175,8 +177,7 @@ def _examples(rows: DataFrame, row_count: int) -> DataFrame:
     Spark samples by position in a partition, so this is what makes a seeded fit repeatable. Equal rows
     become one with a ``weight``, or else a flood of copies would all hash to the same task.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(row_count / MIN_TASK_ROWS), cores), math.ceil(row_count / MAX_TASK_ROWS))
+    tasks = max(min(math.ceil(row_count / MIN_TASK_ROWS), ENOUGH_TASKS), math.ceil(row_count / MAX_TASK_ROWS), 2)
     content = [*PREDICTORS, "label"]
     weighted = rows.groupBy(*content, "level").agg(F.count("*").alias("weight"))
     return weighted.repartition(tasks, *content).sortWithinPartitions(*content)

@@ -1,14 +1,14 @@
 """The eleven predictors of energy use, for readings and for forecast requests."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import moment, week_position
-from meterflow.operators.joins import key_sample, lookup, with_site
+from meterflow.operators.joins import key_sample, lookup, metered, within_times
 from meterflow.operators.vocabulary import Vocabulary
 from meterflow.operators.weather import one_row_per_time, repair
 from meterflow.schemas import READING_KEY, WEATHER_KEY
@@ -39,9 +39,13 @@ class Surroundings:
         Rows without a match stay, with nulls. A row is repeated for every weather row that it matches.
         """
         housed = lookup(rows, self.buildings, ["building_id"])
-        sample = with_site(key_sample(rows), self.buildings)
+        sample = key_sample(rows).join(self.buildings, "building_id", "left")
         return lookup(housed, self.weather, WEATHER_KEY, sample=sample).withColumns(week_position(F.col("ts")))
 
+    def during(self, rows: DataFrame) -> "Surroundings":
+        """Only what is needed for the rows' span of time, so that a micro-batch does not shuffle all weather."""
+        return replace(self, weather=within_times(self.weather, rows))
+
     def training_rows(self, readings: DataFrame) -> DataFrame:
         """The predictors of each reading, and its ``label``: ln(1 + reading)."""
         return self.attach(readings).select(*READING_KEY, *DERIVED_PREDICTORS, F.log1p("meter_reading").alias("label"))
@@ -63,8 +67,7 @@ class BuildingCoding:
 
     @classmethod
     def fit(cls, readings: DataFrame, buildings: DataFrame, log_area: bool = True) -> "BuildingCoding":
-        metered = buildings.join(readings.select("building_id").distinct(), "building_id", "left_semi")
-        return cls(Vocabulary.fit(metered, "primary_use"), log_area)
+        return cls(Vocabulary.fit(metered(buildings, readings), "primary_use"), log_area)
 
     def apply(self, buildings: DataFrame) -> DataFrame:
         chosen = building_predictors(buildings, self.log_area)
@@ -78,13 +81,14 @@ def building_predictors(buildings: DataFrame, log_area: bool = True) -> DataFram
 
 
 def training_weather(weather: DataFrame, measures: Sequence[str] = WEATHER_PREDICTORS) -> DataFrame:
-    """Repaired weather, stored so that Spark knows its size before it decides to shuffle the readings."""
-    return materialize(repair(weather, measures).drop("is_added"))
+    """Repaired weather, stored so that Spark knows its size and, as it is sorted, can skip to a span of time."""
+    return materialize(repair(weather, measures).drop("is_added").sortWithinPartitions("ts"))
 
 
 def scoring_weather(weather: DataFrame) -> DataFrame:
     """Like ``training_weather``, with repeated rows averaged so that a request gets one answer."""
-    return materialize(one_row_per_time(repair(weather, WEATHER_PREDICTORS), WEATHER_PREDICTORS))
+    averaged = one_row_per_time(repair(weather, WEATHER_PREDICTORS), WEATHER_PREDICTORS)
+    return materialize(averaged.sortWithinPartitions("ts"))
 
 
 def fit_surroundings(

@@ -6,8 +6,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.clock import moment
 from meterflow.session import shuffle_partitions
 from meterflow.sources.records import from_records
+from meterflow.sources.tables import estimated_bytes
 
 KEY_SAMPLE_FRACTION = 0.01
 # A key seen fewer times than this in the sample is too small to be worth splitting.
@@ -56,6 +58,11 @@ def with_site(rows: DataFrame, buildings: DataFrame) -> DataFrame:
     return lookup(rows, buildings.select("building_id", "site_id"), ["building_id"])
 
 
+def metered(buildings: DataFrame, readings: DataFrame) -> DataFrame:
+    """The buildings that have a reading."""
+    return buildings.join(readings.select("building_id").distinct(), "building_id", "left_semi")
+
+
 def add_up_by(
     attribute: str, rows: DataFrame, buildings: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:
@@ -72,6 +79,14 @@ def add_up_by(
     return rows.join(register, "building_id", "left").groupBy(attribute, *keys).agg(*aggregates)
 
 
+def within_times(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Cut a large table down to the span of ``ts`` that the rows cover, before joining the two on it."""
+    if is_small(table):
+        return table
+    first, last = rows.agg(F.min("ts"), F.max("ts")).first()
+    return table.where(F.col("ts").between(moment(first), moment(last)))
+
+
 def upsert_by(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """A merge rule under which each changed row replaces the stored row with the same non-null keys."""
 
@@ -84,7 +99,7 @@ def upsert_by(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame
 def is_small(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(table) <= threshold
 
 
 def key_sample(rows: DataFrame) -> DataFrame:

@@ -37,26 +37,24 @@ def numeric_ranges(table: DataFrame) -> DataFrame:
     return summarize_columns(table, [], list(types), "column_name", measured)
 
 
-def narrowing_plan(table: DataFrame) -> DataFrame:
-    """One row per numeric column: the smallest type whose limits lie strictly outside its range, and the saving."""
+def narrowing_plan(ranges: DataFrame) -> DataFrame:
+    """For each of the ``numeric_ranges``, the smallest type whose limits lie strictly outside it, and the saving."""
     old_width, new_width = _width("old_type"), _width("new_type")
-    return (
-        numeric_ranges(table)
-        .withColumn("new_type", _smallest_type())
-        .select(
-            "column_name",
-            "old_type",
-            "new_type",
-            (F.col("n_rows") * old_width).alias("bytes_before"),
-            (F.col("n_rows") * new_width).alias("bytes_after"),
-            (100 * (1 - new_width / old_width)).alias("pct_saved"),
-        )
+    return ranges.withColumn("new_type", _smallest_type()).select(
+        *[name for name in ranges.columns if name not in ("n_rows", "n_null", "min_value", "max_value")],
+        "new_type",
+        (F.col("n_rows") * old_width).alias("bytes_before"),
+        (F.col("n_rows") * new_width).alias("bytes_after"),
+        (100 * (1 - new_width / old_width)).alias("pct_saved"),
     )
 
 
-def narrow(table: DataFrame) -> Narrowed:
-    """Cast the numeric columns as ``narrowing_plan`` says. Doubles lose precision; integers never do."""
-    plan = narrowing_plan(table)
+def narrow(table: DataFrame, ranges: DataFrame | None = None) -> Narrowed:
+    """Cast the numeric columns as ``narrowing_plan`` says. Doubles lose precision; integers never do.
+
+    Pass the table's ``ranges`` if there is a cheaper way to them than computing the table twice.
+    """
+    plan = narrowing_plan(numeric_ranges(table) if ranges is None else ranges)
     choices = [row.asDict() for row in plan.collect()]
     casts = {choice["column_name"]: F.col(choice["column_name"]).cast(choice["new_type"]) for choice in choices}
     return Narrowed(table.withColumns(casts), from_records(table.sparkSession, choices, plan.schema))

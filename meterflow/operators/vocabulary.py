@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from meterflow.operators.joins import lookup
 from meterflow.operators.ordering import number_rows
+from meterflow.sources.folders import replacing
 from meterflow.sources.records import from_records
 
 # Up to this many values are ranked by one top-k query and broadcast; more are sorted and joined on the cluster.
@@ -38,7 +39,7 @@ class Vocabulary:
         return cls(codes, codes.count())
 
     def save(self, path: str) -> None:
-        self.codes.write.mode("overwrite").parquet(path)
+        replacing(self.codes, path).parquet(path)
 
     def encode(self, rows: DataFrame, column: str, output: str) -> DataFrame:
         """Put the column's codes in ``output``. Unseen values share the code ``size``; null stays null."""

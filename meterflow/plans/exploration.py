@@ -21,7 +21,7 @@ from meterflow.operators.resample import (
     with_empty_buckets,
 )
 from meterflow.schemas import SERIES
-from meterflow.sources.tables import read_table, read_tables
+from meterflow.sources.tables import read_forecasts, read_table, read_tables
 
 
 def preview_readings(
@@ -100,11 +100,13 @@ def temperature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_and_daily(weather, "air_temperature", ["site_id"], "mean_temperature")
 
 
-def forecast_profile(spark: SparkSession, data_dir: str, *, rules: CleaningRules = KNOWN_FAULTS) -> DataFrame:
+def forecast_profile(
+    spark: SparkSession, data_dir: str, *, forecast_file: str | None = None, rules: CleaningRules = KNOWN_FAULTS
+) -> DataFrame:
     """The hourly and daily mean of a forecast file for the buildings whose meters gave false zeros.
 
     A model that learned those zeros shows up here as a dip over the same months of later years.
     """
-    forecasts, requests = read_tables(spark, data_dir, "prior_forecasts", "forecast_requests")
-    suspect = placed_forecasts(forecasts, requests.where(rules.is_suspect_building()))
+    requests = read_table(spark, data_dir, "forecast_requests").where(rules.is_suspect_building())
+    suspect = placed_forecasts(read_forecasts(spark, data_dir, forecast_file), requests)
     return hourly_and_daily(suspect, "meter_reading", [], "mean_forecast")

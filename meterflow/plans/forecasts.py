@@ -6,24 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import month_of, week_position
-from meterflow.functions.numeric import root_mean_square
+from meterflow.functions.numeric import total
 from meterflow.operators.accuracy import check_forecasts, forecast_pairs
 from meterflow.operators.cleaning import KNOWN_FAULTS, CleaningRules, history
 from meterflow.operators.features import HOLDOUT_START, is_validation
 from meterflow.operators.mean_models import with_mean_label
 from meterflow.operators.ordering import first_rows
 from meterflow.schemas import SERIES
-from meterflow.sources.tables import read_table, read_tables
+from meterflow.sources.folders import materialize
+from meterflow.sources.tables import read_forecasts, read_table, read_tables
 
 
-def validate_forecast_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_forecast_file(spark: SparkSession, data_dir: str, *, forecast_file: str | None = None) -> DataFrame:
     """One row that says whether the forecast file answers every request exactly once with a usable value."""
-    return check_forecasts(*read_tables(spark, data_dir, "prior_forecasts", "forecast_requests"))
+    forecasts = read_forecasts(spark, data_dir, forecast_file)
+    return check_forecasts(forecasts, read_table(spark, data_dir, "forecast_requests"))
 
 
-def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_accuracy(spark: SparkSession, data_dir: str, *, forecast_file: str | None = None) -> DataFrame:
     """The forecast file's RMSLE, log bias and RMSE against delivered readings: overall, per meter type and per site."""
-    series = _series_errors(spark, data_dir).join(read_table(spark, data_dir, "buildings"), "building_id", "left")
+    buildings = read_table(spark, data_dir, "buildings")
+    series = _series_errors(spark, data_dir, forecast_file).join(buildings, "building_id", "left")
     scopes = F.create_map(F.lit("all"), F.lit(0), F.lit("meter"), "meter", F.lit("site"), "site_id")
     return (
         series.select("*", F.explode(scopes).alias("scope", "scope_id"))
@@ -37,9 +40,11 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def worst_forecast_series(spark: SparkSession, data_dir: str, *, count: int = 100) -> DataFrame:
+def worst_forecast_series(
+    spark: SparkSession, data_dir: str, *, forecast_file: str | None = None, count: int = 100
+) -> DataFrame:
     """The meters that add most to the forecast file's squared log error, which is where to improve it first."""
-    series = _series_errors(spark, data_dir).select(
+    series = _series_errors(spark, data_dir, forecast_file).select(
         *SERIES,
         "n",
         F.col("squared_log_error").alias("squared_error"),
@@ -66,17 +71,25 @@ def mean_model_holdout(
     """The holdout RMSLE, per meter type and month, of predicting each meter's earlier average."""
     rows = history(read_table(spark, data_dir, "meter_readings"), rules)
     later = is_validation(holdout_start)
-    scored = with_mean_label(rows.where(later), rows.where(~later), {"series": SERIES, "meter": ("meter",)})
-    return scored.groupBy("meter", month_of(F.col("ts")).alias("month_start")).agg(
-        F.count("*").alias("n"),
-        F.count_if(~F.col("basis").eqNullSafe("series")).alias("n_cold"),
-        root_mean_square(F.coalesce("mean_label", F.lit(0.0)) - F.col("label")).alias("rmsle"),
+    # A meter's month has one prediction, so the mean and variance of its labels give its squared error.
+    months = (
+        rows.where(later)
+        .groupBy(*SERIES, month_of(F.col("ts")).alias("month_start"))
+        .agg(F.count("*").alias("n"), F.avg("label").alias("mean"), F.var_pop("label").alias("variance"))
+    )
+    scored = with_mean_label(materialize(months), rows.where(~later), {"series": SERIES, "meter": ("meter",)})
+    squared_error = F.col("n") * (F.col("variance") + (F.coalesce("mean_label", F.lit(0.0)) - F.col("mean")) ** 2)
+    return scored.groupBy("meter", "month_start").agg(
+        F.sum("n").alias("n"),
+        total(F.when(~F.col("basis").eqNullSafe("series"), F.col("n"))).alias("n_cold"),
+        F.sqrt(F.sum(squared_error) / F.sum("n")).alias("rmsle"),
     )
 
 
-def _series_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def _series_errors(spark: SparkSession, data_dir: str, forecast_file: str | None) -> DataFrame:
     """Per meter, the number of forecasts with an actual reading and the sums of their errors."""
-    pairs = forecast_pairs(*read_tables(spark, data_dir, "prior_forecasts", "forecast_requests", "late_readings"))
+    requests, deliveries = read_tables(spark, data_dir, "forecast_requests", "late_readings")
+    pairs = forecast_pairs(read_forecasts(spark, data_dir, forecast_file), requests, deliveries)
     return pairs.groupBy(*SERIES).agg(
         F.count("*").alias("n"),
         F.sum("log_error").alias("log_error"),

@@ -1,6 +1,6 @@
 """Checks of the input tables: ranges, types, keys, joins, and what cleaning removes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -27,12 +27,12 @@ WEATHER_FOR = {"meter_readings": "weather_train", "forecast_requests": "weather_
 
 def column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range and the number of nulls of every numeric column that the models' inputs have."""
-    return _per_input(spark, data_dir, numeric_ranges).drop("old_type")
+    return _input_ranges(spark, data_dir).drop("old_type")
 
 
 def narrowing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest type that holds each numeric input column, and the bytes that it would save."""
-    return _per_input(spark, data_dir, narrowing_plan)
+    return narrowing_plan(_input_ranges(spark, data_dir))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str, *, rules: CleaningRules = KNOWN_FAULTS) -> DataFrame:
@@ -106,8 +106,8 @@ def cold_start_requests(spark: SparkSession, data_dir: str, *, rules: CleaningRu
     return requested.join(registered, "building_id", "left").fillna({"is_registered": False})
 
 
-def _per_input(spark: SparkSession, data_dir: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return stack({name: report(read_table(spark, data_dir, name)) for name in MODEL_INPUTS}, "table_name")
+def _input_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stack({name: numeric_ranges(read_table(spark, data_dir, name)) for name in MODEL_INPUTS}, "table_name")
 
 
 def _repeats(table: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from meterflow.functions.clock import TIME_FORMAT, format_time, try_parse_time
+from meterflow.sources.folders import replacing
 
 # Columns that go by another name in CSV headers.
 _HEADER_NAMES = {"ts": "timestamp"}
@@ -33,16 +34,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     typed = {name: kind for name, kind in declared.items() if kind != TimestampNTZType()}
     layout = StructType([StructField(name, typed.get(name, StringType())) for name in header])
-    # Spark names a column without a heading _c<position>, and could then not verify the headers.
-    has_unnamed = any(name == f"_c{position}" for position, name in enumerate(header))
-    rows = spark.read.options(**options, mode="FAILFAST", enforceSchema=has_unnamed).schema(layout).csv(path)
+    rows = spark.read.options(**options, mode="FAILFAST", enforceSchema=False).schema(layout).csv(path)
     return rows.select(*[_decoded(field, path).alias(field.name) for field in schema])
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files that ``read_csv`` reads back unchanged, replacing earlier output."""
     encoded = rows.select(*[_encoded(field).alias(_header_name(field)) for field in rows.schema])
-    encoded.write.options(**_DIALECT, emptyValue="").mode("overwrite").csv(path)
+    replacing(encoded, path).options(**_DIALECT, emptyValue="").csv(path)
 
 
 def _header_name(field: StructField) -> str:

@@ -1,11 +1,12 @@
 """Locations on the cluster's shared file system, and small text files in them."""
 
 import logging
+import re
 import tempfile
 import uuid
 from posixpath import join
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +59,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(scratch.path)
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the earlier output at ``path``. Anything else found there is an error and is kept."""
+    files, location = _locate(rows.sparkSession, path)
+    # Names that start with none of '_', '.' and 'part-'.
+    _, foreign = _locate(rows.sparkSession, join(glob_escape(path), "{[^p_.],p[^a],pa[^r],par[^t],part[^-]}*"))
+    if files.isFile(location) or files.globStatus(foreign):
+        raise FileExistsError(f"{path} is not the output of an earlier run")
+    return rows.write.mode("overwrite")
+
+
+def glob_escape(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)

@@ -12,10 +12,16 @@ from meterflow.functions.clock import day_of, month_of
 from meterflow.session import cached
 from meterflow.sources.folders import Scratch, list_names, read_text, write_text
 from meterflow.sources.records import from_records
+from meterflow.sources.tables import estimated_bytes
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Below this size, daily partitions would hold only tiny files.
+MONTHLY_UP_TO_BYTES = 8 * 2**30
+
 _PERIODS = {"month": month_of, "day": day_of}
+_MARKERS = "_merges"
+_PARTITIONING = "partitioning"
 
 
 @dataclass(frozen=True)
@@ -58,6 +64,22 @@ class MergeTable:
         for batch in staged - self.batches:
             self._publish(batch, self._read_staged(read_text(spark, self._marker(f"{batch}.staged"))))
 
+    @classmethod
+    def by_time(
+        cls, path: str, schema: StructType | str, column: str, source: DataFrame, period: str | None = None
+    ) -> "MergeTable":
+        """Open a table that is partitioned by the 'month' or 'day' of a column.
+
+        Without a ``period`` an existing table keeps its own, and a new one gets days if it is fed from
+        a large ``source``.
+        """
+        spark = source.sparkSession
+        if period is None:
+            recorded = read_text(spark, join(path, _MARKERS, _PARTITIONING))
+            by_size = "day" if estimated_bytes(source) > MONTHLY_UP_TO_BYTES else "month"
+            period = recorded.removeprefix(f"{column}_") if recorded else by_size
+        return cls(spark, path, schema, Partitioning.by_period(column, period))
+
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
         """The stored rows; with ``touched_by``, only those of the partitions that its rows belong to."""
         if not self.batches:
@@ -98,9 +120,9 @@ class MergeTable:
         self.batches.add(batch)
 
     def _check_partitioning(self) -> None:
-        recorded = read_text(self._spark, self._marker("partitioning"))
+        recorded = read_text(self._spark, self._marker(_PARTITIONING))
         if recorded is None:
-            write_text(self._spark, self._marker("partitioning"), self._partitioning.name)
+            write_text(self._spark, self._marker(_PARTITIONING), self._partitioning.name)
         elif recorded != self._partitioning.name:
             raise ValueError(f"{self._path} is partitioned by {recorded}, not by {self._partitioning.name}")
 
@@ -111,4 +133,4 @@ class MergeTable:
         return self._partitioning.value.cast("string")
 
     def _marker(self, name: str) -> str:
-        return join(self._path, "_merges", name)
+        return join(self._path, _MARKERS, name)

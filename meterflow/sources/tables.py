@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.schemas import SCHEMAS
 from meterflow.sources.csv_files import read_csv
-from meterflow.sources.folders import exists
+from meterflow.sources.folders import exists, replacing
 
 # Other file names under which these tables are commonly delivered.
 _CSV_ALIASES = {
@@ -39,7 +39,20 @@ def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"found no table {name} in {data_dir}")
 
 
+def read_forecasts(spark: SparkSession, data_dir: str, forecast_file: str | None) -> DataFrame:
+    """The forecasts in the given CSV file, such as one that a job wrote, or else the table ``prior_forecasts``."""
+    if forecast_file:
+        return read_csv(spark, forecast_file, SCHEMAS["prior_forecasts"])
+    return read_table(spark, data_dir, "prior_forecasts")
+
+
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write rows as the table ``<name>.parquet``, replacing earlier output, and read them back."""
-    rows.write.mode("overwrite").parquet(table_path(folder, name))
-    return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    replacing(rows, path).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for a scan comes from the sizes of its files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

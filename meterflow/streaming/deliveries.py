@@ -11,12 +11,12 @@ from meterflow.functions.clock import day_of
 from meterflow.functions.numeric import at_least_zero, total
 from meterflow.operators.accuracy import placed_forecasts
 from meterflow.operators.deliveries import winners
-from meterflow.operators.joins import lookup, upsert_by
-from meterflow.schemas import READING_KEY, SCHEMAS
+from meterflow.operators.joins import lookup, upsert_by, within_times
+from meterflow.schemas import READING_KEY
 from meterflow.session import cached
 from meterflow.sources.folders import materialize, output_folder
-from meterflow.sources.merge_table import MergeTable, Partitioning
-from meterflow.sources.tables import read_tables, table_path
+from meterflow.sources.merge_table import MergeTable
+from meterflow.sources.tables import read_table, read_tables, table_path
 from meterflow.streaming.runner import Pace, checkpoint_path, follow_table, run
 
 _DELIVERY = (
@@ -34,16 +34,16 @@ def stream_latest_readings(
     output_dir: str | None = None,
     *,
     pace: Pace = Pace(),
-    partition_by: str = "month",
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Keep ``latest_readings`` current: the winning delivery of each series and time, and how many it had.
 
     Every distinct message is kept in ``deliveries``, so that one sent twice is counted once.
     """
     folder = output_folder(spark, output_dir, "stream_latest_readings")
-    partitioning = Partitioning.by_period("ts", partition_by)
-    messages = MergeTable(spark, table_path(folder, "deliveries"), SCHEMAS["late_readings"], partitioning)
-    latest = MergeTable(spark, table_path(folder, "latest_readings"), _LATEST, partitioning)
+    so_far = read_table(spark, data_dir, "late_readings")
+    messages = MergeTable.by_time(table_path(folder, "deliveries"), so_far.schema, "ts", so_far, partition_by)
+    latest = MergeTable.by_time(table_path(folder, "latest_readings"), _LATEST, "ts", so_far, partition_by)
 
     def write_batch(arrived, batch):
         messages.merge(batch, arrived, lambda stored, new: stored.unionByName(new).distinct())
@@ -62,7 +62,7 @@ def stream_forecast_error(
     output_dir: str | None = None,
     *,
     pace: Pace = Pace(),
-    partition_by: str = "month",
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Keep ``daily_errors`` current: the forecast file's RMSLE per meter type and day, as actual readings arrive.
 
@@ -71,12 +71,12 @@ def stream_forecast_error(
     """
     folder = output_folder(spark, output_dir, "stream_forecast_error")
     forecasts = materialize(_log_moments(*read_tables(spark, data_dir, "prior_forecasts", "forecast_requests")))
-    by_time, by_day = (Partitioning.by_period(column, partition_by) for column in ("ts", "day"))
-    readings = MergeTable(spark, table_path(folder, "reading_errors"), _READING_ERRORS, by_time)
-    days = MergeTable(spark, table_path(folder, "daily_errors"), _DAILY_ERRORS, by_day)
+    so_far = read_table(spark, data_dir, "late_readings")
+    readings = MergeTable.by_time(table_path(folder, "reading_errors"), _READING_ERRORS, "ts", so_far, partition_by)
+    days = MergeTable.by_time(table_path(folder, "daily_errors"), _DAILY_ERRORS, "day", so_far, "month")
 
     def write_batch(arrived, batch):
-        with cached(_errors(winners(arrived), forecasts)) as errors:
+        with cached(_errors(winners(arrived), within_times(forecasts, arrived))) as errors:
             readings.merge(batch, errors, lambda stored, new: winners(stored.unionByName(new)))
             days.merge(batch, _daily_rmsle(readings.read(touched_by=errors)), upsert_by(["meter", "day"]))
 

@@ -14,7 +14,7 @@ from meterflow.operators.resample import HOUR, site_totals
 from meterflow.schemas import SERIES
 from meterflow.sources.folders import output_folder
 from meterflow.sources.merge_table import MergeTable, Partitioning
-from meterflow.sources.tables import read_table, read_tables, table_path
+from meterflow.sources.tables import read_tables, table_path
 from meterflow.streaming.runner import AppendTable, Pace, checkpoint_path, follow_table, run, run_aggregate
 
 _TRAINING_ROWS = (
@@ -43,7 +43,7 @@ def stream_training_rows(
     table = AppendTable(spark, table_path(folder, "training_rows"), _TRAINING_ROWS)
 
     def write_batch(readings, batch):
-        table.append(batch, surroundings.training_rows(readings))
+        table.append(batch, surroundings.during(readings).training_rows(readings))
 
     stream = clean(follow_table(spark, data_dir, "meter_readings", pace), rules)
     run(stream, write_batch, checkpoint_path(folder, "training_rows"), pace)
@@ -56,7 +56,7 @@ def stream_site_hourly_means(
     output_dir: str | None = None,
     *,
     pace: Pace = Pace(),
-    partition_by: str = "month",
+    partition_by: str | None = None,
     rules: CleaningRules = KNOWN_FAULTS,
 ) -> DataFrame:
     """Keep ``site_hourly_means``, the mean cleaned reading per site, meter type and hour, current.
@@ -64,9 +64,9 @@ def stream_site_hourly_means(
     The table stores each hour's count and sum beside its mean, so a late reading is simply added to them.
     """
     folder = output_folder(spark, output_dir, "stream_site_hourly_means")
-    buildings = read_table(spark, data_dir, "buildings")
-    partitioning = Partitioning.by_period("hour_start", partition_by)
-    table = MergeTable(spark, table_path(folder, "site_hourly_means"), _HOURLY_MEANS, partitioning)
+    so_far, buildings = read_tables(spark, data_dir, "meter_readings", "buildings")
+    path = table_path(folder, "site_hourly_means")
+    table = MergeTable.by_time(path, _HOURLY_MEANS, "hour_start", so_far, partition_by)
 
     def add_totals(stored, arrived):
         hours = stored.drop("mean_reading").unionByName(arrived).groupBy("site_id", "meter", "hour_start")

@@ -4,6 +4,7 @@ from unittest.mock import Mock
 import pytest
 
 from meterflow.sources import folders
+from meterflow.sources.tables import publish
 from tests.made_up import tuples
 
 
@@ -47,3 +48,12 @@ def test_text_files_are_written_once(spark, tmp_path):
         folders.write_text(spark, path, "other")
     assert folders.read_text(spark, path) == "größer"
     assert folders.list_names(spark, str(tmp_path / "notes")) == ["first"]
+
+
+@pytest.mark.parametrize("foreign", ["report.parquet", "report.parquet/notes.txt", "report.parquet/partners.csv"])
+def test_publishing_never_replaces_what_no_job_wrote(spark, tmp_path, foreign):
+    (tmp_path / foreign).parent.mkdir(exist_ok=True)
+    (tmp_path / foreign).write_text("kept")
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), str(tmp_path), "report")
+    assert (tmp_path / foreign).read_text() == "kept"
