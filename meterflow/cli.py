@@ -45,7 +45,8 @@ def build_parser() -> argparse.ArgumentParser:
         if "effort" in _parameters(job):
             command.add_argument("--effort", choices=EFFORTS, default="quick", help="model size (default: quick)")
         for option, kind, default in _options(job):
-            command.add_argument(f"--{option.replace('_', '-')}", type=kind, default=default, help=f"default: {default}")
+            flag = "--" + option.replace("_", "-")
+            command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
     return parser
 
 

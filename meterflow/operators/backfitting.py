@@ -34,7 +34,8 @@ def additive_effects(history: DataFrame, sweeps: int) -> DataFrame:
     building_effect = F.lit(0.0)
     for _ in range(sweeps):
         building_effect = _mean_residual(cells.base, cells.effects)
-        exposure = profiles.select(building_effect.alias("effect"), "counts").select("effect", F.inline("counts"))
+        exposure = profiles.select(building_effect.alias("effect"), "counts")
+        exposure = exposure.select("effect", F.posexplode("counts").alias("level", "n"))
         explained = dict(exposure.groupBy("level").agg(F.sum(F.col("n") * F.col("effect"))).collect())
         cells.refit(np.array([explained[level] for level in range(len(cells.levels))]))
 
@@ -62,7 +63,7 @@ class _Cells:
             values, positions = np.unique(cells[factor].to_numpy(), return_inverse=True)
             self._cell_levels.append(positions + len(self.levels))
             for value, n in zip(values, np.bincount(positions, self._n)):
-                self.levels.append({"level": len(self.levels), "factor": factor, "factor_value": int(value), "n": int(n)})
+                self.levels.append({"factor": factor, "factor_value": int(value), "n": int(n)})
         self.effects = np.zeros(len(self.levels))
 
     def refit(self, explained_by_buildings: np.ndarray) -> None:
@@ -76,28 +77,14 @@ class _Cells:
 
 
 def _building_profiles(rows: DataFrame, levels: list[dict]) -> DataFrame:
-    """Per building: ``n``, the ``total`` label and ``counts``, which has at most one entry per level."""
-    level_columns = []
-    for factor in CELL_FACTORS:
-        own = [level for level in levels if level["factor"] == factor]
-        values = F.lit(np.array([level["factor_value"] for level in own]))
-        level_columns.append((F.array_position(values, F.col(factor)) + (own[0]["level"] - 1)).cast("int"))
-
-    per_level = (
-        rows.select("building_id", "label", F.explode(F.array(*level_columns)).alias("level"))
-        .groupBy("building_id", "level")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("total"))
-    )
-    # Every row was counted once for each factor.
-    return per_level.groupBy("building_id").agg(
-        (F.sum("n") / len(CELL_FACTORS)).cast("bigint").alias("n"),
-        (F.sum("total") / len(CELL_FACTORS)).alias("total"),
-        F.collect_list(F.struct("level", "n")).alias("counts"),
-    )
+    """Per building: ``n``, the ``total`` label, and the ``counts`` of its rows at each level."""
+    counts = ", ".join("count_if({factor} = {factor_value})".format(**level) for level in levels)
+    totals = F.count("*").alias("n"), F.sum("label").alias("total"), F.expr(f"array({counts})").alias("counts")
+    return rows.groupBy("building_id").agg(*totals)
 
 
 def _mean_residual(base: float, effects: np.ndarray) -> Column:
     """A building's mean label, less the base and the effects of the levels that its rows have."""
-    effect_of = F.lit(effects)
-    explained = F.aggregate("counts", F.lit(0.0), lambda so_far, count: so_far + count.n * F.get(effect_of, count.level))
+    per_level = F.zip_with("counts", F.lit(effects), lambda count, effect: count * effect)
+    explained = F.aggregate(per_level, F.lit(0.0), lambda so_far, term: so_far + term)
     return (F.col("total") - explained) / F.col("n") - base

@@ -66,7 +66,7 @@ def _lines(files: DataFrame) -> DataFrame:
     """
     text = F.col("csv_text")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    split = files.select("file_id", "file_name", F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n").alias("_lines"))
+    split = files.withColumn("_lines", F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"))
     headed = split.withColumn("_header", F.transform(F.split(F.get("_lines", 0), ","), _unwrapped))
 
     required = F.filter("_header", lambda name: name.isin(*HEADER_NAMES))

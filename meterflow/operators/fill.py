@@ -20,9 +20,10 @@ def patch_nulls(
 def forward_fill(rows: DataFrame, columns: Sequence[str], groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Carry each column's last non-null value forward within its group.
 
-    ``order`` names non-null columns from coarse to fine, such as day and time, that together tell a
-    group's rows apart. A window only spans rows that differ in the finest one. What a block of such rows
-    inherits is worked out from one closing row per block, so no task ever holds a whole group.
+    ``order`` names columns from coarse to fine, such as day and time, that tell a group's rows apart.
+    Neither they nor ``groups`` may be null. A window only spans a *block* of rows that differ in the
+    finest column. What a block inherits is worked out from one closing row per block, so no task ever
+    holds a whole group.
     """
     return _last_known(rows, columns, groups, order, Window.currentRow)
 
@@ -38,10 +39,8 @@ def _last_known(
     if not coarse:
         return within_block
 
-    closing = rows.groupBy(*block).agg(
-        *[F.max_by(name, F.when(F.col(name).isNotNull(), F.col(finest))).alias(name) for name in columns]
-    )
-    opening = _last_known(closing, columns, groups, coarse, -1)
+    last_values = [F.expr(f"max_by({name}, if({name} IS NOT NULL, {finest}, null)) AS {name}") for name in columns]
+    opening = _last_known(rows.groupBy(*block).agg(*last_values), columns, groups, coarse, -1)
     opening = opening.withColumnsRenamed({name: f"_opening_{name}" for name in columns})
     inherited = {name: F.coalesce(name, f"_opening_{name}") for name in columns}
     return within_block.join(opening, block, "left").withColumns(inherited).select(*rows.columns)

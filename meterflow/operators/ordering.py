@@ -13,7 +13,7 @@ _ROW_BITS = 33
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str, start: int = 0) -> DataFrame:
-    """The first ``count`` rows with their positions. Each task keeps only its own first rows; nothing is sorted whole."""
+    """The first ``count`` rows with their positions. Each task passes on only its own first rows."""
     position = F.row_number().over(Window.orderBy(*order)) + (start - 1)
     return rows.orderBy(*order).limit(count).select(position.alias(name), "*")
 

@@ -20,34 +20,41 @@ DAY = 24
 
 def bucket_totals(rows: DataFrame, value: str, keys: Sequence[str], grain: int) -> DataFrame:
     """The count and sum of the non-null values per group and bucket of ``grain`` hours."""
-    buckets = _with_bucket(rows, grain).groupBy(*keys, "bucket")
+    buckets = with_bucket(rows, grain).groupBy(*keys, "bucket")
     return buckets.agg(F.count(value).alias("n"), F.sum(value).alias("total"))
 
 
 def site_totals(readings: DataFrame, buildings: DataFrame, keys: Sequence[str], grain: int) -> DataFrame:
     """The ``bucket_totals`` of readings per ``site_id`` and keys."""
     totals = {"n": F.count("meter_reading"), "total": F.sum("meter_reading")}
-    return add_up_by("site_id", _with_bucket(readings, grain), buildings, [*keys, "bucket"], totals)
+    return add_up_by("site_id", with_bucket(readings, grain), buildings, [*keys, "bucket"], totals)
 
 
-def with_empty_buckets(buckets: DataFrame, keys: Sequence[str], grain: Column | int) -> DataFrame:
+def with_empty_buckets(
+    buckets: DataFrame, keys: Sequence[str], grain: Column | int, covering: tuple[int, int] | None = None
+) -> DataFrame:
     """Add the buckets missing between each group's first and last, with ``n`` 0 and other values null.
 
-    ``bucket`` is replaced by the time ``bucket_start``.
+    With ``covering``, every group also reaches from the first of these two hour indexes to the second.
     """
-    step = F.lit(grain).cast("bigint")
-    until = F.coalesce(F.lead("bucket").over(Window.partitionBy(*keys).orderBy("bucket")) - step, "bucket")
-    stretched = spread(buckets, keys).withColumn("_until", until)
-    stretched = stretched.withColumn("_at", F.explode(F.sequence("bucket", "_until", step)))
-    is_given = F.col("_at") == F.col("bucket")
-    values = [F.when(is_given, F.col(name)).alias(name) for name in buckets.columns if name not in (*keys, "bucket")]
-    return stretched.select(*keys, hour_start(F.col("_at")).alias("bucket_start"), *values).fillna({"n": 0})
+    step, in_order = F.lit(grain).cast("bigint"), Window.partitionBy(*keys).orderBy("bucket")
+    start = end = F.col("bucket")
+    if covering:
+        first, last = (_round_down(F.lit(hour), grain) for hour in covering)
+        start = F.when(F.lag("bucket").over(in_order).isNull(), F.least(start, first)).otherwise(start)
+        end = F.greatest(end, last)
+    stretch = F.sequence(start, F.coalesce(F.lead("bucket").over(in_order) - step, end), step)
+
+    values = [name for name in buckets.columns if name not in (*keys, "bucket")]
+    if_given = [f"if(_at = bucket, {name}, {0 if name == 'n' else 'null'}) AS {name}" for name in values]
+    stretched = spread(buckets, keys).withColumn("_stretch", stretch).withColumn("_at", F.explode("_stretch"))
+    return stretched.selectExpr(*keys, "_at AS bucket", *if_given)
 
 
 def means(totals: DataFrame, keys: Sequence[str], grain: Column | int, name: str) -> DataFrame:
     """Turn totals into a gap-free series of ``bucket_start``, ``n`` and their mean."""
     given = totals.select(*keys, "bucket", "n", F.try_divide("total", "n").alias(name))
-    return with_empty_buckets(given, keys, grain)
+    return by_time(with_empty_buckets(given, keys, grain))
 
 
 def resample(rows: DataFrame, value: str, keys: Sequence[str], grain: int, name: str) -> DataFrame:
@@ -62,14 +69,19 @@ def hourly_and_daily(rows: DataFrame, value: str, keys: Sequence[str], name: str
     return means(both, [*keys, "grain"], F.when(F.col("grain") == "day", DAY).otherwise(HOUR), name)
 
 
+def by_time(buckets: DataFrame, name: str = "bucket_start") -> DataFrame:
+    """Show ``bucket`` as the time at which it starts."""
+    return buckets.withColumn("bucket", hour_start(F.col("bucket"))).withColumnRenamed("bucket", name)
+
+
 def by_date(daily: DataFrame) -> DataFrame:
     """Show a daily series' ``bucket_start`` as the date ``day``."""
     return daily.withColumnRenamed("bucket_start", "day").withColumn("day", F.col("day").cast("date"))
 
 
-def _with_bucket(rows: DataFrame, grain: int) -> DataFrame:
+def with_bucket(rows: DataFrame, grain: int) -> DataFrame:
     return rows.withColumn("bucket", _round_down(hour_index(F.col("ts")), grain))
 
 
-def _round_down(hour: Column, grain: int) -> Column:
+def _round_down(hour: Column, grain: Column | int) -> Column:
     return F.floor(hour / grain) * grain

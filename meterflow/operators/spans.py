@@ -1,6 +1,7 @@
-"""Stretches of consecutive hours, and the gaps between them.
+"""Stretches of consecutive hours.
 
-A *span* is a row with a group's keys and the hour indexes ``first`` and ``last``, both included.
+A *mask* holds a set of one day's hours as the low 24 bits of a number, and ``bucket`` is the hour index
+at which that day starts. A *span* is a row with the hour indexes ``first`` and ``last``, both included.
 """
 
 from collections.abc import Sequence
@@ -8,34 +9,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterflow.functions.clock import hour_index
+from meterflow.operators.resample import DAY, with_bucket
 
-_BLOCK_BITS = 5
-_BLOCK_HOURS = 1 << _BLOCK_BITS
+
+def hour_mask(condition: Column) -> Column:
+    """Aggregate a day's rows into the mask of the hours in which one meets the condition."""
+    return F.bit_or(F.when(condition, F.expr("shiftleft(1, hour(ts))")).otherwise(0))
 
 
 def hour_spans(rows: DataFrame, keys: Sequence[str], unless: Column | None = None) -> DataFrame:
     """Disjoint spans that cover the hours in which a group has a row, but none that meets ``unless``.
 
-    The hours are gathered as one bit mask per block of 32, so a task shuffles a single row for a block
-    however many rows fall in it. Spans end at block borders; ``merge_spans`` joins those that touch.
+    A task shuffles one mask for a group's day, however many rows fall in it.
     """
-    hours = rows.withColumn("_hour", hour_index(F.col("ts")))
-    bit = F.expr(f"shiftleft(1L, int(_hour & {_BLOCK_HOURS - 1}))")
-    mask = F.bit_or(bit)
+    mask = hour_mask(F.lit(True))
     if unless is not None:
-        mask = mask.bitwiseAND(F.bitwise_not(F.bit_or(F.when(unless, bit).otherwise(0))))
-    blocks = hours.groupBy(*keys, F.shiftright("_hour", _BLOCK_BITS).alias("_block")).agg(mask.alias("_mask"))
+        mask = mask - hour_mask(unless)
+    return mask_spans(with_bucket(rows, DAY).groupBy(*keys, "bucket").agg(mask.alias("hours")), keys, "hours")
+
 
-    offsets = blocks.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_HOURS - 1))))
-    starts = offsets.where("bit_get(_mask & ~shiftleft(_mask, 1), _offset) = 1")
+def mask_spans(days: DataFrame, keys: Sequence[str], mask: str) -> DataFrame:
+    """The spans of the hours in each day's mask. They end at midnight; ``merge_spans`` joins those that touch."""
+    starts = mask_hours(days, f"{mask} & ~shiftleft({mask}, 1)")
     # Adding 1 to the remaining bits flips their trailing ones and the zero that follows them.
-    remaining = F.expr("shiftright(_mask, _offset)")
+    remaining = F.expr(f"shiftright({mask}, hour)")
     length = F.bit_count(remaining.bitwiseXOR(remaining + 1)) - 1
-    first = F.col("_block") * _BLOCK_HOURS + F.col("_offset")
+    first = F.col("bucket") + F.col("hour")
     return starts.select(*keys, first.alias("first"), (first + length - 1).alias("last"))
 
 
+def mask_hours(days: DataFrame, mask: str) -> DataFrame:
+    """Repeat each day for every ``hour`` of the day in a mask, which is given as SQL."""
+    hours = days.where(f"({mask}) != 0").withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(DAY - 1))))
+    return hours.where(f"bit_get({mask}, hour) = 1")
+
+
 def span_hours() -> Column:
     return F.col("last") - F.col("first") + 1
 
@@ -51,11 +59,5 @@ def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return numbered.groupBy(*keys, "_run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_run")
 
 
-def gaps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The maximal spans of hours that lie between a group's spans."""
-    after_gap = with_gap_before(spans, keys).where(F.col("gap") > 0)
-    return after_gap.select(*keys, (F.col("first") - F.col("gap")).alias("first"), (F.col("first") - 1).alias("last"))
-
-
 def _in_order(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("first")

@@ -1,4 +1,8 @@
-"""Completing hourly weather and filling its missing measures from day means."""
+"""Completing hourly weather and filling its missing measures from day means.
+
+A weather table should cover a *grid*: every hour counted back from its latest time to no earlier than
+its earliest, for the expected sites and every other site in it.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,12 +11,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.clock import add_hours, day_of, hour_index, moment
+from meterflow.functions.clock import EPOCH, add_hours, day_of, hour_index, hour_start, moment
 from meterflow.operators.fill import forward_fill, patch_nulls
 from meterflow.operators.joins import key_sample
-from meterflow.operators.reshape import spread
-from meterflow.operators.spans import gaps, hour_spans, span_hours
+from meterflow.operators.resample import DAY, with_bucket, with_empty_buckets
+from meterflow.operators.spans import hour_mask, mask_hours, mask_spans, merge_spans, span_hours
 from meterflow.schemas import MEASURES, WEATHER_KEY
+from meterflow.sources.folders import materialize
 from meterflow.sources.records import from_records
 
 # Sites that must have weather even if a table holds no row for them.
@@ -22,118 +27,119 @@ CARRIED_MEASURES = ("cloud_coverage", "precip_depth_1_hr", "sea_level_pressure")
 # A site's day of the year, with years pooled.
 SITE_DAY = ("site_id", "month", "day")
 
+_ONE_HOUR = timedelta(hours=1)
+
 
 @dataclass(frozen=True)
-class HourGrid:
-    """The sites and times that a weather table should cover.
+class WeatherDays:
+    """A weather table reduced to one stored row per site and date, from which gaps and fill values both follow.
 
-    Times are counted back by the hour from the table's latest to no earlier than its earliest; an empty
-    table has none. Sites are the expected ones and every other site in the table.
+    ``rows`` has ``site_id``, the day's ``bucket`` and its start ``ts``, its number of rows ``n``, the
+    mask of its ``missing`` grid hours, and ``<measure>_n`` and ``<measure>_sum`` for each measure. The
+    calendar bounds a site's rows there, so later windows are safe even if the site is hot.
     """
 
-    weather: DataFrame
-    sites: DataFrame
+    rows: DataFrame
+    measures: Sequence[str]
     site_range: tuple[int, int]
-    first: datetime | None
-    last: datetime | None
+    # The grid time within hour 0. It is off the full hour if the table's latest time is.
+    origin: datetime
 
     @classmethod
-    def of(cls, weather: DataFrame, expected_sites: Sequence[int] = EXPECTED_SITES) -> "HourGrid":
-        earliest, last, *ends = weather.agg(F.min("ts"), F.max("ts"), F.min("site_id"), F.max("site_id")).first()
-        ids = [site for site in (*ends, *expected_sites) if site is not None]
-        expected = from_records(weather.sparkSession, ({"site_id": site} for site in expected_sites), "site_id bigint")
-        return cls(
-            weather=weather,
-            sites=weather.select("site_id").union(expected).distinct(),
-            site_range=(min(ids, default=0), max(ids, default=0)),
-            first=last and earliest + (last - earliest) % timedelta(hours=1),
-            last=last,
+    def of(
+        cls, weather: DataFrame, measures: Sequence[str] = MEASURES, expected_sites: Sequence[int] = EXPECTED_SITES
+    ) -> "WeatherDays":
+        earliest, latest, *ids = weather.selectExpr("min(ts)", "max(ts)", "min(site_id)", "max(site_id)").first()
+        if latest is None:
+            earliest, latest, ids, expected_sites = EPOCH, EPOCH, [0], []
+        last_hour, phase = divmod(latest - EPOCH, _ONE_HOUR)
+        first_hour, origin = last_hour - (latest - earliest) // _ONE_HOUR, EPOCH + phase
+
+        seeds = ({"site_id": site, "bucket": last_hour // DAY * DAY} for site in expected_sites)
+        expected = from_records(weather.sparkSession, seeds, "site_id bigint, bucket bigint")
+        on_grid = F.col("ts") == add_hours(moment(origin), hour_index(F.col("ts")))
+        given = (
+            with_bucket(weather, DAY)
+            .unionByName(expected, allowMissingColumns=True)
+            .groupBy("site_id", "bucket")
+            .agg(
+                F.count("ts").alias("n"),
+                hour_mask(on_grid).alias("present"),
+                *per_measure(measures, n="count({m})", sum="sum({m})"),
+            )
         )
+        up_to_last = f"shiftleft(1, int(least({last_hour} + 1 - bucket, {DAY})))"
+        before_first = f"shiftleft(1, int(greatest({first_hour} - bucket, 0)))"
+        every_day = with_empty_buckets(given, ["site_id"], DAY, covering=(first_hour, last_hour)).withColumns(
+            {"ts": hour_start(F.col("bucket")), "missing": F.expr(f"{up_to_last} - {before_first} - nvl(present, 0)")}
+        )
+        sites = [*ids, *expected_sites]
+        return cls(materialize(every_day.drop("present")), measures, (min(sites), max(sites)), origin)
+
+    def missing_hours(self) -> DataFrame:
+        """Each ``site_id`` and ``ts`` of the grid without a row. The full grid is never generated."""
+        hours = mask_hours(self.rows, "missing")
+        return hours.select("site_id", self._time_in(F.col("bucket") + F.col("hour")).alias("ts"))
 
     def outages(self) -> DataFrame:
-        """Each maximal run of grid times for which a site has no row: ``first_ts``, ``last_ts``, ``n_hours``."""
-        on_grid = self.weather.where(F.col("ts") == self._time_in(hour_index(F.col("ts"))))
-        # An hour just outside each end of the grid turns the missing ends into gaps between spans.
-        outside = F.explode(F.array(hour_index(moment(self.first)) - 1, hour_index(moment(self.last)) + 1))
-        fences = self.sites.withColumn("first", outside).withColumn("last", F.col("first"))
-        covered = spread(hour_spans(on_grid, ["site_id"]).unionByName(fences), ["site_id"])
-        return gaps(covered, ["site_id"]).select(
+        """Each maximal run of a site's missing hours: ``first_ts``, ``last_ts`` and ``n_hours``."""
+        return merge_spans(mask_spans(self.rows, ["site_id"], "missing"), ["site_id"]).select(
             "site_id",
             self._time_in(F.col("first")).alias("first_ts"),
             self._time_in(F.col("last")).alias("last_ts"),
             span_hours().alias("n_hours"),
         )
 
-    def missing_hours(self) -> DataFrame:
-        """Each ``site_id`` and ``ts`` of the grid without a row. Only these are generated, never the full grid."""
-        hours = self.outages().withColumn("_hour", F.explode(F.sequence(F.lit(0), F.col("n_hours") - 1)))
-        return hours.select("site_id", add_hours(F.col("first_ts"), F.col("_hour")).alias("ts"))
-
-    def completed(self) -> DataFrame:
-        """All weather rows, plus one of null measures, marked ``is_added``, for each missing hour."""
-        added = self.missing_hours().withColumn("is_added", F.lit(True))
-        return self.weather.withColumn("is_added", F.lit(False)).unionByName(added, allowMissingColumns=True)
-
-    def with_every_day(self) -> DataFrame:
-        """All weather rows, plus one of null measures for each site and day of the grid."""
-        days = F.explode(F.sequence(day_of(moment(self.first)), day_of(moment(self.last))))
-        blanks = spread(self.sites, ["site_id"]).withColumn("ts", days)
-        blanks = blanks.withColumn("ts", F.col("ts").cast("timestamp_ntz"))
-        return self.weather.unionByName(blanks, allowMissingColumns=True)
+    def fills(self) -> DataFrame:
+        """What ``repair`` fills with, per site and day of the year; ``n_rows`` counts the day's completed rows.
+
+        For each measure there are ``<measure>_n`` and ``<measure>_mean`` of the day's own values, the
+        fill value under the measure's name, and ``<measure>_site``, the site it comes from. A carried
+        measure without values takes the nearest earlier mean in the order of site, day of the month and month.
+        """
+        pooled = with_site_day(self.rows).repartition("site_id").groupBy(*SITE_DAY)
+        pooled = pooled.agg(
+            F.expr("sum(n + bit_count(missing)) AS n_rows"),
+            *per_measure(
+                self.measures,
+                n="nvl(sum({m}_n), 0)",
+                mean="try_divide(sum({m}_sum), sum({m}_n))",
+                site="if(sum({m}_n) > 0, site_id, null)",
+            ),
+        ).withColumns({measure: F.col(f"{measure}_mean") for measure in self.measures})
+        carried = [name for measure in self._carried for name in (measure, f"{measure}_site")]
+        return _carry_across_sites(pooled, carried, self.site_range) if carried else pooled
+
+    def fills_by_date(self) -> DataFrame:
+        """What ``repair_by_date`` fills with: each ``date``'s mean, carried only to later dates of the same site."""
+        means = [f"try_divide({measure}_sum, {measure}_n) AS {measure}" for measure in self.measures]
+        dates = _with_date(self.rows).selectExpr("site_id", "date", *means)
+        return forward_fill(dates, self._carried, groups=["site_id"], order=["date"])
+
+    @property
+    def _carried(self) -> list[str]:
+        return [measure for measure in self.measures if measure in CARRIED_MEASURES]
 
     def _time_in(self, hour: Column) -> Column:
-        """The grid time within a clock hour. It is off the full hour if the table's latest time is."""
-        return add_hours(moment(self.last), hour - hour_index(moment(self.last)))
-
-
-def with_site_day(weather: DataFrame) -> DataFrame:
-    return weather.withColumns({"month": F.month("ts"), "day": F.dayofmonth("ts")})
-
-
-def site_day_fills(grid: HourGrid, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """What ``repair`` fills with, per site and day of the year.
-
-    For each measure there are ``<measure>_n`` and ``<measure>_mean`` of the day's own values, the fill
-    value under the measure's name, and ``<measure>_site``, the site it comes from. A carried measure
-    without values takes the nearest earlier mean in the order of site, day of the month and month.
-    """
-    days = (
-        with_site_day(grid.with_every_day())
-        .groupBy(*SITE_DAY)
-        .agg(
-            *[F.count(measure).alias(f"{measure}_n") for measure in measures],
-            *[F.avg(measure).alias(f"{measure}_mean") for measure in measures],
-        )
-        .withColumns({measure: F.col(f"{measure}_mean") for measure in measures})
-        .withColumns({f"{measure}_site": F.when(F.col(measure).isNotNull(), F.col("site_id")) for measure in measures})
-    )
-    carried = [name for measure in measures if measure in CARRIED_MEASURES for name in (measure, f"{measure}_site")]
-    return _carry_across_sites(days, carried, grid.site_range) if carried else days
+        return add_hours(moment(self.origin), hour)
 
 
 def repair(
     weather: DataFrame, measures: Sequence[str] = MEASURES, expected_sites: Sequence[int] = EXPECTED_SITES
 ) -> DataFrame:
-    """Add the missing hours and fill null measures from ``site_day_fills``. Every input row stays."""
-    grid = HourGrid.of(weather.select(*WEATHER_KEY, *measures), expected_sites)
-    fills, sample = site_day_fills(grid, measures), with_site_day(key_sample(weather))
-    return patch_nulls(with_site_day(grid.completed()), fills, SITE_DAY, measures, sample).drop("month", "day")
+    """Add the missing hours, marked ``is_added``, and fill null measures from day means. Every input row stays."""
+    days = WeatherDays.of(weather, measures, expected_sites)
+    completed, sample = with_site_day(_completed(weather, days)), with_site_day(key_sample(weather))
+    return patch_nulls(completed, days.fills(), SITE_DAY, measures, sample).drop("month", "day")
 
 
 def repair_by_date(
     weather: DataFrame, measures: Sequence[str] = MEASURES, expected_sites: Sequence[int] = EXPECTED_SITES
 ) -> DataFrame:
-    """Like ``repair``, but years are kept apart and a mean is only carried to later dates of its own site."""
-
-    def dated(rows):
-        return rows.withColumn("date", day_of(F.col("ts")))
-
-    site_date = ["site_id", "date"]
-    grid = HourGrid.of(weather.select(*WEATHER_KEY, *measures), expected_sites)
-    days = dated(grid.with_every_day()).groupBy(*site_date).agg(*mean_measures(measures))
-    carried = [measure for measure in measures if measure in CARRIED_MEASURES]
-    fills = forward_fill(days, carried, groups=["site_id"], order=["date"])
-    return patch_nulls(dated(grid.completed()), fills, site_date, measures, dated(key_sample(weather))).drop("date")
+    """Like ``repair``, but no value is taken from another year, another site or a later date."""
+    days = WeatherDays.of(weather, measures, expected_sites)
+    completed, sample = _with_date(_completed(weather, days)), _with_date(key_sample(weather))
+    return patch_nulls(completed, days.fills_by_date(), ["site_id", "date"], measures, sample).drop("date")
 
 
 def one_row_per_time(weather: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -141,10 +147,28 @@ def one_row_per_time(weather: DataFrame, measures: Sequence[str] = MEASURES) ->
     return weather.groupBy(*WEATHER_KEY).agg(*mean_measures(measures))
 
 
+def with_site_day(weather: DataFrame) -> DataFrame:
+    return weather.withColumns({"month": F.month("ts"), "day": F.dayofmonth("ts")})
+
+
 def mean_measures(measures: Sequence[str] = MEASURES) -> list[Column]:
     return [F.avg(measure).alias(measure) for measure in measures]
 
 
+def per_measure(measures: Sequence[str], **templates: str) -> list[Column]:
+    """Each SQL template for each measure, which it calls ``{m}``, as the column ``<measure>_<template name>``."""
+    return [F.expr(f"{sql.format(m=m)} AS {m}_{name}") for m in measures for name, sql in templates.items()]
+
+
+def _with_date(weather: DataFrame) -> DataFrame:
+    return weather.withColumn("date", day_of(F.col("ts")))
+
+
+def _completed(weather: DataFrame, days: WeatherDays) -> DataFrame:
+    given = weather.select(*WEATHER_KEY, *days.measures, F.lit(False).alias("is_added"))
+    return given.unionByName(days.missing_hours().withColumn("is_added", F.lit(True)), allowMissingColumns=True)
+
+
 def _carry_across_sites(days: DataFrame, columns: Sequence[str], site_range: tuple[int, int]) -> DataFrame:
     """Forward-fill through all sites, nesting their ids in blocks so that no window exceeds 65,536 rows."""
     lowest, highest = site_range
@@ -156,5 +180,5 @@ def _carry_across_sites(days: DataFrame, columns: Sequence[str], site_range: tup
             groups = [name]
             break
         order.insert(0, name)
-    placed = days.withColumns({**blocks, "_position": F.col("day") * 100 + F.col("month")})
+    placed = days.withColumns({**blocks, "_position": F.expr("100 * day + month")})
     return forward_fill(placed, columns, groups, order).select(*days.columns)

@@ -14,6 +14,7 @@ from meterflow.operators.resample import (
     HOUR,
     bucket_totals,
     by_date,
+    by_time,
     hourly_and_daily,
     means,
     resample,
@@ -71,7 +72,7 @@ def outlier_impact(spark: SparkSession, data_dir: str, *, rules: CleaningRules =
             mean_of(~F.col("is_outlier")).alias("mean_rest"),
         )
     )
-    return by_date(with_empty_buckets(days, ["stage"], DAY))
+    return by_date(by_time(with_empty_buckets(days, ["stage"], DAY)))
 
 
 def site_daily_means(spark: SparkSession, data_dir: str, *, rules: CleaningRules = KNOWN_FAULTS) -> DataFrame:

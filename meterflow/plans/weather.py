@@ -1,8 +1,8 @@
 """Repaired weather, and reports on what was missing and how far the repair can be trusted."""
 
-from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import day_of
@@ -12,14 +12,15 @@ from meterflow.operators.joins import lookup
 from meterflow.operators.reshape import stack, summarize_columns, to_long
 from meterflow.operators.weather import (
     SITE_DAY,
-    HourGrid,
+    WeatherDays,
     one_row_per_time,
+    per_measure,
     repair,
     repair_by_date,
-    site_day_fills,
     with_site_day,
 )
 from meterflow.schemas import MEASURES
+from meterflow.session import concurrently
 from meterflow.sources.folders import materialize
 from meterflow.sources.tables import read_table, read_tables
 
@@ -40,17 +41,19 @@ def forward_fill_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both weather periods as one history per site, with each measure's last observation carried forward."""
     train, test = read_tables(spark, data_dir, *WEATHER_TABLES)
     observed = one_row_per_time(train.unionByName(test)).withColumn("date", day_of(F.col("ts")))
+    # The fill reads these rows twice. Spark shuffles them only once if neither reader adds a filter of its own.
+    observed = observed.where("site_id IS NOT NULL AND date IS NOT NULL").repartition("site_id", "date")
     return forward_fill(observed, MEASURES, groups=["site_id"], order=["date", "ts"]).drop("date")
 
 
 def missing_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours for which a site has no weather row, in each of the two weather tables."""
-    return stack({name: grid.missing_hours() for name, grid in _grids(spark, data_dir).items()}, "table_name")
+    return stack({name: days.missing_hours() for name, days in _coverage(spark, data_dir).items()}, "table_name")
 
 
 def weather_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's runs of missing weather hours, with their start, end and length."""
-    return stack({name: grid.outages() for name, grid in _grids(spark, data_dir).items()}, "table_name")
+    return stack({name: days.outages() for name, days in _coverage(spark, data_dir).items()}, "table_name")
 
 
 def site_day_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +67,12 @@ def site_day_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
             "from_site_id": F.col(f"{measure}_site"),
         }
 
-    fills = site_day_fills(HourGrid.of(read_table(spark, data_dir, "weather_test")))
+    fills = WeatherDays.of(read_table(spark, data_dir, "weather_test")).fills()
     return to_long(fills, SITE_DAY, MEASURES, "measure", fill_of)
 
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and measure, how many repaired cells were observed, averaged, carried over or left null."""
-    grid = HourGrid.of(read_table(spark, data_dir, "weather_train"))
-    day_sizes = with_site_day(grid.completed()).groupBy(*SITE_DAY).agg(F.count("*").alias("n_rows"))
 
     def origins(measure):
         observed, source = F.col(f"{measure}_n"), F.col(f"{measure}_site")
@@ -88,14 +89,14 @@ def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             "n_left_null": missing_where(source.isNull()),
         }
 
-    days = site_day_fills(grid).join(day_sizes, list(SITE_DAY))
+    days = WeatherDays.of(read_table(spark, data_dir, "weather_train")).fills()
     return summarize_columns(days, ["site_id"], MEASURES, "measure", origins)
 
 
 def imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong a day mean is as a fill: the error of predicting each observation from the rest of its day."""
     weather = with_site_day(read_table(spark, data_dir, "weather_train"))
-    days = weather.groupBy(*SITE_DAY).agg(*_per_measure(n=F.count, sum=F.sum))
+    days = weather.groupBy(*SITE_DAY).agg(*per_measure(MEASURES, n="count({m})", sum="sum({m})"))
 
     def errors(measure):
         others = F.try_divide(F.col(f"{measure}_sum") - F.col(measure), F.col(f"{measure}_n") - 1)
@@ -112,28 +113,26 @@ def weather_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     keys = ["site_id", "month"]
     train, test = (table.withColumn("month", F.month("ts")) for table in read_tables(spark, data_dir, *WEATHER_TABLES))
-    trained = materialize(train.groupBy(*keys).agg(*_per_measure(n=F.count, mean=F.avg, min=F.min, max=F.max)))
+    ranges = per_measure(MEASURES, n_train="count({m})", mean_train="avg({m})", min="min({m})", max="max({m})")
+    trained = materialize(train.groupBy(*keys).agg(*ranges))
+    outside = "count_if({m} < {m}_min OR {m} > {m}_max)"
+    comparisons = per_measure(MEASURES, n_test="count({m})", mean_test="avg({m})", n_outside=outside)
+    tested = lookup(test, trained, keys).groupBy(*keys).agg(*comparisons)
 
     def drift(measure):
-        n_train = F.coalesce(F.max(f"{measure}_n"), F.lit(0))
-        outside = ~F.col(measure).between(F.col(f"{measure}_min"), F.col(f"{measure}_max"))
+        n_train, n_test, n_outside = (F.zeroifnull(f"{measure}_n_{name}") for name in ("train", "test", "outside"))
         return {
             "n_train": n_train,
-            "n_test": F.count(measure),
-            "mean_train": F.max(f"{measure}_mean"),
-            "mean_test": F.avg(measure),
-            "n_outside": F.when(n_train > 0, F.count_if(outside)),
+            "n_test": n_test,
+            "mean_train": F.col(f"{measure}_mean_train"),
+            "mean_test": F.col(f"{measure}_mean_test"),
+            "n_outside": F.when(n_train > 0, n_outside),
         }
 
-    # Appending the training statistics keeps the months that the forecast period lacks.
-    compared = lookup(test, trained, keys).unionByName(trained, allowMissingColumns=True)
-    return summarize_columns(compared, keys, MEASURES, "measure", drift)
+    return to_long(trained.join(tested, keys, "full"), keys, MEASURES, "measure", drift)
 
 
-def _grids(spark: SparkSession, data_dir: str) -> dict[str, HourGrid]:
-    return {name: HourGrid.of(read_table(spark, data_dir, name)) for name in WEATHER_TABLES}
-
-
-def _per_measure(**aggregates: Callable[[str], Column]) -> list[Column]:
-    """Each aggregate of each measure, named ``<measure>_<aggregate>``."""
-    return [of(measure).alias(f"{measure}_{name}") for measure in MEASURES for name, of in aggregates.items()]
+def _coverage(spark: SparkSession, data_dir: str) -> dict[str, WeatherDays]:
+    """The days of both weather tables, without their measures."""
+    tables = read_tables(spark, data_dir, *WEATHER_TABLES)
+    return dict(zip(WEATHER_TABLES, concurrently(spark, [partial(WeatherDays.of, table, []) for table in tables])))

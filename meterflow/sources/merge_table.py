@@ -82,12 +82,13 @@ class MergeTable:
 
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
         """The stored rows; with ``touched_by``, only those of the partitions that its rows belong to."""
+        nothing = from_records(self._spark, [], self._schema)
         if not self.batches:
-            return from_records(self._spark, [], self._schema)
-        layout = StructType(list(self._schema)).add(self._partitioning.name, "string")
+            return nothing
+        layout = nothing.withColumn(self._partitioning.name, self._partitioning.value).schema
         stored = self._spark.read.schema(layout).parquet(self._path)
         if touched_by is not None:
-            partitions = [row[0] for row in touched_by.select(self._partition_value()).distinct().collect()]
+            partitions = [row[0] for row in touched_by.select(self._partitioning.value).distinct().collect()]
             stored = stored.where(F.col(self._partitioning.name).isin(partitions))
         return stored.select(*self._schema.names)
 
@@ -113,7 +114,7 @@ class MergeTable:
     def _publish(self, batch: str, rows: DataFrame) -> None:
         name = self._partitioning.name
         # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        laid_out = rows.select(*self._schema.names, self._partition_value().alias(name)).hint("rebalance", name)
+        laid_out = rows.select(*self._schema.names, self._partitioning.value.alias(name)).hint("rebalance", name)
         writer = laid_out.write.partitionBy(name).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._path)
         write_text(self._spark, self._marker(f"{batch}.done"), "")
@@ -129,8 +130,5 @@ class MergeTable:
     def _read_staged(self, path: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(path)
 
-    def _partition_value(self) -> Column:
-        return self._partitioning.value.cast("string")
-
     def _marker(self, name: str) -> str:
         return join(self._path, _MARKERS, name)

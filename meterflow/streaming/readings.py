@@ -7,10 +7,10 @@ therefore kept in the result table, and Spark's state store only holds one row p
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.clock import hour_start, whole_hours
+from meterflow.functions.clock import whole_hours
 from meterflow.operators.cleaning import KNOWN_FAULTS, CleaningRules, clean
 from meterflow.operators.features import Surroundings, building_predictors, training_weather
-from meterflow.operators.resample import HOUR, site_totals
+from meterflow.operators.resample import HOUR, by_time, site_totals
 from meterflow.schemas import SERIES
 from meterflow.sources.folders import output_folder
 from meterflow.sources.merge_table import MergeTable, Partitioning
@@ -75,7 +75,7 @@ def stream_site_hourly_means(
 
     def write_batch(readings, batch):
         totals = site_totals(readings, buildings, ["meter"], HOUR)
-        table.merge(batch, totals.withColumn("hour_start", hour_start(F.col("bucket"))).drop("bucket"), add_totals)
+        table.merge(batch, by_time(totals, "hour_start"), add_totals)
 
     stream = clean(follow_table(spark, data_dir, "meter_readings", pace), rules)
     run(stream, write_batch, checkpoint_path(folder, "site_hourly_means"), pace)

@@ -14,7 +14,7 @@ from tests.execution import nothing_is_small
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
         # Tests run many short queries, for which the JVM's optimizing compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

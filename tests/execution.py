@@ -2,8 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +26,12 @@ def nothing_is_small(spark: SparkSession):
     return configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
-def partitions_stay_apart(spark: SparkSession):
-    """Keep Spark from merging small shuffle partitions, so that their balance shows in little data."""
-    return configured(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
+@contextmanager
+def eight_partitions(spark: SparkSession) -> Iterator[None]:
+    """Shuffle into partitions that are never merged, so that their balance shows even in little data."""
+    with configured(spark, "spark.sql.shuffle.partitions", "8"):
+        with configured(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+            yield
 
 
 def largest_partition(rows: DataFrame) -> int:
@@ -37,9 +39,7 @@ def largest_partition(rows: DataFrame) -> int:
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def assert_scalable_plan(rows: DataFrame) -> None:

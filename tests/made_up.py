@@ -122,7 +122,8 @@ def broken_exports() -> list[str]:
         "\n".join([HEADER, *(f"7,0,{text},1" for text in times)]),
         "\n".join([HEADER, *(f"{text},2016-01-01 00:00:00,1" for text in ids)]),
         f"\N{BYTE ORDER MARK}{HEADER}\r\n{good}\r\n\r\n{HEADER}\r\n \r\n{good}\r\r\n{good},\r\n{good}\r",
-        'note, "meter_reading" ,timestamp,meter,,building_id\nx, "2.5" ,"2016-06-01 10:00:00", 1 ,,"8"\n"a,b",1,2,3,4,5',
+        'note, "meter_reading" ,timestamp,meter,,building_id\nx, "2.5" ,"2016-06-01 10:00:00", 1 ,,"8"',
+        f'note,{HEADER}\n"a,b",{good}',
         f"\n{HEADER}\n{good}\n",
         f"{HEADER},meter\n{good},0\n",
         f"{HEADER.upper()}\n{good}\n",

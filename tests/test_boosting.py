@@ -46,7 +46,8 @@ def test_the_leaf_budget_becomes_a_depth(leaves, limit, depth):
 
 
 def test_a_later_tree_removes_the_learning_rates_share_of_the_residual(spark):
-    rows = rows_with(spark, 400, hour="id % 2", weekday="id div 2 % 2", label="double(10 * (id % 2) + 2 * (id div 2 % 2))")
+    label = "double(10 * (id % 2) + 2 * (id div 2 % 2))"
+    rows = rows_with(spark, 400, hour="id % 2", weekday="id div 2 % 2", label=label)
     model = BoostedTrees(replace(STUMPS, max_rounds=2, learning_rate=0.25)).fit(rows)
     predictions = [prediction for prediction, in tuples(model.transform(rows).select("prediction").distinct())]
     assert predictions == pytest.approx([0.75, 1.25, 10.75, 11.25])

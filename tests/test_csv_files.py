@@ -28,10 +28,11 @@ def readings_from(spark, folder, *texts):
     return read_table(spark, str(folder), "meter_readings")
 
 
-@pytest.mark.parametrize(
-    "text",
-    ["a,b", 'say "hi"', '"', '""', " padded\t", "two\nlines", "crlf\r\nline", "cr\rline", "back\\slash\\", "#1", "NaN", "資料🏫"],
-)
+QUOTED = ["a,b", 'say "hi"', '"', '""', "two\nlines", "crlf\r\nline", "cr\rline"]
+EASILY_MISREAD = [" padded\t", "back\\slash\\", "#1", "NaN", "資料🏫"]
+
+
+@pytest.mark.parametrize("text", QUOTED + EASILY_MISREAD)
 def test_text_survives_a_round_trip(spark, tmp_path, text):
     rows = frame(spark, "first string, id int, last string", [(text, 1, text), (None, 2, "plain")]).coalesce(1)
     write_csv(rows, str(tmp_path / "texts"))

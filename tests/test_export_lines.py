@@ -4,7 +4,7 @@ from meterflow.jobs.ingest import ingest_reading_files
 from meterflow.jobs.ingest_sql import QUARANTINE_READING_LINES
 from meterflow.operators.export_lines import LINES_PER_CHUNK, accepted, parse_exports, rejected
 from tests.comparison import assert_matches_sql
-from tests.execution import largest_partition
+from tests.execution import eight_partitions, largest_partition
 from tests.made_up import HEADER, at, frame, tuples
 
 GOOD = "7,0,2016-03-13 02:00:00,1.5"
@@ -41,11 +41,13 @@ def test_a_bad_header_rejects_the_whole_file(spark, header):
 
 def test_one_huge_file_is_parsed_whole_by_many_tasks(spark):
     count = 60 * LINES_PER_CHUNK
-    lines = accepted(parsed(spark, "\n".join([HEADER, *[GOOD] * count])))
+    with eight_partitions(spark):
+        lines = accepted(parsed(spark, "\n".join([HEADER, *[GOOD] * count])))
     assert tuples(lines, "line_no") == [(number,) for number in range(2, count + 2)]
     assert largest_partition(lines) < count / 3
 
 
 def test_ingesting_stores_the_quarantine_too(spark, awkward_tables, tmp_path):
     ingest_reading_files(spark, awkward_tables, str(tmp_path))
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "quarantine.parquet")), QUARANTINE_READING_LINES, awkward_tables)
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine.parquet"))
+    assert_matches_sql(quarantine, QUARANTINE_READING_LINES, awkward_tables)

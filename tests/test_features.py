@@ -13,7 +13,7 @@ from meterflow.plans.features import shuffled_folds, training_matrix
 from meterflow.plans.shared_sql import CLEANED
 from meterflow.schemas import READING_COLUMNS
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.execution import partitions_stay_apart
+from tests.execution import eight_partitions
 from tests.made_up import frame, tuples
 
 
@@ -35,7 +35,7 @@ def test_a_vocabulary_too_large_to_collect_is_ranked_on_the_cluster(spark, no_br
 
 def test_a_flood_of_equal_rows_is_numbered_by_several_tasks(spark):
     rows = spark.range(8000, numPartitions=16).select(F.least("id", F.lit(100)).alias("value"))
-    with partitions_stay_apart(spark):
+    with eight_partitions(spark):
         numbered, count = number_rows(rows, ["value"], "position")
     assert count == 8000
     assert tuples(numbered) == [(position, min(position, 100)) for position in range(8000)]
@@ -46,7 +46,8 @@ def test_a_flood_of_equal_rows_is_numbered_by_several_tasks(spark):
 def test_the_first_consecutive_folds_take_the_remainder(spark, count, sizes):
     folded, reported = folds.consecutive(spark.range(count), ["id"])
     assert reported == sizes
-    assert [fold for _, fold in tuples(folded, "id", "fold")] == [f for f, size in enumerate(sizes) for _ in range(size)]
+    in_order = [fold for fold, size in enumerate(sizes) for _ in range(size)]
+    assert tuples(folded, "id", "fold") == list(enumerate(in_order))
 
 
 def test_shuffled_folds_keep_every_row_and_ignore_how_rows_are_stored(spark, awkward_tables):

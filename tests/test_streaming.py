@@ -4,7 +4,16 @@ from time import sleep
 import pytest
 
 from meterflow.sources import merge_table
-from meterflow.streaming import deliveries, deliveries_sql, exports, exports_sql, readings, readings_sql, weather, weather_sql
+from meterflow.streaming import (
+    deliveries,
+    deliveries_sql,
+    exports,
+    exports_sql,
+    readings,
+    readings_sql,
+    weather,
+    weather_sql,
+)
 from meterflow.streaming.runner import AppendTable, Pace
 from tests.comparison import assert_matches_sql
 from tests.execution import STOPPED, stopped_at
@@ -78,8 +87,9 @@ def test_corrections_revise_and_can_withdraw_a_days_error(spark, tmp_path):
 
 def test_a_stream_with_an_interval_keeps_following_until_it_is_stopped(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", {"meter_readings": [(7, 0, NOON, 5.0)]})
+    pace = Pace(interval="1 second")
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(readings.stream_stuck_meters, spark, data_dir, str(tmp_path), pace=Pace(interval="1 second"))
+        running = pool.submit(readings.stream_stuck_meters, spark, data_dir, str(tmp_path), pace=pace)
         while not spark.streams.active and not running.done():
             sleep(0.1)
         (query,) = spark.streams.active

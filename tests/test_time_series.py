@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.clock import EPOCH
 from meterflow.operators.fill import forward_fill, patch_nulls
 from meterflow.operators.resample import DAY, hourly_and_daily, resample
-from meterflow.operators.spans import gaps, hour_spans, merge_spans
+from meterflow.operators.spans import hour_spans, merge_spans
 from tests.made_up import HOUR, at, frame, tuples
 
 SERIES = "series int, ts timestamp_ntz, value double"
@@ -45,15 +45,11 @@ def runs_of(hours):
     stretches=st.lists(st.tuples(st.integers(-100, 100), st.integers(1, 80)), min_size=1, max_size=4),
     spoiled=st.sets(st.integers(-100, 100), max_size=4),
 )
-def test_spans_and_gaps_equal_those_found_hour_by_hour(spark, stretches, spoiled):
+def test_spans_equal_those_found_hour_by_hour(spark, stretches, spoiled):
     hours = [hour for start, length in stretches for hour in range(start, start + length)]
     rows = [(0, EPOCH + hour * HOUR, 0.0) for hour in hours] + [(0, EPOCH + hour * HOUR, 1.0) for hour in spoiled]
     spans = hour_spans(frame(spark, SERIES, rows), ["series"], unless=F.col("value") > 0)
-
-    expected = runs_of(set(hours) - spoiled)
-    between = [(earlier[1] + 1, later[0] - 1) for earlier, later in zip(expected, expected[1:])]
-    assert tuples(merge_spans(spans, ["series"]), "first", "last") == expected
-    assert tuples(gaps(spans, ["series"]), "first", "last") == between
+    assert tuples(merge_spans(spans, ["series"]), "first", "last") == runs_of(set(hours) - spoiled)
 
 
 @few_examples
@@ -64,7 +60,8 @@ def test_spans_and_gaps_equal_those_found_hour_by_hour(spark, stretches, spoiled
 def test_filling_in_nested_blocks_equals_filling_in_one_pass(spark, positions, observed):
     values = [index if index in observed else None for index in range(len(positions))]
     rows = [(0, place // 100, place // 10, place, value) for place, value in zip(sorted(positions), values)]
-    given_rows = frame(spark, "series int, hundreds int, tens int, place int, value int", [*rows, (1, 9, 90, 900, None)])
+    other_series = (1, 9, 90, 900, None)
+    given_rows = frame(spark, "series int, hundreds int, tens int, place int, value int", [*rows, other_series])
     filled = forward_fill(given_rows, ["value"], groups=["series"], order=["hundreds", "tens", "place"])
 
     carried = accumulate(values, lambda last, value: last if value is None else value)

@@ -1,6 +1,6 @@
 import pytest
 
-from meterflow.operators.weather import HourGrid, repair, repair_by_date
+from meterflow.operators.weather import WeatherDays, repair, repair_by_date
 from meterflow.schemas import MEASURES
 from meterflow.sources.tables import read_table
 from tests.made_up import HOUR, at, frame, tuples
@@ -15,7 +15,7 @@ def repaired_values(spark, measure, rows, method=repair):
 
 def test_the_grid_counts_back_from_the_latest_time_and_covers_absent_sites(spark):
     weather = frame(spark, "weather_train", [(0, at("2016-01-01 00:30")), (0, at("2016-01-01 02:15"))])
-    assert tuples(HourGrid.of(weather, [0, 1]).completed(), "site_id", "ts", "is_added") == [
+    assert tuples(repair(weather, expected_sites=[0, 1]), "site_id", "ts", "is_added") == [
         (0, at("2016-01-01 00:30"), False),
         (0, at("2016-01-01 01:15"), True),
         (0, at("2016-01-01 02:15"), False),
@@ -24,10 +24,15 @@ def test_the_grid_counts_back_from_the_latest_time_and_covers_absent_sites(spark
     ]
 
 
+def test_an_off_grid_row_on_the_eve_of_the_grid_adds_no_hours(spark):
+    weather = frame(spark, "weather_train", [(0, at("1969-12-30 23:30")), (1, at("1969-12-31 00:00"))])
+    assert tuples(WeatherDays.of(weather, expected_sites=[]).missing_hours()) == [(0, at("1969-12-31 00:00"))]
+
+
 def test_outages_include_both_ends_of_the_grid(spark):
     hours = [at("2016-03-13") + number * HOUR for number in range(70)]
     weather = frame(spark, "weather_train", [(0, hours[0]), (0, hours[69]), (1, hours[1]), (1, hours[2])])
-    assert tuples(HourGrid.of(weather, []).outages()) == [
+    assert tuples(WeatherDays.of(weather, expected_sites=[]).outages()) == [
         (0, hours[1], hours[68], 68),
         (1, hours[0], hours[0], 1),
         (1, hours[3], hours[69], 67),
@@ -35,8 +40,8 @@ def test_outages_include_both_ends_of_the_grid(spark):
 
 
 def test_a_completed_table_has_no_missing_hours(spark, awkward_tables):
-    completed = HourGrid.of(read_table(spark, awkward_tables, "weather_train")).completed()
-    assert HourGrid.of(completed).missing_hours().isEmpty()
+    completed = repair(read_table(spark, awkward_tables, "weather_train"))
+    assert WeatherDays.of(completed).missing_hours().isEmpty()
 
 
 def test_observed_values_never_change(spark, awkward_tables):
