@@ -46,7 +46,7 @@ class BoostedTreesModel(Model):
 
     def predict(self, rows: DataFrame, level: str, output: str) -> DataFrame:
         """Add the model's output to rows that already have their series' level."""
-        scored = self.trees.transform(rows.select("*", self.encoding.features(level)))
+        scored = self.trees.transform(self.encoding.with_features(rows, level))
         return scored.drop("features").withColumnRenamed("prediction", output)
 
     def save(self, path: str) -> None:
@@ -97,7 +97,7 @@ class Split:
         return BoostedTreesModel(trees, self.encoding, self._levels)
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.encoding.features("level"), "label", "weight").persist()
+        return self.encoding.with_features(rows, "level").select("features", "label", "weight").persist()
 
 
 @dataclass(frozen=True)

@@ -6,53 +6,66 @@ a category that grows with the data. So that a model's size does not depend on t
 - each category's most frequent values get a code of their own, and all other values share one;
 - every building is also described by its *level*, the mean training label of its meter. Levels are a
   table that is joined to the rows and never collected;
+- a meter without training rows gets the level that is usual for its type and floor area;
 - a missing number takes the training mean.
 
 Everything is learned from the training rows alone.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from meterflow.ml.settings import MAX_BINS
 from meterflow.operators.features import CATEGORIES, NULLABLE_NUMBERS
 from meterflow.schemas import SERIES
+from meterflow.session import concurrently
 from meterflow.sources.folders import materialize
 
-# The predictor behind each position of the feature vector.
+# The predictor behind each position of the feature vector. The level counts for the building.
 SLOT_PREDICTORS = (*CATEGORIES, "building_id", "hour", *NULLABLE_NUMBERS)
 
-_AVERAGED = ("label", *NULLABLE_NUMBERS)
-
 
 @dataclass(frozen=True)
 class Encoding:
-    """The fixed-size part of what is learned: frequent values per category, and means for what is missing."""
+    """The fixed-size part of what is learned."""
 
     row_count: int
     mean_label: float
     frequent: dict[str, list[int]]
-    # The mean label of each meter type in ``frequent``: the level of a series that training did not see.
-    meter_levels: list[float]
     means: dict[str, float]
-
-    def features(self, level: str) -> Column:
-        """The feature vector of a row, given the name of the column with its series' level."""
-        codes = {name: self._code(name) for name in CATEGORIES}
-        usual_level = F.get(F.lit([self.mean_label, *self.meter_levels]), codes["meter"])
-        filled = [F.coalesce(name, F.lit(self.means[name])) for name in NULLABLE_NUMBERS]
-        slots = [*codes.values(), F.coalesce(level, usual_level), F.col("hour"), *filled]
+    # By the code of the meter type, with 0 standing for all types: the mean ``level`` of its meters, their
+    # mean ``log_area``, and the ``slope`` of the one on the other.
+    usual_levels: list[dict]
+
+    def with_features(self, rows: DataFrame, level: str) -> DataFrame:
+        """Add the vector ``features`` to rows that have their series' level, if any, in the named column."""
+        slots = [
+            *map(self._code, CATEGORIES),
+            f"coalesce({level}, {self._usual_level(_log_area(rows))})",
+            "hour",
+            *[f"coalesce({name}, {self.means[name]}D)" for name in NULLABLE_NUMBERS],
+        ]
         # Single precision hides the last digits of the means, which depend on the order of summation.
-        vector = array_to_vector(F.array(*[slot.cast("float") for slot in slots]))
-        return vector.alias("features", metadata=self._declaration())
+        vector = array_to_vector(F.array(*[F.expr(f"double(float({slot}))") for slot in slots]))
+        return rows.select("*", vector.alias("features", metadata=self._declaration()))
 
-    def _code(self, category: str) -> Column:
+    def _code(self, category: str) -> str:
         """The value's position among the frequent ones, from 1; 0 for any other value and for null."""
-        values = f"CAST(array({', '.join(map(str, self.frequent[category]))}) AS array<bigint>)"
-        return F.expr(f"int(coalesce(array_position({values}, bigint({category})), 0))")
+        # Unlike array_position, this puts no loop in Spark's generated code, which for several models
+        # together would grow too large for the JVM to compile.
+        return f"coalesce(find_in_set(string({category}), '{','.join(map(str, self.frequent[category]))}'), 0)"
+
+    def _usual_level(self, area: str) -> str:
+        level, log_area, slope = (
+            f"get(array({', '.join(f'{line[term]}D' for line in self.usual_levels)}), {self._code('meter')})"
+            for term in ("level", "log_area", "slope")
+        )
+        return f"{level} + coalesce({slope} * ({area} - {log_area}), 0)"
 
     def _declaration(self) -> dict:
         """The column metadata that tells Spark ML which slots are categories."""
@@ -66,40 +79,72 @@ class Encoding:
 
 def fit_encoding(rows: DataFrame) -> tuple[Encoding, DataFrame]:
     """Learn from labelled rows in one scan. Returns the encoding and the table of each series' ``level``."""
-    totals = {"combinations": "1"} | {f"{name}_n": f"count({name})" for name in _AVERAGED}
-    totals |= {f"{name}_sum": f"coalesce(sum(double({name})), 0)" for name in _AVERAGED}
-    profile = materialize(rows.groupBy(*CATEGORIES).agg(*[F.expr(f"{sql} AS {name}") for name, sql in totals.items()]))
-
-    by_frequency = Window.partitionBy("category").orderBy(F.desc("label_n"), "value")
-    frequent = (
-        profile.unpivot(list(totals), list(CATEGORIES), "category", "value")
-        .where(F.col("value").isNotNull())
+    averaged = ("label", *NULLABLE_NUMBERS)
+    profile = materialize(
+        rows.groupBy(*CATEGORIES).agg(
+            *[F.expr(f"count({name}) AS {name}_n") for name in averaged],
+            *[F.expr(f"sum(double({name})) AS {name}_sum") for name in averaged],
+            F.expr("max(square_feet) AS square_feet"),
+        )
+    )
+    totals = profile.agg(F.count("*").alias("kinds"), F.sum("label_n").alias("n"), *map(_mean, averaged))
+    overall, ranked, lines = concurrently(
+        rows.sparkSession, [totals.first, partial(_frequent_values, profile), partial(_usual_levels, profile)]
+    )
+    if not overall.n:
+        raise ValueError("there are no rows to train on")
+
+    # Spark refuses a category with more codes than there are different rows.
+    coded = sorted(row for row in ranked if row.place < overall.kinds)
+    frequent = {name: [row.value for row in coded if row.category == name] for name in CATEGORIES}
+    encoding = Encoding(
+        row_count=overall.n,
+        mean_label=overall.label,
+        frequent=frequent,
+        means={name: overall[name] for name in NULLABLE_NUMBERS},
+        usual_levels=[lines.get(meter, lines[None]) for meter in (None, *frequent["meter"])],
+    )
+    return encoding, profile.groupBy(*SERIES).agg(_mean("label").alias("level"))
+
+
+def _mean(name: str) -> Column:
+    """A column's mean over rows of the profile; 0 if it has no values."""
+    return F.expr(f"coalesce(try_divide(sum({name}_sum), sum({name}_n)), 0) AS {name}")
+
+
+def _frequent_values(profile: DataFrame) -> list[Row]:
+    by_frequency = Window.partitionBy("category").orderBy(F.desc("n"), "value")
+    return (
+        profile.unpivot("label_n", list(CATEGORIES), "category", "value")
+        .dropna()
         .groupBy("category", "value")
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in totals])
+        .agg(F.sum("label_n").alias("n"))
         .withColumn("place", F.row_number().over(by_frequency))
         .where(F.col("place") < MAX_BINS)
         .collect()
     )
-    if not frequent:
-        raise ValueError("there are no rows to train on")
 
-    # Every row has one of seven weekdays, so their totals add up to those of all rows.
-    everything = [group for group in frequent if group.category == "weekday"]
-    # Spark refuses a category with more codes than there are different rows.
-    max_codes = sum(group.combinations for group in everything)
-    coded = sorted(group for group in frequent if group.place < max_codes)
-    groups = {name: [group for group in coded if group.category == name] for name in CATEGORIES}
-    encoding = Encoding(
-        row_count=sum(group.label_n for group in everything),
-        mean_label=_mean(everything, "label"),
-        frequent={name: [group.value for group in groups[name]] for name in CATEGORIES},
-        meter_levels=[_mean([group], "label") for group in groups["meter"]],
-        means={name: _mean(everything, name) for name in NULLABLE_NUMBERS},
+
+def _usual_levels(profile: DataFrame) -> dict[int | None, dict]:
+    """The least-squares line of level on log area for each common meter type, and under None for all.
+
+    A hot meter weighs no more in it than another, and use is taken to grow no faster than the area.
+    """
+    lines = (
+        profile.selectExpr("meter", "label_sum / label_n AS y", f"{_log_area(profile)} AS x")
+        .rollup("meter")
+        .agg(
+            F.expr("avg(y) AS level"),
+            F.expr("coalesce(avg(x), 0) AS log_area"),
+            F.expr("if(min(x) < max(x), least(greatest(regr_slope(y, x), 0), 1), 0) AS slope"),
+            F.expr("count(*) AS n"),
+        )
     )
-    return encoding, profile.groupBy(*SERIES).agg((F.sum("label_sum") / F.sum("label_n")).alias("level"))
+    commonest = lines.orderBy(F.desc("n"), F.asc_nulls_first("meter")).limit(MAX_BINS).collect()
+    return {line.meter: line.asDict() for line in commonest}
 
 
-def _mean(groups: list[Row], name: str) -> float:
-    """A column's mean over groups of rows; 0 if it has no values."""
-    count = sum(group[f"{name}_n"] for group in groups)
-    return sum(group[f"{name}_sum"] for group in groups) / count if count else 0.0
+def _log_area(rows: DataFrame) -> str:
+    """SQL for the log floor area, whether ``square_feet`` is a raw whole number or already a logarithm."""
+    is_raw = isinstance(rows.schema["square_feet"].dataType, IntegralType)
+    return f"if(square_feet > 0, {'log1p(square_feet)' if is_raw else 'square_feet'}, null)"

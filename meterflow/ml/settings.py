@@ -19,7 +19,8 @@ class TreeSettings:
     """Settings for squared-error boosting, in the terms that gradient-boosting libraries share.
 
     Training stops after ``patience`` trees without a lower validation error; 0 never stops early.
-    Spark's trees have no leaf penalties, so ``lambda_l1`` and ``lambda_l2`` are kept but not applied.
+    Spark applies the first tree in full and the learning rate only to later ones. Its trees have no leaf
+    penalties, so ``lambda_l1`` and ``lambda_l2`` are kept but not applied.
     """
 
     num_leaves: int = 31
@@ -97,7 +98,7 @@ FULL = Effort(
 
 # Fewer and smaller trees on the same rows: usable models in seconds instead of hours.
 QUICK = Effort(
-    ensemble=replace(FULL.ensemble, num_leaves=64, max_rounds=8, patience=3),
+    ensemble=replace(FULL.ensemble, num_leaves=256, max_rounds=5, patience=2),
     baseline=replace(FULL.baseline, max_rounds=10),
     search_rounds=5,
     budget_scale=0.002,

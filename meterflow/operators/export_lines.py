@@ -48,7 +48,9 @@ def parse_exports(files: DataFrame) -> DataFrame:
         .when(F.col("ts").isNull(), "timestamp")
         .when(F.col("meter_reading").isNull() & ~reading.isin("", "NaN"), "reading")
     )
-    return typed.select("file_id", "file_name", "line_no", reason.alias("reason"), "line_text", *READING_COLUMNS)
+    # A filter cannot be pushed below a generator. One on the reason would otherwise parse every line again.
+    verdict = F.explode(F.array(reason)).alias("reason")
+    return typed.select("file_id", "file_name", "line_no", verdict, "line_text", *READING_COLUMNS)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -66,11 +66,16 @@ def test_the_encoding_stays_small_while_every_building_keeps_its_level(spark):
     assert model.transform(rows).where("abs(prediction - label) > 1e-9").isEmpty()
 
 
-def test_an_unseen_building_is_taken_as_typical_of_its_meter_type(spark):
-    rows = rows_with(spark, 400, building_id="id % 8", meter="id % 2", label="double(1 + id % 2 * 6)")
-    strangers = rows_with(spark, 2, building_id="99", meter="id", site_id="null", primary_use="null")
-    scored = BoostedTrees(STUMPS).fit(rows.withColumn("building_id", F.expr("id div 100"))).transform(strangers)
-    assert tuples(scored, "meter", "prediction") == [(0, pytest.approx(1)), (1, pytest.approx(7))]
+@pytest.mark.parametrize("area", ["double({})", "bigint(expm1({}))"], ids=["log area", "raw area"])
+def test_an_unseen_building_is_taken_as_usual_for_its_meter_type_and_area(spark, area):
+    sized = {"meter": "id % 2", "square_feet": area.format("10 + 2 * (id div 2 % 2)")}
+    rows = rows_with(spark, 400, building_id="id % 8", label="double(1 + id % 2 * 6 + id div 2 % 2)", **sized)
+    model = BoostedTrees(TreeSettings(max_rounds=1)).fit(rows)
+
+    strangers = rows_with(spark, 4, building_id="99", site_id="null", primary_use="null", **sized)
+    encoded = model.encoding.with_features(strangers.withColumn("level", F.lit(None)), "level").collect()
+    assert [row.features[len(CATEGORIES)] for row in encoded] == pytest.approx([1, 7, 2, 8])
+    assert model.transform(strangers).where("prediction BETWEEN 1 AND 8").count() == 4
 
 
 def test_repeated_rows_each_count(spark):
