@@ -1,6 +1,6 @@
 """Every report and job that can be run by name."""
 
-from meterflow.jobs import baseline, corrections, forecast, ingest, prepare, tuning
+from meterflow.jobs import baseline, comparison, corrections, forecast, ingest, prepare, tuning
 from meterflow.jobs.exploration import exploration_job
 from meterflow.plans import exploration, faults, features, forecasts, quality, usage, weather
 from meterflow.streaming import deliveries, exports, readings, requests
@@ -89,6 +89,7 @@ TOPICS = {
         baseline.rolling_backtest,
         forecasts.mean_profile_forecast,
         forecasts.mean_model_holdout,
+        comparison.compare_forecasters,
     ),
     "Tuning": (
         tuning.tuning_job,

@@ -10,10 +10,11 @@ from meterflow.operators.cleaning import KNOWN_FAULTS, CleaningRules
 from meterflow.operators.reshape import stack
 from meterflow.plans.exploration import cutoff_histograms, forecast_profile, outlier_impact, temperature_profile
 from meterflow.session import concurrently
-from meterflow.sources.folders import output_folder
+from meterflow.sources.folders import output_folder, scratch_scope
 from meterflow.sources.tables import publish
 
 
+@scratch_scope()
 def exploration_job(
     spark: SparkSession,
     data_dir: str,

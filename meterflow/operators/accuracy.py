@@ -19,12 +19,13 @@ def placed_forecasts(forecasts: DataFrame, requests: DataFrame) -> DataFrame:
 def forecast_pairs(forecasts: DataFrame, requests: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Pair each non-null forecast, clipped at 0, with the winning delivery if that is at least 0.
 
-    Returns the series and time, ``forecast``, ``actual`` and their ``log_error``.
+    Returns the series and time, ``forecast``, ``actual``, their ``log_error``, and the forecasts' other columns.
     """
     actuals = winners(deliveries).select(*READING_KEY, F.col("meter_reading").alias("actual"))
     answered = lookup(requests, actuals.where(is_usable_actual()), READING_KEY, "inner")
     given = forecasts.where(F.col("meter_reading").isNotNull())
     return lookup(given, answered, ["row_id"], "inner").select(
+        *given.drop("meter_reading").columns,
         *READING_KEY,
         at_least_zero(F.col("meter_reading")).alias("forecast"),
         "actual",

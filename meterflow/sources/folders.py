@@ -4,6 +4,9 @@ import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from posixpath import join
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -46,19 +49,34 @@ class Scratch:
         self._files.deleteOnExit(self._location)
 
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into Parquet under the shared root, where they stay until the application ends.
+    """Compute rows once into Parquet under the shared root.
 
     The result outlives any executor, has no lineage to recompute, and has a measured size, so that
-    Spark can tell whether it is safe to broadcast.
+    Spark can tell whether it is safe to broadcast. It lasts until the enclosing ``scratch_scope`` ends,
+    or else the application.
     """
     spark = rows.sparkSession
     scratch = Scratch(spark, join(shared_root(spark), "meterflow"))
     rows.write.parquet(scratch.path)
-    scratch.remove_on_exit()
+    if scope := _scope.get():
+        scope.callback(scratch.remove)
+    else:
+        scratch.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(scratch.path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what ``materialize`` stores within a block or a decorated job, whose result must not read it."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces the earlier output at ``path``. Anything else found there is an error and is kept."""
     files, location = _locate(rows.sparkSession, path)

@@ -123,6 +123,8 @@ class MergeTable:
     def _check_partitioning(self) -> None:
         recorded = read_text(self._spark, self._marker(_PARTITIONING))
         if recorded is None:
+            if set(list_names(self._spark, self._path)) - {_MARKERS}:
+                raise FileExistsError(f"{self._path} is not a table that an earlier run merged into")
             write_text(self._spark, self._marker(_PARTITIONING), self._partitioning.name)
         elif recorded != self._partitioning.name:
             raise ValueError(f"{self._path} is partitioned by {recorded}, not by {self._partitioning.name}")

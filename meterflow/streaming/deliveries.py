@@ -14,7 +14,7 @@ from meterflow.operators.deliveries import winners
 from meterflow.operators.joins import lookup, upsert_by, within_times
 from meterflow.schemas import READING_KEY
 from meterflow.session import cached
-from meterflow.sources.folders import materialize, output_folder
+from meterflow.sources.folders import materialize, output_folder, scratch_scope
 from meterflow.sources.merge_table import MergeTable
 from meterflow.sources.tables import read_table, read_tables, table_path
 from meterflow.streaming.runner import Pace, checkpoint_path, follow_table, run
@@ -56,6 +56,7 @@ def stream_latest_readings(
     return latest.read()
 
 
+@scratch_scope()
 def stream_forecast_error(
     spark: SparkSession,
     data_dir: str,

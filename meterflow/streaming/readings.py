@@ -12,7 +12,7 @@ from meterflow.operators.cleaning import KNOWN_FAULTS, CleaningRules, clean
 from meterflow.operators.features import Surroundings, building_predictors, training_weather
 from meterflow.operators.resample import HOUR, by_time, site_totals
 from meterflow.schemas import SERIES
-from meterflow.sources.folders import output_folder
+from meterflow.sources.folders import output_folder, scratch_scope
 from meterflow.sources.merge_table import MergeTable, Partitioning
 from meterflow.sources.tables import read_tables, table_path
 from meterflow.streaming.runner import AppendTable, Pace, checkpoint_path, follow_table, run, run_aggregate
@@ -25,6 +25,7 @@ _TRAINING_ROWS = (
 _HOURLY_MEANS = "site_id bigint, meter int, hour_start timestamp_ntz, n bigint, total double, mean_reading double"
 
 
+@scratch_scope()
 def stream_training_rows(
     spark: SparkSession,
     data_dir: str,

@@ -3,13 +3,24 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.ml.settings import QUICK
+
 STOPPED = "stopped on purpose"
 
+# Two trees are enough to exercise boosting.
+BRIEF = replace(
+    QUICK,
+    ensemble=replace(QUICK.ensemble, max_rounds=2),
+    baseline=replace(QUICK.baseline, max_rounds=2),
+    search_rounds=2,
+)
+
 
 @contextmanager
 def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:

@@ -167,6 +167,7 @@ def learnable_rows() -> dict[str, list[tuple]]:
         "weather_train": weather(past),
         "weather_test": weather(future + future[:3]),
         "forecast_requests": [(number, *key) for number, key in enumerate(asked)],
+        "late_readings": [(number, key[2], *key, reading(*key)) for number, key in enumerate(asked)],
     }
 
 

@@ -3,6 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from meterflow.session import concurrently
 from meterflow.sources import folders
 from meterflow.sources.tables import publish
 from tests.made_up import tuples
@@ -34,6 +35,15 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_scope_removes_only_what_was_materialized_within_it(spark):
+    outside = folders.materialize(spark.range(1))
+    with folders.scratch_scope():
+        (inside,) = concurrently(spark, [lambda: folders.materialize(spark.range(1))])
+        assert inside.count() == 1
+    assert not any(folders.exists(spark, file) for file in inside.inputFiles())
+    assert outside.count() == 1
+
+
 def test_default_output_folders_are_shared_and_never_reused(spark):
     first, second = (folders.output_folder(spark, None, "job") for _ in range(2))
     assert first != second

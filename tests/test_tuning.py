@@ -6,13 +6,11 @@ import pytest
 from meterflow.jobs import tuning
 from meterflow.ml.forecaster import Forecaster
 from meterflow.ml.search import SEARCH_BOUNDS, SearchPlan, best_trial, search
-from meterflow.ml.settings import QUICK
 from meterflow.ml.surrogate import posterior
 from meterflow.ml.validation import CrossValidation, Curves
-from tests.execution import stopped_at
+from tests.execution import BRIEF, stopped_at
 from tests.made_up import assert_true_forecasts, tuples
 
-BRIEF = replace(QUICK, search_rounds=2)
 SHORT_PLAN = SearchPlan(bounds={**SEARCH_BOUNDS, "max_depth": (5, 6), "min_child_weight": (5, 20)}, guided_trials=1)
 
 
