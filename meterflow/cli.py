@@ -24,6 +24,30 @@ _OPTION_GROUPS = {"rules": CleaningRules, "pace": Pace, "plan": SearchPlan}
 # How to read the value of an option, by the type of its parameter. Other types are only open to Python callers.
 _PARSERS = {int: int, float: float, str: str, datetime: datetime.fromisoformat, int | None: int, str | None: str}
 
+_OPTION_HELP = {
+    "band_degrees": "width of a temperature band",
+    "batches": "number of batches to cut new deliveries into",
+    "count": "number of places to report",
+    "deviations": "standard deviations above the mean that make an outlier",
+    "forecast_file": "CSV forecasts to use instead of the table prior_forecasts",
+    "guided_trials": "trials that are proposed from earlier scores",
+    "holdout_start": "time from which readings are kept for validation",
+    "interval": "keep running and look for new files this often, such as '5 minutes'",
+    "last_suspect_building": "highest id among the buildings with false zeros",
+    "max_bytes": "input bytes per micro-batch",
+    "max_files": "input files per micro-batch, instead of bytes",
+    "meters_fixed_at": "time at which the false zeros end",
+    "min_hours": "shortest run to report",
+    "outlier_building": "building that reads absurdly high",
+    "partition_by": "'month' or 'day' for a new table, instead of choosing by size",
+    "random_trials": "trials that start the search",
+    "seed": "seed of the search",
+    "stuck_hours": "hours of zeros that make a meter stuck",
+    "suspect_meter": "meter type with false zeros",
+    "sweeps": "passes over the five factors",
+    "zero_percent": "share of zeros that makes a day dead",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
@@ -39,14 +63,14 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="folder of the input tables, as Parquet or headed CSV")
+        command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--output", metavar="DIR", help="folder to write the outputs to")
         command.add_argument("--show", metavar="N", type=int, default=20, help="rows to print (default: 20)")
         if "effort" in _parameters(job):
             command.add_argument("--effort", choices=EFFORTS, default="quick", help="model size (default: quick)")
         for option, kind, default in _options(job):
-            flag = "--" + option.replace("_", "-")
-            command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
+            explanation = _OPTION_HELP[option] + ("" if default is None else f" (default: {default})")
+            command.add_argument("--" + option.replace("_", "-"), type=kind, default=default, help=explanation)
     return parser
 
 

@@ -52,6 +52,10 @@ class SearchPlan:
     guided_trials: int = 5
     seed: int = 2021
 
+    def __post_init__(self) -> None:
+        if self.random_trials < 1:
+            raise ValueError("guided trials need at least one random trial to start from")
+
     def stages(self) -> list[list[int]]:
         """Trial numbers in groups that can run side by side: the random ones, then each guided one."""
         numbers = list(range(1, self.random_trials + self.guided_trials + 1))

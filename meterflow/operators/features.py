@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import moment, week_position
-from meterflow.operators.joins import key_sample, lookup, metered, within_times
+from meterflow.operators.joins import is_small, key_sample, lookup, metered, within_times
 from meterflow.operators.vocabulary import Vocabulary
 from meterflow.operators.weather import one_row_per_time, repair
 from meterflow.schemas import READING_KEY, WEATHER_KEY
@@ -80,15 +80,17 @@ def building_predictors(buildings: DataFrame, log_area: bool = True) -> DataFram
     return chosen.withColumn("square_feet", F.log1p("square_feet")) if log_area else chosen
 
 
-def training_weather(weather: DataFrame, measures: Sequence[str] = WEATHER_PREDICTORS) -> DataFrame:
-    """Repaired weather, stored so that Spark knows its size and, as it is sorted, can skip to a span of time."""
-    return materialize(repair(weather, measures).drop("is_added").sortWithinPartitions("ts"))
+def training_weather(
+    weather: DataFrame, measures: Sequence[str] = WEATHER_PREDICTORS, for_stream: bool = False
+) -> DataFrame:
+    """The repaired measures, ready to be joined to readings."""
+    return _ready_to_join(repair(weather, measures).drop("is_added"), weather, for_stream)
 
 
-def scoring_weather(weather: DataFrame) -> DataFrame:
+def scoring_weather(weather: DataFrame, for_stream: bool = False) -> DataFrame:
     """Like ``training_weather``, with repeated rows averaged so that a request gets one answer."""
     averaged = one_row_per_time(repair(weather, WEATHER_PREDICTORS), WEATHER_PREDICTORS)
-    return materialize(averaged.sortWithinPartitions("ts"))
+    return _ready_to_join(averaged, weather, for_stream)
 
 
 def fit_surroundings(
@@ -106,3 +108,14 @@ def fit_surroundings(
 
 def is_validation(holdout_start: datetime = HOLDOUT_START) -> Column:
     return F.col("ts") >= moment(holdout_start)
+
+
+def _ready_to_join(repaired: DataFrame, source: DataFrame, for_stream: bool) -> DataFrame:
+    """Store repaired weather where that pays.
+
+    A stream joins it to every micro-batch, and sorting lets each skip to its own span of time. A small
+    table is stored so that Spark learns its size and broadcasts it instead of shuffling the readings.
+    """
+    if for_stream:
+        return materialize(repaired.sortWithinPartitions("ts"))
+    return materialize(repaired) if is_small(source) else repaired

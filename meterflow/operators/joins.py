@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import moment
+from meterflow.operators.reshape import tie_breaker
 from meterflow.session import shuffle_partitions
 from meterflow.sources.records import from_records
 from meterflow.sources.tables import estimated_bytes
@@ -45,10 +46,7 @@ def lookup(
         marked = side.withColumn("_key_hash", key_hash).join(salt_counts, "_key_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    # A task that is run again must salt alike. That rules out random numbers, row positions and the last
-    # digits of computed doubles. The source partition is stable, and also spreads identical rows.
-    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind and "map<" not in kind]
-    left = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *exact), salts).cast("int"))
+    left = salted(rows, F.pmod(F.hash(tie_breaker(rows)), salts))
     right = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.operators.reshape import tie_breaker
 from meterflow.sources.folders import materialize
 from meterflow.sources.records import from_records
 
@@ -26,9 +27,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     anew for each action, so the sorted rows are stored before they are counted.
     """
     ranges = materialize(
-        # Breaking ties by source partition lets a flood of equal rows span several ranges.
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order, "_source")
+        rows.withColumn("_tie", tie_breaker(rows))
+        .repartitionByRange(*order, "_tie")
         .sortWithinPartitions(*order)
         .select(*rows.columns, F.monotonically_increasing_id().alias("_id"))
     ).withColumn("_range", F.shiftright("_id", _ROW_BITS))

@@ -1,5 +1,6 @@
 """Changing the layout of tables."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
@@ -11,6 +12,8 @@ from meterflow.session import shuffle_partitions
 # Given a column's name, the named expressions to compute for it.
 PerColumn = Callable[[str], Mapping[str, Column]]
 
+_ORDER_KEEPING_STEPS = {"FileScan", "Range", "Project", "Filter", "Generate", "Union", "BroadcastHashJoin"}
+
 
 def stack(tables: Mapping[object, DataFrame], label: str) -> DataFrame:
     """Append tables by column name, with a leading column that says which one each row came from."""
@@ -42,6 +45,21 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def tie_breaker(rows: DataFrame) -> Column:
+    """A number that lets a shuffle split rows with equal keys, and even identical rows, over several tasks.
+
+    A lost task that is run again must give every row the same number, or rows would be dropped and
+    doubled. Random numbers never do. A row's position does while rows are still in file order. After a
+    shuffle only its partition and its content are certain, except for the last digits of computed doubles.
+    """
+    steps = re.findall(r"^\W*(\w+)", rows._jdf.queryExecution().sparkPlan().toString(), re.MULTILINE)
+    if _ORDER_KEEPING_STEPS.issuperset(steps):
+        # Neighbours share a number, so that they still compress well in the shuffle.
+        return F.shiftright(F.monotonically_increasing_id(), 8)
+    exact = [name for name, kind in rows.dtypes if not re.search("double|float|map<", kind)]
+    return F.xxhash64(F.spark_partition_id(), *exact)
+
+
 def _per_column(columns: Sequence[str], label: str, values: PerColumn) -> Column:
     entries = [
         F.struct(F.lit(column).alias(label), *[value.alias(name) for name, value in values(column).items()])

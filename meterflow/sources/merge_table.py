@@ -26,7 +26,7 @@ _PARTITIONING = "partitioning"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The partition column of a table. A merge rewrites whole partitions, so large tables want small ones."""
+    """A table's partition column, a date or whole number. Merges rewrite whole partitions, so keep them small."""
 
     name: str
     value: Column
@@ -34,6 +34,8 @@ class Partitioning:
     @classmethod
     def by_period(cls, column: str, period: str) -> "Partitioning":
         """By the 'month' or 'day' of a time or date column."""
+        if period not in _PERIODS:
+            raise ValueError(f"cannot partition by {period}; choose {' or '.join(_PERIODS)}")
         return cls(f"{column}_{period}", _PERIODS[period](F.col(column)))
 
     @classmethod
@@ -62,7 +64,7 @@ class MergeTable:
         self.batches = {name.removesuffix(".done") for name in markers if name.endswith(".done")}
         staged = {name.removesuffix(".staged") for name in markers if name.endswith(".staged")}
         for batch in staged - self.batches:
-            self._publish(batch, self._read_staged(read_text(spark, self._marker(f"{batch}.staged"))))
+            self._publish(batch, self._read_files(read_text(spark, self._marker(f"{batch}.staged"))))
 
     @classmethod
     def by_time(
@@ -82,15 +84,10 @@ class MergeTable:
 
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
         """The stored rows; with ``touched_by``, only those of the partitions that its rows belong to."""
-        nothing = from_records(self._spark, [], self._schema)
-        if not self.batches:
-            return nothing
-        layout = nothing.withColumn(self._partitioning.name, self._partitioning.value).schema
-        stored = self._spark.read.schema(layout).parquet(self._path)
-        if touched_by is not None:
-            partitions = [row[0] for row in touched_by.select(self._partitioning.value).distinct().collect()]
-            stored = stored.where(F.col(self._partitioning.name).isin(partitions))
-        return stored.select(*self._schema.names)
+        folders = self._folders(touched_by) if self.batches else []
+        if not folders:
+            return from_records(self._spark, [], self._schema)
+        return self._read_files(*folders).select(*self._schema.names)
 
     def merge(self, batch: str | int, changes: DataFrame, combine: Combine) -> None:
         """Replace the touched partitions by ``combine(their rows, changes)``, unless the batch is already done.
@@ -108,7 +105,7 @@ class MergeTable:
         with cached(changes):
             combine(self.read(touched_by=changes), changes).select(*self._schema.names).write.parquet(staging.path)
         write_text(self._spark, self._marker(f"{batch}.staged"), staging.path)
-        self._publish(batch, self._read_staged(staging.path))
+        self._publish(batch, self._read_files(staging.path))
         staging.remove()
 
     def _publish(self, batch: str, rows: DataFrame) -> None:
@@ -129,8 +126,18 @@ class MergeTable:
         elif recorded != self._partitioning.name:
             raise ValueError(f"{self._path} is partitioned by {recorded}, not by {self._partitioning.name}")
 
-    def _read_staged(self, path: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(path)
+    def _folders(self, touched_by: DataFrame | None) -> list[str]:
+        """Naming the touched partitions, instead of filtering, spares listing the files of all the others."""
+        if touched_by is None:
+            return [self._path]
+        values = [row[0] for row in touched_by.select(self._partitioning.value).distinct().collect()]
+        if None in values:
+            raise ValueError(f"cannot merge rows whose {self._partitioning.name} is null")
+        touched = {f"{self._partitioning.name}={value}" for value in values}
+        return [join(self._path, name) for name in list_names(self._spark, self._path) if name in touched]
+
+    def _read_files(self, *folders: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _marker(self, name: str) -> str:
         return join(self._path, _MARKERS, name)

@@ -40,7 +40,7 @@ def stream_training_rows(
     """
     folder = output_folder(spark, output_dir, "stream_training_rows")
     buildings, weather = read_tables(spark, data_dir, "buildings", "weather_train")
-    surroundings = Surroundings(building_predictors(buildings), training_weather(weather))
+    surroundings = Surroundings(building_predictors(buildings), training_weather(weather, for_stream=True))
     table = AppendTable(spark, table_path(folder, "training_rows"), _TRAINING_ROWS)
 
     def write_batch(readings, batch):

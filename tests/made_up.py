@@ -110,7 +110,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
 
 
 def broken_exports() -> list[str]:
-    """The texts of meter exports, corrupted on purpose."""
+    """The texts of meter exports, made up and corrupted for the tests."""
     good = "7,0,2016-03-13 02:00:00,1.5"
     readings = ["12.", ".5", "+1e3", "-2E-2", "", "NaN", '""', "nan", "1e999", "Infinity", "0x1p3", "1d", ".", "1\t"]
     times = ["2016-02-29 23:59:59", "2015-02-29 00:00:00", "2016-01-01 24:00:00", "2016-01-01 00:00:60"]

@@ -61,7 +61,7 @@ def test_a_missing_column_is_named(spark, tmp_path):
         readings_from(spark, tmp_path, "building_id,meter,time,meter_reading\n")
 
 
-# The lines below are corrupted on purpose.
+# These corrupt lines are made up for the test.
 @pytest.mark.parametrize(
     "line, complaint",
     [

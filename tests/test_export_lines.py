@@ -20,7 +20,7 @@ def test_fields_are_found_by_header_and_unwrapped(spark):
 
 
 def test_a_line_is_rejected_for_its_first_fault(spark):
-    # These lines are corrupted on purpose.
+    # These corrupt lines are made up for the test.
     reasons = {
         "x,0,never": "field_count",
         "x,0,never,much": "id",

@@ -34,7 +34,7 @@ def test_a_vocabulary_too_large_to_collect_is_ranked_on_the_cluster(spark, no_br
 
 
 def test_a_flood_of_equal_rows_is_numbered_by_several_tasks(spark):
-    rows = spark.range(8000, numPartitions=16).select(F.least("id", F.lit(100)).alias("value"))
+    rows = spark.range(8000, numPartitions=1).select(F.least("id", F.lit(100)).alias("value"))
     with eight_partitions(spark):
         numbered, count = number_rows(rows, ["value"], "position")
     assert count == 8000
