@@ -1,11 +1,15 @@
 """Cutting rows into cross-validation folds."""
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.clock import day_of
 from meterflow.operators.ordering import number_rows
+from meterflow.sources.folders import materialize
 
 FOLDS = 3
 SHUFFLE_SEED = 2010
@@ -22,9 +26,34 @@ def consecutive(rows: DataFrame, order: Sequence[Column | str], folds: int = FOL
     Rows that do not divide evenly make the first folds one row larger.
     """
     numbered, count = number_rows(rows, order, "row_no")
-    sizes = [count // folds + (fold < count % folds) for fold in range(folds)]
-    passed = [(F.col("row_no") >= sum(sizes[:fold])).cast("int") for fold in range(1, folds)]
-    return numbered.withColumn("fold", sum(passed, F.lit(0))), sizes
+    sizes = _fold_sizes(count, folds)
+    return numbered.withColumn("fold", _cuts_passed(F.col("row_no"), accumulate(sizes[:-1]))), sizes
+
+
+def consecutive_in_time(
+    rows: DataFrame, order: Sequence[Column | str], folds: int = FOLDS
+) -> tuple[DataFrame, list[int]]:
+    """The folds of ``consecutive``, stored and without ``row_no``, for an order that starts with ``ts``.
+
+    Counting the rows per day shows in which days the cuts fall. Only those days are sorted; every other
+    row gets its fold from its date, without a shuffle. Each fold must get a row.
+    """
+    stored, day = materialize(rows), day_of(F.col("ts"))
+    day_sizes = dict(sorted(stored.groupBy(day).count().collect()))
+    sizes = _fold_sizes(sum(day_sizes.values()), folds)
+    if not all(sizes):
+        raise ValueError(f"{folds} folds need at least {folds} rows, but there are {sum(sizes)}")
+
+    cuts, days, day_ends = list(accumulate(sizes[:-1])), list(day_sizes), list(accumulate(day_sizes.values()))
+    cut_days = [days[bisect_right(day_ends, cut)] for cut in cuts]
+    cuts_among_sorted = [
+        cut - sum(size for other, size in day_sizes.items() if other < cut_day and other not in cut_days)
+        for cut, cut_day in zip(cuts, cut_days)
+    ]
+    by_date = stored.where(~day.isin(cut_days)).withColumn("fold", _cuts_passed(day, cut_days))
+    numbered, _ = number_rows(stored.where(day.isin(cut_days)), order, "row_no")
+    by_position = numbered.withColumn("fold", _cuts_passed(F.col("row_no"), cuts_among_sorted))
+    return by_date.unionByName(by_position.drop("row_no")), sizes
 
 
 def shuffled(rows: DataFrame, keys: Sequence[str], folds: int = FOLDS, seed: int = SHUFFLE_SEED) -> DataFrame:
@@ -34,3 +63,11 @@ def shuffled(rows: DataFrame, keys: Sequence[str], folds: int = FOLDS, seed: int
     never lets a row be validated against a copy of itself.
     """
     return rows.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(folds)).cast("int"))
+
+
+def _fold_sizes(count: int, folds: int) -> list[int]:
+    return [count // folds + (fold < count % folds) for fold in range(folds)]
+
+
+def _cuts_passed(position: Column, cuts: Iterable) -> Column:
+    return sum(((position >= cut).cast("int") for cut in cuts), F.lit(0))

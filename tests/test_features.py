@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from meterflow.plans.shared_sql import CLEANED
 from meterflow.schemas import READING_COLUMNS
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.execution import eight_partitions
-from tests.made_up import frame, tuples
+from tests.made_up import HOUR, at, frame, tuples
 
 
 def test_a_saved_vocabulary_gives_unseen_text_one_extra_code(spark, tmp_path):
@@ -50,6 +51,13 @@ def test_the_first_consecutive_folds_take_the_remainder(spark, count, sizes):
     assert tuples(folded, "id", "fold") == list(enumerate(in_order))
 
 
+@pytest.mark.parametrize("day_sizes", [[11], [3, 3, 3], [1, 9, 1], [2, 3, 1, 1, 4, 2], [1, 1, 1]], ids=str)
+def test_sorting_only_the_days_of_the_cuts_gives_the_same_folds(spark, day_sizes):
+    times = [at("2016-01-01") + (48 * day + hour) * HOUR for day, size in enumerate(day_sizes) for hour in range(size)]
+    folded, _ = folds.consecutive_in_time(frame(spark, "ts timestamp_ntz", [(ts,) for ts in reversed(times)]), ["ts"])
+    assert tuples(folded) == [(ts, fold) for fold, block in enumerate(np.array_split(times, 3)) for ts in block]
+
+
 def test_shuffled_folds_keep_every_row_and_ignore_how_rows_are_stored(spark, awkward_tables):
     folded = shuffled_folds(spark, awkward_tables)
     assert_matches_sql(folded.drop("fold"), f"FROM {CLEANED}", awkward_tables)
