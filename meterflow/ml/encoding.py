@@ -79,6 +79,10 @@ class Encoding:
 
 def fit_encoding(rows: DataFrame) -> tuple[Encoding, DataFrame]:
     """Learn from labelled rows in one scan. Returns the encoding and the table of each series' ``level``."""
+    uncoded = [name for name in CATEGORIES if not isinstance(rows.schema[name].dataType, IntegralType)]
+    if uncoded:
+        raise TypeError(f"categories must be whole numbers; encode {', '.join(uncoded)} with a Vocabulary first")
+
     averaged = ("label", *NULLABLE_NUMBERS)
     profile = materialize(
         rows.groupBy(*CATEGORIES).agg(

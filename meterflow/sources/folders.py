@@ -96,6 +96,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.isFile(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     files, location = _locate(spark, path)

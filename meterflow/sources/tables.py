@@ -23,8 +23,10 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema, from ``<name>.parquet`` or else from headed CSV."""
-    if exists(spark, table_path(data_dir, name)):
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path, schema = table_path(data_dir, name), SCHEMAS[name]
+    if exists(spark, path):
+        # Spark adds the columns of a partitioned folder to the schema it is given.
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
     return read_csv_table(spark, data_dir, name)
 
 

@@ -128,3 +128,8 @@ def test_three_folds_need_three_rows(labelled):
 def test_no_rows_are_refused(labelled):
     with pytest.raises(ValueError, match="no rows"):
         fit_encoding(labelled.limit(0))
+
+
+def test_a_category_that_is_still_text_is_refused(labelled):
+    with pytest.raises(TypeError, match="encode primary_use"):
+        fit_encoding(labelled.withColumn("primary_use", F.lit("Office")))

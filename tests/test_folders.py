@@ -2,11 +2,13 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow.session import concurrently
 from meterflow.sources import folders
-from meterflow.sources.tables import publish
-from tests.made_up import tuples
+from meterflow.sources.tables import publish, read_table
+from meterflow.streaming.readings import stream_stuck_meters
+from tests.made_up import at, frame, tuples
 
 
 def session_on(master: str, checkpoint_dir: str | None) -> Mock:
@@ -67,3 +69,11 @@ def test_publishing_never_replaces_what_no_job_wrote(spark, tmp_path, foreign):
     with pytest.raises(FileExistsError):
         publish(spark.range(1), str(tmp_path), "report")
     assert (tmp_path / foreign).read_text() == "kept"
+
+
+def test_a_partitioned_input_has_just_its_declared_columns(spark, tmp_path):
+    rows = [(7, 1, at("2016-01-01"), 0.0), (7, 2, at("2016-02-01"), 2.0)]
+    partitioned = frame(spark, "meter_readings", rows).withColumn("part", F.month("ts"))
+    partitioned.write.partitionBy("part", "meter").parquet(str(tmp_path / "meter_readings.parquet"))
+    assert tuples(read_table(spark, str(tmp_path), "meter_readings")) == rows
+    assert tuples(stream_stuck_meters(spark, str(tmp_path)), "building_id", "meter") == [(7, 1), (7, 2)]
