@@ -4,9 +4,10 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -70,11 +71,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove what ``materialize`` stores within a block or a decorated job, whose result must not read it."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what ``materialize`` stores within a block or a decorated job, whose result must not read it.
+
+    A block is handed a function that stores such a result to outlast it.
+    """
+    keep = partial(copy_context().run, materialize)
     with ExitStack() as removals:
         removals.callback(_scope.reset, _scope.set(removals))
-        yield
+        yield keep
 
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
