@@ -36,6 +36,8 @@ def no_broadcasts(spark):
 
 @pytest.fixture(scope="session")
 def realistic_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
