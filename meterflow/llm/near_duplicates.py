@@ -79,7 +79,7 @@ def near_duplicate_groups(
         linkable = sketched.where(F.col("digest").isNotNull())
         distinct = materialize(linkable.groupBy("digest", "size", "registers").agg(F.min("doc_id").alias("doc_id")))
         members = materialize(_bucket_members(distinct, similarity))
-        sets = materialize(_full_sets(among(texts, materialize(members.select("doc_id").distinct())), similarity))
+        sets = materialize(_full_sets(among(texts, members.select("doc_id").distinct()), similarity))
 
         roots = connected_components(_links_to_leaders(members, sets, similarity))
         doubtful = _doubtful_members(members, sets, roots, similarity)
@@ -137,7 +137,7 @@ def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     bands, width = setsketch.band_layout(similarity.threshold)
     step = width * setsketch.REGISTER_TYPE.itemsize
     keys = [F.xxhash64(F.lit(band), F.substring("registers", band * step + 1, step)) for band in range(bands)]
-    banded = distinct.select("doc_id", F.explode(F.array(*keys)).alias("bucket"))
+    banded = distinct.select("doc_id", "size", F.explode(F.array(*keys)).alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
     return banded.join(materialize(buckets.where("n > 1")), "bucket")
 
@@ -174,21 +174,18 @@ def _doubtful_members(members: DataFrame, sets: DataFrame, roots: DataFrame, sim
     Such a link can only rest on shingles that occur in two groups, and its other end is no smaller than the
     bucket's smallest member. That clears texts which merely share a passage, and heavily edited copies.
     """
-    grouped = materialize(_with_root(members.where("n > 2").select("bucket", "doc_id"), "doc_id", roots, "group"))
-    mixed = materialize(_in_mixed_buckets(grouped).drop("first_group"))
+    grouped = materialize(_with_root(members.where("n > 2").drop("leader", "n"), "doc_id", roots, "group"))
+    mixed = materialize(_in_mixed_buckets(grouped, F.min("size").alias("smallest")).drop("first_group"))
     if mixed.isEmpty():
         return mixed
 
     involved = sets.join(mixed.select("doc_id", "group").distinct(), "doc_id")
-    uses = involved.select("doc_id", "group", "size", F.explode("shingles").alias("shingle"))
+    uses = involved.select("doc_id", "group", F.explode("shingles").alias("shingle"))
     crossing = materialize(_spanning_groups(uses, "shingle").select("shingle"))
-    shared = uses.join(crossing, "shingle").groupBy("doc_id", "size").agg(F.count("*").alias("shared"))
-    common, size = F.col("shared"), F.col("size")
-    able = materialize(mixed.join(shared.where(similarity.is_reached(common, size, common)), "doc_id"))
-
-    smallest = materialize(able.groupBy("bucket").agg(F.min("size").alias("smallest")))
-    fitting = able.join(smallest, "bucket").where(similarity.is_reached(common, size, F.greatest("smallest", common)))
-    return materialize(_in_mixed_buckets(materialize(fitting.select("bucket", "doc_id", "group"))))
+    shared = uses.join(crossing, "shingle").groupBy("doc_id").agg(F.count("*").alias("shared"))
+    can_link = similarity.is_reached(F.col("shared"), F.col("size"), F.greatest("smallest", "shared"))
+    able = mixed.join(shared, "doc_id").where(can_link)
+    return _in_mixed_buckets(materialize(able.select("bucket", "doc_id", "group")))
 
 
 def _links_in_tiles(doubtful: DataFrame, sets: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
@@ -246,14 +243,14 @@ def _search_tiles(similarity: Similarity, rows: Iterable[tuple]) -> Iterator[tup
                     groups[groups == groups[other]] = groups[own]
 
 
-def _spanning_groups(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that occur in more than one ``group``, each with its ``first_group``."""
-    ends = rows.groupBy(key).agg(F.min("group").alias("first_group"), F.max("group").alias("last_group"))
+def _spanning_groups(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The keys that occur in more than one ``group``, each with its ``first_group`` and any further aggregates."""
+    ends = rows.groupBy(key).agg(F.min("group").alias("first_group"), F.max("group").alias("last_group"), *aggregates)
     return ends.where("first_group < last_group").drop("last_group")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    return members.join(materialize(_spanning_groups(members, "bucket")), "bucket")
+def _in_mixed_buckets(members: DataFrame, *aggregates: Column) -> DataFrame:
+    return members.join(materialize(_spanning_groups(members, "bucket", *aggregates)), "bucket")
 
 
 def _with_root(rows: DataFrame, node: str, roots: DataFrame, name: str) -> DataFrame:

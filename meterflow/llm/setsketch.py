@@ -19,7 +19,6 @@ MISS_CHANCE = 1e-6
 
 _MULTIPLIERS = np.array([xxh32_intdigest(b"", register) | 1 for register in range(REGISTERS)], np.uint32)
 _ELEMENTS_IN_CACHE = 512
-_BISECTIONS = 14
 
 
 def sketch(elements: np.ndarray) -> np.ndarray:
@@ -66,12 +65,11 @@ class JointLikelihood:
         return self._larger * np.log(larger) + self._smaller * np.log(smaller) + equal * np.log1p(-larger - smaller)
 
     def estimate(self) -> np.ndarray:
-        """The likeliest similarity. The log-likelihood is concave, so bisection on its slope finds it."""
-        similarity = self._highest / 2
-        for halvings in range(2, _BISECTIONS + 2):
-            rises = self.log_at(similarity + 1e-7) > self.log_at(similarity)
-            similarity = similarity + np.where(rises, self._highest, -self._highest) / 2**halvings
-        return similarity
+        """The likeliest similarity. With a base this close to 1, the slope is zero at the root of a quadratic."""
+        left, right = self._left_share, 1 - self._left_share
+        first, second = left**2 * (REGISTERS - self._larger), right**2 * (REGISTERS - self._smaller)
+        root = np.sqrt((first - second) ** 2 + 4 * self._larger * self._smaller * (left * right) ** 2)
+        return np.clip((first + second - root) / (2 * REGISTERS * left * right), 0, self._highest)
 
     def may_reach(self, threshold: float) -> np.ndarray:
         """False where the sizes rule the threshold out, or the estimate is lower and overwhelmingly likelier."""
