@@ -1,8 +1,8 @@
 """A small convolutional text classifier (Kim, 2014) in NumPy.
 
 A word's vector is the sum of two hashed embeddings: one for the word and one for its first letters, which
-inflected forms share. Filters of several widths slide over the vectors, each keeps its highest response, and
-a logistic layer weighs those.
+inflected forms share. Filters of several widths slide over the vectors, each keeps its few highest responses,
+and a logistic layer weighs those. Keeping more than one lets it tell a stray word from a tirade.
 """
 
 import math
@@ -18,12 +18,13 @@ from meterflow.llm.words import bare_words, sorted_distinct, window_hashes, word
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+PEAKS = 3
 STEM_BYTES = 5
 # A hash gets an embedding if it occurs in this many training texts. All other hashes share the zero vector, so
 # that none of the countless rare words can collide with a telling one.
 MIN_TEXTS = 2
 
-STEPS = 400
+STEPS = 300
 BATCH_TEXTS = 32
 LEARNING_RATE = 0.01
 EMBEDDING_RATE = 0.002
@@ -32,11 +33,12 @@ _SPAN = max(WIDTHS)
 _FILTERS = len(WIDTHS) * FILTERS_PER_WIDTH
 # All filters are stored at the greatest width, with the taps beyond their own held at zero.
 _TAPS = np.arange(_SPAN * DIMENSIONS) < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None] * DIMENSIONS
-_TRIGGER_ITERATIONS = 40
-_TRIGGER_PRIOR_TEXTS = 1.0
-# In the end a word must explain more than this many texts to count as a trigger at all.
-_TRIGGER_DISCOUNT = 1.5
-_UNEXPLAINED_CHANCE = 0.005
+_OVERLAPPING = np.arange(1 - _SPAN, _SPAN)[:, None]
+# The odds that a word is a telling one, and the share of such a word's uses that are in texts of label 0.
+_TELLING_ODDS = 0.001
+_STRAY_SHARE = 0.01
+# How much more a text says about a word if it has it several times.
+_REPEAT_EVIDENCE = 0.5
 _COPY_MARKS = 8
 
 
@@ -62,7 +64,7 @@ class TextCnn:
         embeddings = np.vstack((random.normal(0, 0.01, (len(keys), DIMENSIONS)), np.zeros(DIMENSIONS)))
         filters = random.normal(0, 0.3, _TAPS.shape) * _TAPS
         intercept = np.array([math.log(base_rate / (1 - base_rate))])
-        arrays = (embeddings, filters, np.zeros(_FILTERS), np.zeros(_FILTERS), intercept)
+        arrays = (embeddings, filters, np.zeros(_FILTERS), np.zeros((PEAKS, _FILTERS)), intercept)
         return cls(keys, *(array.astype(np.float32) for array in arrays))
 
     @classmethod
@@ -80,7 +82,7 @@ class TextCnn:
         keys, counts = np.unique(seen, return_counts=True)
         network = cls.untrained(keys[counts >= MIN_TEXTS], 0.5, random)
         examples = [network.rows(example) for example in examples]
-        network.embeddings[:-1, 0] = _trigger_chances(examples, labels, len(network.keys))
+        network.embeddings[:-1, 0] = _telling_chances(examples, labels, len(network.keys))
         network._descend(examples, labels, random)
         return network
 
@@ -94,23 +96,28 @@ class TextCnn:
         return rows
 
     def forward(self, rows: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The score, each filter's pooled response, and the word at which it peaks."""
+        """The score, each filter's highest responses in windows that do not overlap, and where those start."""
         vectors = self.embeddings.take(rows[0], axis=0) + self.embeddings.take(rows[1], axis=0)
         count = len(vectors) - _SPAN + 1
         responses = self.filters @ np.hstack([vectors[tap : tap + count] for tap in range(_SPAN)]).T
-        peaks = responses.argmax(axis=1)
-        pooled = np.maximum(responses[np.arange(_FILTERS), peaks] + self.biases, 0)
-        return (1 + math.tanh(float(pooled @ self.weights + self.intercept[0]) / 2)) / 2, pooled, peaks
+        filters = np.arange(_FILTERS)
+        peaks, pooled = np.empty(self.weights.shape, int), np.empty_like(self.weights)
+        for rank in range(PEAKS):
+            peaks[rank] = responses.argmax(axis=1)
+            pooled[rank] = np.maximum(responses[filters, peaks[rank]] + self.biases, 0)
+            responses[filters, np.minimum(np.abs(peaks[rank] + _OVERLAPPING), count - 1)] = -np.inf
+        return (1 + math.tanh(float(np.vdot(pooled, self.weights) + self.intercept[0]) / 2)) / 2, pooled, peaks
 
     def gradients(self, rows: np.ndarray, label: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The log loss's gradient for each of ``layers``; then the embedding rows under the peaks, and theirs."""
         score, pooled, peaks = self.forward(rows)
         error = score - label
         at_peaks = error * self.weights * (pooled > 0)
-        touched = rows[:, peaks[:, None] + np.arange(_SPAN)]
-        windows = self.embeddings[touched].sum(axis=0).reshape(_TAPS.shape)
-        of_layers = [at_peaks[:, None] * windows * _TAPS, at_peaks, error * pooled, np.array([error])]
-        return of_layers, touched, (at_peaks[:, None] * self.filters).reshape(_FILTERS, _SPAN, DIMENSIONS)
+        touched = rows[:, peaks[..., None] + np.arange(_SPAN)]
+        windows = self.embeddings[touched].sum(axis=0)
+        of_filters = (at_peaks[..., None] * windows.reshape(PEAKS, *_TAPS.shape)).sum(axis=0) * _TAPS
+        of_layers = [of_filters, at_peaks.sum(axis=0), error * pooled, np.array([error])]
+        return of_layers, touched, (at_peaks[..., None] * self.filters).reshape(windows.shape)
 
     @property
     def layers(self) -> list[np.ndarray]:
@@ -127,8 +134,9 @@ class TextCnn:
         for step in range(1, STEPS + 1):
             batch = np.concatenate([random.choice(group, BATCH_TEXTS // 2) for group in by_label])
             of_layers, touched, of_rows = zip(*(self.gradients(examples[at], int(labels[at])) for at in batch))
-            for rows in np.stack(touched, axis=1):
-                np.subtract.at(self.embeddings, rows, EMBEDDING_RATE * np.stack(of_rows))
+            cells = np.stack(touched, axis=1)[..., None] * DIMENSIONS + np.arange(DIMENSIONS)
+            for own in cells:
+                np.subtract.at(self.embeddings.reshape(-1), own.ravel(), EMBEDDING_RATE * np.ravel(of_rows))
             self.embeddings[-1] = 0
             for layer, mean, square, gradients in zip(self.layers, means, squares, zip(*of_layers)):
                 gradient = np.mean(gradients, axis=0)
@@ -151,21 +159,16 @@ def _without_copies(examples: Sequence[np.ndarray], labels: Sequence[int]) -> tu
     return [examples[at] for at in kept], np.array([labels[at] for at in kept], int)
 
 
-def _trigger_chances(examples: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
-    """For each embedding row, the chance that it alone makes a text's label 1, by EM for a noisy-or model.
+def _telling_chances(examples: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
+    """For each embedding row, the chance that it keeps to texts of label 1 instead of being spread evenly.
 
     Max pooling passes a gradient to only a few words of a text, so from a random start it seldom finds the
     telling ones among thousands. One dimension of the embeddings starts from these chances instead.
     """
-    present = [sorted_distinct(example[example >= 0]) for example in examples]
-    texts_with = np.bincount(np.concatenate(present), minlength=size) + _TRIGGER_PRIOR_TEXTS
-    positives = [rows for rows, label in zip(present, labels) if label]
-    rows = np.concatenate(positives)
-    text_of = np.repeat(np.arange(len(positives)), [len(own) for own in positives])
-
-    chances = np.full(size, _UNEXPLAINED_CHANCE)
-    for discount in np.linspace(-_TRIGGER_DISCOUNT, _TRIGGER_DISCOUNT, _TRIGGER_ITERATIONS).clip(0):
-        spared = np.exp(np.bincount(text_of, np.log1p(-chances)[rows])) * (1 - _UNEXPLAINED_CHANCE)
-        triggered = chances * np.bincount(rows, 1 / (1 - spared[text_of]), size)
-        chances = np.maximum(triggered - discount, 0) / texts_with
-    return chances
+    uses = np.zeros((2, size))
+    for example, label in zip(examples, labels):
+        rows, counts = np.unique(example[example >= 0], return_counts=True)
+        uses[label, rows] += 1 + _REPEAT_EVIDENCE * (counts > 1)
+    even_shares = (uses.sum(axis=1) + 1) / (uses.sum() + 2)
+    log_odds = math.log(_TELLING_ODDS) + np.log([_STRAY_SHARE, 1 - _STRAY_SHARE] / even_shares) @ uses
+    return (1 + np.tanh(log_odds / 2)) / 2
