@@ -97,8 +97,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     overlaps = find_overlaps(docs, benchmark, rule)
     rank = F.struct(-F.col("n_words"), "n_substituted", "item_id", "first_word")
     longest = F.min_by(F.struct(*overlaps.columns[1:]), rank).alias("longest")
-    per_document = overlaps.groupBy("doc_id").agg(F.count_distinct("item_id").alias("n_items"), longest)
-    return per_document.select("doc_id", "n_items", "longest.*")
+    n_items = F.count_distinct(F.struct("item_id")).alias("n_items")
+    return overlaps.groupBy("doc_id").agg(n_items, longest).select("doc_id", "n_items", "longest.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:

@@ -37,15 +37,15 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
 
 def among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is in ``chosen``, which is read twice."""
-    return docs.join(_ids(chosen), "doc_id", "left_semi")
+    return _picked(docs, chosen, "left_semi")
 
 
 def without(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is null or not in ``chosen``, which is read twice."""
-    return docs.join(_ids(chosen), "doc_id", "left_anti")
+    return _picked(docs, chosen, "left_anti")
 
 
-def _ids(chosen: DataFrame) -> DataFrame:
+def _picked(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     """Ids are counted, and broadcast if they are few enough. Otherwise both sides are shuffled by id."""
-    ids = chosen.select("doc_id")
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    ids = chosen.select(F.col("doc_id").alias("chosen_id"))
+    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, F.col("doc_id") == ids.chosen_id, how)
