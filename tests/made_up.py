@@ -1,6 +1,7 @@
 """Input tables that are made up for the tests. Rows are tuples in the order of the declared columns."""
 
 import math
+import os
 import random
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
@@ -35,13 +36,14 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
-def add_file(folder: Path, name: str, rows: Sequence[tuple]) -> None:
-    """Add one Parquet file to a table."""
+def add_file(folder: Path, name: str, rows: Sequence[tuple], days_old: int = 0) -> None:
+    """Add one Parquet file to a table, dated back if it is to look like a copied backfill."""
     table_dir = Path(folder, f"{name}.parquet")
     table_dir.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(SCHEMAS[name].names, row)) for row in rows]
     file = table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet"
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(SCHEMAS[name])), file)
+    os.utime(file, (file.stat().st_mtime - timedelta(days=days_old).total_seconds(),) * 2)
 
 
 def write_tables(folder: Path, rows: Mapping[str, Sequence[tuple]]) -> str:

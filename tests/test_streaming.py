@@ -40,26 +40,28 @@ def each(streams):
 
 
 def in_three_files(folder, source):
-    """The awkward tables, with the rows of one of them in random order over three files."""
+    """The awkward tables with two thirds of one table's rows, and a function that adds the rest, dated 30 days back."""
     tables = awkward_rows()
     rows = tables[source]
     write_tables(folder, {**tables, source: rows[0::3]})
     add_file(folder, source, rows[1::3])
-    add_file(folder, source, rows[2::3])
-    return str(folder)
+    return str(folder), lambda: add_file(folder, source, rows[2::3], days_old=30)
 
 
 @each(MERGING)
-def test_a_stream_stopped_within_a_merge_resumes_exactly(spark, tmp_path, job, source, statement):
-    data_dir = in_three_files(tmp_path / "in", source)
+def test_a_stream_stopped_within_a_merge_resumes_and_finds_an_old_file(spark, tmp_path, job, source, statement):
+    data_dir, backfill = in_three_files(tmp_path / "in", source)
     with stopped_at(merge_table, "write_text", 1, when=lambda _, path, text: path.endswith("/1.done")):
         job(spark, data_dir, str(tmp_path), pace=FILE_BY_FILE)
+    backfill()
     assert_matches_sql(job(spark, data_dir, str(tmp_path), pace=FILE_BY_FILE), statement, data_dir)
 
 
 @each(APPENDING)
-def test_a_stream_stopped_just_after_an_append_resumes_exactly(spark, tmp_path, monkeypatch, job, source, statement):
-    data_dir, append = in_three_files(tmp_path / "in", source), AppendTable.append
+def test_a_stream_stopped_just_after_an_append_resumes_and_finds_an_old_file(
+    spark, tmp_path, monkeypatch, job, source, statement
+):
+    (data_dir, backfill), append = in_three_files(tmp_path / "in", source), AppendTable.append
 
     def append_then_stop(table, batch, rows):
         append(table, batch, rows)
@@ -69,6 +71,7 @@ def test_a_stream_stopped_just_after_an_append_resumes_exactly(spark, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(Exception, match=STOPPED):
         patch.setattr(AppendTable, "append", append_then_stop)
         job(spark, data_dir, str(tmp_path), pace=FILE_BY_FILE)
+    backfill()
     assert_matches_sql(job(spark, data_dir, str(tmp_path), pace=FILE_BY_FILE), statement, data_dir)
 
 
