@@ -46,7 +46,7 @@ def narrow_joined_readings(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = output_folder(spark, output_dir, "narrow_joined_readings")
     readings, buildings = read_tables(spark, data_dir, "meter_readings", "buildings")
-    joined = lookup(readings, buildings, ["building_id"])
+    joined = lookup(readings, buildings, ["building_id"], in_file_order=True)
     # The joined ranges are those of the readings and of the buildings they mention, so the join runs only once.
     building_ranges = numeric_ranges(metered(buildings, readings).drop("building_id"))
     ranges = numeric_ranges(readings).unionByName(building_ranges.withColumn("n_rows", F.lit(readings.count())))

@@ -3,88 +3,110 @@
 Each factor in turn takes the mean residual that the others leave. Those means depend only on how often
 factor values occur together, so the readings are reduced to two count tables and never read again:
 
-- *cells*, one per combination of meter type, month, weekday and hour: 2,016 for each meter type;
-- *profiles*, one per building with its count for each of those values. They stay on the cluster, and
-  each sweep is one aggregate over them.
+- *profiles*, one per building and meter type with its count for each month, weekday and hour. They are stored,
+  and the effects of any number of buildings and meter types are grouped aggregates over them;
+- *cells*, one per combination of month, weekday and hour, which the calendar limits to 2,016.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import week_position
+from meterflow.operators.joins import lookup
+from meterflow.schemas import SERIES
 from meterflow.sources.folders import materialize
 from meterflow.sources.records import from_records
 
-CELL_FACTORS = ("meter", "month", "weekday", "hour")
-MAX_CELLS = 1_000_000
+CALENDAR_FACTORS = ("month", "weekday", "hour")
 
 _RESULT = "factor string, factor_value bigint, n bigint, effect double"
 
 
 def additive_effects(history: DataFrame, sweeps: int) -> DataFrame:
     """The ``effect`` on ``label`` of each building, meter type, month, weekday and hour, and the 'base' mean."""
+    if sweeps < 1:
+        raise ValueError("backfitting needs at least one sweep")
     spark = history.sparkSession
     rows = history.withColumns({"month": F.month("ts"), **week_position(F.col("ts"))})
-    cells = _Cells(rows)
-    if not cells.levels:
+    calendar = _Calendar(rows)
+    if not calendar.levels:
         return from_records(spark, [], _RESULT)
 
-    profiles = materialize(_building_profiles(rows, cells.levels))
-    building_effect = F.lit(0.0)
+    profiles = materialize(_series_profiles(rows, calendar.levels))
+    meters = from_records(spark, [], "meter int, effect double")
     for _ in range(sweeps):
-        building_effect = _mean_residual(cells.base, cells.effects)
-        exposure = profiles.select(building_effect.alias("effect"), "counts")
-        exposure = exposure.select("effect", F.posexplode("counts").alias("level", "n"))
-        explained = dict(exposure.groupBy("level").agg(F.sum(F.col("n") * F.col("effect"))).collect())
-        cells.refit(np.array([explained[level] for level in range(len(cells.levels))]))
-
-    summary = [{"factor": "base", "factor_value": 0, "n": cells.row_count, "effect": cells.base}]
-    summary += [{**level, "effect": effect} for level, effect in zip(cells.levels, cells.effects)]
-    return from_records(spark, summary, _RESULT).union(
-        profiles.select(F.lit("building"), "building_id", "n", building_effect)
+        series = _with_building_effects(profiles, meters, calendar)
+        meters = materialize(_meter_effects(series, len(calendar.levels)))
+        by_level = meters.select(F.posexplode("explained").alias("level", "part")).groupBy("level").sum("part")
+        calendar.refit(np.array([explained for _, explained in sorted(by_level.collect())]))
+
+    summary = [{"factor": "base", "factor_value": 0, "n": calendar.row_count, "effect": calendar.base}]
+    summary += [{**level, "effect": effect} for level, effect in zip(calendar.levels, calendar.effects)]
+    buildings = series.groupBy("building_id").agg(F.sum("n"), F.max("building_effect"))
+    return (
+        from_records(spark, summary, _RESULT)
+        .union(meters.select(F.lit("meter"), "meter", "n", "effect"))
+        .union(buildings.select(F.lit("building"), "*"))
     )
 
 
-class _Cells:
+class _Calendar:
     """The cell counts and the current effects of their factors. A *level* is one value of one factor."""
 
     def __init__(self, rows: DataFrame):
-        counted = rows.groupBy(*CELL_FACTORS).agg(F.count("*").alias("n"), F.sum("label").alias("total"))
-        cells = counted.limit(MAX_CELLS + 1).toArrow()
-        if cells.num_rows > MAX_CELLS:
-            raise ValueError(f"too many meter types: over {MAX_CELLS} combinations of {', '.join(CELL_FACTORS)}")
+        cells = rows.groupBy(*CALENDAR_FACTORS).agg(F.count("*").alias("n"), F.sum("label").alias("total")).toArrow()
         self._n, self._total = cells["n"].to_numpy(), cells["total"].to_numpy()
         self.row_count = int(self._n.sum())
         self.base = float(self._total.sum() / max(self.row_count, 1))
 
         self.levels, self._cell_levels = [], []
-        for factor in CELL_FACTORS:
+        for factor in CALENDAR_FACTORS:
             values, positions = np.unique(cells[factor].to_numpy(), return_inverse=True)
             self._cell_levels.append(positions + len(self.levels))
             for value, n in zip(values, np.bincount(positions, self._n)):
                 self.levels.append({"factor": factor, "factor_value": int(value), "n": int(n)})
         self.effects = np.zeros(len(self.levels))
 
-    def refit(self, explained_by_buildings: np.ndarray) -> None:
-        """Update one factor after another, given the sum of the building effects over each level's rows."""
+    def refit(self, explained_by_series: np.ndarray) -> None:
+        """Update one factor after another, given the sum of the other two factors' effects over each level's rows."""
         for levels in self._cell_levels:
             own = np.unique(levels)
             self.effects[own] = 0.0
             fitted = self.base + sum(self.effects[other] for other in self._cell_levels)
-            residual = np.bincount(levels, self._total - self._n * fitted)[own] - explained_by_buildings[own]
+            residual = np.bincount(levels, self._total - self._n * fitted)[own] - explained_by_series[own]
             self.effects[own] = residual / np.bincount(levels, self._n)[own]
 
+    def unexplained(self) -> Column:
+        """A profile's total label, less the base and the effects of the levels that its rows have."""
+        per_level = F.zip_with("counts", F.lit(self.effects), lambda count, effect: count * effect)
+        explained = F.aggregate(per_level, F.lit(0.0), lambda so_far, term: so_far + term)
+        return F.col("total") - explained - F.col("n") * self.base
 
-def _building_profiles(rows: DataFrame, levels: list[dict]) -> DataFrame:
-    """Per building: ``n``, the ``total`` label, and the ``counts`` of its rows at each level."""
+
+def _series_profiles(rows: DataFrame, levels: list[dict]) -> DataFrame:
+    """Per building and meter type: ``n``, the ``total`` label, and the ``counts`` of its rows at each level."""
     counts = ", ".join("count_if({factor} = {factor_value})".format(**level) for level in levels)
     totals = F.count("*").alias("n"), F.sum("label").alias("total"), F.expr(f"array({counts})").alias("counts")
-    return rows.groupBy("building_id").agg(*totals)
+    return rows.groupBy(*SERIES).agg(*totals)
+
+
+def _with_building_effects(profiles: DataFrame, meters: DataFrame, calendar: _Calendar) -> DataFrame:
+    """The window holds one row for each meter type of a building."""
+    building = Window.partitionBy("building_id")
+    residual = F.col("unexplained") - F.col("n") * F.coalesce("effect", F.lit(0.0))
+    return (
+        lookup(profiles, meters.select("meter", "effect"), ["meter"], in_file_order=True)
+        .withColumn("unexplained", calendar.unexplained())
+        .withColumn("building_effect", F.sum(residual).over(building) / F.sum("n").over(building))
+        .drop("effect")
+    )
 
 
-def _mean_residual(base: float, effects: np.ndarray) -> Column:
-    """A building's mean label, less the base and the effects of the levels that its rows have."""
-    per_level = F.zip_with("counts", F.lit(effects), lambda count, effect: count * effect)
-    explained = F.aggregate(per_level, F.lit(0.0), lambda so_far, term: so_far + term)
-    return (F.col("total") - explained) / F.col("n") - base
+def _meter_effects(series: DataFrame, levels: int) -> DataFrame:
+    """Per meter type: ``n``, its ``effect``, and how much it and its buildings have ``explained`` at each level."""
+    effect = "sum(unexplained - n * building_effect) / sum(n)"
+    explained = ", ".join(f"sum(counts[{at}] * building_effect) + sum(counts[{at}]) * {effect}" for at in range(levels))
+    return series.groupBy("meter").agg(
+        F.sum("n").alias("n"), F.expr(effect).alias("effect"), F.expr(f"array({explained})").alias("explained")
+    )

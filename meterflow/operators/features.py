@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import moment, week_position
-from meterflow.operators.joins import is_small, key_sample, lookup, metered, within_times
+from meterflow.operators.joins import KEY_SAMPLE_FRACTION, is_small, key_sample, lookup, metered, within_days
+from meterflow.operators.reshape import TIE_BREAKER, with_tie_breaker
 from meterflow.operators.vocabulary import Vocabulary
-from meterflow.operators.weather import one_row_per_time, repair
+from meterflow.operators.weather import EXPECTED_SITES, one_row_per_time, repair
 from meterflow.schemas import READING_KEY, WEATHER_KEY
 from meterflow.session import concurrently
 from meterflow.sources.folders import materialize
@@ -32,30 +33,40 @@ class Surroundings:
 
     buildings: DataFrame
     weather: DataFrame
+    # The building and time of a sample of the rows to come, if an earlier pass over them has drawn one.
+    sample: DataFrame | None = None
 
-    def attach(self, rows: DataFrame) -> DataFrame:
+    def attach(self, rows: DataFrame, in_file_order: bool = False, weather_repeats: bool = False) -> DataFrame:
         """Add the building's columns, the weather of its site at exactly ``ts``, ``hour`` and ``weekday``.
 
         Rows without a match stay, with nulls. A row is repeated for every weather row that it matches.
+        The two flags are those of ``lookup``.
         """
-        housed = lookup(rows, self.buildings, ["building_id"])
-        sample = key_sample(rows).join(self.buildings, "building_id", "left")
-        return lookup(housed, self.weather, WEATHER_KEY, sample=sample).withColumns(week_position(F.col("ts")))
+        sample = self.housed_sample(rows)
+        housed = lookup(with_tie_breaker(rows, in_file_order), self.buildings, ["building_id"], sample=sample)
+        placed = lookup(housed, self.weather, WEATHER_KEY, sample=sample, table_repeats=weather_repeats)
+        return placed.drop(TIE_BREAKER).withColumns(week_position(F.col("ts")))
+
+    def housed_sample(self, rows: DataFrame) -> DataFrame:
+        """A sample of the rows with their building's columns, in which to look for hot keys."""
+        return (key_sample(rows) if self.sample is None else self.sample).join(self.buildings, "building_id", "left")
 
     def during(self, rows: DataFrame) -> "Surroundings":
-        """Only what is needed for the rows' span of time, so that a micro-batch does not shuffle all weather."""
-        return replace(self, weather=within_times(self.weather, rows))
+        """Only what is needed for the rows' days, so that a micro-batch does not shuffle all weather."""
+        return replace(self, weather=within_days(self.weather, rows))
 
-    def training_rows(self, readings: DataFrame) -> DataFrame:
+    def training_rows(self, readings: DataFrame, in_file_order: bool = False) -> DataFrame:
         """The predictors of each reading, and its ``label``: ln(1 + reading)."""
-        return self.attach(readings).select(*READING_KEY, *DERIVED_PREDICTORS, F.log1p("meter_reading").alias("label"))
+        rows = self.baseline_rows(readings, in_file_order)
+        return rows.withColumn("label", F.log1p("meter_reading")).drop("meter_reading")
 
-    def baseline_rows(self, readings: DataFrame) -> DataFrame:
+    def baseline_rows(self, readings: DataFrame, in_file_order: bool = False) -> DataFrame:
         """The predictors of each reading, and the reading as it is."""
-        return self.attach(readings).select(*READING_KEY, *DERIVED_PREDICTORS, "meter_reading")
+        rows = self.attach(readings, in_file_order, weather_repeats=True)
+        return rows.select(*READING_KEY, *DERIVED_PREDICTORS, "meter_reading")
 
-    def scoring_rows(self, requests: DataFrame) -> DataFrame:
-        return self.attach(requests).select("row_id", *READING_KEY, *DERIVED_PREDICTORS)
+    def scoring_rows(self, requests: DataFrame, in_file_order: bool = False) -> DataFrame:
+        return self.attach(requests, in_file_order).select("row_id", *READING_KEY, *DERIVED_PREDICTORS)
 
 
 @dataclass(frozen=True)
@@ -81,41 +92,48 @@ def building_predictors(buildings: DataFrame, log_area: bool = True) -> DataFram
 
 
 def training_weather(
-    weather: DataFrame, measures: Sequence[str] = WEATHER_PREDICTORS, for_stream: bool = False
+    weather: DataFrame, sites: Sequence[int] = EXPECTED_SITES, for_stream: bool = False
 ) -> DataFrame:
-    """The repaired measures, ready to be joined to readings."""
-    return _ready_to_join(repair(weather, measures).drop("is_added"), weather, for_stream)
+    """The repaired measures, stored to be joined to readings. ``sites`` get weather even if they have no row."""
+    return _stored(repair(weather, WEATHER_PREDICTORS, sites).drop("is_added"), for_stream)
 
 
-def scoring_weather(weather: DataFrame, for_stream: bool = False) -> DataFrame:
+def scoring_weather(weather: DataFrame, sites: Sequence[int] = EXPECTED_SITES, for_stream: bool = False) -> DataFrame:
     """Like ``training_weather``, with repeated rows averaged so that a request gets one answer."""
-    averaged = one_row_per_time(repair(weather, WEATHER_PREDICTORS), WEATHER_PREDICTORS)
-    return _ready_to_join(averaged, weather, for_stream)
+    return _stored(one_row_per_time(repair(weather, WEATHER_PREDICTORS, sites), WEATHER_PREDICTORS), for_stream)
 
 
 def fit_surroundings(
     readings: DataFrame, buildings: DataFrame, prepare_weather: Callable[[], DataFrame], log_area: bool = True
 ) -> tuple[Surroundings, BuildingCoding]:
-    """Fit the building coding to the readings while the weather is being prepared."""
+    """Fit the building coding to the readings and draw their sample, in one pass, while the weather is prepared."""
 
     def code_buildings():
-        coding = BuildingCoding.fit(readings, buildings, log_area)
-        return coding, coding.apply(buildings)
+        seen, sample = _census(readings)
+        coding = BuildingCoding.fit(seen, buildings, log_area)
+        return coding, coding.apply(buildings), sample
 
-    (coding, coded), weather = concurrently(readings.sparkSession, [code_buildings, prepare_weather])
-    return Surroundings(coded, weather), coding
+    (coding, coded, sample), weather = concurrently(readings.sparkSession, [code_buildings, prepare_weather])
+    return Surroundings(coded, weather, sample), coding
 
 
 def is_validation(holdout_start: datetime = HOLDOUT_START) -> Column:
     return F.col("ts") >= moment(holdout_start)
 
 
-def _ready_to_join(repaired: DataFrame, source: DataFrame, for_stream: bool) -> DataFrame:
-    """Store repaired weather where that pays.
+def _census(readings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """A table in which every building of the readings occurs, and a sample of their keys. Small ones need neither."""
+    if is_small(readings):
+        return readings, None
+    # The position keeps equal rows of the sample apart.
+    drawn = F.when(F.rand(0) < KEY_SAMPLE_FRACTION, F.struct("ts", F.monotonically_increasing_id().alias("position")))
+    census = materialize(readings.select("building_id", drawn.alias("drawn")).distinct())
+    return census, census.where(F.col("drawn").isNotNull()).select("building_id", "drawn.ts")
+
+
+def _stored(repaired: DataFrame, for_stream: bool) -> DataFrame:
+    """Stored weather has a size by which Spark can decide to broadcast it, and can be sampled cheaply.
 
-    A stream joins it to every micro-batch, and sorting lets each skip to its own span of time. A small
-    table is stored so that Spark learns its size and broadcasts it instead of shuffling the readings.
+    A stream joins it to every micro-batch, and sorting lets each skip to its own days.
     """
-    if for_stream:
-        return materialize(repaired.sortWithinPartitions("ts"))
-    return materialize(repaired) if is_small(source) else repaired
+    return materialize(repaired.sortWithinPartitions("ts") if for_stream else repaired)

@@ -2,6 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,29 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.clock import day_of
 from meterflow.operators.ordering import number_rows
+from meterflow.operators.reshape import spread
 from meterflow.sources.folders import materialize
 
 FOLDS = 3
 SHUFFLE_SEED = 2010
+# The most copies of one row that a single task writes out again.
+COPIES_PER_TASK = 100_000
+
+
+@dataclass(frozen=True)
+class Folding:
+    """Into how many folds rows are cut, and how.
+
+    An ensemble's folds are consecutive in time unless there is a seed. Cross-validation always shuffles, by
+    default with ``SHUFFLE_SEED``.
+    """
+
+    folds: int = FOLDS
+    fold_seed: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.folds < 2:
+            raise ValueError("validation needs at least two folds")
 
 
 def time_order(value: str) -> list[Column]:
@@ -20,12 +40,14 @@ def time_order(value: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in ("ts", "building_id", "meter", value)]
 
 
-def consecutive(rows: DataFrame, order: Sequence[Column | str], folds: int = FOLDS) -> tuple[DataFrame, list[int]]:
+def consecutive(
+    rows: DataFrame, order: Sequence[Column | str], folds: int = FOLDS, in_file_order: bool = False
+) -> tuple[DataFrame, list[int]]:
     """Add ``row_no`` and ``fold``, cutting the ordered rows into blocks. Returns them and the size of each fold.
 
     Rows that do not divide evenly make the first folds one row larger.
     """
-    numbered, count = number_rows(rows, order, "row_no")
+    numbered, count = number_rows(rows, order, "row_no", in_file_order)
     sizes = _fold_sizes(count, folds)
     return numbered.withColumn("fold", _cuts_passed(F.col("row_no"), accumulate(sizes[:-1]))), sizes
 
@@ -51,18 +73,26 @@ def consecutive_in_time(
         for cut, cut_day in zip(cuts, cut_days)
     ]
     by_date = stored.where(~day.isin(cut_days)).withColumn("fold", _cuts_passed(day, cut_days))
-    numbered, _ = number_rows(stored.where(day.isin(cut_days)), order, "row_no")
+    numbered, _ = number_rows(stored.where(day.isin(cut_days)), order, "row_no", in_file_order=True)
     by_position = numbered.withColumn("fold", _cuts_passed(F.col("row_no"), cuts_among_sorted))
     return by_date.unionByName(by_position.drop("row_no")), sizes
 
 
 def shuffled(rows: DataFrame, keys: Sequence[str], folds: int = FOLDS, seed: int = SHUFFLE_SEED) -> DataFrame:
-    """Add a pseudo-random ``fold``.
+    """Add a pseudo-random ``fold`` that does not depend on how the rows are stored.
 
-    It is a hash of the keys, so it needs no shuffle, does not depend on how the rows are stored, and
-    never lets a row be validated against a copy of itself.
+    It is a hash of the keys. Copies of a row are counted and dealt in turn from there on, so that many of them
+    cannot unbalance the folds.
     """
-    return rows.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(folds)).cast("int"))
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    firsts = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPIES_PER_TASK))
+    lots = counted.withColumn("_first", F.explode(firsts))
+    is_flood = F.col("_copies") > COPIES_PER_TASK
+    shared_out = lots.where(~is_flood).union(spread(lots.where(is_flood), [*keys, "_first"]))
+
+    numbers = F.sequence("_first", F.least(F.col("_first") + COPIES_PER_TASK, "_copies") - 1)
+    fold = (F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(folds)) + F.col("_copy")) % folds
+    return shared_out.withColumn("_copy", F.explode(numbers)).select(*rows.columns, fold.cast("int").alias("fold"))
 
 
 def _fold_sizes(count: int, folds: int) -> list[int]:

@@ -2,53 +2,97 @@
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.clock import moment
-from meterflow.operators.reshape import tie_breaker
+from meterflow.functions.clock import day_of, moment
+from meterflow.operators.reshape import TIE_BREAKER, with_tie_breaker
 from meterflow.session import shuffle_partitions
+from meterflow.sources.folders import materialize
 from meterflow.sources.records import from_records
 from meterflow.sources.tables import estimated_bytes
 
 KEY_SAMPLE_FRACTION = 0.01
 # A key seen fewer times than this in the sample is too small to be worth splitting.
 MIN_HOT_SAMPLE_ROWS = 10
+# A key filter has at most this many words of 64 bits, which bounds its broadcast to about 64 MB.
+FILTER_WORDS = 2**21
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sample: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sample: DataFrame | None = None,
+    *,
+    in_file_order: bool = False,
+    table_repeats: bool = False,
 ) -> DataFrame:
     """``rows.join(table, keys, how)`` for a left, inner, semi or anti join where some keys of ``rows`` are hot.
 
     If a side is within Spark's broadcast threshold, this is the plain join. Otherwise a sample finds
     the keys that would overfill a shuffle partition; their rows are salted over several partitions and
     their ``table`` rows are repeated for each salt. Adaptive execution alone would not do: it cannot
-    split a join whose other side has just been aggregated on the same keys.
+    split a join whose other side has just been aggregated on the same keys, nor the table of a left join.
 
-    The sample only steers the salting, never the result. Pass one if ``rows`` is costly to compute.
+    With ``table_repeats``, for a left or inner join to a stored table, the table's hot keys are split in the
+    same way. The sample only steers the salting, never the result. Pass one if ``rows`` is costly to compute.
+    ``in_file_order`` saves a sort; see ``with_tie_breaker``.
     """
     keys = list(keys)
-    if is_small(table) or is_small(rows):
+    if is_small(table) or (is_small(rows) and not table_repeats):
         return rows.join(table, keys, how)
-    hot = hot_keys(key_sample(rows) if sample is None else sample, keys)
-    if not hot:
-        return rows.join(table, keys, how)
-
-    records = [{"_key_hash": key_hash, "_salts": salts} for key_hash, salts in hot.items()]
-    salt_counts = F.broadcast(from_records(rows.sparkSession, records, "_key_hash bigint, _salts int"))
     # Equal keys only hash alike if they have the same type.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side, salt):
-        marked = side.withColumn("_key_hash", key_hash).join(salt_counts, "_key_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    hot_in_rows = hot_keys(key_sample(rows) if sample is None else sample, typed_keys)
+    hot_in_table = hot_keys(key_sample(table), typed_keys) if table_repeats else {}
+    if not (hot_in_rows or hot_in_table):
+        return rows.join(table, keys, how)
 
-    left = salted(rows, F.pmod(F.hash(tie_breaker(rows)), salts))
-    right = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    records = [
+        {"_key_hash": key_hash, "_row_salts": hot_in_rows.get(key_hash), "_table_salts": hot_in_table.get(key_hash)}
+        for key_hash in hot_in_rows | hot_in_table
+    ]
+    salt_counts = from_records(rows.sparkSession, records, "_key_hash bigint, _row_salts int, _table_salts int")
+    across, down = (F.coalesce(name, F.lit(1)) for name in ("_row_salts", "_table_salts"))
+
+    def salted(side, is_split, lines, line_step, cells, cell_step):
+        """A key's salts form a grid. A row takes one line of it and a table row one column, so they meet once."""
+        numbered = with_tie_breaker(side, in_file_order or side is table) if is_split else side
+        marked = numbered.withColumn("_key_hash", F.xxhash64(*typed_keys))
+        first = F.pmod(F.hash(TIE_BREAKER), lines) * line_step if is_split else F.lit(0)
+        salts = F.explode(F.sequence(first, first + (cells - 1) * cell_step, cell_step)).alias("_salt")
+        return marked.join(F.broadcast(salt_counts), "_key_hash", "left").select(*side.columns, "_table_salts", salts)
+
+    left = salted(rows, hot_in_rows, across, down, down, F.lit(1))
+    right = salted(table, hot_in_table, down, F.lit(1), across, down).withColumnRenamed("_table_salts", "_matched")
+    joined = left.join(right, [*keys, "_salt"], how)
+    if hot_in_table:
+        # A key that is hot in the table has matches, even if none of them happens to fall in this cell.
+        joined = joined.where(F.col("_matched").eqNullSafe(F.col("_table_salts")))
+    return joined.drop("_salt", "_table_salts", "_matched")
+
+
+def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose keys may be among the ``wanted`` and those whose keys are not.
+
+    This is a blocked Bloom filter. Of the other rows, one in 50 passes at ten million wanted keys, and more
+    beyond that. The keys must have the same types on both sides.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(key_hash, F.lit(FILTER_WORDS))
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(key_hash, bits).bitwiseAND(63).cast("int"))
+        for bits in (52, 58)
+    )
+    mask = first.bitwiseOR(second)
+    words = materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    marked = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
 
 
 def with_site(rows: DataFrame, buildings: DataFrame) -> DataFrame:
@@ -77,12 +121,16 @@ def add_up_by(
     return rows.join(register, "building_id", "left").groupBy(attribute, *keys).agg(*aggregates)
 
 
-def within_times(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """Cut a large table down to the span of ``ts`` that the rows cover, before joining the two on it."""
+def within_days(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Cut a large table down to the days of ``ts`` that the rows touch, before joining the two on it.
+
+    The filter is made of ranges of the bare column, which lets the scan skip the files of other days.
+    """
     if is_small(table):
         return table
-    first, last = rows.agg(F.min("ts"), F.max("ts")).first()
-    return table.where(F.col("ts").between(moment(first), moment(last)))
+    days, one_day = {row[0] for row in rows.select(day_of(F.col("ts"))).distinct().collect()}, timedelta(days=1)
+    firsts, lasts = (sorted(day for day in days if day + step not in days) for step in (-one_day, one_day))
+    return table.where(_in_any(list(zip(firsts, lasts))) if days else F.lit(False))
 
 
 def upsert_by(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
@@ -104,7 +152,7 @@ def key_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(KEY_SAMPLE_FRACTION, seed=0)
 
 
-def hot_keys(sample: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(sample: DataFrame, keys: Sequence[Column | str]) -> dict[int, int]:
     """Map the hash of each key with over half a shuffle partition's rows to the number of salts it needs.
 
     No more than two keys per partition can be that large, so the limit below cuts none of them off.
@@ -114,3 +162,11 @@ def hot_keys(sample: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     largest = {row.key_hash: row.n for row in counts.orderBy(F.desc("n")).limit(shares + 1).collect()}
     share = largest.pop(None, 0) / shares
     return {key: math.ceil(n / share) for key, n in largest.items() if n > max(share, MIN_HOT_SAMPLE_ROWS)}
+
+
+def _in_any(stretches: Sequence[tuple[date, date]]) -> Column:
+    """Whether ``ts`` lies within one of the stretches of days, as a balanced tree of comparisons."""
+    if len(stretches) > 1:
+        return _in_any(stretches[::2]) | _in_any(stretches[1::2])
+    ((first, last),) = stretches
+    return F.col("ts").between(moment(datetime.combine(first, time.min)), moment(datetime.combine(last, time.max)))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.operators.reshape import tie_breaker
+from meterflow.operators.joins import lookup
+from meterflow.operators.reshape import TIE_BREAKER, with_tie_breaker
 from meterflow.sources.folders import materialize
 from meterflow.sources.records import from_records
 
@@ -19,7 +20,9 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name:
     return rows.orderBy(*order).limit(count).select(position.alias(name), "*")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, in_file_order: bool = False
+) -> tuple[DataFrame, int]:
     """Number all rows from 0 in the given order. Returns them and their count.
 
     ``row_number`` over the whole table would run in one task. Here every range of the order is numbered
@@ -27,8 +30,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     anew for each action, so the sorted rows are stored before they are counted.
     """
     ranges = materialize(
-        rows.withColumn("_tie", tie_breaker(rows))
-        .repartitionByRange(*order, "_tie")
+        with_tie_breaker(rows, in_file_order)
+        .repartitionByRange(*order, TIE_BREAKER)
         .sortWithinPartitions(*order)
         .select(*rows.columns, F.monotonically_increasing_id().alias("_id"))
     ).withColumn("_range", F.shiftright("_id", _ROW_BITS))
@@ -40,3 +43,21 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     one_per_range = F.broadcast(from_records(rows.sparkSession, shifts, "_range bigint, _shift bigint"))
     position = F.col("_id") + F.col("_shift")
     return ranges.join(one_per_range, "_range").select(position.alias(name), *rows.columns), count
+
+
+def rank_among_peers(rows: DataFrame, peers: Sequence[str], value: str, ties: Sequence[str]) -> DataFrame:
+    """Add each row's ``place`` from 1 by descending value in its group, ``n_peers`` and the exact ``peer_median``.
+
+    Null is a key like any other. A window would hold a whole group in one task, so places come from numbering the
+    table once in the order of group and value.
+    """
+    numbered, _ = number_rows(materialize(rows), [*peers, F.desc(value), *ties], "_position", in_file_order=True)
+    grouped = numbered.withColumn("_group", F.struct(*peers))
+    extents = grouped.groupBy("_group").agg(F.min("_position").alias("_first"), F.count("*").alias("n_peers"))
+    place = (F.col("_position") - F.col("_first") + 1).alias("place")
+    with_extent = lookup(grouped, materialize(extents), ["_group"], in_file_order=True)
+    placed = materialize(with_extent.select(*rows.columns, "_first", "n_peers", place))
+
+    middles = placed.where(F.abs(2 * F.col("place") - F.col("n_peers") - 1) <= 1)
+    medians = middles.groupBy("_first").agg(F.avg(value).alias("peer_median"))
+    return lookup(placed, medians, ["_first"], in_file_order=True).drop("_first")

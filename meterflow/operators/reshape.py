@@ -12,7 +12,7 @@ from meterflow.session import shuffle_partitions
 # Given a column's name, the named expressions to compute for it.
 PerColumn = Callable[[str], Mapping[str, Column]]
 
-_ORDER_KEEPING_STEPS = {"FileScan", "Range", "Project", "Filter", "Generate", "Union", "BroadcastHashJoin"}
+TIE_BREAKER = "_tie"
 
 
 def stack(tables: Mapping[object, DataFrame], label: str) -> DataFrame:
@@ -45,19 +45,20 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def tie_breaker(rows: DataFrame) -> Column:
-    """A number that lets a shuffle split rows with equal keys, and even identical rows, over several tasks.
+def with_tie_breaker(rows: DataFrame, in_file_order: bool = False) -> DataFrame:
+    """Add ``TIE_BREAKER``, a number that lets a shuffle split even identical rows over tasks, unless it is there.
 
-    A lost task that is run again must give every row the same number, or rows would be dropped and
-    doubled. Random numbers never do. A row's position does while rows are still in file order. After a
-    shuffle only its partition and its content are certain, except for the last digits of computed doubles.
+    A lost task that is run again must give every row the same number, or rows would be dropped and doubled.
+    Random numbers never do. A row's position does if the caller knows that nothing has shuffled the rows since
+    they were read. Otherwise each partition is sorted first, by computed doubles last, as their digits may vary.
     """
-    steps = re.findall(r"^\W*(\w+)", rows._jdf.queryExecution().sparkPlan().toString(), re.MULTILINE)
-    if _ORDER_KEEPING_STEPS.issuperset(steps):
-        # Neighbours share a number, so that they still compress well in the shuffle.
-        return F.shiftright(F.monotonically_increasing_id(), 8)
-    exact = [name for name, kind in rows.dtypes if not re.search("double|float|map<", kind)]
-    return F.xxhash64(F.spark_partition_id(), *exact)
+    if TIE_BREAKER in rows.columns:
+        return rows
+    if not in_file_order:
+        exact_first = sorted(rows.dtypes, key=lambda column: bool(re.search("double|float", column[1])))
+        rows = rows.sortWithinPartitions(*[name for name, kind in exact_first if "map<" not in kind])
+    # Neighbours share a number, so that they still compress well in the shuffle.
+    return rows.withColumn(TIE_BREAKER, F.shiftright(F.monotonically_increasing_id(), 8))
 
 
 def _per_column(columns: Sequence[str], label: str, values: PerColumn) -> Column:

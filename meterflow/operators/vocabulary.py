@@ -8,11 +8,13 @@ from pyspark.sql.types import StructType
 
 from meterflow.operators.joins import lookup
 from meterflow.operators.ordering import number_rows
-from meterflow.sources.folders import replacing
+from meterflow.sources.folders import materialize, replacing
 from meterflow.sources.records import from_records
 
-# Up to this many values are ranked by one top-k query and broadcast; more are sorted and joined on the cluster.
+# Up to this many values, none longer than this, are ranked by one top-k query: 40 MB at the very most.
+# Any other vocabulary is sorted and stored on the cluster.
 SMALL_VOCABULARY = 10_000
+SHORT_VALUE_BYTES = 4_096
 
 
 @dataclass(frozen=True)
@@ -25,10 +27,11 @@ class Vocabulary:
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> "Vocabulary":
         values = rows.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
-        head = values.orderBy("value").limit(SMALL_VOCABULARY + 1).collect()
-        if len(head) > SMALL_VOCABULARY:
+        if_short = F.when(F.octet_length(F.col("value").cast("string")) <= SHORT_VALUE_BYTES, F.col("value"))
+        head = values.orderBy("value").limit(SMALL_VOCABULARY + 1).select(if_short.alias("value")).collect()
+        if len(head) > SMALL_VOCABULARY or any(row.value is None for row in head):
             ranked, size = number_rows(values, ["value"], "code")
-            return cls(ranked.select("value", F.col("code").cast("int")), size)
+            return cls(materialize(ranked.select("value", F.col("code").cast("int"))), size)
         records = ({"value": row.value, "code": code} for code, row in enumerate(head))
         schema = StructType().add("value", values.schema["value"].dataType).add("code", "integer")
         return cls(from_records(rows.sparkSession, records, schema), len(head))
@@ -45,6 +48,4 @@ class Vocabulary:
         """Put the column's codes in ``output``. Unseen values share the code ``size``; null stays null."""
         codes = self.codes.select(F.col("value").alias(column), F.col("code").alias("_code"))
         code = F.when(F.col(column).isNotNull(), F.coalesce("_code", F.lit(self.size)))
-        is_short = self.size <= SMALL_VOCABULARY
-        matched = rows.join(F.broadcast(codes), column, "left") if is_short else lookup(rows, codes, [column])
-        return matched.select(*rows.columns, "_code").withColumn(output, code).drop("_code")
+        return lookup(rows, codes, [column]).select(*rows.columns, "_code").withColumn(output, code).drop("_code")

@@ -1,5 +1,7 @@
 """The tables that models are trained on and applied to."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -7,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import date_ordinal, format_time
-from meterflow.operators import folds
 from meterflow.operators.cleaning import KNOWN_FAULTS, CleaningRules, clean
 from meterflow.operators.features import (
     HOLDOUT_START,
@@ -17,40 +18,53 @@ from meterflow.operators.features import (
     scoring_weather,
     training_weather,
 )
+from meterflow.operators.folds import FOLDS, SHUFFLE_SEED, consecutive, shuffled, time_order
 from meterflow.operators.matrix import dense_matrix
+from meterflow.operators.weather import EXPECTED_SITES
 from meterflow.schemas import READING_COLUMNS
 from meterflow.sources.tables import read_table, read_tables
 
 
-def training_table(spark: SparkSession, data_dir: str, *, rules: CleaningRules = KNOWN_FAULTS) -> DataFrame:
+def training_table(
+    spark: SparkSession, data_dir: str, *, rules: CleaningRules = KNOWN_FAULTS, sites: Sequence[int] = EXPECTED_SITES
+) -> DataFrame:
     """Every cleaned reading with its eleven predictors and its label, ln(1 + reading).
 
     The predictors are the building, meter type, site, coded building use, log floor area, four repaired
     weather measures, the hour and the weekday.
     """
-    return coded_training_table(spark, data_dir, rules)[0]
+    return coded_training_table(spark, data_dir, rules, sites)[0]
 
 
 def baseline_table(
-    spark: SparkSession, data_dir: str, *, rules: CleaningRules = KNOWN_FAULTS, holdout_start: datetime = HOLDOUT_START
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: CleaningRules = KNOWN_FAULTS,
+    sites: Sequence[int] = EXPECTED_SITES,
+    holdout_start: datetime = HOLDOUT_START,
 ) -> DataFrame:
     """Like ``training_table``, with floor area and reading left raw and the later months marked for validation."""
     readings = clean(read_table(spark, data_dir, "meter_readings"), rules)
-    rows, _ = coded_baseline_table(readings, data_dir)
+    rows, _ = coded_baseline_table(readings, data_dir, sites)
     return rows.withColumn("is_validation", is_validation(holdout_start))
 
 
-def scoring_table(spark: SparkSession, data_dir: str, *, rules: CleaningRules = KNOWN_FAULTS) -> DataFrame:
+def scoring_table(
+    spark: SparkSession, data_dir: str, *, rules: CleaningRules = KNOWN_FAULTS, sites: Sequence[int] = EXPECTED_SITES
+) -> DataFrame:
     """Every forecast request, exactly once, with the predictors and the use codes of ``training_table``."""
     readings, buildings = read_tables(spark, data_dir, "meter_readings", "buildings")
     requests, weather = read_tables(spark, data_dir, "forecast_requests", "weather_test")
-    surroundings, _ = fit_surroundings(clean(readings, rules), buildings, partial(scoring_weather, weather))
-    return surroundings.scoring_rows(requests)
+    surroundings, _ = fit_surroundings(clean(readings, rules), buildings, partial(scoring_weather, weather, sites))
+    return replace(surroundings, sample=None).scoring_rows(requests, in_file_order=True)
 
 
-def training_matrix(spark: SparkSession, data_dir: str, *, rules: CleaningRules = KNOWN_FAULTS) -> DataFrame:
+def training_matrix(
+    spark: SparkSession, data_dir: str, *, rules: CleaningRules = KNOWN_FAULTS, sites: Sequence[int] = EXPECTED_SITES
+) -> DataFrame:
     """The usable training rows for any tree learner: dense category codes, no nulls, and a mask of what was missing."""
-    return dense_matrix(training_table(spark, data_dir, rules=rules).where(F.col("label") >= 0))
+    return dense_matrix(training_table(spark, data_dir, rules=rules, sites=sites).where(F.col("label") >= 0))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,27 +82,39 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def contiguous_folds(spark: SparkSession, data_dir: str, *, rules: CleaningRules = KNOWN_FAULTS) -> DataFrame:
-    """The cleaned readings numbered in time order and cut into three consecutive folds."""
+def contiguous_folds(
+    spark: SparkSession, data_dir: str, *, folds: int = FOLDS, rules: CleaningRules = KNOWN_FAULTS
+) -> DataFrame:
+    """The cleaned readings numbered in time order and cut into consecutive folds."""
     readings = clean(read_table(spark, data_dir, "meter_readings"), rules)
-    return folds.consecutive(readings, folds.time_order("meter_reading"))[0]
+    return consecutive(readings, time_order("meter_reading"), folds, in_file_order=True)[0]
 
 
-def shuffled_folds(spark: SparkSession, data_dir: str, *, rules: CleaningRules = KNOWN_FAULTS) -> DataFrame:
-    """The cleaned readings dealt into three random folds that are the same on every run."""
-    return folds.shuffled(clean(read_table(spark, data_dir, "meter_readings"), rules), READING_COLUMNS)
+def shuffled_folds(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folds: int = FOLDS,
+    fold_seed: int = SHUFFLE_SEED,
+    rules: CleaningRules = KNOWN_FAULTS,
+) -> DataFrame:
+    """The cleaned readings dealt into random folds that are the same on every run."""
+    return shuffled(clean(read_table(spark, data_dir, "meter_readings"), rules), READING_COLUMNS, folds, fold_seed)
 
 
-def coded_training_table(spark: SparkSession, data_dir: str, rules: CleaningRules) -> tuple[DataFrame, BuildingCoding]:
+def coded_training_table(
+    spark: SparkSession, data_dir: str, rules: CleaningRules, sites: Sequence[int]
+) -> tuple[DataFrame, BuildingCoding]:
     """``training_table``, and the building coding that a model trained on it needs for scoring."""
     readings, buildings, weather = read_tables(spark, data_dir, "meter_readings", "buildings", "weather_train")
     kept = clean(readings, rules)
-    surroundings, coding = fit_surroundings(kept, buildings, partial(training_weather, weather))
-    return surroundings.training_rows(kept), coding
+    surroundings, coding = fit_surroundings(kept, buildings, partial(training_weather, weather, sites))
+    return surroundings.training_rows(kept, in_file_order=True), coding
 
 
-def coded_baseline_table(readings: DataFrame, data_dir: str) -> tuple[DataFrame, BuildingCoding]:
-    """The baseline predictors of the given readings, and the building coding fitted to them."""
+def coded_baseline_table(readings: DataFrame, data_dir: str, sites: Sequence[int]) -> tuple[DataFrame, BuildingCoding]:
+    """The baseline predictors of readings that come straight from their files, and the coding fitted to them."""
     buildings, weather = read_tables(readings.sparkSession, data_dir, "buildings", "weather_train")
-    surroundings, coding = fit_surroundings(readings, buildings, partial(training_weather, weather), log_area=False)
-    return surroundings.baseline_rows(readings), coding
+    prepare_weather = partial(training_weather, weather, sites)
+    surroundings, coding = fit_surroundings(readings, buildings, prepare_weather, log_area=False)
+    return surroundings.baseline_rows(readings, in_file_order=True), coding

@@ -1,14 +1,19 @@
 """What energy use depends on: the week, the season, the building and the temperature."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import week_position
 from meterflow.operators.backfitting import additive_effects
 from meterflow.operators.cleaning import KNOWN_FAULTS, CleaningRules, history
-from meterflow.operators.features import Surroundings, building_predictors, training_weather
+from meterflow.operators.features import Surroundings, building_predictors
 from meterflow.operators.joins import add_up_by
-from meterflow.schemas import SERIES
+from meterflow.operators.ordering import rank_among_peers
+from meterflow.operators.weather import repair
+from meterflow.schemas import SERIES, WEATHER_KEY
+from meterflow.sources.folders import materialize
 from meterflow.sources.tables import read_table, read_tables
 
 
@@ -37,11 +42,11 @@ def temperature_response(
 ) -> DataFrame:
     """Mean ln(1 + reading) per site, meter type and band of outdoor temperature."""
     band = ["site_id", "meter", "band_start"]
+    band_start = (band_degrees * F.floor(F.col("air_temperature") / band_degrees)).alias("band_start")
     per_building = (
-        _with_temperature(spark, data_dir, rules)
-        .withColumn("band_start", band_degrees * F.floor(F.col("air_temperature") / band_degrees))
+        _with_temperatures(spark, data_dir, rules, by=[band_start])
         .groupBy(*band, "building_id")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("total"))
+        .agg(F.sum("weight").alias("n"), F.expr("sum(weight * label) AS total"))
     )
     return per_building.groupBy(*band).agg(
         F.sum("n").alias("n"), F.count("*").alias("n_buildings"), (F.sum("total") / F.sum("n")).alias("mean_label")
@@ -51,20 +56,61 @@ def temperature_response(
 def temperature_slopes(spark: SparkSession, data_dir: str, *, rules: CleaningRules = KNOWN_FAULTS) -> DataFrame:
     """Each meter's least-squares line of ln(1 + reading) on air temperature; null if it saw only one temperature.
 
-    The lines come from mergeable moments, so no task needs all rows of a meter.
+    The lines come from mergeable moments, so no task needs all rows of a meter. Spark's moments take no weights,
+    so they are computed for each weight and then pooled.
     """
-    temperature, label = F.col("air_temperature"), F.col("label")
-    has_line = F.min(temperature) < F.max(temperature)
+    summaries = {"lowest": F.min, "highest": F.max, "x": F.avg, "variance": F.var_pop}
+    aggregates = [summary("air_temperature").alias(name) for name, summary in summaries.items()]
+    moments = (
+        "sum(weight) AS n",
+        "avg(x) AS x",
+        "avg(label) AS y",
+        "var_pop(x) + avg(variance) AS xx",
+        "covar_pop(x, label) AS xy",
+        "min(lowest) AS x_min",
+        "max(highest) AS x_max",
+        "min(label) AS y_min",
+        "max(label) AS y_max",
+    )
+    rows, meter = _with_temperatures(spark, data_dir, rules, aggregates=aggregates), Window.partitionBy(*SERIES)
+    means = {f"{name}_mean": F.expr(f"sum(n * {name})").over(meter) / F.sum("n").over(meter) for name in "xy"}
+    by_weight = rows.groupBy(*SERIES, "weight").agg(*map(F.expr, moments)).withColumns(means)
+
+    has_line = F.min("x_min") < F.max("x_max")
     # Rounding would otherwise give a constant meter a tiny slope.
-    is_flat = has_line & (F.min(label) == F.max(label))
-    slope = F.when(is_flat, 0.0).when(has_line, F.regr_slope(label, temperature))
-    intercept = F.when(is_flat, F.min(label)).when(has_line, F.regr_intercept(label, temperature))
-    meters = _with_temperature(spark, data_dir, rules).groupBy(*SERIES)
-    return meters.agg(F.count("*").alias("n"), slope.alias("slope"), intercept.alias("intercept"))
+    is_flat = has_line & (F.min("y_min") == F.max("y_max"))
+    slope = F.expr("try_divide(sum(n * (xy + (x - x_mean) * (y - y_mean))), sum(n * (xx + pow(x - x_mean, 2))))")
+    return by_weight.groupBy(*SERIES).agg(
+        F.sum("n").alias("n"),
+        F.when(is_flat, 0.0).when(has_line, slope).alias("slope"),
+        F.when(is_flat, F.min("y_min")).when(has_line, F.max("y_mean") - slope * F.max("x_mean")).alias("intercept"),
+    )
 
 
-def _with_temperature(spark: SparkSession, data_dir: str, rules: CleaningRules) -> DataFrame:
-    """The usable readings that have an observed or repaired air temperature."""
+def energy_intensity_ranking(spark: SparkSession, data_dir: str, *, rules: CleaningRules = KNOWN_FAULTS) -> DataFrame:
+    """Each meter's mean reading per square foot, ranked among the meters of its type in buildings of the same use.
+
+    A ``peer_ratio`` far from 1 points to a wasteful building, or to a meter that reports in the wrong unit.
+    """
+    readings, buildings = read_tables(spark, data_dir, "meter_readings", "buildings")
+    meters = history(readings, rules).groupBy(*SERIES).agg(F.count("*").alias("n"), F.avg("meter_reading").alias("mean"))
+    intensities = meters.join(buildings.where(F.col("square_feet") > 0), "building_id").select(
+        *SERIES, "primary_use", "n", (F.col("mean") / F.col("square_feet")).alias("intensity")
+    )
+    ranked = rank_among_peers(intensities, ["meter", "primary_use"], "intensity", ties=["building_id"])
+    ratio = F.try_divide("intensity", "peer_median").alias("peer_ratio")
+    return ranked.select(*intensities.columns, "n_peers", "peer_median", ratio, "place")
+
+
+def _with_temperatures(
+    spark: SparkSession, data_dir: str, rules: CleaningRules, by: Sequence[Column] = (), aggregates: Sequence[Column] = ()
+) -> DataFrame:
+    """The usable readings with aggregates of the observed or repaired air temperatures at their site and time.
+
+    Repeated weather rows become a ``weight`` before the join, so they neither multiply readings nor make a key hot.
+    """
     readings, buildings, weather = read_tables(spark, data_dir, "meter_readings", "buildings", "weather_train")
-    surroundings = Surroundings(building_predictors(buildings), training_weather(weather, ["air_temperature"]))
-    return surroundings.attach(history(readings, rules)).where(F.col("air_temperature").isNotNull())
+    known = repair(weather, ["air_temperature"]).where(F.col("air_temperature").isNotNull())
+    weighted = materialize(known.groupBy(*WEATHER_KEY, *by).agg(F.count("*").alias("weight"), *aggregates))
+    placed = Surroundings(building_predictors(buildings), weighted).attach(history(readings, rules), in_file_order=True)
+    return placed.where(F.col("weight").isNotNull())

@@ -26,3 +26,14 @@ SELECT building_id, meter, count(*) AS n,
 FROM {_WITH_TEMPERATURE}
 GROUP BY building_id, meter
 """
+
+ENERGY_INTENSITY_RANKING = f"""
+SELECT *, count(*) OVER peers AS n_peers, median(intensity) OVER peers AS peer_median,
+       intensity / nullif(median(intensity) OVER peers, 0) AS peer_ratio,
+       row_number() OVER (PARTITION BY meter, primary_use ORDER BY intensity DESC, building_id) AS place
+FROM (SELECT building_id, meter, primary_use, count(*) AS n, avg(meter_reading) / square_feet AS intensity
+      FROM {HISTORY} JOIN buildings USING (building_id)
+      WHERE square_feet > 0
+      GROUP BY building_id, meter, primary_use, square_feet)
+WINDOW peers AS (PARTITION BY meter, primary_use)
+"""

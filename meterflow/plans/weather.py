@@ -1,5 +1,6 @@
 """Repaired weather, and reports on what was missing and how far the repair can be trusted."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from meterflow.operators.fill import forward_fill
 from meterflow.operators.joins import lookup
 from meterflow.operators.reshape import stack, summarize_columns, to_long
 from meterflow.operators.weather import (
+    EXPECTED_SITES,
     SITE_DAY,
     WeatherDays,
     one_row_per_time,
@@ -27,14 +29,14 @@ from meterflow.sources.tables import read_table, read_tables
 WEATHER_TABLES = ("weather_train", "weather_test")
 
 
-def repair_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_weather(spark: SparkSession, data_dir: str, *, sites: Sequence[int] = EXPECTED_SITES) -> DataFrame:
     """The training weather as the models see it: every hour present, and gaps filled from day means."""
-    return repair(read_table(spark, data_dir, "weather_train"))
+    return repair(read_table(spark, data_dir, "weather_train"), MEASURES, sites)
 
 
-def repair_weather_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_weather_by_date(spark: SparkSession, data_dir: str, *, sites: Sequence[int] = EXPECTED_SITES) -> DataFrame:
     """The forecast-period weather, repaired without borrowing from another year, site or later date."""
-    return repair_by_date(read_table(spark, data_dir, "weather_test"))
+    return repair_by_date(read_table(spark, data_dir, "weather_test"), MEASURES, sites)
 
 
 def forward_fill_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,17 +48,18 @@ def forward_fill_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return forward_fill(observed, MEASURES, groups=["site_id"], order=["date", "ts"]).drop("date")
 
 
-def missing_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_weather_hours(spark: SparkSession, data_dir: str, *, sites: Sequence[int] = EXPECTED_SITES) -> DataFrame:
     """The hours for which a site has no weather row, in each of the two weather tables."""
-    return stack({name: days.missing_hours() for name, days in _coverage(spark, data_dir).items()}, "table_name")
+    coverage = _coverage(spark, data_dir, sites)
+    return stack({name: days.missing_hours() for name, days in coverage.items()}, "table_name")
 
 
-def weather_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_outages(spark: SparkSession, data_dir: str, *, sites: Sequence[int] = EXPECTED_SITES) -> DataFrame:
     """Each site's runs of missing weather hours, with their start, end and length."""
-    return stack({name: days.outages() for name, days in _coverage(spark, data_dir).items()}, "table_name")
+    return stack({name: days.outages() for name, days in _coverage(spark, data_dir, sites).items()}, "table_name")
 
 
-def site_day_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_day_fill_values(spark: SparkSession, data_dir: str, *, sites: Sequence[int] = EXPECTED_SITES) -> DataFrame:
     """Per site, day of the year and measure of the forecast period: its mean, and what the repair fills in."""
 
     def fill_of(measure):
@@ -67,11 +70,11 @@ def site_day_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
             "from_site_id": F.col(f"{measure}_site"),
         }
 
-    fills = WeatherDays.of(read_table(spark, data_dir, "weather_test")).fills()
+    fills = WeatherDays.of(read_table(spark, data_dir, "weather_test"), MEASURES, sites).fills()
     return to_long(fills, SITE_DAY, MEASURES, "measure", fill_of)
 
 
-def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputation_audit(spark: SparkSession, data_dir: str, *, sites: Sequence[int] = EXPECTED_SITES) -> DataFrame:
     """Per site and measure, how many repaired cells were observed, averaged, carried over or left null."""
 
     def origins(measure):
@@ -89,7 +92,7 @@ def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             "n_left_null": missing_where(source.isNull()),
         }
 
-    days = WeatherDays.of(read_table(spark, data_dir, "weather_train")).fills()
+    days = WeatherDays.of(read_table(spark, data_dir, "weather_train"), MEASURES, sites).fills()
     return summarize_columns(days, ["site_id"], MEASURES, "measure", origins)
 
 
@@ -103,7 +106,8 @@ def imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
         error = F.col(measure) - others
         return {"n": F.count(error), "mae": F.avg(F.abs(error)), "rmse": root_mean_square(error)}
 
-    return summarize_columns(lookup(weather, days, SITE_DAY), ["site_id"], MEASURES, "measure", errors)
+    with_days = lookup(weather, days, SITE_DAY, in_file_order=True)
+    return summarize_columns(with_days, ["site_id"], MEASURES, "measure", errors)
 
 
 def weather_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +121,7 @@ def weather_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = materialize(train.groupBy(*keys).agg(*ranges))
     outside = "count_if({m} < {m}_min OR {m} > {m}_max)"
     comparisons = per_measure(MEASURES, n_test="count({m})", mean_test="avg({m})", n_outside=outside)
-    tested = lookup(test, trained, keys).groupBy(*keys).agg(*comparisons)
+    tested = lookup(test, trained, keys, in_file_order=True).groupBy(*keys).agg(*comparisons)
 
     def drift(measure):
         n_train, n_test, n_outside = (F.zeroifnull(f"{measure}_n_{name}") for name in ("train", "test", "outside"))
@@ -132,7 +136,8 @@ def weather_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_long(trained.join(tested, keys, "full"), keys, MEASURES, "measure", drift)
 
 
-def _coverage(spark: SparkSession, data_dir: str) -> dict[str, WeatherDays]:
+def _coverage(spark: SparkSession, data_dir: str, sites: Sequence[int]) -> dict[str, WeatherDays]:
     """The days of both weather tables, without their measures."""
     tables = read_tables(spark, data_dir, *WEATHER_TABLES)
-    return dict(zip(WEATHER_TABLES, concurrently(spark, [partial(WeatherDays.of, table, []) for table in tables])))
+    days = concurrently(spark, [partial(WeatherDays.of, table, [], sites) for table in tables])
+    return dict(zip(WEATHER_TABLES, days))

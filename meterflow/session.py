@@ -22,6 +22,8 @@ _SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Folds, trials and micro-batches repeat the same plans, which outnumber the default of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a table's daily partitions would otherwise take one task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

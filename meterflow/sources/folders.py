@@ -4,7 +4,7 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
@@ -37,7 +37,7 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 
 class Scratch:
-    """A new, uniquely named folder. These are the only folders that the library ever removes."""
+    """A new, uniquely named folder. The library only ever removes what it wrote to one of these in the same run."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = join(parent, f"scratch-{uuid.uuid4().hex}")
@@ -50,6 +50,43 @@ class Scratch:
         self._files.deleteOnExit(self._location)
 
 
+class Partitions:
+    """Puts newly written subfolders in the place of a folder's own, by renaming them."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder, self._path = spark, folder, _path_class(spark)
+        self._files, _ = _locate(spark, folder)
+        self._written_by_this_run = {}
+
+    def replace(self, names: Sequence[str], source: str, archive: str, is_new: bool) -> None:
+        """Move the named subfolders of ``source`` in; ``is_new`` says that this run wrote them.
+
+        Files that this run put in their place earlier are removed. Anything else there is kept, in ``archive``.
+        After a stop, calling this for the subfolders that are still in ``source`` finishes the work.
+        """
+        present = set(list_names(self._spark, self._folder))
+        for name in names:
+            target = self._path(self._folder, name)
+            if name in present and not self._remove_own(name, target):
+                self._files.mkdirs(self._path(archive))
+                self._rename(target, self._path(archive, name))
+            self._rename(self._path(source, name), target)
+            if is_new:
+                self._written_by_this_run[name] = self._files.listStatus(target)
+
+    def _remove_own(self, name: str, folder) -> bool:
+        """Whether the folder is gone."""
+        if name not in self._written_by_this_run:
+            return False
+        for file in self._written_by_this_run.pop(name):
+            self._files.delete(file.getPath(), False)
+        return not len(self._files.listStatus(folder)) and self._files.delete(folder, False)
+
+    def _rename(self, source, target) -> None:
+        if not self._files.rename(source, target):
+            raise OSError(f"could not move {source.toString()} to {target.toString()}")
+
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -60,14 +97,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     Spark can tell whether it is safe to broadcast. It lasts until the enclosing ``scratch_scope`` ends,
     or else the application.
     """
-    spark = rows.sparkSession
+    with scratch_folder(rows.sparkSession) as path:
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path under the shared root for the block to write to, which lasts as long as a materialized table."""
     scratch = Scratch(spark, join(shared_root(spark), "meterflow"))
-    rows.write.parquet(scratch.path)
+    yield scratch.path
     if scope := _scope.get():
         scope.callback(scratch.remove)
     else:
         scratch.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(scratch.path)
 
 
 @contextmanager
@@ -144,5 +187,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, so that local, HDFS and object-store paths all work."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")

@@ -1,6 +1,7 @@
 """A partitioned Parquet table into which named batches are merged exactly once."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from posixpath import join
 
@@ -10,15 +11,11 @@ from pyspark.sql.types import StructType
 
 from meterflow.functions.clock import day_of, month_of
 from meterflow.session import cached
-from meterflow.sources.folders import Scratch, list_names, read_text, write_text
+from meterflow.sources.folders import Partitions, Scratch, list_names, read_text, scratch_scope, write_text
 from meterflow.sources.records import from_records
-from meterflow.sources.tables import estimated_bytes
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Below this size, daily partitions would hold only tiny files.
-MONTHLY_UP_TO_BYTES = 8 * 2**30
-
 _PERIODS = {"month": month_of, "day": day_of}
 _MARKERS = "_merges"
 _PARTITIONING = "partitioning"
@@ -43,43 +40,43 @@ class Partitioning:
         return cls(f"{column}_value", F.col(column))
 
     @classmethod
-    def by_hash(cls, column: str, buckets: int = 8) -> "Partitioning":
-        return cls(f"{column}_hash{buckets}", F.pmod(F.xxhash64(column), F.lit(buckets)))
+    def by_block(cls, column: str) -> "Partitioning":
+        """By blocks of 256 neighbouring ids, which tend to arrive together. Blocks are hashed to at most 4,096."""
+        return cls(f"{column}_block", F.pmod(F.xxhash64(F.shiftright(column, 8)), F.lit(4096)))
 
 
 class MergeTable:
     """A plain Parquet table with one writer, who may be stopped at any point.
 
-    A merge reads and rewrites only the partitions that its batch touches. Since Spark cannot replace
-    several partitions atomically, the merged rows are first staged in full. Marker files in ``_merges``
-    record that a batch is staged and that it is done, and opening the table finishes an interrupted one.
+    A merge reads only the partitions that its batch touches, and writes them once, to a staging folder. They are
+    then renamed into place. Marker files in ``_merges`` record that a batch is staged and that it is done, and
+    opening the table finishes an interrupted one. Partitions that an earlier run wrote are not deleted when they
+    are replaced: they go to ``_replaced/<batch>``, which no job reads.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partitioning: Partitioning):
         self._spark, self._path, self._partitioning = spark, path, partitioning
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._check_partitioning()
+        self._partitions = Partitions(spark, path)
 
         markers = list_names(spark, self._marker(""))
         self.batches = {name.removesuffix(".done") for name in markers if name.endswith(".done")}
         staged = {name.removesuffix(".staged") for name in markers if name.endswith(".staged")}
         for batch in staged - self.batches:
-            self._publish(batch, self._read_files(read_text(spark, self._marker(f"{batch}.staged"))))
+            self._publish(batch, read_text(spark, self._marker(f"{batch}.staged")), is_new=False)
 
     @classmethod
     def by_time(
-        cls, path: str, schema: StructType | str, column: str, source: DataFrame, period: str | None = None
+        cls, spark: SparkSession, path: str, schema: StructType | str, column: str, period: str | None = None
     ) -> "MergeTable":
         """Open a table that is partitioned by the 'month' or 'day' of a column.
 
-        Without a ``period`` an existing table keeps its own, and a new one gets days if it is fed from
-        a large ``source``.
+        Without a ``period`` an existing table keeps its own, and a new one gets days.
         """
-        spark = source.sparkSession
         if period is None:
             recorded = read_text(spark, join(path, _MARKERS, _PARTITIONING))
-            by_size = "day" if estimated_bytes(source) > MONTHLY_UP_TO_BYTES else "month"
-            period = recorded.removeprefix(f"{column}_") if recorded else by_size
+            period = recorded.removeprefix(f"{column}_") if recorded else "day"
         return cls(spark, path, schema, Partitioning.by_period(column, period))
 
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
@@ -97,23 +94,19 @@ class MergeTable:
         batch = str(batch)
         if batch in self.batches:
             return
-        if not self.batches:
-            self._publish(batch, combine(self.read(), changes))
-            return
-
-        staging = Scratch(self._spark, join(self._path, "_staging"))
-        with cached(changes):
-            combine(self.read(touched_by=changes), changes).select(*self._schema.names).write.parquet(staging.path)
+        name, staging = self._partitioning.name, Scratch(self._spark, join(self._path, "_staging"))
+        with scratch_scope(), cached(changes) if self.batches else nullcontext():
+            merged = combine(self.read(touched_by=changes), changes)
+            # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
+            laid_out = merged.select(*self._schema.names, self._partitioning.value.alias(name)).hint("rebalance", name)
+            laid_out.write.partitionBy(name).parquet(staging.path)
         write_text(self._spark, self._marker(f"{batch}.staged"), staging.path)
-        self._publish(batch, self._read_files(staging.path))
+        self._publish(batch, staging.path, is_new=True)
         staging.remove()
 
-    def _publish(self, batch: str, rows: DataFrame) -> None:
-        name = self._partitioning.name
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        laid_out = rows.select(*self._schema.names, self._partitioning.value.alias(name)).hint("rebalance", name)
-        writer = laid_out.write.partitionBy(name).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path)
+    def _publish(self, batch: str, staged: str, is_new: bool) -> None:
+        names = [name for name in list_names(self._spark, staged) if name.startswith(f"{self._partitioning.name}=")]
+        self._partitions.replace(names, staged, join(self._path, "_replaced", batch), is_new)
         write_text(self._spark, self._marker(f"{batch}.done"), "")
         self.batches.add(batch)
 

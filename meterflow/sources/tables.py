@@ -1,8 +1,10 @@
 """Named tables in a folder."""
 
+import hashlib
 from posixpath import join
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.schemas import SCHEMAS
 from meterflow.sources.csv_files import read_csv
@@ -58,3 +60,15 @@ def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's estimate of a table's size, which for a scan comes from the sizes of its files."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def row_checksum(rows: DataFrame) -> Column:
+    """A hash of each row that can be summed. It ignores the last digits of doubles, which averaging leaves open."""
+    stable = [F.col(name).cast("float") if kind == "double" else name for name, kind in rows.dtypes]
+    return F.xxhash64(*stable).cast("decimal(38, 0)")
+
+
+def fingerprint(rows: DataFrame, *context: object) -> str:
+    """A short name for these rows, in any order, together with the printed form of what is done with them."""
+    checksum = rows.agg(F.sum(row_checksum(rows))).first()[0]
+    return hashlib.sha256(repr((checksum, *context)).encode()).hexdigest()[:16]

@@ -11,12 +11,12 @@ from meterflow.functions.clock import day_of
 from meterflow.functions.numeric import at_least_zero, total
 from meterflow.operators.accuracy import placed_forecasts
 from meterflow.operators.deliveries import winners
-from meterflow.operators.joins import lookup, upsert_by, within_times
-from meterflow.schemas import READING_KEY
+from meterflow.operators.joins import lookup, upsert_by, within_days
+from meterflow.schemas import READING_KEY, SCHEMAS
 from meterflow.session import cached
 from meterflow.sources.folders import materialize, output_folder, scratch_scope
 from meterflow.sources.merge_table import MergeTable
-from meterflow.sources.tables import read_table, read_tables, table_path
+from meterflow.sources.tables import read_tables, table_path
 from meterflow.streaming.runner import Pace, checkpoint_path, follow_table, run
 
 _DELIVERY = (
@@ -41,9 +41,8 @@ def stream_latest_readings(
     Every distinct message is kept in ``deliveries``, so that one sent twice is counted once.
     """
     folder = output_folder(spark, output_dir, "stream_latest_readings")
-    so_far = read_table(spark, data_dir, "late_readings")
-    messages = MergeTable.by_time(table_path(folder, "deliveries"), so_far.schema, "ts", so_far, partition_by)
-    latest = MergeTable.by_time(table_path(folder, "latest_readings"), _LATEST, "ts", so_far, partition_by)
+    messages = MergeTable.by_time(spark, table_path(folder, "deliveries"), SCHEMAS["late_readings"], "ts", partition_by)
+    latest = MergeTable.by_time(spark, table_path(folder, "latest_readings"), _LATEST, "ts", partition_by)
 
     def write_batch(arrived, batch):
         messages.merge(batch, arrived, lambda stored, new: stored.unionByName(new).distinct())
@@ -72,12 +71,11 @@ def stream_forecast_error(
     """
     folder = output_folder(spark, output_dir, "stream_forecast_error")
     forecasts = materialize(_log_moments(*read_tables(spark, data_dir, "prior_forecasts", "forecast_requests")))
-    so_far = read_table(spark, data_dir, "late_readings")
-    readings = MergeTable.by_time(table_path(folder, "reading_errors"), _READING_ERRORS, "ts", so_far, partition_by)
-    days = MergeTable.by_time(table_path(folder, "daily_errors"), _DAILY_ERRORS, "day", so_far, "month")
+    readings = MergeTable.by_time(spark, table_path(folder, "reading_errors"), _READING_ERRORS, "ts", partition_by)
+    days = MergeTable.by_time(spark, table_path(folder, "daily_errors"), _DAILY_ERRORS, "day", "month")
 
     def write_batch(arrived, batch):
-        with cached(_errors(winners(arrived), within_times(forecasts, arrived))) as errors:
+        with cached(_errors(winners(arrived), within_days(forecasts, arrived))) as errors:
             readings.merge(batch, errors, lambda stored, new: winners(stored.unionByName(new)))
             days.merge(batch, _daily_rmsle(readings.read(touched_by=errors)), upsert_by(["meter", "day"]))
 

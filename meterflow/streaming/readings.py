@@ -4,6 +4,8 @@ None has a watermark, because a reading counts however late it comes. State that
 therefore kept in the result table, and Spark's state store only holds one row per meter.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,11 @@ from meterflow.functions.clock import whole_hours
 from meterflow.operators.cleaning import KNOWN_FAULTS, CleaningRules, clean
 from meterflow.operators.features import Surroundings, building_predictors, training_weather
 from meterflow.operators.resample import HOUR, by_time, site_totals
+from meterflow.operators.weather import EXPECTED_SITES
 from meterflow.schemas import SERIES
 from meterflow.sources.folders import output_folder, scratch_scope
 from meterflow.sources.merge_table import MergeTable, Partitioning
-from meterflow.sources.tables import read_tables, table_path
+from meterflow.sources.tables import read_table, read_tables, table_path
 from meterflow.streaming.runner import AppendTable, Pace, checkpoint_path, follow_table, run, run_aggregate
 
 _TRAINING_ROWS = (
@@ -33,6 +36,7 @@ def stream_training_rows(
     *,
     pace: Pace = Pace(),
     rules: CleaningRules = KNOWN_FAULTS,
+    sites: Sequence[int] = EXPECTED_SITES,
 ) -> DataFrame:
     """Clean arriving readings and append them, with their predictors and label, to ``training_rows``.
 
@@ -40,11 +44,11 @@ def stream_training_rows(
     """
     folder = output_folder(spark, output_dir, "stream_training_rows")
     buildings, weather = read_tables(spark, data_dir, "buildings", "weather_train")
-    surroundings = Surroundings(building_predictors(buildings), training_weather(weather, for_stream=True))
+    surroundings = Surroundings(building_predictors(buildings), training_weather(weather, sites, for_stream=True))
     table = AppendTable(spark, table_path(folder, "training_rows"), _TRAINING_ROWS)
 
     def write_batch(readings, batch):
-        table.append(batch, surroundings.during(readings).training_rows(readings))
+        table.append(batch, surroundings.during(readings).training_rows(readings, in_file_order=True))
 
     stream = clean(follow_table(spark, data_dir, "meter_readings", pace), rules)
     run(stream, write_batch, checkpoint_path(folder, "training_rows"), pace)
@@ -65,9 +69,9 @@ def stream_site_hourly_means(
     The table stores each hour's count and sum beside its mean, so a late reading is simply added to them.
     """
     folder = output_folder(spark, output_dir, "stream_site_hourly_means")
-    so_far, buildings = read_tables(spark, data_dir, "meter_readings", "buildings")
+    buildings = read_table(spark, data_dir, "buildings")
     path = table_path(folder, "site_hourly_means")
-    table = MergeTable.by_time(path, _HOURLY_MEANS, "hour_start", so_far, partition_by)
+    table = MergeTable.by_time(spark, path, _HOURLY_MEANS, "hour_start", partition_by)
 
     def add_totals(stored, arrived):
         hours = stored.drop("mean_reading").unionByName(arrived).groupBy("site_id", "meter", "hour_start")
@@ -84,7 +88,12 @@ def stream_site_hourly_means(
 
 
 def stream_stuck_meters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace(), stuck_hours: int = 24
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = Pace(),
+    stuck_hours: int = 24,
 ) -> DataFrame:
     """Keep ``meter_status`` current: how long each meter has reported only zeros, and whether that is too long.
 
@@ -103,6 +112,6 @@ def stream_stuck_meters(
         .withColumn("is_stuck", F.col("zero_hours") >= stuck_hours)
         .drop("first_ts")
     )
-    table = MergeTable(spark, table_path(folder, "meter_status"), status.schema, Partitioning.by_hash("building_id"))
+    table = MergeTable(spark, table_path(folder, "meter_status"), status.schema, Partitioning.by_block("building_id"))
     run_aggregate(status, SERIES, table, checkpoint_path(folder, "meter_status"), pace)
     return table.read()

@@ -1,24 +1,23 @@
 """Steering and inspecting how Spark runs a job."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.ml.settings import QUICK
 
 STOPPED = "stopped on purpose"
 
-# Two trees are enough to exercise boosting.
+# Two trees are enough to exercise boosting. Trials keep the five that they need.
 BRIEF = replace(
     QUICK,
     ensemble=replace(QUICK.ensemble, max_rounds=2),
     baseline=replace(QUICK.baseline, max_rounds=2),
-    search_rounds=2,
 )
 
 
@@ -60,6 +59,23 @@ def assert_scalable_plan(rows: DataFrame) -> None:
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
+@contextmanager
+def on_every_write(inspect: Callable[[DataFrame, str], None]) -> Iterator[None]:
+    """Show a function the rows and the path of every Parquet or CSV write in the block, intermediate ones included."""
+
+    def watched(write):
+        def inspect_and_write(writer, path, *arguments, **options):
+            inspect(writer._df, path)
+            return write(writer, path, *arguments, **options)
+
+        return inspect_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv"):
+            patch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+        yield
+
+
 @contextmanager
 def stopped_at(owner: object, name: str, call: int, when=lambda *arguments: True) -> Iterator[None]:
     """Expect the block to be cut short by a failure at the given call, counted from 1, of a function or method."""

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from meterflow.operators import folds
 from meterflow.operators.matrix import as_vectors
 from meterflow.operators.ordering import number_rows
-from meterflow.operators.vocabulary import SMALL_VOCABULARY, Vocabulary
+from meterflow.operators.vocabulary import SHORT_VALUE_BYTES, SMALL_VOCABULARY, Vocabulary
 from meterflow.plans.features import shuffled_folds, training_matrix
 from meterflow.plans.shared_sql import CLEANED
 from meterflow.schemas import READING_COLUMNS
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.execution import eight_partitions
+from tests.execution import eight_partitions, largest_partition
 from tests.made_up import HOUR, at, frame, tuples
 
 
@@ -34,6 +34,13 @@ def test_a_vocabulary_too_large_to_collect_is_ranked_on_the_cluster(spark, no_br
     assert vocabulary.encode(rows, "value", "code").where("code = id").count() == size
 
 
+def test_very_long_values_are_never_collected(spark):
+    rows = frame(spark, "use string", [("b" * (SHORT_VALUE_BYTES + 1),), ("c",), ("a",)])
+    vocabulary = Vocabulary.fit(rows, "use")
+    assert vocabulary.codes.inputFiles()
+    assert [(use[0], code) for use, code in tuples(vocabulary.encode(rows, "use", "code"))] == list(zip("abc", range(3)))
+
+
 def test_a_flood_of_equal_rows_is_numbered_by_several_tasks(spark):
     rows = spark.range(8000, numPartitions=1).select(F.least("id", F.lit(100)).alias("value"))
     with eight_partitions(spark):
@@ -66,13 +73,22 @@ def test_shuffled_folds_keep_every_row_and_ignore_how_rows_are_stored(spark, awk
 
 
 @pytest.mark.parametrize("group", ["true", "meter", "month(ts)", "building_id"])
-def test_shuffled_folds_are_balanced_within_any_group(spark, realistic_tables, group):
-    groups = shuffled_folds(spark, realistic_tables).groupBy(F.expr(group))
+@pytest.mark.parametrize("tables", ["realistic_tables", "awkward_tables"])
+def test_shuffled_folds_are_balanced_within_any_group(spark, request, tables, group):
+    groups = shuffled_folds(spark, request.getfixturevalue(tables)).groupBy(F.expr(group))
     for _, *sizes in groups.agg(*[F.count_if(F.col("fold") == fold) for fold in range(3)]).collect():
         n = sum(sizes)
         assert all(abs(size - n / 3) <= 0.02 * n + 4 * math.sqrt(n) for size in sizes)
 
 
+def test_a_flood_of_copies_is_dealt_evenly_and_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(folds, "COPIES_PER_TASK", 100)
+    with eight_partitions(spark):
+        folded = folds.shuffled(spark.range(6000).select(F.lit(1).alias("value")), ["value"], folds=4)
+        assert largest_partition(folded) < 2000
+    assert tuples(folded.groupBy("fold").count()) == [(fold, 1500) for fold in range(4)]
+
+
 def test_spark_ml_takes_the_matrix_codes_as_categories(spark, learnable_tables):
     assembled = as_vectors(training_matrix(spark, learnable_tables))
     nominal = assembled.schema["features"].metadata["ml_attr"]["attrs"]["nominal"]

@@ -1,4 +1,4 @@
-"""Every job with a statement in the SQL module beside it must return what DuckDB does, by a plan that scales."""
+"""Every job with a statement in the SQL module beside it must return what DuckDB does, by plans that scale."""
 
 import importlib
 import importlib.util
@@ -9,7 +9,7 @@ import pytest
 
 from meterflow.catalog import JOBS
 from tests.comparison import assert_matches_sql
-from tests.execution import assert_scalable_plan, nothing_is_small
+from tests.execution import assert_scalable_plan, nothing_is_small, on_every_write
 
 
 def statement_of(name: str) -> str | None:
@@ -29,7 +29,7 @@ def checks(request, spark):
         assert_matches_sql(result, statement_of(name), data_dir)
 
     joins = nothing_is_small(spark) if request.param == "awkward_tables" else nullcontext()
-    with joins, ThreadPoolExecutor(4) as pool:
+    with joins, on_every_write(lambda rows, _: assert_scalable_plan(rows)), ThreadPoolExecutor(4) as pool:
         yield {test["name"]: pool.submit(check, test["name"]) for test in selected if test["checks"] == request.param}
         pool.shutdown(cancel_futures=True)
 
