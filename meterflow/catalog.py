@@ -1,6 +1,6 @@
 """Every report and job that can be run by name."""
 
-from meterflow.jobs import baseline, comparison, corrections, forecast, ingest, prepare, tuning
+from meterflow.jobs import baseline, comparison, corrections, forecast, ingest, prepare, promotion, tuning
 from meterflow.jobs.exploration import exploration_job
 from meterflow.plans import exploration, faults, features, forecasts, quality, usage, weather
 from meterflow.streaming import deliveries, exports, readings, requests
@@ -35,6 +35,7 @@ TOPICS = {
         corrections.patch_missing_readings,
         corrections.upsert_late_readings,
         corrections.refresh_daily_means,
+        corrections.repair_readings_job,
     ),
     "Weather": (
         weather.repair_weather,
@@ -62,6 +63,7 @@ TOPICS = {
         usage.additive_load_model,
         usage.temperature_response,
         usage.temperature_slopes,
+        usage.energy_intensity_ranking,
     ),
     "Model inputs": (
         features.training_table,
@@ -76,10 +78,12 @@ TOPICS = {
     "The ensemble": (
         forecast.forecast_job,
         forecast.fit_fold_ensemble,
+        forecast.full_training_job,
         forecast.score_with_saved_models,
         forecast.learning_curves,
         forecast.feature_importance,
         forecast.out_of_fold_predictions,
+        forecast.forecast_intervals,
     ),
     "Baselines": (
         baseline.holdout_baseline_job,
@@ -87,6 +91,7 @@ TOPICS = {
         baseline.baseline_forecast,
         baseline.cleaning_ablation,
         baseline.rolling_backtest,
+        promotion.retrain_and_promote_job,
         forecasts.mean_profile_forecast,
         forecasts.mean_model_holdout,
         comparison.compare_forecasters,

@@ -13,23 +13,52 @@ from meterflow.catalog import JOBS
 from meterflow.ml.search import SearchPlan
 from meterflow.ml.settings import FULL, QUICK
 from meterflow.operators.cleaning import CleaningRules
+from meterflow.operators.folds import Folding
+from meterflow.operators.series_repair import RepairRules
 from meterflow.session import build_session
 from meterflow.sources.tables import publish
 from meterflow.streaming.runner import Pace
 
 EFFORTS = {"quick": QUICK, "full": FULL}
 
+
+def _id_list(text: str) -> list[int]:
+    """Ids and ranges of ids, such as '0-15,20'."""
+    ranges = [part.split("-") for part in text.split(",") if part]
+    return [number for ends in ranges for number in range(int(ends[0]), int(ends[-1]) + 1)]
+
+
 # Parameters whose fields become options of their own.
-_OPTION_GROUPS = {"rules": CleaningRules, "pace": Pace, "plan": SearchPlan}
+_OPTION_GROUPS = {"rules": CleaningRules, "pace": Pace, "plan": SearchPlan, "folding": Folding, "repairs": RepairRules}
 # How to read the value of an option, by the type of its parameter. Other types are only open to Python callers.
-_PARSERS = {int: int, float: float, str: str, datetime: datetime.fromisoformat, int | None: int, str | None: str}
+_PARSERS = {
+    int: int,
+    float: float,
+    str: str,
+    datetime: datetime.fromisoformat,
+    int | None: int,
+    str | None: str,
+    Sequence[int]: _id_list,
+}
 
+_LIMIT_HELP = {
+    "rounds": "most trees per model, instead of the effort's",
+    "leaves": "leaves per tree where they are not searched, instead of the effort's",
+    "patience": "trees without improvement after which the ensemble stops, instead of the effort's",
+}
 _OPTION_HELP = {
     "band_degrees": "width of a temperature band",
     "batches": "number of batches to cut new deliveries into",
+    "bridge_hours": "greatest distance between two good hours that is interpolated",
+    "budgets": "numbers of trees to search settings for, such as '1000,2000'",
     "count": "number of places to report",
+    "coverage": "share of the actual readings that the ranges should hold",
+    "cutoff": "time from which readings decide between the models",
     "deviations": "standard deviations above the mean that make an outlier",
+    "fold_seed": "seed for shuffled folds; without it an ensemble's folds are consecutive",
+    "folds": "number of folds",
     "forecast_file": "CSV forecasts to use instead of the table prior_forecasts",
+    "forecast_start": "time from which weather comes from the table weather_test",
     "guided_trials": "trials that are proposed from earlier scores",
     "holdout_start": "time from which readings are kept for validation",
     "interval": "keep running and look for new files this often, such as '5 minutes'",
@@ -38,10 +67,14 @@ _OPTION_HELP = {
     "max_files": "input files per micro-batch, instead of bytes",
     "meters_fixed_at": "time at which the false zeros end",
     "min_hours": "shortest run to report",
+    "model_store": "folder whose current model is used instead of training one",
     "outlier_building": "building that reads absurdly high",
-    "partition_by": "'month' or 'day' for a new table, instead of choosing by size",
+    "partition_by": "'month' for a new table that will stay small, instead of 'day'",
+    "percents": "quantiles to estimate, such as '50,99'",
     "random_trials": "trials that start the search",
     "seed": "seed of the search",
+    "sites": "sites that get weather even without any observation, such as '0-15,20'",
+    "spike_factor": "multiple of its neighbours above which an hour is a spike",
     "stuck_hours": "hours of zeros that make a meter stuck",
     "suspect_meter": "meter type with false zeros",
     "sweeps": "passes over the five factors",
@@ -67,7 +100,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", metavar="DIR", help="folder to write the outputs to")
         command.add_argument("--show", metavar="N", type=int, default=20, help="rows to print (default: 20)")
         if "effort" in _parameters(job):
-            command.add_argument("--effort", choices=EFFORTS, default="quick", help="model size (default: quick)")
+            command.add_argument("--effort", choices=EFFORTS, default="full", help="model size (default: full)")
+            for limit, explanation in _LIMIT_HELP.items():
+                command.add_argument(f"--{limit}", metavar="N", type=int, help=explanation)
         for option, kind, default in _options(job):
             explanation = _OPTION_HELP[option] + ("" if default is None else f" (default: {default})")
             command.add_argument("--" + option.replace("_", "-"), type=kind, default=default, help=explanation)
@@ -83,7 +118,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         if name in parameters:
             settings[name] = group(**{field.name: given[field.name] for field in fields(group) if field.name in given})
     if "effort" in parameters:
-        settings["effort"] = EFFORTS[arguments.effort]
+        settings["effort"] = EFFORTS[arguments.effort].with_limits(**{name: given[name] for name in _LIMIT_HELP})
     if "output_dir" in parameters:
         return job(spark, output_dir=arguments.output, **settings)
     result = job(spark, **settings)

@@ -1,5 +1,6 @@
 """Deciding which way of forecasting to trust, from the readings that have arrived since."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from meterflow.functions.numeric import root_mean_square
 from meterflow.jobs.baseline import baseline_forecast
 from meterflow.jobs.forecast import score_with_saved_models
-from meterflow.ml.settings import QUICK, Effort
+from meterflow.ml.settings import FULL, Effort
 from meterflow.operators.accuracy import forecast_pairs
 from meterflow.operators.cleaning import KNOWN_FAULTS, CleaningRules
+from meterflow.operators.folds import Folding
 from meterflow.operators.joins import lookup
 from meterflow.operators.reshape import stack
+from meterflow.operators.weather import EXPECTED_SITES
 from meterflow.plans.forecasts import mean_profile_forecast
 from meterflow.plans.quality import cold_start_requests
 from meterflow.schemas import SERIES
@@ -27,8 +30,10 @@ def compare_forecasters(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    effort: Effort = QUICK,
+    effort: Effort = FULL,
+    folding: Folding = Folding(),
     rules: CleaningRules = KNOWN_FAULTS,
+    sites: Sequence[int] = EXPECTED_SITES,
 ) -> DataFrame:
     """Score the ensemble, the baseline and the weekly profile on the same requested hours that now have a reading.
 
@@ -39,8 +44,8 @@ def compare_forecasters(
     folder = output_folder(spark, output_dir, "compare_forecasters")
     requests, deliveries = read_tables(spark, data_dir, "forecast_requests", "late_readings")
     forecasters = {
-        "ensemble": partial(score_with_saved_models, output_dir=folder, effort=effort),
-        "baseline": partial(baseline_forecast, effort=effort),
+        "ensemble": partial(score_with_saved_models, output_dir=folder, effort=effort, folding=folding, sites=sites),
+        "baseline": partial(baseline_forecast, effort=effort, sites=sites),
         "weekly_profile": mean_profile_forecast,
     }
 

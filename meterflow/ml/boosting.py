@@ -1,63 +1,70 @@
-"""One boosted-tree model, and early stopping, on top of Spark's ``GBTRegressor``."""
+"""Boosted trees on top of Spark's ``GBTRegressor``, which on its own can neither wait for patience nor continue."""
 
 import json
+import logging
 import math
+import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from posixpath import join
 from statistics import fmean
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.ml.encoding import Encoding, fit_encoding
+from meterflow.ml.encoding import SLOT_PREDICTORS, Encoding, fit_encoding
 from meterflow.ml.settings import TreeSettings
-from meterflow.operators.features import PREDICTORS
-from meterflow.operators.joins import lookup
-from meterflow.schemas import SERIES
-from meterflow.session import concurrently
-from meterflow.sources.folders import read_text, write_text
+from meterflow.session import cached, concurrently
+from meterflow.sources.folders import list_names, read_text, write_text
+
+log = logging.getLogger(__name__)
 
 # Every task sends a histogram per tree node, so small tasks cost more than they save. Past a number of
 # tasks that keeps a large cluster busy, they grow instead of multiplying, as far as memory allows.
 MIN_TASK_ROWS = 100_000
 MAX_TASK_ROWS = 2_000_000
 ENOUGH_TASKS = 4_000
-# Early stopping first grows this many times its patience in trees.
-FIRST_HORIZON_PATIENCES = 5
+
+# Errors are measured after each block of trees. A block ends at every multiple of the first number, and otherwise
+# where training may stop, unless that would make it shorter than the second.
+REPORT_ROUNDS = 25
+MIN_BLOCK_ROUNDS = 5
+
+_WEEKDAYS = 7
+
+# A tree in the JVM and the factor by which it is applied.
+WeightedTree = tuple[JavaObject, float]
 
 
 class BoostedTreesModel(Model):
-    """Fitted trees with the encoding and the series levels that they were trained with.
+    """Fitted trees with the encoding that they were trained with.
 
     ``transform`` adds ``prediction``, on the scale of the label, to any rows that have the predictors.
     """
 
-    def __init__(self, trees: GBTRegressionModel, encoding: Encoding, levels: DataFrame):
+    def __init__(self, trees: GBTRegressionModel, encoding: Encoding):
         super().__init__()
-        self.trees, self.encoding, self.levels = trees, encoding, levels
+        self.trees, self.encoding = trees, encoding
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = self.predict(lookup(dataset, self.levels, SERIES), "level", "prediction")
-        return scored.select(*dataset.columns, "prediction")
+        return self.predict(dataset)
 
-    def predict(self, rows: DataFrame, level: str, output: str) -> DataFrame:
-        """Add the model's output to rows that already have their series' level."""
-        scored = self.trees.transform(self.encoding.with_features(rows, level))
-        return scored.drop("features").withColumnRenamed("prediction", output)
+    def predict(self, rows: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+        """``transform``, with a ``sample`` of the rows' categories for ``lookup`` if they are costly to compute."""
+        encoded = self.encoding.describe(rows, sample).withColumn("features", self.encoding.features(0))
+        return self.trees.transform(encoded).select(*rows.columns, "prediction")
 
     def save(self, path: str) -> None:
         self.trees.write().save(join(path, "trees"))
-        self.levels.write.parquet(join(path, "levels"))
-        write_text(self.levels.sparkSession, join(path, "encoding.json"), json.dumps(asdict(self.encoding)))
+        self.encoding.save(join(path, "encoding"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BoostedTreesModel":
-        encoding = Encoding(**json.loads(read_text(spark, join(path, "encoding.json"))))
-        return cls(GBTRegressionModel.load(join(path, "trees")), encoding, spark.read.parquet(join(path, "levels")))
+        return cls(GBTRegressionModel.load(join(path, "trees")), Encoding.load(spark, join(path, "encoding")))
 
 
 class BoostedTrees(Estimator):
@@ -68,36 +75,141 @@ class BoostedTrees(Estimator):
         self.settings = settings
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
-        with Split(dataset) as split:
-            return split.model(split.grow(self.settings, self.settings.max_rounds))
+        with Examples(dataset) as examples:
+            regressor = self.settings.regressor(self.settings.max_rounds, examples.encoding.summaries[0].row_count)
+            return BoostedTreesModel(regressor.fit(examples.of(0)), examples.encoding)
 
 
-class Split:
-    """Training rows, and any validation rows, encoded once and cached for all fits until the split is closed."""
+class Examples:
+    """Labelled rows, encoded for the models of all their folds at once, and cached until this is closed.
 
-    def __init__(self, train: DataFrame, validation: DataFrame | None = None):
-        self.encoding, self._levels = fit_encoding(train)
-        self.train = self._encoded(_examples(lookup(train, self._levels, SERIES), self.encoding.row_count))
-        self.validation = None
-        if validation is not None:
-            self.validation = self._encoded(lookup(validation, self._levels, SERIES).withColumn("weight", F.lit(1)))
+    Their layout depends on nothing but their content. Spark samples by position in a partition, so this is what
+    makes a seeded fit repeatable. Equal rows become one with a ``weight``, so a flood of copies costs nothing.
+    """
 
-    def __enter__(self) -> "Split":
+    def __init__(self, rows: DataFrame, folds: int = 0):
+        self.spark, self.encoding = rows.sparkSession, fit_encoding(rows, folds)
+        described = self.encoding.describe(rows if folds else rows.withColumn("fold", F.lit(-1)), held_out=True)
+        count, content = self.encoding.summaries[0].row_count, ["label", "fold", *self.encoding.columns]
+        tasks = max(min(math.ceil(count / MIN_TASK_ROWS), ENOUGH_TASKS), math.ceil(count / MAX_TASK_ROWS), 2)
+        weighted = described.groupBy(*content).agg(F.count("*").alias("weight"))
+        self._rows = weighted.coalesce(tasks).sortWithinPartitions(*content).persist()
+
+        constant = F.get(F.lit([summary.mean_label for summary in self.encoding.summaries]), "fold")
+        squares = F.sum(F.col("weight") * (F.col("label") - constant) ** 2)
+        per_fold = self._rows.groupBy("fold").agg(F.count("*"), F.sum("weight"), squares).collect()
+        self._distinct = {fold: distinct for fold, distinct, _, _ in per_fold}
+        self.fold_sizes = {fold: size for fold, _, size, _ in per_fold}
+        # Each fold's RMSE if it is always predicted as the mean label of the others.
+        self.constant_rmse = {fold: math.sqrt((squared or 0) / size) for fold, _, size, squared in per_fold}
+        if len(per_fold) < folds:
+            self._rows.unpersist()
+            raise ValueError(f"too few rows for {folds} folds: one of them is empty")
+
+    def __enter__(self) -> "Examples":
         return self
 
     def __exit__(self, *error) -> None:
-        self.train.unpersist()
-        if self.validation is not None:
-            self.validation.unpersist()
+        self._rows.unpersist()
+
+    def of(self, model: int) -> DataFrame:
+        """All rows as a model sees them: ``features``, ``label``, ``weight`` and whether it is ``held_out``."""
+        # Spark refuses a category with more values than there are rows, and so few can be told apart as numbers.
+        is_nominal = sum(count for fold, count in self._distinct.items() if fold != model) >= _WEEKDAYS
+        nominal = [{"idx": SLOT_PREDICTORS.index("weekday"), "num_vals": _WEEKDAYS}]
+        declaration = {"ml_attr": {"num_attrs": len(SLOT_PREDICTORS), "attrs": {"nominal": nominal}}}
+        features = self.encoding.features(model).alias("features", metadata=declaration if is_nominal else {})
+        return self._rows.select(features, "label", "weight", (F.col("fold") == model).alias("held_out"))
+
+
+@dataclass(frozen=True)
+class Block:
+    """Consecutive trees of a model, with the RMSE after each on the training rows and on the held-out ones."""
+
+    trees: list[WeightedTree]
+    train_curve: list[float]
+    validation_curve: list[float]
+
 
-    def grow(self, settings: TreeSettings, trees: int) -> GBTRegressionModel:
-        return settings.regressor(trees, self.encoding.row_count).fit(self.train)
+class BlockStore:
+    """Keeps the blocks of a training run as they are grown, so that it can be watched, and resumed after a stop.
 
-    def model(self, trees: GBTRegressionModel) -> BoostedTreesModel:
-        return BoostedTreesModel(trees, self.encoding, self._levels)
+    ``errors/fold=<n>`` has one JSON line per round. A block's file there is written last, and names its trees.
+    """
 
-    def _encoded(self, rows: DataFrame) -> DataFrame:
-        return self.encoding.with_features(rows, "level").select("features", "label", "weight").persist()
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    def blocks(self, fold: int) -> list[Block]:
+        stored = []
+        for name in list_names(self._spark, self._errors(fold)):
+            rounds = list(map(json.loads, read_text(self._spark, join(self._errors(fold), name)).splitlines()))
+            trees = trees_of(GBTRegressionModel.load(join(self._folder, rounds[0]["trees"])))
+            stored.append(Block(trees, *([line[name] for line in rounds] for name in ("train_rmse", "validation_rmse"))))
+        return stored
+
+    def add(self, fold: int, first_round: int, block: Block) -> None:
+        trees = join("trees", uuid.uuid4().hex)
+        assemble(self._spark, block.trees).write().save(join(self._folder, trees))
+        lines = [
+            json.dumps({"round_no": number, "train_rmse": train, "validation_rmse": validation, "trees": trees})
+            for number, (train, validation) in enumerate(zip(block.train_curve, block.validation_curve), first_round)
+        ]
+        write_text(self._spark, join(self._errors(fold), f"from-{first_round:06d}.json"), "\n".join(lines))
+
+    def _errors(self, fold: int) -> str:
+        return join(self._folder, "errors", f"fold={fold}")
+
+
+class Booster:
+    """The growing model of one fold. With a store, it starts from the blocks that are there and adds its own."""
+
+    def __init__(self, examples: Examples, fold: int, settings: TreeSettings, store: BlockStore | None = None):
+        self.spark, self._fold, self._settings, self._store = examples.spark, fold, settings, store
+        self._rows, self._row_count = examples.of(fold), examples.encoding.summaries[fold].row_count
+        self.trees, self.train_curve, self.validation_curve = [], [], []
+        for block in store.blocks(fold) if store else ():
+            self._append(block)
+
+    def grow(self, count: int) -> None:
+        """Add a block of trees, and report the errors after it."""
+        if self.trees:
+            with cached(self._residuals(self._rows, self.trees)) as rows:
+                block = self._measured(self._continued(rows.where(~F.col("held_out")), count), rows)
+        else:
+            first = self._settings.regressor(count, self._row_count).fit(self._rows.where(~F.col("held_out")))
+            block = self._measured(trees_of(first), self._rows)
+        if self._store:
+            self._store.add(self._fold, len(self.trees) + 1, block)
+        self._append(block)
+        errors = self.train_curve[-1], self.validation_curve[-1]
+        log.info("fold %d, round %d: RMSE %.5f in training, %.5f in validation", self._fold, len(self.trees), *errors)
+
+    def _continued(self, residuals: DataFrame, count: int) -> list[WeightedTree]:
+        """One fit per tree. Spark applies a fit's first tree in full, and would fit the others to what that leaves."""
+        trees = []
+        for number in range(len(self.trees), len(self.trees) + count):
+            regressor = replace(self._settings, seed=self._settings.seed + number).regressor(1, self._row_count)
+            # Like Spark's own later trees, it is fitted to twice the residual.
+            gradients = self._residuals(residuals, trees).withColumn("label", 2 * F.col("label"))
+            ((tree, _),) = trees_of(regressor.fit(gradients))
+            trees.append((tree, regressor.getStepSize()))
+        return trees
+
+    def _residuals(self, rows: DataFrame, trees: Sequence[WeightedTree]) -> DataFrame:
+        if not trees:
+            return rows
+        scored = assemble(self.spark, trees).transform(rows)
+        return scored.selectExpr("features", "label - prediction AS label", "weight", "held_out")
+
+    def _measured(self, trees: list[WeightedTree], rows: DataFrame) -> Block:
+        model = assemble(self.spark, trees)
+        return Block(trees, *(rmse_curve(model, rows.where(side)) for side in (~F.col("held_out"), F.col("held_out"))))
+
+    def _append(self, block: Block) -> None:
+        self.trees += block.trees
+        self.train_curve += block.train_curve
+        self.validation_curve += block.validation_curve
 
 
 @dataclass(frozen=True)
@@ -120,35 +232,19 @@ class Stop:
         return cls(len(errors), best, is_early=False)
 
 
-@dataclass(frozen=True)
-class Boosted:
-    """Per split, the grown trees and their validation RMSE after each tree up to the common stop."""
-
-    trees: list[GBTRegressionModel]
-    curves: list[list[float]]
-    stop: Stop
-
-
-def boost_until_stop(splits: Sequence[Split], settings: TreeSettings) -> Boosted:
-    """Grow a model on every split until their mean validation error has stopped falling.
+def boost_until_stop(boosters: Sequence[Booster], settings: TreeSettings) -> Stop:
+    """Grow the models side by side, block by block, until their mean validation error has stopped falling.
 
-    Spark's own early stopping has no patience, and a fitted model cannot be continued. So models are
-    grown to a horizon, which doubles until the stop lies within it. Fits are repeatable, so a longer
-    one starts with the trees of the shorter.
+    No tree is grown twice, and fewer than ``MIN_BLOCK_ROUNDS`` are grown past the stop.
     """
-
-    def validated(split, horizon):
-        trees = split.grow(settings, horizon)
-        return trees, rmse_curve(trees, split.validation)
-
-    spark = splits[0].train.sparkSession
-    horizon = min(FIRST_HORIZON_PATIENCES * settings.patience or settings.max_rounds, settings.max_rounds)
     while True:
-        trees, curves = zip(*concurrently(spark, [partial(validated, split, horizon) for split in splits]))
-        stop = Stop.of(mean_curve(curves), settings.patience)
-        if stop.is_early or horizon == settings.max_rounds:
-            return Boosted(list(trees), [curve[: stop.last] for curve in curves], stop)
-        horizon = min(2 * horizon, settings.max_rounds)
+        stop = Stop.of(mean_curve([booster.validation_curve for booster in boosters]), settings.patience)
+        if stop.is_early or stop.last >= settings.max_rounds:
+            return stop
+        earliest_stop = stop.best + (settings.patience or settings.max_rounds)
+        next_report = (stop.last // REPORT_ROUNDS + 1) * REPORT_ROUNDS
+        end = min(max(earliest_stop, stop.last + MIN_BLOCK_ROUNDS), next_report, settings.max_rounds)
+        concurrently(boosters[0].spark, [partial(booster.grow, end - stop.last) for booster in boosters])
 
 
 def rmse_curve(trees: GBTRegressionModel, encoded: DataFrame) -> list[float]:
@@ -160,24 +256,18 @@ def mean_curve(curves: Sequence[Sequence[float]]) -> list[float]:
     return [fmean(errors) for errors in zip(*curves)]
 
 
-def first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The model cut off after ``count`` trees. Python has no wrapper for the constructor that takes trees."""
-    if count == model.getNumTrees:
-        return model
-    regression, new_array = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway.new_array
-    trees, weights = new_array(regression.DecisionTreeRegressionModel, count), new_array(spark._jvm.double, count)
-    for position, tree, weight in zip(range(count), model._java_obj.trees(), model.treeWeights):
-        trees[position], weights[position] = tree, weight
-    return GBTRegressionModel(regression.GBTRegressionModel(model.uid, trees, weights, model.numFeatures))
-
+def trees_of(model: GBTRegressionModel) -> list[WeightedTree]:
+    return list(zip(model._java_obj.trees(), model._java_obj.treeWeights()))
 
-def _examples(rows: DataFrame, row_count: int) -> DataFrame:
-    """The training rows in a layout that depends on nothing but their content.
 
-    Spark samples by position in a partition, so this is what makes a seeded fit repeatable. Equal rows
-    become one with a ``weight``, or else a flood of copies would all hash to the same task.
-    """
-    tasks = max(min(math.ceil(row_count / MIN_TASK_ROWS), ENOUGH_TASKS), math.ceil(row_count / MAX_TASK_ROWS), 2)
-    content = [*PREDICTORS, "label"]
-    weighted = rows.groupBy(*content, "level").agg(F.count("*").alias("weight"))
-    return weighted.repartition(tasks, *content).sortWithinPartitions(*content)
+def assemble(spark: SparkSession, weighted: Sequence[WeightedTree]) -> GBTRegressionModel:
+    """A model of the given trees. Python has no wrapper for the constructor that takes them."""
+    tree_class, model_class = (
+        getattr(spark._jvm, f"org.apache.spark.ml.regression.{name}RegressionModel") for name in ("DecisionTree", "GBT")
+    )
+    new_array = spark.sparkContext._gateway.new_array
+    trees, weights = new_array(tree_class, len(weighted)), new_array(spark._jvm.double, len(weighted))
+    for position, (tree, weight) in enumerate(weighted):
+        trees[position], weights[position] = tree, weight
+    model = model_class(f"boosted_{uuid.uuid4().hex}", trees, weights, len(SLOT_PREDICTORS))
+    return GBTRegressionModel(model.set(model.weightCol(), "weight"))

@@ -1,151 +1,304 @@
 """Turning the eleven predictors into the feature vector that Spark's trees take.
 
-Spark's trees reject missing values, and keep one bin per category value in every node, which rules out
-a category that grows with the data. So that a model's size does not depend on the number of buildings:
+Spark's trees reject missing values, and keep one bin per category value in every node, which rules out a
+category that grows with the data. So every value of such a category is described by its *profile* instead: a
+level, and a slope on each of a few *trends* over the day, the week and the temperature. The feature is what the
+profile expects for the row. Profiles are tables that are joined to the rows and never collected, and there is
+one for every value, however many there are.
 
-- each category's most frequent values get a code of their own, and all other values share one;
-- every building is also described by its *level*, the mean training label of its meter. Levels are a
-  table that is joined to the rows and never collected;
-- a meter without training rows gets the level that is usual for its type and floor area;
-- a missing number takes the training mean.
+- A meter type's profile is net of what all rows have in common. That of a site, use or building is kept per meter
+  type, and is net of the type's. Each feature therefore stands for one predictor.
+- Profiles are shrunk towards zero, the more the less evidence they have.
+- Training rows are dealt into parts, and each gets a profile that was fitted without its own part. Its label is
+  thus never in its features.
+- A building without training rows gets the level that is usual for its meter type and floor area, any other
+  unknown value the profile zero, and a missing number the training mean.
 
-Everything is learned from the training rows alone.
+One encoding serves the models of all folds: model ``m`` learns from the rows whose ``fold`` is not ``m``.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from functools import partial
+from posixpath import join
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from meterflow.ml.settings import MAX_BINS
-from meterflow.operators.features import CATEGORIES, NULLABLE_NUMBERS
-from meterflow.schemas import SERIES
+from meterflow.operators.features import BUILDING_PREDICTORS, CATEGORIES, NULLABLE_NUMBERS, WEATHER_PREDICTORS
+from meterflow.operators.joins import key_sample, lookup
+from meterflow.operators.reshape import stack, with_tie_breaker
 from meterflow.session import concurrently
-from meterflow.sources.folders import materialize
+from meterflow.sources.folders import materialize, read_text, scratch_folder, write_text
 
-# The predictor behind each position of the feature vector. The level counts for the building.
-SLOT_PREDICTORS = (*CATEGORIES, "building_id", "hour", *NULLABLE_NUMBERS)
+PARTS = 4
+# A level is estimated as if there were this many more rows on which it is zero.
+LEVEL_PRIOR_ROWS = 1
 
 
 @dataclass(frozen=True)
-class Encoding:
-    """The fixed-size part of what is learned."""
+class Trend:
+    value: str
+    # The ridge penalty on its slope.
+    prior: float
+    # Hours of one day err together, so a trend that hardly changes within a day is held out by whole days.
+    held_out_by: str
+
+
+TRENDS = {
+    "cos24": Trend("cos(hour * pi() / 12)", 6, "row"),
+    "sin24": Trend("sin(hour * pi() / 12)", 6, "row"),
+    "cos12": Trend("cos(hour * pi() / 6)", 12, "row"),
+    "sin12": Trend("sin(hour * pi() / 6)", 12, "row"),
+    "weekend": Trend("if(weekday >= 5, 1D, 0D)", 10, "day"),
+    "warmth": Trend("air_temperature / 10", 30, "day"),
+}
+
+PROFILED = ("meter", "primary_use", "site_id", "building_id")
+# The features that differ between models, each with the predictor that it stands for.
+_EFFECTS = {**{f"_{category}_effect": category for category in PROFILED}, "_building_id_level": "building_id"}
+_SHARED_FEATURES = ("weekday", "hour", *NULLABLE_NUMBERS)
+# The predictor behind each position of the feature vector.
+SLOT_PREDICTORS = (*_SHARED_FEATURES, *_EFFECTS.values())
+
+# A profile has one entry for each term, part and model, in this order. Term 0 is the level, which is treated as
+# the slope on a constant. Parts count from 1, and 0 leaves none out.
+_ENTRY = ("term", "left_out", "model")
+_PROFILE = (
+    "value bigint, meter int, slopes array<float>, means array<float>, "
+    "area_lines array<struct<level: float, area: float, slope: float>>"
+)
+
+
+@dataclass(frozen=True)
+class Summary:
+    """What is known of one model's training rows as a whole."""
 
     row_count: int
     mean_label: float
-    frequent: dict[str, list[int]]
     means: dict[str, float]
-    # By the code of the meter type, with 0 standing for all types: the mean ``level`` of its meters, their
-    # mean ``log_area``, and the ``slope`` of the one on the other.
-    usual_levels: list[dict]
 
-    def with_features(self, rows: DataFrame, level: str) -> DataFrame:
-        """Add the vector ``features`` to rows that have their series' level, if any, in the named column."""
+
+@dataclass(frozen=True)
+class Encoding:
+    summaries: list[Summary]
+    # Per category, a table with the profile of each ``value`` and ``meter``.
+    profiles: dict[str, DataFrame]
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns of ``describe`` that the feature vectors are made of."""
+        return [*_SHARED_FEATURES, *(f"{name}_{model}" for name, model in self._effects_by_model())]
+
+    def describe(self, rows: DataFrame, sample: DataFrame | None = None, held_out: bool = False) -> DataFrame:
+        """Add every model's effects to the rows, with one join per category. ``sample`` is passed to ``lookup``.
+
+        ``held_out`` is for the very rows that the encoding was fitted to.
+        """
+        models, sample = len(self.summaries), key_sample(rows) if sample is None else sample
+        parts = _parts(rows) if held_out else {"row": "0", "day": "0"}
+        trends = ", ".join(
+            f"({(PARTS + 1) * models * term} + {models} * {parts[trend.held_out_by]} AS entry, double({trend.value}) AS x)"
+            for term, trend in enumerate(TRENDS.values(), start=1)
+        )
+        described = with_tie_breaker(rows).selectExpr(
+            "*", f"{models} * {parts['row']} AS _level_entry", f"array({trends}) AS _trends", f"{_log_area(rows)} AS _area"
+        )
+        for category in PROFILED:
+            keys = dict.fromkeys((category, "meter"), "value") | {"meter": "meter"}
+            columns = [f"{source} AS {key}" for key, source in keys.items()]
+            table = self.profiles[category].selectExpr(*columns, "slopes", "means", "area_lines")
+            joined = lookup(described, table, keys, sample=sample)
+            described = joined.selectExpr("* EXCEPT (slopes, means, area_lines)", *self._effects(category))
+        return described.select(
+            *rows.columns, *[F.expr(f"{name}[{model}] AS {name}_{model}") for name, model in self._effects_by_model()]
+        )
+
+    def features(self, model: int) -> Column:
+        """A model's feature vector, for rows that have been described."""
+        means = self.summaries[model].means
         slots = [
-            *map(self._code, CATEGORIES),
-            f"coalesce({level}, {self._usual_level(_log_area(rows))})",
-            "hour",
-            *[f"coalesce({name}, {self.means[name]}D)" for name in NULLABLE_NUMBERS],
+            *[f"coalesce({name}, {means[name]}D)" if name in means else name for name in _SHARED_FEATURES],
+            *[f"{name}_{model}" for name in _EFFECTS],
         ]
         # Single precision hides the last digits of the means, which depend on the order of summation.
-        vector = array_to_vector(F.array(*[F.expr(f"double(float({slot}))") for slot in slots]))
-        return rows.select("*", vector.alias("features", metadata=self._declaration()))
-
-    def _code(self, category: str) -> str:
-        """The value's position among the frequent ones, from 1; 0 for any other value and for null."""
-        # Unlike array_position, this puts no loop in Spark's generated code, which for several models
-        # together would grow too large for the JVM to compile.
-        return f"coalesce(find_in_set(string({category}), '{','.join(map(str, self.frequent[category]))}'), 0)"
-
-    def _usual_level(self, area: str) -> str:
-        level, log_area, slope = (
-            f"get(array({', '.join(f'{line[term]}D' for line in self.usual_levels)}), {self._code('meter')})"
-            for term in ("level", "log_area", "slope")
-        )
-        return f"{level} + coalesce({slope} * ({area} - {log_area}), 0)"
+        return array_to_vector(F.expr(f"array({', '.join(f'double(float({slot}))' for slot in slots)})"))
 
-    def _declaration(self) -> dict:
-        """The column metadata that tells Spark ML which slots are categories."""
-        nominal = [
-            {"idx": slot, "name": name, "num_vals": len(self.frequent[name]) + 1}
-            for slot, name in enumerate(CATEGORIES)
-        ]
-        numeric = [{"idx": slot} for slot in range(len(CATEGORIES), len(SLOT_PREDICTORS))]
-        return {"ml_attr": {"num_attrs": len(SLOT_PREDICTORS), "attrs": {"nominal": nominal, "numeric": numeric}}}
+    def save(self, path: str) -> None:
+        profiles = stack(self.profiles, "category")
+        _write_profiles(profiles, path)
+        write_text(profiles.sparkSession, join(path, "summaries.json"), json.dumps(list(map(asdict, self.summaries))))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Encoding":
+        summaries = [Summary(**summary) for summary in json.loads(read_text(spark, join(path, "summaries.json")))]
+        return cls(summaries, _read_profiles(spark, path))
 
+    def _effects(self, category: str) -> list[str]:
+        """SQL for the category's arrays of one value per model, from its joined profile."""
 
-def fit_encoding(rows: DataFrame) -> tuple[Encoding, DataFrame]:
-    """Learn from labelled rows in one scan. Returns the encoding and the table of each series' ``level``."""
+        def per_model(value, name):
+            return f"transform(sequence(0, {len(self.summaries) - 1}), model -> float({value})) AS _{category}_{name}"
+
+        line, unknown = "_area_lines[_level_entry + model]", "0"
+        if category == "building_id":
+            unknown = f"nvl({line}.level + nvl({line}.slope * (_area - {line}.area), 0), 0)"
+        level = f"double(nvl(slopes[_level_entry + model], {unknown}))"
+        rise = "nvl(slopes[trend.entry + model] * (trend.x - means[trend.entry + model]), 0)"
+        further = {"meter": ["area_lines AS _area_lines"], "building_id": [per_model(level, "level")]}
+        effect = per_model(f"aggregate(_trends, {level}, (so_far, trend) -> so_far + {rise})", "effect")
+        return [effect, *further.get(category, [])]
+
+    def _effects_by_model(self) -> list[tuple[str, int]]:
+        return [(name, model) for name in _EFFECTS for model in range(len(self.summaries))]
+
+
+def fit_encoding(rows: DataFrame, folds: int = 0) -> Encoding:
+    """Learn from labelled rows: for one model per ``fold``, all in one aggregate, or without folds for one model."""
     uncoded = [name for name in CATEGORIES if not isinstance(rows.schema[name].dataType, IntegralType)]
     if uncoded:
         raise TypeError(f"categories must be whole numbers; encode {', '.join(uncoded)} with a Vocabulary first")
+    spark, models = rows.sparkSession, max(folds, 1)
+    folded = rows if folds else rows.withColumn("fold", F.lit(-1))
+
+    def store_profiles():
+        with scratch_folder(spark) as path:
+            _write_profiles(_profiles(materialize(_moments(folded, models))), path)
+        return path
+
+    summaries, path = concurrently(spark, [partial(_summaries, folded, models), store_profiles])
+    return Encoding(summaries, _read_profiles(spark, path))
+
 
-    averaged = ("label", *NULLABLE_NUMBERS)
-    profile = materialize(
-        rows.groupBy(*CATEGORIES).agg(
-            *[F.expr(f"count({name}) AS {name}_n") for name in averaged],
-            *[F.expr(f"sum(double({name})) AS {name}_sum") for name in averaged],
-            F.expr("max(square_feet) AS square_feet"),
+def _summaries(rows: DataFrame, models: int) -> list[Summary]:
+    names = ("label", *NULLABLE_NUMBERS)
+    totals = [F.expr(f"(count({name}) AS n, nvl(sum(double({name})), 0) AS total) AS {name}") for name in names]
+    per_fold = rows.groupBy("fold").agg(*totals).collect()
+
+    def summary(model):
+        own = [fold for fold in per_fold if fold.fold != model]
+        counts = {name: sum(fold[name].n for fold in own) for name in names}
+        if not counts["label"]:
+            raise ValueError("there are no rows to train on")
+        means = {name: sum(fold[name].total for fold in own) / max(counts[name], 1) for name in names}
+        return Summary(counts["label"], means.pop("label"), means)
+
+    return [summary(model) for model in range(models)]
+
+
+def _moments(rows: DataFrame, models: int) -> DataFrame:
+    """Per combination of categories and entry: the term's ``count`` and ``total``, ``xx``, ``xy`` and the ``area``.
+
+    A trend's squares and products are taken about the combination's own means. Added up, they therefore give
+    slopes that are not distorted by which meters happened to report in which season.
+    """
+    parts, terms = _parts(rows), [Trend("1D", LEVEL_PRIOR_ROWS, "row"), *TRENDS.values()]
+    unpivoted = ", ".join(f"{number}, _{term.held_out_by}, double({term.value})" for number, term in enumerate(terms))
+    variants = ", ".join(f"({left_out}, {model})" for left_out in range(PARTS + 1) for model in range(models))
+    sums = {"n": "1", "x": "x", "y": "label", "xx": "x * x", "xy": "x * label"}
+
+    def kept(name):
+        return f"sum(if(fold != model AND part != left_out, {name}, 0))"
+
+    def about_means(name):
+        return f"{kept('x' + name)} - if(term = 0, 0, nvl(try_divide({kept('x')} * {kept(name)}, {kept('n')}), 0))"
+
+    return (
+        rows.selectExpr("*", *[f"{sql} AS _{name}" for name, sql in parts.items()], f"{_log_area(rows)} AS _area")
+        .selectExpr(*PROFILED, "fold", "label", "_area", f"stack({len(terms)}, {unpivoted}) AS (term, part, x)")
+        .groupBy(*PROFILED, "fold", "term", "part")
+        .agg(F.expr("max(_area) AS area"), *[F.expr(f"sum(nvl2(x, {sql}, 0)) AS {name}") for name, sql in sums.items()])
+        .repartition(*PROFILED, "term")
+        .selectExpr("*", f"inline(array({variants})) AS (left_out, model)")
+        .groupBy(*PROFILED, *_ENTRY)
+        .agg(
+            F.expr("max(area) AS area"),
+            F.expr("sum(if(fold != model, n, 0)) AS count"),
+            F.expr("sum(if(fold != model, x, 0)) AS total"),
+            *[F.expr(f"{about_means(name)} AS x{name}") for name in "xy"],
         )
     )
-    totals = profile.agg(F.count("*").alias("kinds"), F.sum("label_n").alias("n"), *map(_mean, averaged))
-    overall, ranked, lines = concurrently(
-        rows.sparkSession, [totals.first, partial(_frequent_values, profile), partial(_usual_levels, profile)]
-    )
-    if not overall.n:
-        raise ValueError("there are no rows to train on")
-
-    # Spark refuses a category with more codes than there are different rows.
-    coded = sorted(row for row in ranked if row.place < overall.kinds)
-    frequent = {name: [row.value for row in coded if row.category == name] for name in CATEGORIES}
-    encoding = Encoding(
-        row_count=overall.n,
-        mean_label=overall.label,
-        frequent=frequent,
-        means={name: overall[name] for name in NULLABLE_NUMBERS},
-        usual_levels=[lines.get(meter, lines[None]) for meter in (None, *frequent["meter"])],
-    )
-    return encoding, profile.groupBy(*SERIES).agg(_mean("label").alias("level"))
 
 
-def _mean(name: str) -> Column:
-    """A column's mean over rows of the profile; 0 if it has no values."""
-    return F.expr(f"coalesce(try_divide(sum({name}_sum), sum({name}_n)), 0) AS {name}")
+def _profiles(moments: DataFrame) -> DataFrame:
+    """Fit each value of each category to what its parent, the meter type or else all rows, leaves over."""
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("count", "total", "xx", "xy")]
+    prior = f"array({LEVEL_PRIOR_ROWS}, {', '.join(str(trend.prior) for trend in TRENDS.values())})[term]"
+    of_all = {name: f"sum({name}) OVER (PARTITION BY {', '.join(_ENTRY)})" for name in ("count", "total", "xx", "xy")}
+    parents = (
+        moments.groupBy("meter", *_ENTRY)
+        .agg(*sums, *_area_line())
+        .selectExpr(
+            "*",
+            f"nvl(try_divide({of_all['xy']}, {of_all['xx']} + if(term = 0, 0, {prior})), 0) AS common_slope",
+            f"try_divide({of_all['total']}, {of_all['count']}) AS common_mean",
+        )
+        .selectExpr(
+            "* EXCEPT (count, total, xx, xy)",
+            f"common_slope + (xy - common_slope * xx) / (xx + {prior}) AS type_slope",
+            "try_divide(total, count) AS type_mean",
+        )
+    )
 
+    def parent(name):
+        return f"if(category = 'meter', common_{name}, type_{name})"
 
-def _frequent_values(profile: DataFrame) -> list[Row]:
-    by_frequency = Window.partitionBy("category").orderBy(F.desc("n"), "value")
+    def rounded(sql):
+        """Hides the last digits, which depend on the order of summation."""
+        return f"float(rint(({sql}) * 1e6) / 1e6)"
+
+    # A value that was only seen in summer, say, is compared with what its parent does in summer.
+    season = f"sum({parent('slope')} * (mean - {parent('mean')})) OVER (PARTITION BY category, value, meter, left_out, model)"
+    net = f"if(term = 0 AND xx = 0, null, (xy - ({parent('slope')} + if(term = 0, season, 0)) * xx) / (xx + {prior}))"
+    line = f"({rounded('line_level - type_slope')} AS level, {rounded('line_area')} AS area, {rounded('line_slope')} AS slope)"
+    entry = f"({', '.join(_ENTRY)}, {rounded(net)} AS slope, {rounded('mean')} AS mean, {line} AS line)"
     return (
-        profile.unpivot("label_n", list(CATEGORIES), "category", "value")
-        .dropna()
-        .groupBy("category", "value")
-        .agg(F.sum("label_n").alias("n"))
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") < MAX_BINS)
-        .collect()
+        moments.selectExpr("*", f"explode(map({', '.join(f'{name!r}, bigint({name})' for name in PROFILED)})) AS (category, value)")
+        .groupBy("category", "value", "meter", *_ENTRY)
+        .agg(*sums, F.expr("try_divide(sum(total), sum(count)) AS mean"))
+        .join(materialize(parents), ["meter", *_ENTRY])
+        .repartition("category", "value", "meter")
+        .selectExpr("*", f"{season} AS season")
+        .groupBy("category", "value", "meter")
+        .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
+        .selectExpr(
+            "category",
+            "value",
+            "int(meter) AS meter",
+            "entries.slope AS slopes",
+            "entries.mean AS means",
+            "filter(entries, entry -> category = 'meter' AND entry.term = 0).line AS area_lines",
+        )
     )
 
 
-def _usual_levels(profile: DataFrame) -> dict[int | None, dict]:
-    """The least-squares line of level on log area for each common meter type, and under None for all.
+def _area_line() -> list[Column]:
+    """For the level's entries, the least-squares line of the meters' mean labels on their log areas.
 
     A hot meter weighs no more in it than another, and use is taken to grow no faster than the area.
     """
-    lines = (
-        profile.selectExpr("meter", "label_sum / label_n AS y", f"{_log_area(profile)} AS x")
-        .rollup("meter")
-        .agg(
-            F.expr("avg(y) AS level"),
-            F.expr("coalesce(avg(x), 0) AS log_area"),
-            F.expr("if(min(x) < max(x), least(greatest(regr_slope(y, x), 0), 1), 0) AS slope"),
-            F.expr("count(*) AS n"),
-        )
-    )
-    commonest = lines.orderBy(F.desc("n"), F.asc_nulls_first("meter")).limit(MAX_BINS).collect()
-    return {line.meter: line.asDict() for line in commonest}
+    y, x = "if(term = 0, try_divide(xy, xx), null)", "if(xx > 0, area, null)"
+    slope = f"if(min({x}) < max({x}), least(greatest(regr_slope({y}, {x}), 0), 1), 0)"
+    return [F.expr(f"avg({y}) AS line_level"), F.expr(f"avg({x}) AS line_area"), F.expr(f"{slope} AS line_slope")]
+
+
+def _write_profiles(profiles: DataFrame, path: str) -> None:
+    profiles.write.partitionBy("category").parquet(path)
+
+
+def _read_profiles(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """Each category is read from its own folder, so that Spark knows its size and broadcasts the small ones."""
+    return {name: spark.read.schema(_PROFILE).parquet(join(path, f"category={name}")) for name in PROFILED}
+
+
+def _parts(rows: DataFrame) -> dict[str, str]:
+    """SQL for a row's part, by its meter and time and by its meter and day. Copies of a reading share both."""
+    ignored = (*BUILDING_PREDICTORS, *WEATHER_PREDICTORS, "fold", "label", "meter_reading")
+    identity = ", ".join(f"`{name}`" for name in rows.columns if name not in ignored)
+    hashed = {"row": identity, "day": "building_id, meter, date(ts)" if "ts" in rows.columns else identity}
+    return {name: f"int(pmod(xxhash64({columns}), {PARTS}) + 1)" for name, columns in hashed.items()}
 
 
 def _log_area(rows: DataFrame) -> str:

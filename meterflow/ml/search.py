@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from meterflow.ml.settings import TreeSettings
-from meterflow.ml.surrogate import next_point
+from meterflow.ml.surrogate import most_promising
 from meterflow.ml.validation import CrossValidation
 from meterflow.session import concurrently
 from meterflow.sources.folders import list_names, read_text, write_text
@@ -30,6 +30,10 @@ SEARCH_BOUNDS = {
     "min_child_weight": (5, 50),
     "min_split_gain": (0.001, 0.1),
 }
+# A guided trial is the most promising of this many random proposals.
+CANDIDATES = 5_000
+
+_TREE_SIZES = ("num_leaves", "max_depth")
 
 
 @dataclass(frozen=True)
@@ -68,14 +72,24 @@ class SearchPlan:
         """The settings of a trial. They depend only on the seed and the earlier trials, so a resumed search agrees."""
         random = np.random.default_rng([self.seed, number])
         low, high = np.array(list(self.bounds.values()), dtype=float).T
-        if self.phase(number) == "random":
-            point = random.random(len(low))
-        else:
-            used = np.array([[trial.values[name] for name in self.bounds] for trial in earlier])
-            tried = (used - low) / np.where(high > low, high - low, 1.0)
-            point = next_point(tried, np.array([trial.rmse for trial in earlier]), random)
-        settings = TreeSettings().with_proposal(dict(zip(self.bounds, low + point * (high - low))))
-        return {name: getattr(settings, name) for name in self.bounds}
+        count = 1 if self.phase(number) == "random" else CANDIDATES
+        candidates = [self._settings(values) for values in low + random.random((count, len(low))) * (high - low)]
+        chosen = 0
+        if self.phase(number) == "guided":
+            tried = self.as_points([TreeSettings(**trial.values) for trial in earlier])
+            chosen = most_promising(tried, np.array([trial.rmse for trial in earlier]), self.as_points(candidates))
+        return {name: getattr(candidates[chosen], name) for name in self.bounds}
+
+    def as_points(self, settings: Sequence[TreeSettings]) -> np.ndarray:
+        """Settings in the unit cube as the learner takes them: leaf budget and depth limit act only as one depth."""
+        names = ["depth", *(name for name in self.bounds if name not in _TREE_SIZES)]
+        corners = map(self._settings, zip(*self.bounds.values()))
+        values = np.array([[getattr(each, name) for name in names] for each in (*corners, *settings)], dtype=float)
+        low, high = values[:2]
+        return (values[2:] - low) / np.where(high > low, high - low, 1.0)
+
+    def _settings(self, values: Sequence[float]) -> TreeSettings:
+        return TreeSettings().with_proposal(dict(zip(self.bounds, values)))
 
 
 class TrialLog:

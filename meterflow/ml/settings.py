@@ -1,14 +1,19 @@
 """Boosted-tree settings, and how much training each job is allowed."""
 
+import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.regression import GBTRegressor
 
-# The most bins of a number, and the most codes of a category, that the trees tell apart.
+log = logging.getLogger(__name__)
+
+# The thresholds among which one fit chooses for each feature.
 MAX_BINS = 64
 MIN_LEAF_ROWS = 20
+# A trial waits for a fifth of its budget, so with fewer trees it could not stop early.
+MIN_TRIAL_ROUNDS = 5
 
 _SPARK_MAX_DEPTH = 30
 _SMALLEST_FRACTION = 1e-6
@@ -36,6 +41,10 @@ class TreeSettings:
     lambda_l2: float = 0.0
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if self.max_rounds < 1 or self.num_leaves < 1:
+            raise ValueError("a model needs at least one round and one leaf")
+
     def with_proposal(self, proposal: Mapping[str, float]) -> "TreeSettings":
         """Take over freely proposed numbers: integers go half to even, fractions into 0-1, penalties to at least 0."""
         values = {}
@@ -77,7 +86,7 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class Effort:
-    """The size of the models that the jobs train."""
+    """The size of the models that the jobs train. A job warns whenever it is given less than ``FULL``."""
 
     ensemble: TreeSettings
     baseline: TreeSettings
@@ -86,6 +95,29 @@ class Effort:
     # The share of each nominal budget of trees that the tuning job really grows.
     budget_scale: float
 
+    def for_ensemble(self) -> TreeSettings:
+        return _announced("ensemble", self.ensemble, FULL.ensemble)
+
+    def for_baseline(self) -> TreeSettings:
+        return _announced("baseline", self.baseline, FULL.baseline)
+
+    def for_trial(self) -> int:
+        return _trial_rounds(self.search_rounds, FULL.search_rounds)
+
+    def for_budgets(self, budgets: Sequence[int]) -> dict[int, int]:
+        return {budget: _trial_rounds(round(budget * self.budget_scale), budget) for budget in budgets}
+
+    def with_limits(self, rounds: int | None = None, leaves: int | None = None, patience: int | None = None) -> "Effort":
+        """The same with other limits for whichever model a job trains. Budgets keep their proportions."""
+        given = {"max_rounds": rounds, "num_leaves": leaves}
+        sizes = {name: value for name, value in given.items() if value is not None}
+        return Effort(
+            ensemble=replace(self.ensemble, **sizes, patience=self.ensemble.patience if patience is None else patience),
+            baseline=replace(self.baseline, **sizes),
+            search_rounds=rounds or self.search_rounds,
+            budget_scale=rounds / FULL.search_rounds if rounds else self.budget_scale,
+        )
+
 
 FULL = Effort(
     ensemble=TreeSettings(
@@ -101,5 +133,20 @@ QUICK = Effort(
     ensemble=replace(FULL.ensemble, num_leaves=256, max_rounds=5, patience=2),
     baseline=replace(FULL.baseline, max_rounds=10),
     search_rounds=5,
-    budget_scale=0.002,
+    budget_scale=0.006,
 )
+
+
+def _announced(model: str, settings: TreeSettings, full: TreeSettings) -> TreeSettings:
+    sizes = {name: (getattr(settings, name), getattr(full, name)) for name in ("max_rounds", "num_leaves", "patience")}
+    if lowered := [f"{name} {used} instead of {usual}" for name, (used, usual) in sizes.items() if used < usual]:
+        log.warning("the %s is cut short: %s", model, ", ".join(lowered))
+    return settings
+
+
+def _trial_rounds(rounds: int, full: int) -> int:
+    if rounds < MIN_TRIAL_ROUNDS:
+        raise ValueError(f"a trial needs at least {MIN_TRIAL_ROUNDS} rounds, not {rounds}")
+    if rounds < full:
+        log.warning("trials are cut short: max_rounds %d instead of %d", rounds, full)
+    return rounds

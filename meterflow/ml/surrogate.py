@@ -7,7 +7,6 @@ finished trial, so this is plain NumPy; the trials themselves are the Spark work
 
 import numpy as np
 
-CANDIDATES = 10_000
 # Standard deviations of optimism: the 99 percent interval.
 EXPLORATION = 2.576
 
@@ -15,11 +14,10 @@ _LENGTH_SCALES = (0.25, 0.5, 1.0, 2.0, 4.0)
 _NOISE = 1e-6
 
 
-def next_point(tried: np.ndarray, scores: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """The most promising of many random points, where a lower score is better."""
-    candidates = random.random((CANDIDATES, tried.shape[1]))
+def most_promising(tried: np.ndarray, scores: np.ndarray, candidates: np.ndarray) -> int:
+    """The position of the candidate to try next, where a lower score is better."""
     mean, deviation = posterior(tried, scores, candidates)
-    return candidates[np.argmin(mean - EXPLORATION * deviation)]
+    return int(np.argmin(mean - EXPLORATION * deviation))
 
 
 def posterior(tried: np.ndarray, scores: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

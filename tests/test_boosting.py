@@ -1,3 +1,4 @@
+import logging
 import math
 from dataclasses import replace
 
@@ -5,14 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.functions.numeric import root_mean_square
-from meterflow.ml.boosting import BoostedTrees, Split, Stop, boost_until_stop, first_trees, rmse_curve
-from meterflow.ml.encoding import fit_encoding
+from meterflow.ml.boosting import MIN_BLOCK_ROUNDS, BoostedTrees, Booster, Examples, Stop, assemble, rmse_curve
+from meterflow.ml.encoding import SLOT_PREDICTORS, fit_encoding
 from meterflow.ml.ensemble import FoldEnsemble, FoldEnsembleModel
-from meterflow.ml.settings import MAX_BINS, TreeSettings
+from meterflow.ml.importance import split_importance
+from meterflow.ml.settings import TreeSettings
+from meterflow.ml.validation import CrossValidation
 from meterflow.operators.features import CATEGORIES, NULLABLE_NUMBERS
+from meterflow.operators.folds import Folding
 from tests.made_up import tuples
 
 STUMPS = TreeSettings(num_leaves=2, max_rounds=3)
+NOISE = "pmod(xxhash64(id, 1), 1000) / 100D"
+IN_ORDER = "timestamp_seconds(3600 * id)"
 
 
 def rows_with(spark, count, **columns):
@@ -59,11 +65,49 @@ def test_one_split_can_separate_categories_that_no_threshold_can(spark):
     assert scored.where("abs(prediction - label) > 1e-9").isEmpty()
 
 
-def test_the_encoding_stays_small_while_every_building_keeps_its_level(spark):
-    rows = rows_with(spark, 10_000, building_id="id % 5000", label="double(id % 2 * 6)")
-    model = BoostedTrees(replace(STUMPS, max_rounds=1)).fit(rows)
-    assert len(model.encoding.frequent["building_id"]) == MAX_BINS - 1
-    assert model.transform(rows).where("abs(prediction - label) > 1e-9").isEmpty()
+def rmse_of(model, rows):
+    return model.transform(rows).agg(root_mean_square(F.col("prediction") - F.col("label"))).first()[0]
+
+
+def test_the_features_stay_few_while_every_building_keeps_its_level(spark):
+    rows = rows_with(spark, 100_000, building_id="id % 5000", label="double(id % 2 * 6)")
+    model = BoostedTrees(TreeSettings(max_rounds=1)).fit(rows)
+    assert model.trees.numFeatures == len(SLOT_PREDICTORS)
+    levels = model.encoding.describe(rows).selectExpr("max(abs(_building_id_level_0 + 3 - label))")
+    assert levels.first()[0] == pytest.approx(3 / 21, abs=1e-5)
+    assert rmse_of(model, rows) < 0.01
+
+
+@pytest.mark.parametrize("category, count", [("building_id", 60), ("building_id", 600), ("site_id", 600)])
+def test_any_number_of_values_with_equal_means_keep_their_opposite_daily_shapes(spark, category, count):
+    columns = {category: "id div 96", "hour": "id % 24", "label": "if((id % 24 < 12) = (id div 96 % 2 = 0), 6D, 2D)"}
+    rows = rows_with(spark, 96 * count, **columns)
+    assert rmse_of(BoostedTrees(TreeSettings(max_rounds=1)).fit(rows), rows) < 0.1
+
+
+def test_a_rows_own_label_is_never_in_its_features(spark):
+    def features(label):
+        rows = rows_with(spark, 400, building_id="id % 4", ts=IN_ORDER, hour="id % 24", air_temperature=NOISE, label=label)
+        encoding = fit_encoding(rows)
+        return encoding.describe(rows, held_out=True).orderBy("id").select(encoding.features(0)).take(5)
+
+    usual, changed = features(NOISE), features(f"if(id = 0, 1000, {NOISE})")
+    assert usual[0] == changed[0] and usual != changed
+
+
+def test_noise_in_short_series_validates_about_as_well_as_a_constant(spark):
+    rows = rows_with(spark, 3000, building_id="id div 3", ts=IN_ORDER, label=NOISE)
+    with CrossValidation(rows) as validation:
+        assert validation.curves(TreeSettings(max_rounds=5)).rmse < 1.03 * rows.agg(F.stddev_pop("label")).first()[0]
+
+
+@pytest.mark.parametrize("cause, label", [("meter", "3 * (id % 4)"), ("building_id", "id div 4 % 100 % 7")])
+def test_importance_goes_to_the_predictor_that_drives_the_label(spark, tmp_path, cause, label):
+    columns = {"meter": "id % 4", "building_id": "id div 4 % 100", "label": f"{label} + {NOISE} / 20"}
+    ensemble = FoldEnsemble(TreeSettings(max_rounds=1), Folding(2)).fit(rows_with(spark, 12_000, ts=IN_ORDER, **columns))
+    ensemble.save(str(tmp_path))
+    leaders = split_importance(spark, ensemble, str(tmp_path)).where("gain_share > 0.9")
+    assert tuples(leaders, "fold", "feature") == [(0, cause), (1, cause)]
 
 
 @pytest.mark.parametrize("area", ["double({})", "bigint(expm1({}))"], ids=["log area", "raw area"])
@@ -73,8 +117,8 @@ def test_an_unseen_building_is_taken_as_usual_for_its_meter_type_and_area(spark,
     model = BoostedTrees(TreeSettings(max_rounds=1)).fit(rows)
 
     strangers = rows_with(spark, 4, building_id="99", site_id="null", primary_use="null", **sized)
-    encoded = model.encoding.with_features(strangers.withColumn("level", F.lit(None)), "level").collect()
-    assert [row.features[len(CATEGORIES)] for row in encoded] == pytest.approx([1, 7, 2, 8])
+    levels = model.encoding.describe(strangers).orderBy("id").selectExpr("4.5 + _meter_effect_0 + _building_id_level_0")
+    assert [level for level, in levels.collect()] == pytest.approx([1, 7, 2, 8], abs=1e-5)
     assert model.transform(strangers).where("prediction BETWEEN 1 AND 8").count() == 4
 
 
@@ -90,31 +134,46 @@ def test_copies_of_a_single_row_can_be_fitted(spark):
 
 def test_a_fit_ignores_row_order_and_a_longer_one_starts_with_the_same_trees(spark, labelled):
     sampled = TreeSettings(num_leaves=4, bagging_fraction=0.8, feature_fraction=0.7)
-    with Split(labelled) as split, Split(labelled.repartition(7)) as rearranged:
-        longer = split.grow(sampled, 3)
-        start = rmse_curve(longer, split.train)[:2]
-        assert rmse_curve(rearranged.grow(sampled, 2), split.train) == pytest.approx(start)
+    with Examples(labelled) as examples, Examples(labelled.repartition(7)) as rearranged:
+        longer, shorter = (sampled.regressor(n, labelled.count()).fit(own.of(0)) for n, own in ((3, examples), (2, rearranged)))
+        assert rmse_curve(shorter, examples.of(0)) == pytest.approx(rmse_curve(longer, examples.of(0))[:2])
+
+
+def test_a_model_grown_in_blocks_is_the_model_grown_at_once(spark, labelled):
+    with Examples(labelled.withColumn("fold", F.month("ts") % 2), folds=2) as examples:
+        at_once, in_blocks = (Booster(examples, 0, STUMPS) for _ in range(2))
+        at_once.grow(5)
+        for count in (2, 2, 1):
+            in_blocks.grow(count)
+        assert in_blocks.train_curve == pytest.approx(at_once.train_curve)
+        assert in_blocks.validation_curve == pytest.approx(at_once.validation_curve)
+        held_out = examples.of(0).where("held_out")
+        assert rmse_of(assemble(spark, in_blocks.trees[:4]), held_out) == pytest.approx(at_once.validation_curve[3])
 
-        cut = first_trees(spark, longer, 2).transform(split.train)
-        assert cut.agg(root_mean_square(F.col("prediction") - F.col("label"))).first()[0] == pytest.approx(start[-1])
 
+@pytest.mark.parametrize("label, stops", [(NOISE, True), ("double(id % 24)", False)], ids=["noise", "signal"])
+def test_no_tree_is_grown_twice_nor_a_block_past_the_stop_and_each_block_is_logged(spark, monkeypatch, caplog, label, stops):
+    grown, regressor = [], TreeSettings.regressor
+    monkeypatch.setattr(TreeSettings, "regressor", lambda own, n, rows: grown.append(n) or regressor(own, n, rows))
+    rows = rows_with(spark, 600, ts=IN_ORDER, hour="id % 24", label=label)
+    with caplog.at_level(logging.INFO, "meterflow"), CrossValidation(rows, Folding(2)) as validation:
+        kept = len(validation.curves(replace(STUMPS, max_rounds=20 if stops else 7)).mean)
 
-def test_the_horizon_grows_while_the_error_still_falls(labelled):
-    with Split(labelled, labelled) as split:
-        boosted = boost_until_stop([split], replace(STUMPS, max_rounds=12, patience=1))
-    assert boosted.stop == Stop(last=12, best=12, is_early=False)
+    per_fold = sum(grown) / 2
+    assert kept <= per_fold < kept + MIN_BLOCK_ROUNDS and (per_fold < 20 if stops else kept == per_fold == 7)
+    assert caplog.text.count("in validation") == 2 * math.ceil(per_fold / MIN_BLOCK_ROUNDS)
 
 
 def test_fold_models_are_cut_at_their_best_tree_and_saved_that_way(spark, tmp_path):
     # The hour works the other way round in the second fold, so every tree after the first does harm.
     label = "double(10 * (id % 2) + if(id < 200, 1, -1) * (id div 2 % 2))"
     rows = rows_with(spark, 400, ts="timestamp_seconds(id)", meter="id % 2", hour="id div 2 % 2", label=label)
-    ensemble = FoldEnsemble(replace(STUMPS, max_rounds=50, patience=1), folds=2).fit(rows)
+    ensemble = FoldEnsemble(replace(STUMPS, max_rounds=50, patience=1), Folding(2)).fit(rows)
     assert [(history.best_round, len(history.validation_curve)) for history in ensemble.histories] == [(1, 2), (1, 2)]
 
     ensemble.save(str(tmp_path))
     loaded = FoldEnsembleModel.load(spark, str(tmp_path))
-    assert [member.trees.getNumTrees for member in loaded.members] == [1, 1]
+    assert [member.getNumTrees for member in loaded.members] == [1, 1]
     assert tuples(loaded.transform(rows)) == tuples(ensemble.transform(rows))
 
 

@@ -1,7 +1,12 @@
+import inspect
+from functools import wraps
+
 import pytest
 
 from meterflow import cli
 from meterflow.catalog import JOBS
+from meterflow.ml.settings import FULL, QUICK
+from meterflow.operators.folds import Folding
 from tests.made_up import HOUR, at, tuples, write_tables
 
 
@@ -28,3 +33,34 @@ def test_a_report_takes_options_and_is_stored_under_its_name(spark, data_dir, tm
 def test_a_job_writes_its_own_outputs(spark, data_dir, tmp_path):
     cli.main(["stream_stuck_meters", data_dir, "--output", str(tmp_path), "--stuck-hours", "3", "--max-files", "1"])
     assert tuples(spark.read.parquet(str(tmp_path / "meter_status.parquet")), "is_stuck") == [(True,), (True,)]
+
+
+def test_every_job_trains_at_full_size_unless_told_otherwise():
+    efforts = [inspect.signature(job).parameters.get("effort") for job in JOBS.values()]
+    assert {effort.default for effort in efforts if effort} == {FULL}
+
+
+def test_less_than_the_full_size_is_logged(caplog):
+    FULL.for_ensemble(), FULL.for_baseline(), FULL.for_trial()
+    assert not caplog.text
+    QUICK.for_ensemble()
+    assert "max_rounds 5 instead of 1000, num_leaves 256 instead of 1280" in caplog.text
+
+
+def test_model_size_folds_and_sites_are_options(monkeypatch):
+    monkeypatch.setitem(JOBS, "forecast_job", wraps(JOBS["forecast_job"])(lambda spark, **settings: settings))
+
+    def settings(*options):
+        return cli.run(None, cli.build_parser().parse_args(["forecast_job", "data", *options]))
+
+    assert settings()["effort"] == FULL
+    chosen = settings("--rounds", "200", "--leaves", "64", "--folds", "5", "--fold-seed", "1", "--sites", "0-2,9")
+    ensemble = chosen["effort"].ensemble
+    assert (ensemble.max_rounds, ensemble.num_leaves, ensemble.patience) == (200, 64, 50)
+    assert (chosen["folding"], chosen["sites"]) == (Folding(5, 1), [0, 1, 2, 9])
+
+
+def test_expected_sites_reach_the_repair(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", {"weather_train": [(3, at("2016-06-01"), 1.0)]})
+    cli.main(["repair_weather", data_dir, "--output", str(tmp_path), "--sites", "40-41"])
+    assert tuples(spark.read.parquet(str(tmp_path / "repair_weather.parquet")), "site_id") == [(3,), (40,), (41,)]

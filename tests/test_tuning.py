@@ -6,6 +6,7 @@ import pytest
 from meterflow.jobs import tuning
 from meterflow.ml.forecaster import Forecaster
 from meterflow.ml.search import SEARCH_BOUNDS, SearchPlan, best_trial, search
+from meterflow.ml.settings import QUICK, TreeSettings
 from meterflow.ml.surrogate import posterior
 from meterflow.ml.validation import CrossValidation, Curves
 from tests.execution import BRIEF, stopped_at
@@ -111,7 +112,8 @@ def test_the_tuned_ensemble_uses_the_best_logged_trial(spark, learnable_tables,
 
 def test_the_report_holds_the_best_logged_trial_of_each_budget(spark, learnable_tables, tmp_path):
     plan = replace(SHORT_PLAN, bounds={**SEARCH_BOUNDS, "max_depth": (1, 2)})
-    report = tuning.tuning_job(spark, learnable_tables, str(tmp_path), plan=plan)
+    report = tuning.tuning_job(spark, learnable_tables, str(tmp_path), plan=plan, effort=QUICK)
+    assert tuples(report, "max_rounds") == [(6,), (9,), (12,)]
     assert tuples(report, "row_no", "iteration", "fold") == [(0, 1000, 3), (1, 1500, 3), (2, 2000, 3)]
     logged = spark.read.json(str(tmp_path / "trials"))
     assert logged.count() == 9
@@ -121,3 +123,15 @@ def test_the_report_holds_the_best_logged_trial_of_each_budget(spark, learnable_
     header, *lines = file.read_text().splitlines()
     assert header.split(",") == ["", *report.columns[1:-1]]
     assert [line.split(",")[:2] for line in lines] == [["0", "1000"], ["1", "1500"], ["2", "2000"]]
+
+
+def test_trials_of_under_five_rounds_are_refused(spark, learnable_tables):
+    for job in (tuning.cross_validate, tuning.tuning_job):
+        with pytest.raises(ValueError, match="at least 5 rounds"):
+            job(spark, learnable_tables, effort=QUICK.with_limits(rounds=4))
+
+
+def test_the_surrogate_sees_leaf_budgets_only_as_the_depth_they_give():
+    sizes = [(1030, 11), (1280, 11), (1280, 10), (1000, 11)]
+    points = SearchPlan().as_points([TreeSettings(num_leaves=leaves, max_depth=depth) for leaves, depth in sizes])
+    assert list(points[:, 0]) == [1, 1, 0, 0] and (points[:, 1:] == points[0, 1:]).all()
