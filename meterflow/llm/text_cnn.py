@@ -1,7 +1,10 @@
 """A small convolutional text classifier (Kim, 2014) in NumPy.
 
 A word's vector is the sum of two hashed embeddings: one for the word and one for its first letters, which
-inflected forms share. Filters of several widths slide over the vectors, each keeps its few highest responses,
+inflected forms share. Only hashes that two training texts have get one. All others share the zero vector, so
+that none of the countless rare words can collide with a telling one.
+
+Filters of several widths slide over the vectors, each keeps its few highest responses,
 and a logistic layer weighs those. Keeping more than one lets it tell a stray word from a tirade.
 """
 
@@ -20,9 +23,6 @@ WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 PEAKS = 3
 STEM_BYTES = 5
-# A hash gets an embedding if it occurs in this many training texts. All other hashes share the zero vector, so
-# that none of the countless rare words can collide with a telling one.
-MIN_TEXTS = 2
 
 STEPS = 300
 BATCH_TEXTS = 32
@@ -74,14 +74,13 @@ class TextCnn:
         Without examples of both labels there is nothing to learn, and every text gets their smoothed share.
         """
         random = np.random.default_rng(seed)
-        examples, labels = _without_copies([hashed_words(text) for text in texts], labels)
+        texts, labels = _without_copies(texts, labels)
         if len(set(labels)) < 2:
             return cls.untrained(np.empty(0, np.int64), (labels.sum() + 1) / (len(labels) + 3), random)
 
-        seen = np.concatenate([sorted_distinct(example.ravel()) for example in examples])
-        keys, counts = np.unique(seen, return_counts=True)
-        network = cls.untrained(keys[counts >= MIN_TEXTS], 0.5, random)
-        examples = [network.rows(example) for example in examples]
+        # Texts are hashed anew for each step, as their hashes take several times their own memory.
+        network = cls.untrained(_repeated_keys(texts), 0.5, random)
+        examples = [network.rows(hashed_words(text)) for text in texts]
         network.embeddings[:-1, 0] = _telling_chances(examples, labels, len(network.keys))
         network._descend(examples, labels, random)
         return network
@@ -145,18 +144,30 @@ class TextCnn:
                 layer -= LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
 
 
-def _without_copies(examples: Sequence[np.ndarray], labels: Sequence[int]) -> tuple[list[np.ndarray], np.ndarray]:
+def _without_copies(texts: Sequence[str], labels: Sequence[int]) -> tuple[list[str], np.ndarray]:
     """Leave out a text if most of its lowest shingle hashes were seen under its label before.
 
     Every rare word of a much-copied text would otherwise look like the reason for its label.
     """
     seen, kept = set(), []
-    for at, (example, label) in enumerate(zip(examples, labels)):
-        marks = {(label, mark) for mark in sorted_distinct(window_hashes(example[0], range(3)))[:_COPY_MARKS].tolist()}
+    for at, (text, label) in enumerate(zip(texts, labels)):
+        shingles = sorted_distinct(window_hashes(word_hashes(bare_words(text)), range(3)))
+        marks = set((shingles[:_COPY_MARKS] ^ label).tolist())
         if len(marks & seen) <= len(marks) // 2:
             kept.append(at)
         seen |= marks
-    return [examples[at] for at in kept], np.array([labels[at] for at in kept], int)
+    return [texts[at] for at in kept], np.array([labels[at] for at in kept], int)
+
+
+def _repeated_keys(texts: Sequence[str]) -> np.ndarray:
+    gathered = bytearray()
+    for text in texts:
+        gathered += sorted_distinct(hashed_words(text).ravel()).tobytes()
+    keys = np.frombuffer(gathered, np.int64)
+    keys.sort()
+    repeats = keys[1:] == keys[:-1]
+    repeats[1:] &= ~repeats[:-1]
+    return keys[1:][repeats]
 
 
 def _telling_chances(examples: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
