@@ -5,7 +5,7 @@ import logging
 import math
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from posixpath import join
 from statistics import fmean
@@ -144,7 +144,7 @@ class BlockStore:
         stored = []
         for name in list_names(self._spark, self._errors(fold)):
             rounds = list(map(json.loads, read_text(self._spark, join(self._errors(fold), name)).splitlines()))
-            trees = trees_of(GBTRegressionModel.load(join(self._folder, rounds[0]["trees"])))
+            trees = _trees_of(GBTRegressionModel.load(join(self._folder, rounds[0]["trees"]))._java_obj)
             stored.append(Block(trees, *([line[name] for line in rounds] for name in ("train_rmse", "validation_rmse"))))
         return stored
 
@@ -166,7 +166,10 @@ class Booster:
 
     def __init__(self, examples: Examples, fold: int, settings: TreeSettings, store: BlockStore | None = None):
         self.spark, self._fold, self._settings, self._store = examples.spark, fold, settings, store
-        self._rows, self._row_count = examples.of(fold), examples.encoding.summaries[fold].row_count
+        self._rows = examples.of(fold)
+        # The wrapper keeps its JVM object alive, but would copy every parameter there and back for each tree.
+        self._wrapper = settings.regressor(1, examples.encoding.summaries[fold].row_count)
+        self._regressor = self._wrapper._to_java()
         self.trees, self.train_curve, self.validation_curve = [], [], []
         for block in store.blocks(fold) if store else ():
             self._append(block)
@@ -175,10 +178,9 @@ class Booster:
         """Add a block of trees, and report the errors after it."""
         if self.trees:
             with cached(self._residuals(self._rows, self.trees)) as rows:
-                block = self._measured(self._continued(rows.where(~F.col("held_out")), count), rows)
+                block = self._measured(self._continued(rows.where("NOT held_out"), count), rows)
         else:
-            first = self._settings.regressor(count, self._row_count).fit(self._rows.where(~F.col("held_out")))
-            block = self._measured(trees_of(first), self._rows)
+            block = self._measured(self._fit(self._rows.where("NOT held_out"), count, 0), self._rows)
         if self._store:
             self._store.add(self._fold, len(self.trees) + 1, block)
         self._append(block)
@@ -189,22 +191,25 @@ class Booster:
         """One fit per tree. Spark applies a fit's first tree in full, and would fit the others to what that leaves."""
         trees = []
         for number in range(len(self.trees), len(self.trees) + count):
-            regressor = replace(self._settings, seed=self._settings.seed + number).regressor(1, self._row_count)
             # Like Spark's own later trees, it is fitted to twice the residual.
-            gradients = self._residuals(residuals, trees).withColumn("label", 2 * F.col("label"))
-            ((tree, _),) = trees_of(regressor.fit(gradients))
-            trees.append((tree, regressor.getStepSize()))
+            ((tree, _),) = self._fit(self._residuals(residuals, trees, factor=2), 1, number)
+            trees.append((tree, self._regressor.getStepSize()))
         return trees
 
-    def _residuals(self, rows: DataFrame, trees: Sequence[WeightedTree]) -> DataFrame:
-        if not trees:
-            return rows
-        scored = assemble(self.spark, trees).transform(rows)
-        return scored.selectExpr("features", "label - prediction AS label", "weight", "held_out")
+    def _fit(self, rows: DataFrame, count: int, grown: int) -> list[WeightedTree]:
+        return _trees_of(self._regressor.setMaxIter(count).setSeed(self._settings.seed + grown).fit(rows._jdf))
+
+    def _residuals(self, rows: DataFrame, trees: Sequence[WeightedTree], factor: int = 1) -> DataFrame:
+        if trees:
+            rows = DataFrame(_jvm_model(self.spark, trees).transform(rows._jdf), self.spark)
+        residual = "label - prediction" if trees else "label"
+        return rows.selectExpr("features", f"{factor} * ({residual}) AS label", "weight", "held_out")
 
     def _measured(self, trees: list[WeightedTree], rows: DataFrame) -> Block:
-        model = assemble(self.spark, trees)
-        return Block(trees, *(rmse_curve(model, rows.where(side)) for side in (~F.col("held_out"), F.col("held_out"))))
+        """One pass over each side gives its error after every tree."""
+        model = _jvm_model(self.spark, trees)
+        curves = (model.evaluateEachIteration(rows.where(side)._jdf, "squared") for side in ("NOT held_out", "held_out"))
+        return Block(trees, *([math.sqrt(error) for error in curve] for curve in curves))
 
     def _append(self, block: Block) -> None:
         self.trees += block.trees
@@ -247,20 +252,19 @@ def boost_until_stop(boosters: Sequence[Booster], settings: TreeSettings) -> Sto
         concurrently(boosters[0].spark, [partial(booster.grow, end - stop.last) for booster in boosters])
 
 
-def rmse_curve(trees: GBTRegressionModel, encoded: DataFrame) -> list[float]:
-    """The RMSE after each tree, from one pass over the rows."""
-    return [math.sqrt(error) for error in trees.evaluateEachIteration(encoded, "squared")]
-
-
 def mean_curve(curves: Sequence[Sequence[float]]) -> list[float]:
     return [fmean(errors) for errors in zip(*curves)]
 
 
-def trees_of(model: GBTRegressionModel) -> list[WeightedTree]:
-    return list(zip(model._java_obj.trees(), model._java_obj.treeWeights()))
+def _trees_of(model: JavaObject) -> list[WeightedTree]:
+    return list(zip(model.trees(), model.treeWeights()))
 
 
 def assemble(spark: SparkSession, weighted: Sequence[WeightedTree]) -> GBTRegressionModel:
+    return GBTRegressionModel(_jvm_model(spark, weighted))
+
+
+def _jvm_model(spark: SparkSession, weighted: Sequence[WeightedTree]) -> JavaObject:
     """A model of the given trees. Python has no wrapper for the constructor that takes them."""
     tree_class, model_class = (
         getattr(spark._jvm, f"org.apache.spark.ml.regression.{name}RegressionModel") for name in ("DecisionTree", "GBT")
@@ -270,4 +274,4 @@ def assemble(spark: SparkSession, weighted: Sequence[WeightedTree]) -> GBTRegres
     for position, (tree, weight) in enumerate(weighted):
         trees[position], weights[position] = tree, weight
     model = model_class(f"boosted_{uuid.uuid4().hex}", trees, weights, len(SLOT_PREDICTORS))
-    return GBTRegressionModel(model.set(model.weightCol(), "weight"))
+    return model.set(model.weightCol(), "weight")

@@ -18,6 +18,7 @@ One encoding serves the models of all folds: model ``m`` learns from the rows wh
 """
 
 import json
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from posixpath import join
@@ -58,7 +59,10 @@ TRENDS = {
 
 PROFILED = ("meter", "primary_use", "site_id", "building_id")
 # The features that differ between models, each with the predictor that it stands for.
-_EFFECTS = {**{f"_{category}_effect": category for category in PROFILED}, "_building_id_level": "building_id"}
+_EFFECTS = {
+    **{f"_{category}_level": category for category in ("meter", "building_id")},
+    **{f"_{category}_effect": category for category in PROFILED},
+}
 _SHARED_FEATURES = ("weekday", "hour", *NULLABLE_NUMBERS)
 # The predictor behind each position of the feature vector.
 SLOT_PREDICTORS = (*_SHARED_FEATURES, *_EFFECTS.values())
@@ -66,6 +70,8 @@ SLOT_PREDICTORS = (*_SHARED_FEATURES, *_EFFECTS.values())
 # A profile has one entry for each term, part and model, in this order. Term 0 is the level, which is treated as
 # the slope on a constant. Parts count from 1, and 0 leaves none out.
 _ENTRY = ("term", "left_out", "model")
+_SUMS = ("count", "total", "xx", "xy")
+_PRIOR = f"array({LEVEL_PRIOR_ROWS}, {', '.join(str(trend.prior) for trend in TRENDS.values())})[term]"
 _PROFILE = (
     "value bigint, meter int, slopes array<float>, means array<float>, "
     "area_lines array<struct<level: float, area: float, slope: float>>"
@@ -90,7 +96,7 @@ class Encoding:
     @property
     def columns(self) -> list[str]:
         """The columns of ``describe`` that the feature vectors are made of."""
-        return [*_SHARED_FEATURES, *(f"{name}_{model}" for name, model in self._effects_by_model())]
+        return [*_SHARED_FEATURES, *(f"{name}_{model}" for name in _EFFECTS for model in range(len(self.summaries)))]
 
     def describe(self, rows: DataFrame, sample: DataFrame | None = None, held_out: bool = False) -> DataFrame:
         """Add every model's effects to the rows, with one join per category. ``sample`` is passed to ``lookup``.
@@ -99,12 +105,11 @@ class Encoding:
         """
         models, sample = len(self.summaries), key_sample(rows) if sample is None else sample
         parts = _parts(rows) if held_out else {"row": "0", "day": "0"}
-        trends = ", ".join(
-            f"({(PARTS + 1) * models * term} + {models} * {parts[trend.held_out_by]} AS entry, double({trend.value}) AS x)"
-            for term, trend in enumerate(TRENDS.values(), start=1)
-        )
         described = with_tie_breaker(rows).selectExpr(
-            "*", f"{models} * {parts['row']} AS _level_entry", f"array({trends}) AS _trends", f"{_log_area(rows)} AS _area"
+            "*",
+            f"{_log_area(rows)} AS _area",
+            *[f"{models} * {part} AS _{name}_entry" for name, part in parts.items()],
+            *[f"{trend.value} AS _{name}" for name, trend in TRENDS.items()],
         )
         for category in PROFILED:
             keys = dict.fromkeys((category, "meter"), "value") | {"meter": "meter"}
@@ -112,9 +117,7 @@ class Encoding:
             table = self.profiles[category].selectExpr(*columns, "slopes", "means", "area_lines")
             joined = lookup(described, table, keys, sample=sample)
             described = joined.selectExpr("* EXCEPT (slopes, means, area_lines)", *self._effects(category))
-        return described.select(
-            *rows.columns, *[F.expr(f"{name}[{model}] AS {name}_{model}") for name, model in self._effects_by_model()]
-        )
+        return described.selectExpr(*[f"`{name}`" for name in (*rows.columns, *self.columns[len(_SHARED_FEATURES) :])])
 
     def features(self, model: int) -> Column:
         """A model's feature vector, for rows that have been described."""
@@ -136,23 +139,24 @@ class Encoding:
         summaries = [Summary(**summary) for summary in json.loads(read_text(spark, join(path, "summaries.json")))]
         return cls(summaries, _read_profiles(spark, path))
 
-    def _effects(self, category: str) -> list[str]:
-        """SQL for the category's arrays of one value per model, from its joined profile."""
-
-        def per_model(value, name):
-            return f"transform(sequence(0, {len(self.summaries) - 1}), model -> float({value})) AS _{category}_{name}"
-
-        line, unknown = "_area_lines[_level_entry + model]", "0"
-        if category == "building_id":
-            unknown = f"nvl({line}.level + nvl({line}.slope * (_area - {line}.area), 0), 0)"
-        level = f"double(nvl(slopes[_level_entry + model], {unknown}))"
-        rise = "nvl(slopes[trend.entry + model] * (trend.x - means[trend.entry + model]), 0)"
-        further = {"meter": ["area_lines AS _area_lines"], "building_id": [per_model(level, "level")]}
-        effect = per_model(f"aggregate(_trends, {level}, (so_far, trend) -> so_far + {rise})", "effect")
-        return [effect, *further.get(category, [])]
-
-    def _effects_by_model(self) -> list[tuple[str, int]]:
-        return [(name, model) for name in _EFFECTS for model in range(len(self.summaries))]
+    def _effects(self, category: str) -> Iterator[str]:
+        """SQL for the category's level and effect under each model, from its joined profile."""
+        models = len(self.summaries)
+        # A lambda keeps the projection out of whole-stage code generation, which would put all categories and
+        # models into one method that is too large for the JVM to compile.
+        row_entry = "transform(array(_row_entry), entry -> entry)[0]"
+        for model in range(models):
+            if category == "meter":
+                line = f"get(area_lines, _row_entry + {model})"
+                yield f"{line}.level + coalesce({line}.slope * (_area - {line}.area), 0D) AS _usual_level_{model}"
+            usual = f"_usual_level_{model}" if category == "building_id" else "0D"
+            level = effect = f"coalesce(get(slopes, {row_entry} + {model}), {usual}, 0D)"
+            for term, (name, trend) in enumerate(TRENDS.items(), start=1):
+                entry = (PARTS + 1) * models * term + model
+                slope = f"get(slopes, _{trend.held_out_by}_entry + {entry})"
+                effect += f" + coalesce({slope} * (_{name} - get(means, {entry})), 0D)"
+            yield f"float({level}) AS _{category}_level_{model}"
+            yield f"float({effect}) AS _{category}_effect_{model}"
 
 
 def fit_encoding(rows: DataFrame, folds: int = 0) -> Encoding:
@@ -222,47 +226,48 @@ def _moments(rows: DataFrame, models: int) -> DataFrame:
     )
 
 
-def _profiles(moments: DataFrame) -> DataFrame:
-    """Fit each value of each category to what its parent, the meter type or else all rows, leaves over."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in ("count", "total", "xx", "xy")]
-    prior = f"array({LEVEL_PRIOR_ROWS}, {', '.join(str(trend.prior) for trend in TRENDS.values())})[term]"
-    of_all = {name: f"sum({name}) OVER (PARTITION BY {', '.join(_ENTRY)})" for name in ("count", "total", "xx", "xy")}
-    parents = (
+def _parents(moments: DataFrame) -> DataFrame:
+    """Per meter type and entry: what ``all_rows`` have in common, what the type's ``own_rows`` do, and its ``line``.
+
+    Each parent has the term's ``mean``, its shrunk ``slope``, and the ``exact`` slope of least squares.
+    """
+
+    def fitted(sums, towards):
+        count, total, xx, xy = sums
+        slope = f"{towards} + ({xy} - {towards} * {xx}) / ({xx} + {_PRIOR})"
+        return f"(try_divide({total}, {count}) AS mean, {slope} AS slope, nvl(try_divide({xy}, {xx}), 0) AS exact)"
+
+    of_all_types = [f"sum({name}) OVER (PARTITION BY {', '.join(_ENTRY)})" for name in _SUMS]
+    line = {"level": "line_level - own_rows.slope", "area": "line_area", "slope": "line_slope"}
+    return (
         moments.groupBy("meter", *_ENTRY)
-        .agg(*sums, *_area_line())
-        .selectExpr(
-            "*",
-            f"nvl(try_divide({of_all['xy']}, {of_all['xx']} + if(term = 0, 0, {prior})), 0) AS common_slope",
-            f"try_divide({of_all['total']}, {of_all['count']}) AS common_mean",
-        )
-        .selectExpr(
-            "* EXCEPT (count, total, xx, xy)",
-            f"common_slope + (xy - common_slope * xx) / (xx + {prior}) AS type_slope",
-            "try_divide(total, count) AS type_mean",
-        )
+        .agg(*[F.sum(name).alias(name) for name in _SUMS], *_area_line())
+        .selectExpr("*", f"{fitted(of_all_types, 0)} AS all_rows")
+        .selectExpr("*", f"{fitted(_SUMS, 'if(term = 0, all_rows.exact, all_rows.slope)')} AS own_rows")
+        .selectExpr("meter", *_ENTRY, "all_rows", "own_rows", f"({_rounded(line)}) AS line")
     )
 
-    def parent(name):
-        return f"if(category = 'meter', common_{name}, type_{name})"
 
-    def rounded(sql):
-        """Hides the last digits, which depend on the order of summation."""
-        return f"float(rint(({sql}) * 1e6) / 1e6)"
+def _profiles(moments: DataFrame) -> DataFrame:
+    """Fit each value of each category to what its parent leaves over.
 
-    # A value that was only seen in summer, say, is compared with what its parent does in summer.
-    season = f"sum({parent('slope')} * (mean - {parent('mean')})) OVER (PARTITION BY category, value, meter, left_out, model)"
-    net = f"if(term = 0 AND xx = 0, null, (xy - ({parent('slope')} + if(term = 0, season, 0)) * xx) / (xx + {prior}))"
-    line = f"({rounded('line_level - type_slope')} AS level, {rounded('line_area')} AS area, {rounded('line_slope')} AS slope)"
-    entry = f"({', '.join(_ENTRY)}, {rounded(net)} AS slope, {rounded('mean')} AS mean, {line} AS line)"
+    The parent's slope is taken off unshrunk, since trees would find even a faint trace of it.
+    """
+    values = ", ".join(f"'{name}', bigint({name})" for name in PROFILED)
+    # The level of a value that was only seen in summer, say, is compared with what its parent does in summer.
+    season = "sum(parent.slope * (mean - parent.mean)) OVER (PARTITION BY category, value, meter, left_out, model)"
+    slope = f"(xy - (parent.exact + if(term = 0, season, 0)) * xx) / (xx + {_PRIOR})"
+    fitted = _rounded({"slope": f"if(term = 0 AND xx = 0, null, {slope})", "mean": "mean"})
     return (
-        moments.selectExpr("*", f"explode(map({', '.join(f'{name!r}, bigint({name})' for name in PROFILED)})) AS (category, value)")
+        moments.selectExpr("*", f"explode(map({values})) AS (category, value)")
         .groupBy("category", "value", "meter", *_ENTRY)
-        .agg(*sums, F.expr("try_divide(sum(total), sum(count)) AS mean"))
-        .join(materialize(parents), ["meter", *_ENTRY])
+        .agg(F.sum("xx").alias("xx"), F.sum("xy").alias("xy"), F.expr("try_divide(sum(total), sum(count)) AS mean"))
+        .join(materialize(_parents(moments)), ["meter", *_ENTRY])
+        .selectExpr("* EXCEPT (all_rows, own_rows)", "if(category = 'meter', all_rows, own_rows) AS parent")
         .repartition("category", "value", "meter")
         .selectExpr("*", f"{season} AS season")
         .groupBy("category", "value", "meter")
-        .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
+        .agg(F.expr(f"sort_array(collect_list(({', '.join(_ENTRY)}, {fitted}, line))) AS entries"))
         .selectExpr(
             "category",
             "value",
@@ -274,6 +279,11 @@ def _profiles(moments: DataFrame) -> DataFrame:
     )
 
 
+def _rounded(fields: dict[str, str]) -> str:
+    """SQL for named numbers without their last digits, which depend on the order of summation."""
+    return ", ".join(f"float(rint(({sql}) * 1e6) / 1e6) AS {name}" for name, sql in fields.items())
+
+
 def _area_line() -> list[Column]:
     """For the level's entries, the least-squares line of the meters' mean labels on their log areas.
 

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.functions.numeric import root_mean_square
-from meterflow.ml.boosting import MIN_BLOCK_ROUNDS, BoostedTrees, Booster, Examples, Stop, assemble, rmse_curve
+from meterflow.ml.boosting import MIN_BLOCK_ROUNDS, BoostedTrees, Booster, Examples, Stop, assemble
 from meterflow.ml.encoding import SLOT_PREDICTORS, fit_encoding
 from meterflow.ml.ensemble import FoldEnsemble, FoldEnsembleModel
 from meterflow.ml.importance import split_importance
-from meterflow.ml.settings import TreeSettings
+from meterflow.ml.settings import MAX_BINS, TreeSettings
 from meterflow.ml.validation import CrossValidation
 from meterflow.operators.features import CATEGORIES, NULLABLE_NUMBERS
 from meterflow.operators.folds import Folding
@@ -82,7 +82,8 @@ def test_the_features_stay_few_while_every_building_keeps_its_level(spark):
 def test_any_number_of_values_with_equal_means_keep_their_opposite_daily_shapes(spark, category, count):
     columns = {category: "id div 96", "hour": "id % 24", "label": "if((id % 24 < 12) = (id div 96 % 2 = 0), 6D, 2D)"}
     rows = rows_with(spark, 96 * count, **columns)
-    assert rmse_of(BoostedTrees(TreeSettings(max_rounds=1)).fit(rows), rows) < 0.1
+    # A constant misses every row by 2. The trees may only confuse the rows of the one bin that holds both kinds.
+    assert rmse_of(BoostedTrees(TreeSettings(max_rounds=1)).fit(rows), rows) < 2 / math.sqrt(MAX_BINS)
 
 
 def test_a_rows_own_label_is_never_in_its_features(spark):
@@ -135,8 +136,10 @@ def test_copies_of_a_single_row_can_be_fitted(spark):
 def test_a_fit_ignores_row_order_and_a_longer_one_starts_with_the_same_trees(spark, labelled):
     sampled = TreeSettings(num_leaves=4, bagging_fraction=0.8, feature_fraction=0.7)
     with Examples(labelled) as examples, Examples(labelled.repartition(7)) as rearranged:
-        longer, shorter = (sampled.regressor(n, labelled.count()).fit(own.of(0)) for n, own in ((3, examples), (2, rearranged)))
-        assert rmse_curve(shorter, examples.of(0)) == pytest.approx(rmse_curve(longer, examples.of(0))[:2])
+        longer = sampled.regressor(3, labelled.count()).fit(examples.of(0))
+        shorter = sampled.regressor(2, labelled.count()).fit(rearranged.of(0))
+        long_curve, short_curve = (model.evaluateEachIteration(examples.of(0), "squared") for model in (longer, shorter))
+    assert short_curve == pytest.approx(long_curve[:2])
 
 
 def test_a_model_grown_in_blocks_is_the_model_grown_at_once(spark, labelled):
@@ -153,8 +156,8 @@ def test_a_model_grown_in_blocks_is_the_model_grown_at_once(spark, labelled):
 
 @pytest.mark.parametrize("label, stops", [(NOISE, True), ("double(id % 24)", False)], ids=["noise", "signal"])
 def test_no_tree_is_grown_twice_nor_a_block_past_the_stop_and_each_block_is_logged(spark, monkeypatch, caplog, label, stops):
-    grown, regressor = [], TreeSettings.regressor
-    monkeypatch.setattr(TreeSettings, "regressor", lambda own, n, rows: grown.append(n) or regressor(own, n, rows))
+    grown, fit = [], Booster._fit
+    monkeypatch.setattr(Booster, "_fit", lambda own, rows, count, at: grown.append(count) or fit(own, rows, count, at))
     rows = rows_with(spark, 600, ts=IN_ORDER, hour="id % 24", label=label)
     with caplog.at_level(logging.INFO, "meterflow"), CrossValidation(rows, Folding(2)) as validation:
         kept = len(validation.curves(replace(STUMPS, max_rounds=20 if stops else 7)).mean)
