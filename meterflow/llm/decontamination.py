@@ -62,7 +62,7 @@ class OverlapRule:
         return np.flatnonzero(np.convolve(np.convolve(differs, window, "valid") <= allowed, window))
 
     def _is_seeded(self, length: int, changed: tuple[int, ...]) -> bool:
-        placements = ([start + at for at in offsets] for offsets in self.offsets for start in range(length - offsets[-1]))
+        placements = ([start + at for at in mask] for mask in self.offsets for start in range(length - mask[-1]))
         return any(map(set(changed).isdisjoint, placements))
 
 

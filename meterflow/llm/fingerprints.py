@@ -123,7 +123,7 @@ def common_extensions(text: Column | str, starts: Column, other: Column | str, o
 
     def extend(ours, our_starts, theirs, their_starts):
         ours, theirs = hasher(ours), hasher(theirs)
-        return [ours.extension(at, theirs, other_at) for at, other_at in zip(our_starts.tolist(), their_starts.tolist())]
+        return [ours.extension(int(at), theirs, int(other_at)) for at, other_at in zip(our_starts, their_starts)]
 
     starts, other_starts = (F.coalesce(column, F.array()).cast("array<bigint>") for column in (starts, other_starts))
     return row_function(extend, "array<bigint>")(text, starts, other, other_starts)

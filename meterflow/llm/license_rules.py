@@ -51,7 +51,7 @@ _LICENSE_TEXTS = (
     ("0bsd", "hereby", "this software for any purpose with or without fee is hereby granted the software is provided"),
     ("postgresql", "hereby", "for any purpose without fee and without a written agreement is hereby granted"),
     ("hpnd", "hereby", "this software and its documentation for any purpose and without fee is hereby granted"),
-    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software must display"),
+    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
     ("bsd-3-clause", "endorse", "to endorse or promote products derived from this software without specific prior"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
@@ -112,7 +112,7 @@ _NAMES = (
     ("cc-by-sa", "commons", f"{_BY} {_SA}"),
     ("cc-by", "commons", _BY),
     ("cc0-1.0", "commons", "creative commons (?:zero|cc0)"),
-    ("cc-by-nc-nd", "namensnennung", "namensnennung (?:nicht ?kommerziell|keine kommerzielle nutzung) keine bearbeitung"),
+    ("cc-by-nc-nd", "namensnennung", "namensnennung nicht ?kommerziell keine bearbeitung(?:en)?"),
     ("cc-by-nc-sa", "namensnennung", "namensnennung nicht ?kommerziell weitergabe unter gleichen bedingungen"),
     ("cc-by-nc", "namensnennung", "namensnennung (?:nicht ?kommerziell|keine kommerzielle nutzung)"),
     ("cc-by-nd", "namensnennung", "namensnennung keine bearbeitung(?:en)?"),

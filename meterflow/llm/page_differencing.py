@@ -72,7 +72,8 @@ def extract_main_text(pages: DataFrame, partners: int = PARTNERS) -> DataFrame:
     return map_partitions(
         ranges.sortWithinPartitions("key", "lines"),
         extract,
-        "page_id bigint, url string, text string, n_chars bigint, n_partners int, n_shared_lines int, n_marked_lines int",
+        "page_id bigint, url string, text string, n_chars bigint, "
+        "n_partners int, n_shared_lines int, n_marked_lines int",
     )
 
 
@@ -95,7 +96,8 @@ def _common_subsequence(ours: list[int], theirs: list[int], offset: int) -> Iter
         yield start
     elif len(ours) > 1 and theirs:
         half = len(ours) // 2
-        lengths = _subsequence_lengths(ours[:half], theirs) + _subsequence_lengths(ours[half:][::-1], theirs[::-1])[::-1]
+        backwards = _subsequence_lengths(ours[half:][::-1], theirs[::-1])
+        lengths = _subsequence_lengths(ours[:half], theirs) + backwards[::-1]
         cut = int(lengths.argmax())
         yield from _common_subsequence(ours[:half], theirs[:cut], start)
         yield from _common_subsequence(ours[half:], theirs[cut:], start + half)

@@ -104,7 +104,11 @@ CORE_RECOGNIZERS = (
         "card", r"[0-9](?:[ -]?[0-9])++", 0.8, "amex card carte credit debit karte mastercard tarjeta visa", passes_luhn
     ),
     Recognizer(
-        "phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, "call fax mobile phone tel telefon teléfono téléphone", is_phone_number
+        "phone",
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        0.7,
+        "call fax mobile phone tel telefon teléfono téléphone",
+        is_phone_number,
     ),
 )
 RECOGNIZERS = (

@@ -48,4 +48,5 @@ def without(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 def _picked(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     """Ids are counted, and broadcast if they are few enough. Otherwise both sides are shuffled by id."""
     ids = chosen.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, F.col("doc_id") == ids.chosen_id, how)
+    hinted = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    return docs.join(hinted, F.col("doc_id") == ids.chosen_id, how)

@@ -37,7 +37,8 @@ class Message:
     def parse(cls, raw: bytes) -> "Message":
         head, *body = _BLANK_LINE.split(raw, maxsplit=1)
         first_line, *lines = _FOLD.sub(" ", _header_text(head)).split("\n")
-        fields = [(name.strip(), value.strip()) for name, colon, value in (line.partition(":") for line in lines) if colon]
+        parted = (line.partition(":") for line in lines)
+        fields = [(name.strip(), value.strip()) for name, colon, value in parted if colon]
         return cls(first_line.strip(), fields, b"".join(body))
 
     @property

@@ -70,7 +70,8 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 def test_exactly_the_realistic_documents_that_hold_an_item_are_flagged(spark, realistic_tables):
     def spaced(table):
         rows = run_sql(f"FROM {table}", realistic_tables).to_pylist()
-        return {next(iter(row.values())): " {} ".format(" ".join(re.findall(r"\w+", row["text"].casefold()))) for row in rows}
+        words = (re.findall(r"\w+", row["text"].casefold()) for row in rows)
+        return {row.get("doc_id", row.get("item_id")): f" {' '.join(own)} " for row, own in zip(rows, words)}
 
     passages = spaced("benchmark").values()
     quoting = sorted(doc_id for doc_id, text in spaced("documents").items() if any(item in text for item in passages))

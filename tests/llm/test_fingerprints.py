@@ -29,7 +29,8 @@ def test_spans_and_extensions_equal_comparing_the_characters(left, right, start,
 
 def test_the_fingerprint_is_the_polynomial_even_where_sums_grow_large():
     text = "\U0010ffff" * 20_000
-    hashes = [sum(0x110000 * pow(base, at, prime) for at in range(len(text))) % prime for base, prime in zip(BASES, PRIMES)]
+    powers = ([pow(base, at, prime) for at in range(len(text))] for base, prime in zip(BASES, PRIMES))
+    hashes = [0x110000 * sum(own) % prime for own, prime in zip(powers, PRIMES)]
     assert Hasher()(text).fingerprint == "".join(f"{value:08x}" for value in (len(text), *hashes))
 
 
@@ -42,7 +43,8 @@ def test_only_equal_texts_share_a_fingerprint(spark):
 
 
 def test_versions_are_compared_with_the_first(spark):
-    rows = frame(spark, "n int, old string, new string", [(1, "the red car", "the blue car"), (2, None, ""), (3, "ab", None)])
+    versions = [(1, "the red car", "the blue car"), (2, None, ""), (3, "ab", None)]
+    rows = frame(spark, "n int, old string, new string", versions)
     compared = rows.select("n", compare_versions(["old", "new"])[1].alias("new")).select("n", "new.*")
     assert tuples(compared.drop("fingerprint")) == [(1, 12, 4, 4, 8 / 12), (2, 0, 0, 0, 1.0), (3, 0, 0, 0, 0.0)]
 

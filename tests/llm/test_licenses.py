@@ -33,7 +33,11 @@ def brute_force(text: str) -> list[tuple]:
         for priority, rule in enumerate(RULES)
         for match in re.finditer(f" (?:{rule.pattern})(?= )", spaced)
     ]
-    outermost = [a for a in found if not any(b[0] <= a[0] and a[1] <= b[1] and (a[:2] != b[:2] or b < a) for b in found)]
+
+    def is_within(a, b):
+        return b[0] <= a[0] and a[1] <= b[1] and (a[:2] != b[:2] or b < a)
+
+    outermost = [a for a in found if not any(is_within(a, b) for b in found)]
     return sorted(a for a in outermost if not any(b[0] < a[1] and a[0] < b[1] and b[2] < a[2] for b in outermost))
 
 
@@ -65,7 +69,7 @@ def test_notices_get_their_most_specific_label_and_prose_none(spark):
         "Er kam mit dem Apache. The general took artistic license.": "",
     }
     summary = tuples(summarize_licenses(scan_licenses(documents(spark, enumerate(cases)))), "doc_id", "labels", "score")
-    assert [(labels, score > 0) for _, labels, score in summary] == [(labels, bool(labels)) for labels in cases.values()]
+    assert [(labels, score > 0) for _, labels, score in summary] == [(own, bool(own)) for own in cases.values()]
 
 
 def test_containment_comes_before_priority(spark):

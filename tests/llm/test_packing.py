@@ -28,9 +28,10 @@ def encoder(spark):
 
 
 PIECES = [" ", "  ", "\n", "'s", "'LL", "the", "ing", "a", "0", "12", "!", "=", "-", "<|endoftext|>"]
+LETTERS = st.characters(max_codepoint=0x4FF) | st.characters(codec="utf-8")
 
 
-@given(st.lists(st.sampled_from(PIECES) | st.characters(max_codepoint=0x4FF) | st.characters(codec="utf-8")).map("".join))
+@given(st.lists(st.sampled_from(PIECES) | LETTERS).map("".join))
 @settings(deadline=None, max_examples=300)
 def test_the_fast_path_never_changes_the_ids(encoder, plain_ids, text):
     assert encoder.encode(text).tolist() == plain_ids(text)

@@ -61,7 +61,8 @@ def test_templates_without_any_telling_markup_are_deleted_on_a_host_that_spans_t
         section = dice.choice(["news", "sport"])
         lines = [" ".join(prose(dice, 8)) for _ in range(dice.randint(1, 4))]
         blocks = [f"Welcome to {section}", lines[0], f"Buy our {section} app", *lines[1:], "Imprint"]
-        rows.append((page_id, f"https://big.test/{section}/{page_id % 300}", "".join(f"<div>{b}</div>" for b in blocks)))
+        html = "".join(f"<div>{block}</div>" for block in blocks)
+        rows.append((page_id, f"https://big.test/{section}/{page_id % 300}", html))
         articles[page_id] = "\n".join(lines)
     with eight_partitions(spark):
         result = extracted(spark, rows)
@@ -73,7 +74,7 @@ def test_templates_without_any_telling_markup_are_deleted_on_a_host_that_spans_t
 
 def test_a_line_in_an_article_goes_only_if_all_partners_have_it(spark):
     quotes = ["<p>A famous quote" if number < 7 else "" for number in range(10)]
-    rows = [(n, f"http://a.test/{n}", f"<article><p>Story {n}{quote}<p>Tell a friend") for n, quote in enumerate(quotes)]
+    rows = [(n, f"http://a.test/{n}", f"<article><p>Story {n}{quote}<p>Pass it on") for n, quote in enumerate(quotes)]
     texts = [text for _, text in tuples(extracted(spark, rows), "page_id", "text")]
     assert texts == [f"Story {number}" + quote.replace("<p>", "\n") for number, quote in enumerate(quotes)]
 
@@ -98,7 +99,8 @@ def test_lone_pages_copies_and_odd_rows_keep_their_article(spark):
     ]
     texts = ["Title 😀\nText\nLinked", *["Same"] * 3, "", "Shared\nOne", "Shared\nTwo", "", "\n".join(long), "Short"]
     result = extracted(spark, rows).select("page_id", "url", "text", "n_chars").collect()
-    assert sorted(map(tuple, result), key=str) == sorted(((*row[:2], t, len(t)) for row, t in zip(rows, texts)), key=str)
+    expected = [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
+    assert sorted(map(tuple, result), key=str) == sorted(expected, key=str)
 
 
 def test_no_pages_give_no_rows(spark):

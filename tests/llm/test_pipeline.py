@@ -60,7 +60,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     for doc_id, _, token_ids in tuples(results["packing"], "doc_id", "start", "token_ids"):
         packed[doc_id] += token_ids
     decode = Tokenizer.from_file(queries.default_tokenizer()).decode
-    assert [decode(np.frombuffer(own, "<u4")[:-1].tolist()) for own in packed.values()] == [t or "" for t in final.values()]
+    decoded = [decode(np.frombuffer(own, "<u4")[:-1].tolist()) for own in packed.values()]
+    assert decoded == [text or "" for text in final.values()]
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):

@@ -61,8 +61,9 @@ def test_unlabelled_and_odd_rows_are_scored_whole_from_a_bounded_sample(spark, m
     dice, fit, samples = random.Random(2), TextCnn.fit, []
     rows = [(n, text_with(dice, *dice.sample(INSULTS, n % 4 == 0)), dice.choice(["en", None])) for n in range(600)]
     long = text_with(dice, length=100_000)
-    rows += [(600, long + " zarfel"), (601, long), (602, None), (603, ""), (604, "Ümlox?"), (604, "Ümlox?"), (None, "x")]
-    labels = frame(spark, "doc_id bigint, toxic int", [*((n, int(n % 4 == 0)) for n in range(400)), (601, 0), (602, None)])
+    rows += [(600, long + " zarfel"), (601, long), (602, None), (603, ""), *[(604, "Ümlox?")] * 2, (None, "x")]
+    labelled = [*((n, int(n % 4 == 0)) for n in range(400)), (601, 0), (602, None)]
+    labels = frame(spark, "doc_id bigint, toxic int", labelled)
 
     def recorded_fit(*sample):
         samples.append(sample)
