@@ -145,7 +145,8 @@ class BlockStore:
         for name in list_names(self._spark, self._errors(fold)):
             rounds = list(map(json.loads, read_text(self._spark, join(self._errors(fold), name)).splitlines()))
             trees = _trees_of(GBTRegressionModel.load(join(self._folder, rounds[0]["trees"]))._java_obj)
-            stored.append(Block(trees, *([line[name] for line in rounds] for name in ("train_rmse", "validation_rmse"))))
+            curves = ([line[side] for line in rounds] for side in ("train_rmse", "validation_rmse"))
+            stored.append(Block(trees, *curves))
         return stored
 
     def add(self, fold: int, first_round: int, block: Block) -> None:
@@ -208,7 +209,8 @@ class Booster:
     def _measured(self, trees: list[WeightedTree], rows: DataFrame) -> Block:
         """One pass over each side gives its error after every tree."""
         model = _jvm_model(self.spark, trees)
-        curves = (model.evaluateEachIteration(rows.where(side)._jdf, "squared") for side in ("NOT held_out", "held_out"))
+        sides = rows.where("NOT held_out"), rows.where("held_out")
+        curves = (model.evaluateEachIteration(side._jdf, "squared") for side in sides)
         return Block(trees, *([math.sqrt(error) for error in curve] for curve in curves))
 
     def _append(self, block: Block) -> None:

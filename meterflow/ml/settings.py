@@ -107,7 +107,9 @@ class Effort:
     def for_budgets(self, budgets: Sequence[int]) -> dict[int, int]:
         return {budget: _trial_rounds(round(budget * self.budget_scale), budget) for budget in budgets}
 
-    def with_limits(self, rounds: int | None = None, leaves: int | None = None, patience: int | None = None) -> "Effort":
+    def with_limits(
+        self, rounds: int | None = None, leaves: int | None = None, patience: int | None = None
+    ) -> "Effort":
         """The same with other limits for whichever model a job trains. Budgets keep their proportions."""
         given = {"max_rounds": rounds, "num_leaves": leaves}
         sizes = {name: value for name, value in given.items() if value is not None}

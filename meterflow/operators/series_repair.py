@@ -43,7 +43,8 @@ def _with_faults(hours: DataFrame, rules: RepairRules) -> DataFrame:
     is_stuck = F.bool_or("_ends_stretch").over(_in_time().rangeBetween(0, reach))
 
     before, after = (
-        F.when(F.lead(hour, step).over(_in_time()) == hour + step, F.lead(raw, step).over(_in_time())) for step in (-1, 1)
+        F.when(F.lead(hour, step).over(_in_time()) == hour + step, F.lead(raw, step).over(_in_time()))
+        for step in (-1, 1)
     )
     is_spike = (before > 0) & (after > 0) & (raw - rules.spike_factor * F.greatest(before, after) > _SPIKE_MARGIN)
     marked = hours.withColumn("_ends_stretch", ends_stretch)

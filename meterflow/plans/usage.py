@@ -93,7 +93,8 @@ def energy_intensity_ranking(spark: SparkSession, data_dir: str, *, rules: Clean
     A ``peer_ratio`` far from 1 points to a wasteful building, or to a meter that reports in the wrong unit.
     """
     readings, buildings = read_tables(spark, data_dir, "meter_readings", "buildings")
-    meters = history(readings, rules).groupBy(*SERIES).agg(F.count("*").alias("n"), F.avg("meter_reading").alias("mean"))
+    meters = history(readings, rules).groupBy(*SERIES)
+    meters = meters.agg(F.count("*").alias("n"), F.avg("meter_reading").alias("mean"))
     intensities = meters.join(buildings.where(F.col("square_feet") > 0), "building_id").select(
         *SERIES, "primary_use", "n", (F.col("mean") / F.col("square_feet")).alias("intensity")
     )
@@ -103,7 +104,11 @@ def energy_intensity_ranking(spark: SparkSession, data_dir: str, *, rules: Clean
 
 
 def _with_temperatures(
-    spark: SparkSession, data_dir: str, rules: CleaningRules, by: Sequence[Column] = (), aggregates: Sequence[Column] = ()
+    spark: SparkSession,
+    data_dir: str,
+    rules: CleaningRules,
+    by: Sequence[Column] = (),
+    aggregates: Sequence[Column] = (),
 ) -> DataFrame:
     """The usable readings with aggregates of the observed or repaired air temperatures at their site and time.
 

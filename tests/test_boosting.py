@@ -88,7 +88,8 @@ def test_any_number_of_values_with_equal_means_keep_their_opposite_daily_shapes(
 
 def test_a_rows_own_label_is_never_in_its_features(spark):
     def features(label):
-        rows = rows_with(spark, 400, building_id="id % 4", ts=IN_ORDER, hour="id % 24", air_temperature=NOISE, label=label)
+        columns = {"building_id": "id % 4", "ts": IN_ORDER, "hour": "id % 24", "air_temperature": NOISE}
+        rows = rows_with(spark, 400, label=label, **columns)
         encoding = fit_encoding(rows)
         return encoding.describe(rows, held_out=True).orderBy("id").select(encoding.features(0)).take(5)
 
@@ -105,7 +106,8 @@ def test_noise_in_short_series_validates_about_as_well_as_a_constant(spark):
 @pytest.mark.parametrize("cause, label", [("meter", "3 * (id % 4)"), ("building_id", "id div 4 % 100 % 7")])
 def test_importance_goes_to_the_predictor_that_drives_the_label(spark, tmp_path, cause, label):
     columns = {"meter": "id % 4", "building_id": "id div 4 % 100", "label": f"{label} + {NOISE} / 20"}
-    ensemble = FoldEnsemble(TreeSettings(max_rounds=1), Folding(2)).fit(rows_with(spark, 12_000, ts=IN_ORDER, **columns))
+    rows = rows_with(spark, 12_000, ts=IN_ORDER, **columns)
+    ensemble = FoldEnsemble(TreeSettings(max_rounds=1), Folding(2)).fit(rows)
     ensemble.save(str(tmp_path))
     leaders = split_importance(spark, ensemble, str(tmp_path)).where("gain_share > 0.9")
     assert tuples(leaders, "fold", "feature") == [(0, cause), (1, cause)]
@@ -138,7 +140,7 @@ def test_a_fit_ignores_row_order_and_a_longer_one_starts_with_the_same_trees(spa
     with Examples(labelled) as examples, Examples(labelled.repartition(7)) as rearranged:
         longer = sampled.regressor(3, labelled.count()).fit(examples.of(0))
         shorter = sampled.regressor(2, labelled.count()).fit(rearranged.of(0))
-        long_curve, short_curve = (model.evaluateEachIteration(examples.of(0), "squared") for model in (longer, shorter))
+        long_curve, short_curve = (own.evaluateEachIteration(examples.of(0), "squared") for own in (longer, shorter))
     assert short_curve == pytest.approx(long_curve[:2])
 
 
@@ -155,7 +157,9 @@ def test_a_model_grown_in_blocks_is_the_model_grown_at_once(spark, labelled):
 
 
 @pytest.mark.parametrize("label, stops", [(NOISE, True), ("double(id % 24)", False)], ids=["noise", "signal"])
-def test_no_tree_is_grown_twice_nor_a_block_past_the_stop_and_each_block_is_logged(spark, monkeypatch, caplog, label, stops):
+def test_no_tree_is_grown_twice_nor_a_block_past_the_stop_and_each_block_is_logged(
+    spark, monkeypatch, caplog, label, stops
+):
     grown, fit = [], Booster._fit
     monkeypatch.setattr(Booster, "_fit", lambda own, rows, count, at: grown.append(count) or fit(own, rows, count, at))
     rows = rows_with(spark, 600, ts=IN_ORDER, hour="id % 24", label=label)

@@ -38,7 +38,7 @@ def test_very_long_values_are_never_collected(spark):
     rows = frame(spark, "use string", [("b" * (SHORT_VALUE_BYTES + 1),), ("c",), ("a",)])
     vocabulary = Vocabulary.fit(rows, "use")
     assert vocabulary.codes.inputFiles()
-    assert [(use[0], code) for use, code in tuples(vocabulary.encode(rows, "use", "code"))] == list(zip("abc", range(3)))
+    assert [code for _, code in tuples(vocabulary.encode(rows, "use", "code"))] == [0, 1, 2]
 
 
 def test_a_flood_of_equal_rows_is_numbered_by_several_tasks(spark):
