@@ -34,6 +34,7 @@ _FILTERS = len(WIDTHS) * FILTERS_PER_WIDTH
 # All filters are stored at the greatest width, with the taps beyond their own held at zero.
 _TAPS = np.arange(_SPAN * DIMENSIONS) < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None] * DIMENSIONS
 _OVERLAPPING = np.arange(1 - _SPAN, _SPAN)[:, None]
+_PADDING = PEAKS * len(_OVERLAPPING)
 # The odds that a word is a telling one, and the share of such a word's uses that are in texts of label 0.
 _TELLING_ODDS = 0.001
 _STRAY_SHARE = 0.01
@@ -89,9 +90,9 @@ class TextCnn:
         return self.forward(self.rows(hashed_words(text)))[0]
 
     def rows(self, keys: np.ndarray) -> np.ndarray:
-        """The embedding rows of hashed words, -1 if unknown, padded so that even an empty text has one window."""
-        rows = np.full((2, keys.shape[1] + _SPAN), -1, np.int32)
-        rows[:, :-_SPAN] = self._index.get_indexer(keys.ravel()).reshape(keys.shape)
+        """The embedding rows of hashed words, -1 if unknown, padded so that even an empty text has all its peaks."""
+        rows = np.full((2, keys.shape[1] + _PADDING), -1, np.int32)
+        rows[:, :-_PADDING] = self._index.get_indexer(keys.ravel()).reshape(keys.shape)
         return rows
 
     def forward(self, rows: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -129,10 +130,13 @@ class TextCnn:
     def _descend(self, examples: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> None:
         """Adam for the layers. Embeddings take plain small steps, or rare words would learn their texts by heart."""
         by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
+        # The empty text is in every batch, since a text of unknown words must not pass for one of label 1.
+        blank = self.rows(hashed_words(""))
         means, squares = ([np.zeros(layer.shape) for layer in self.layers] for _ in range(2))
         for step in range(1, STEPS + 1):
             batch = np.concatenate([random.choice(group, BATCH_TEXTS // 2) for group in by_label])
-            of_layers, touched, of_rows = zip(*(self.gradients(examples[at], int(labels[at])) for at in batch))
+            drawn = [(blank, 0), *((examples[at], int(labels[at])) for at in batch)]
+            of_layers, touched, of_rows = zip(*(self.gradients(*example) for example in drawn))
             cells = np.stack(touched, axis=1)[..., None] * DIMENSIONS + np.arange(DIMENSIONS)
             for own in cells:
                 np.subtract.at(self.embeddings.reshape(-1), own.ravel(), EMBEDDING_RATE * np.ravel(of_rows))
