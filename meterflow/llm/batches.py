@@ -11,6 +11,20 @@ from pyspark.sql.types import DataType, StructType
 
 # Rows are turned into Python objects, and back, this many at a time.
 CHUNK_ROWS = 256
+# Spark's own limit suits narrow rows. A batch of texts that large is buffered several times over in every task.
+BATCH_BYTES = 4 * 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` in small batches. Their size is a setting of the session, so it is set there unless it has one."""
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
 
 
 def map_partitions(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -24,7 +38,7 @@ def map_partitions(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterab
             columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), fields, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, schema=fields)
 
-    return rows.mapInArrow(run, struct)
+    return map_batches(rows, run, struct)
 
 
 def map_rows(rows: DataFrame, function: Callable[..., tuple], schema: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.batches import map_batches
 from meterflow.sources.folders import materialize
 
 LINKS_PER_TASK = 500_000
@@ -18,21 +19,22 @@ _POINTERS = "node bigint, root bigint"
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each ``node`` of a two-column table of links with its ``root``, the smallest node that it can reach.
 
-    Roots themselves get no row. In every pass, tasks contract their share of the links into stars, and
-    each star's centre is then replaced by the smallest node that it points to. Links are shared out by their
-    larger end, which has at most one from each task, so the centre of a huge star never gathers its links.
+    Roots themselves get no row. In every pass, tasks contract their share of the links into stars, and each
+    star's centre is then replaced by the smallest node that it points to. The first pass shares links out by both
+    ends, so none may be repeated very often. Later ones do so by the larger end, which by then has at most one
+    link from each task. The centre of a huge star thus never gathers its links.
     """
-    pointers = materialize(links.toDF("node", "root").mapInArrow(_contract_each, _POINTERS))
+    pointers, share = materialize(links.toDF("node", "root")), F.hash("node", "root")
     while True:
         tasks = math.ceil(pointers.count() / links_per_task)
         if not tasks:
             return pointers
-        pointers = materialize(pointers.repartitionById(tasks, F.hash("node")).mapInArrow(_contract_all, _POINTERS))
+        pointers = materialize(map_batches(pointers.repartitionById(tasks, share), _contract, _POINTERS))
         if tasks == 1 or _are_stars(pointers):
             return pointers
         onward = materialize(pointers.groupBy("node").agg(F.min("root")).toDF("root", "next"))
         jumped = pointers.join(onward, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
-        pointers = materialize(jumped)
+        pointers, share = materialize(jumped), F.hash("node")
 
 
 def _are_stars(pointers: DataFrame) -> bool:
@@ -42,11 +44,7 @@ def _are_stars(pointers: DataFrame) -> bool:
     return tangled.where("is_tangled").isEmpty()
 
 
-def _contract_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return map(_stars, batches)
-
-
-def _contract_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if gathered := list(batches):
         yield _stars(pa.concat_batches(gathered))
 

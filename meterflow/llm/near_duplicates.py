@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from meterflow.llm import setsketch
-from meterflow.llm.batches import map_partitions, map_rows
+from meterflow.llm.batches import map_batches, map_partitions, map_rows
 from meterflow.llm.components import connected_components
 from meterflow.llm.tables import among, texts_of, without
 from meterflow.llm.words import sorted_distinct, spaced_words, window_hashes, word_hashes
@@ -164,7 +164,8 @@ def _links_to_leaders(members: DataFrame, sets: DataFrame, similarity: Similarit
                 yield doc_id, other_id
 
     proposed = members.where("doc_id != leader").select("doc_id", F.col("leader").alias("other_id")).distinct()
-    likely = with_both(proposed, "size", "registers").mapInArrow(plausible, _LINKS)
+    # Stored, so that no task runs two Python steps at once, which would double an executor's Python workers.
+    likely = materialize(map_batches(with_both(proposed, "size", "registers"), plausible, _LINKS))
     return map_partitions(with_both(likely, "shingles"), confirmed, _LINKS)
 
 
@@ -193,7 +194,7 @@ def _links_in_tiles(doubtful: DataFrame, sets: DataFrame, similarity: Similarity
 
     The blocks of a cluster's largest group are numbered last and never meet each other.
     """
-    clusters = connected_components(doubtful.select("group", "first_group"))
+    clusters = connected_components(doubtful.select("group", "first_group").distinct())
     placed = _with_root(doubtful.select("doc_id", "group").distinct(), "group", clusters, "cluster")
     documents = materialize(placed.join(sets, "doc_id"))
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.batches import map_rows
+from meterflow.llm.batches import map_batches, map_rows
 from meterflow.llm.tables import known_labels, texts_of
 from meterflow.llm.words import spaced_words, word_hashes
 from meterflow.sources.folders import materialize
@@ -105,7 +105,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, shrinkage: Shrinkage = Shr
             points = batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS))
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.scores(points)})
 
-    return described.mapInArrow(score, "doc_id bigint, score double")
+    return map_batches(described, score, "doc_id bigint, score double")
 
 
 def text_statistics(text: str) -> np.ndarray:
