@@ -16,7 +16,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.ml.encoding import SLOT_PREDICTORS, Encoding, fit_encoding
+from meterflow.ml.encoding import NOMINAL_SIZES, SLOT_PREDICTORS, Encoding, fit_encoding
 from meterflow.ml.settings import TreeSettings
 from meterflow.session import cached, concurrently
 from meterflow.sources.folders import list_names, read_text, write_text
@@ -34,8 +34,6 @@ ENOUGH_TASKS = 4_000
 REPORT_ROUNDS = 25
 MIN_BLOCK_ROUNDS = 5
 
-_WEEKDAYS = 7
-
 # A tree in the JVM and the factor by which it is applied.
 WeightedTree = tuple[JavaObject, float]
 
@@ -115,10 +113,10 @@ class Examples:
     def of(self, model: int) -> DataFrame:
         """All rows as a model sees them: ``features``, ``label``, ``weight`` and whether it is ``held_out``."""
         # Spark refuses a category with more values than there are rows, and so few can be told apart as numbers.
-        is_nominal = sum(count for fold, count in self._distinct.items() if fold != model) >= _WEEKDAYS
-        nominal = [{"idx": SLOT_PREDICTORS.index("weekday"), "num_vals": _WEEKDAYS}]
+        rows = sum(count for fold, count in self._distinct.items() if fold != model)
+        nominal = [{"idx": slot, "num_vals": size} for slot, size in enumerate(NOMINAL_SIZES.values()) if size <= rows]
         declaration = {"ml_attr": {"num_attrs": len(SLOT_PREDICTORS), "attrs": {"nominal": nominal}}}
-        features = self.encoding.features(model).alias("features", metadata=declaration if is_nominal else {})
+        features = self.encoding.features(model).alias("features", metadata=declaration if nominal else {})
         return self._rows.select(features, "label", "weight", (F.col("fold") == model).alias("held_out"))
 
 

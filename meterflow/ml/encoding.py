@@ -63,9 +63,13 @@ _EFFECTS = {
     **{f"_{category}_level": category for category in ("meter", "building_id")},
     **{f"_{category}_effect": category for category in PROFILED},
 }
-_SHARED_FEATURES = ("weekday", "hour", *NULLABLE_NUMBERS)
+# The calendar bounds these, so the trees take them as categories. As one, the hour yields the working day in a
+# single split; it is also a number.
+NOMINAL_SIZES = {"weekday": 7, "hour": 24}
+_NUMBERS = ("hour", *NULLABLE_NUMBERS)
+_SHARED_FEATURES = ("weekday", *_NUMBERS)
 # The predictor behind each position of the feature vector.
-SLOT_PREDICTORS = (*_SHARED_FEATURES, *_EFFECTS.values())
+SLOT_PREDICTORS = (*NOMINAL_SIZES, *_NUMBERS, *_EFFECTS.values())
 
 # A profile has one entry for each term, part and model, in this order. Term 0 is the level, which is treated as
 # the slope on a constant. Parts count from 1, and 0 leaves none out.
@@ -123,7 +127,8 @@ class Encoding:
         """A model's feature vector, for rows that have been described."""
         means = self.summaries[model].means
         slots = [
-            *[f"coalesce({name}, {means[name]}D)" if name in means else name for name in _SHARED_FEATURES],
+            *NOMINAL_SIZES,
+            *[f"coalesce({name}, {means[name]}D)" if name in means else name for name in _NUMBERS],
             *[f"{name}_{model}" for name in _EFFECTS],
         ]
         # Single precision hides the last digits of the means, which depend on the order of summation.
