@@ -179,17 +179,26 @@ class Booster:
             with cached(self._residuals(self._rows, self.trees)) as rows:
                 block = self._measured(self._continued(rows.where("NOT held_out"), count), rows)
         else:
-            block = self._measured(self._fit(self._rows.where("NOT held_out"), count, 0), self._rows)
+            block = self._measured(self._started(self._rows.where("NOT held_out"), count), self._rows)
         if self._store:
             self._store.add(self._fold, len(self.trees) + 1, block)
         self._append(block)
         errors = self.train_curve[-1], self.validation_curve[-1]
         log.info("fold %d, round %d: RMSE %.5f in training, %.5f in validation", self._fold, len(self.trees), *errors)
 
-    def _continued(self, residuals: DataFrame, count: int) -> list[WeightedTree]:
+    def _started(self, rows: DataFrame, count: int) -> list[WeightedTree]:
+        depth = self._regressor.getMaxDepth()
+        if depth <= self._settings.first_depth:
+            return self._fit(rows, count, 0)
+        self._regressor.setMaxDepth(self._settings.first_depth)
+        first = self._fit(rows, 1, 0)
+        self._regressor.setMaxDepth(depth)
+        return self._continued(rows, count, first)
+
+    def _continued(self, residuals: DataFrame, count: int, begun: Sequence[WeightedTree] = ()) -> list[WeightedTree]:
         """One fit per tree. Spark applies a fit's first tree in full, and would fit the others to what that leaves."""
-        trees = []
-        for number in range(len(self.trees), len(self.trees) + count):
+        trees = list(begun)
+        for number in range(len(self.trees) + len(begun), len(self.trees) + count):
             # Like Spark's own later trees, it is fitted to twice the residual.
             ((tree, _),) = self._fit(self._residuals(residuals, trees, factor=2), 1, number)
             trees.append((tree, self._regressor.getStepSize()))

@@ -14,6 +14,7 @@ MAX_BINS = 64
 MIN_LEAF_ROWS = 20
 # A trial waits for a fifth of its budget, so with fewer trees it could not stop early.
 MIN_TRIAL_ROUNDS = 5
+COARSE_DEPTH = 5
 
 _SPARK_MAX_DEPTH = 30
 _SMALLEST_FRACTION = 1e-6
@@ -62,6 +63,12 @@ class TreeSettings:
         """Spark grows trees level by level, so the leaf budget becomes the first depth that can hold it."""
         return min(self.max_depth, math.ceil(math.log2(self.num_leaves)))
 
+    @property
+    def first_depth(self) -> int:
+        """A deep tree that is applied in full overfits, so the first is coarse if the others can add the detail."""
+        can_refine = self.max_rounds * self.learning_rate >= 2
+        return min(self.depth, COARSE_DEPTH) if can_refine else self.depth
+
     def regressor(self, trees: int, row_count: int) -> GBTRegressor:
         """The Spark estimator for these settings, for ``row_count`` rows weighted by the column ``weight``."""
         leaf_rows = max(MIN_LEAF_ROWS, self.min_child_weight)

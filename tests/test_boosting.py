@@ -10,7 +10,7 @@ from meterflow.ml.boosting import MIN_BLOCK_ROUNDS, BoostedTrees, Booster, Examp
 from meterflow.ml.encoding import SLOT_PREDICTORS, fit_encoding
 from meterflow.ml.ensemble import FoldEnsemble, FoldEnsembleModel
 from meterflow.ml.importance import split_importance
-from meterflow.ml.settings import MAX_BINS, TreeSettings
+from meterflow.ml.settings import FULL, MAX_BINS, QUICK, TreeSettings
 from meterflow.ml.validation import CrossValidation
 from meterflow.operators.features import CATEGORIES, NULLABLE_NUMBERS
 from meterflow.operators.folds import Folding
@@ -51,6 +51,10 @@ def test_the_leaf_budget_becomes_a_depth(leaves, limit, depth):
     assert TreeSettings(num_leaves=leaves, max_depth=limit).depth == depth
 
 
+def test_only_a_long_run_starts_with_a_coarse_tree():
+    assert (FULL.ensemble.first_depth, QUICK.ensemble.first_depth, STUMPS.first_depth) == (5, 8, 1)
+
+
 def test_a_later_tree_removes_the_learning_rates_share_of_the_residual(spark):
     label = "double(10 * (id % 2) + 2 * (id div 2 % 2))"
     rows = rows_with(spark, 400, hour="id % 2", weekday="id div 2 % 2", label=label)
