@@ -105,14 +105,19 @@ class Encoding:
     def describe(self, rows: DataFrame, sample: DataFrame | None = None, held_out: bool = False) -> DataFrame:
         """Add every model's effects to the rows, with one join per category. ``sample`` is passed to ``lookup``.
 
-        ``held_out`` is for the very rows that the encoding was fitted to.
+        ``held_out`` is for the very rows that the encoding was fitted to. The model of a row's own ``fold`` has
+        not seen it, and so describes it like any new row.
         """
         models, sample = len(self.summaries), key_sample(rows) if sample is None else sample
-        parts = _parts(rows) if held_out else {"row": "0", "day": "0"}
+        entries = [
+            f"{model} + {models} * {f'if(fold = {model}, 0, {part})' if held_out else 0} AS _{name}_entry_{model}"
+            for name, part in _parts(rows).items()
+            for model in range(models)
+        ]
         described = with_tie_breaker(rows).selectExpr(
             "*",
             f"{_log_area(rows)} AS _area",
-            *[f"{models} * {part} AS _{name}_entry" for name, part in parts.items()],
+            *entries,
             *[f"{trend.value} AS _{name}" for name, trend in TRENDS.items()],
         )
         for category in PROFILED:
@@ -147,18 +152,18 @@ class Encoding:
     def _effects(self, category: str) -> Iterator[str]:
         """SQL for the category's level and effect under each model, from its joined profile."""
         models = len(self.summaries)
-        # A lambda keeps the projection out of whole-stage code generation, which would put all categories and
-        # models into one method that is too large for the JVM to compile.
-        row_entry = "transform(array(_row_entry), entry -> entry)[0]"
         for model in range(models):
+            # A lambda keeps the projection out of whole-stage code generation, which would put all categories and
+            # models into one method that is too large for the JVM to compile.
+            row_entry = f"transform(array(_row_entry_{model}), entry -> entry)[0]"
             if category == "meter":
-                line = f"get(area_lines, _row_entry + {model})"
+                line = f"get(area_lines, _row_entry_{model})"
                 yield f"{line}.level + coalesce({line}.slope * (_area - {line}.area), 0D) AS _usual_level_{model}"
             usual = f"_usual_level_{model}" if category == "building_id" else "0D"
-            level = effect = f"coalesce(get(slopes, {row_entry} + {model}), {usual}, 0D)"
+            level = effect = f"coalesce(get(slopes, {row_entry}), {usual}, 0D)"
             for term, (name, trend) in enumerate(TRENDS.items(), start=1):
                 entry = (PARTS + 1) * models * term + model
-                slope = f"get(slopes, _{trend.held_out_by}_entry + {entry})"
+                slope = f"get(slopes, _{trend.held_out_by}_entry_{model} + {entry})"
                 effect += f" + coalesce({slope} * (_{name} - get(means, {entry})), 0D)"
             yield f"float({level}) AS _{category}_level_{model}"
             yield f"float({effect}) AS _{category}_effect_{model}"
