@@ -109,8 +109,9 @@ class Encoding:
         not seen it, and so describes it like any new row.
         """
         models, sample = len(self.summaries), key_sample(rows) if sample is None else sample
+        fold = "fold" if "fold" in rows.columns else -1
         entries = [
-            f"{model} + {models} * {f'if(fold = {model}, 0, {part})' if held_out else 0} AS _{name}_entry_{model}"
+            f"{model} + {models} * {f'if({fold} = {model}, 0, {part})' if held_out else 0} AS _{name}_entry_{model}"
             for name, part in _parts(rows).items()
             for model in range(models)
         ]
