@@ -22,6 +22,8 @@ from meterflow.llm.tables import or_empty
 PARTNERS = 8
 # Markup is only trusted to point out the article if that is at least this share of what is left of the page.
 MIN_MARKED_SHARE = 0.2
+# Text of this length is prose, and no longer a label or a slogan.
+PROSE_CHARS = 80
 
 _URL = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?(?:[^/?#@]*+@)?([^/?#]*+)([^#]*+)"
 _SEPARATOR = "\x01"
@@ -45,7 +47,9 @@ def extract_main_text(pages: DataFrame, partners: int = PARTNERS) -> DataFrame:
 
     The page is aligned with each of its nearest ``n_partners`` by longest common subsequence, and the
     ``n_shared_lines`` that most of them share are deleted. Articles do quote each other, so a line in an article
-    element goes only if a full set of partners all have it. Copies of a page are never its partners.
+    element goes only if a full set of partners all have it. Copies of a page are never its partners, and neither
+    are its versions: pages that repeat most of its prose. A page with less prose of its own than its unmarked
+    template has therefore keeps that template, rather than risk its article.
 
     Differencing cannot see furniture that varies, such as reader comments, nor anything on a host's only page.
     The ``n_marked_lines`` that remain and that the markup places outside the article are removed afterwards.
@@ -139,9 +143,16 @@ def _with_surroundings(pages: Iterable[_Page], reach: int) -> Iterator[tuple[_Pa
 
 def _nearest(page: _Page, around: list[_Page]) -> list[_Page]:
     """One page of each other content, those that share the longest start of the path first."""
+    zoned = zip(page.lines, page.zones)
+    prose = {line for line, zone in zoned if zone == ARTICLE or (zone != FURNITURE and len(line) >= PROSE_CHARS)}
+    most = max(sum(map(len, prose)) / 2, PROSE_CHARS)
+
+    def is_version(other):
+        return other.content == page.content or sum(map(len, prose.intersection(other.lines))) >= most
+
     by_content = {}
     for other in sorted(around, key=lambda other: -len(commonprefix([page.path, other.path]))):
-        if page.host and other.lines and other.content != page.content:
+        if page.host and other.lines and not is_version(other):
             by_content.setdefault(other.content, other)
     return list(by_content.values())
 

@@ -79,6 +79,24 @@ def test_a_line_in_an_article_goes_only_if_all_partners_have_it(spark):
     assert texts == [f"Story {number}" + quote.replace("<p>", "\n") for number, quote in enumerate(quotes)]
 
 
+@pytest.mark.parametrize("opening", ["<article>", "<div>"])
+@pytest.mark.parametrize("versions", [2, 6, 30])
+def test_versions_of_a_page_at_neighbouring_paths_do_not_delete_each_others_article(spark, opening, versions):
+    dice = random.Random(0)
+    story = ["Headline", *(" ".join(prose(dice, 30)) for _ in range(3))]
+    articles = [[*story, f"Updated {number} times"] for number in range(versions)]
+    rows = [(n, f"http://a.test/story?v={n}", opening + "<p>".join(lines)) for n, lines in enumerate(articles)]
+    assert tuples(extracted(spark, rows), "page_id", "text") == list(enumerate(map("\n".join, articles)))
+
+
+def test_versions_still_lose_the_template_that_other_pages_share(spark):
+    dice = random.Random(0)
+    notice, *stories = (" ".join(prose(dice, count)) for count in (20, 60, 60, 60))
+    articles = [[stories[0], f"Updated {number} times"] for number in range(6)] + [[story] for story in stories[1:]]
+    rows = [(n, f"http://a.test/{n}", "<p>".join(["Welcome", *lines, notice])) for n, lines in enumerate(articles)]
+    assert tuples(extracted(spark, rows), "page_id", "text") == list(enumerate(map("\n".join, articles)))
+
+
 def test_lone_pages_copies_and_odd_rows_keep_their_article(spark):
     furnished = """<body class="has-sidebar"><header>Site</header><div><a href="/">Home</a> <a href="/b">Blog</a></div>
         <div id="cookieNotice">Cookies</div><main><article><header><h1>Title 😀</h1></header><p>Text
