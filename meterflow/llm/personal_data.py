@@ -18,6 +18,16 @@ SUPPORT = 0.35
 DOUBT = 0.2
 # Near these words, a number is more likely to name a thing than a person.
 DOUBTING_WORDS = "build checksum commit invoice isbn order release serial sku tracking version"
+# The countries whose account numbers end with a full group of four signs, by their length (ISO 13616).
+FULL_GROUP_COUNTRIES = {
+    16: "BE",
+    20: "AT BA EE KZ LT LU MN XK",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    32: "LC",
+}
+
+_CARD_WORDS = "amex card carte credit debit karte mastercard tarjeta visa"
 
 
 def passes_luhn(value: Column) -> Column:
@@ -50,6 +60,12 @@ def is_ip_address(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255)
 
 
+def is_ipv6_address(value: Column) -> Column:
+    """Whether there are eight groups, or fewer and one gap. Without a digit it is more likely a name in a program."""
+    groups, gaps = (F.regexp_count(value, F.lit(pattern)) for pattern in ("[^:]+", "::"))
+    return (gaps == (groups < 8).cast("int")) & value.rlike("[0-9]")
+
+
 def is_phone_number(value: Column) -> Column:
     return F.length(_digits(value)).between(9, 15)
 
@@ -90,6 +106,16 @@ class Recognizer:
         return record(start=match["start"], end=match["end"], kind=F.lit(self.kind), score=score)
 
 
+def _iban_pattern() -> str:
+    """A short last group ends a number. After a full one, only the country tells it from a next word such as EUR."""
+    group = "(?: ?[A-Z0-9]{4})"
+    known = [
+        f"(?:{'|'.join(countries.split())})..{group}{{{length // 4 - 1}}}"
+        for length, countries in FULL_GROUP_COUNTRIES.items()
+    ]
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(known)}|....{group}{{2,7}}(?: ?[A-Z0-9]{{1,3}})?)\b"
+
+
 # Repetitions are possessive and start only where a run does. Java would otherwise overflow its stack on a long
 # run of digits, and take quadratic time on a long word. No context takes the first four below MIN_SCORE.
 CORE_RECOGNIZERS = (
@@ -100,9 +126,7 @@ CORE_RECOGNIZERS = (
         "contact correo courriel email mail mailto",
     ),
     Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.7, "address client host ip login server", is_ip_address),
-    Recognizer(
-        "card", r"[0-9](?:[ -]?[0-9])++", 0.8, "amex card carte credit debit karte mastercard tarjeta visa", passes_luhn
-    ),
+    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.8, _CARD_WORDS, passes_luhn),
     Recognizer(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
@@ -113,13 +137,22 @@ CORE_RECOGNIZERS = (
 )
 RECOGNIZERS = (
     *CORE_RECOGNIZERS,
+    # A card number that runs on into its expiry date or security code, with which it fails the check of 'card'.
     Recognizer(
-        "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-        0.8,
-        "account bank compte cuenta iban konto",
-        passes_mod_97,
+        "card_in_digits",
+        r"(?<![0-9])(?:3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}|[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3})(?=[ -][0-9])",
+        0.4,
+        f"{_CARD_WORDS} cvc cvv exp expires expiry",
+        passes_luhn,
+    ),
+    Recognizer(
+        "ipv6",
+        r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+(?!:*\w)",
+        0.7,
+        "address client host ip ipv6 login server",
+        is_ipv6_address,
     ),
+    Recognizer("iban", _iban_pattern(), 0.8, "account bank compte cuenta iban konto", passes_mod_97),
     Recognizer("routing_number", r"\b[0-9]{9}\b", 0.3, "aba routing", passes_routing_check),
     Recognizer("ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", 0.4, "security social ssn", is_issued_ssn),
     Recognizer(

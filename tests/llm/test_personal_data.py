@@ -48,9 +48,18 @@ def test_the_core_kinds_equal_plain_regular_expressions_on_dense_random_text(spa
 def test_checksums_confirm_and_context_decides(spark):
     cases = {
         "pay to DE89 3704 0044 0532 0130 00 now": "pay to [IBAN] now",
+        "ES91 2100 0418 4502 0005 1332 BIC CAIXESBB": "[IBAN] BIC CAIXESBB",
+        "BE68539007547034 1200 EUR": "[IBAN] 1200 EUR",
         "GB82WEST12345698765432": "[IBAN]",
         "GB83WEST12345698765432": None,
         "4111-1111-1111-1111, not 4111-1111-1111-1112": "[CARD], not 4111-1111-1111-1112",
+        "card 4111 1111 1111 1111 12/27": "card [CARD_IN_DIGITS] 12/27",
+        "amex 3782-822463-10005 1234 11": "amex [CARD_IN_DIGITS] 1234 11",
+        "card 4111 1111 1111 1112 12/27": None,
+        "readings 4111 1111 1111 1111 2020": None,
+        "from 2001:db8::8a2e:370:7334.": "from [IPV6].",
+        "2001:0db8:0:0:0:0:0:1": "[IPV6]",
+        "at 12:30:45 on 00:1a:2b:3c:4d:5e in a1::b::c": None,
         "SSN: 219-09-9999": "SSN: [SSN]",
         "SSN: 666-09-9999": None,
         "part 219-09-9999": None,
