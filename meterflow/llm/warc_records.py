@@ -1,6 +1,7 @@
 """Reading and writing the records of web archives (WARC, ISO 28500), and the HTTP responses in them."""
 
 import base64
+import codecs
 import gzip
 import hashlib
 import io
@@ -23,6 +24,10 @@ _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHUNK_HEAD = re.compile(rb"\s*([0-9A-Fa-f]+)[^\n]*\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _CHARSET_SNIFF_BYTES = 1024
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
+# Pages that declare these character sets use the signs of their supersets, which browsers therefore read instead.
+_SUPERSETS = {"ascii": "cp1252", "iso8859-1": "cp1252", "iso8859-9": "cp1254", "gb2312": "gb18030", "euc_kr": "cp949"}
+_GZIP_MAGIC = b"\x1f\x8b"
 
 
 @dataclass(frozen=True)
@@ -81,9 +86,8 @@ def decoded_text(response: Message) -> str:
     if "chunked" in fields.get("transfer-encoding", "").lower():
         body = b"".join(_chunks(body))
     body = _inflated(body, fields.get("content-encoding", "").lower())
-    declared = _CHARSET.search(fields.get("content-type", "").encode() + b" " + body[:_CHARSET_SNIFF_BYTES])
     try:
-        text = body.decode(declared[1].decode() if declared else "utf-8", "replace")
+        text = body.decode(_character_set(body, fields.get("content-type", "")), "replace")
     except (LookupError, UnicodeError):
         text = body.decode("utf-8", "replace")
     return text.removeprefix("\ufeff")
@@ -117,7 +121,7 @@ def write_warc(records: DataFrame, path: str) -> None:
 
 def _split_records(content: bytes) -> Iterator[bytes]:
     stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+    if content.startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     lines = []
     while line := stream.readline():
@@ -160,17 +164,32 @@ def _chunks(body: bytes) -> Iterator[bytes]:
     yield body[at:]
 
 
+def _character_set(body: bytes, content_type: str) -> str:
+    """A byte-order mark goes before the HTTP header, and that before the page's own declaration."""
+    for mark, name in _BYTE_ORDER_MARKS.items():
+        if body.startswith(mark):
+            return name
+    declared = _CHARSET.search(content_type.encode() + b" " + body[:_CHARSET_SNIFF_BYTES])
+    name = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
+    return _SUPERSETS.get(name, name)
+
+
 def _inflated(body: bytes, encoding: str) -> bytes:
-    if encoding in ("", "identity"):
+    if encoding in ("", "identity") or not body:
         return body
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unsupported Content-Encoding {encoding}")
-    has_header = body.startswith((b"\x1f\x8b", b"\x78"))
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 32 if has_header else -zlib.MAX_WBITS)
-    try:
-        inflated = inflater.decompress(body, MAX_INFLATED_BYTES)
-    except zlib.error as error:
-        raise ValueError("the payload cannot be decompressed") from error
-    if inflater.unconsumed_tail:
-        raise ValueError(f"the payload expands beyond {MAX_INFLATED_BYTES} bytes")
-    return inflated
+    window = zlib.MAX_WBITS | 32 if body.startswith((_GZIP_MAGIC, b"\x78")) else -zlib.MAX_WBITS
+    inflated = bytearray()
+    while True:
+        member = zlib.decompressobj(window)
+        try:
+            inflated += member.decompress(body, MAX_INFLATED_BYTES + 1 - len(inflated))
+        except zlib.error as error:
+            raise ValueError("the payload cannot be decompressed") from error
+        if len(inflated) > MAX_INFLATED_BYTES:
+            raise ValueError(f"the payload expands beyond {MAX_INFLATED_BYTES} bytes")
+        if not member.eof:
+            raise ValueError("the compressed payload is cut off")
+        if not (body := member.unused_data).startswith(_GZIP_MAGIC):
+            return bytes(inflated)

@@ -116,3 +116,22 @@ def test_archives_survive_a_round_trip_and_a_damaged_one_is_named(spark, tmp_pat
     (tmp_path / "cut.warc").write_bytes(raw[0][:-20])
     with pytest.raises(Exception, match="cut.warc is damaged"):
         read_warc(spark, str(tmp_path / "cut.warc")).collect()
+
+
+def test_a_payload_of_several_gzip_members_is_inflated_whole():
+    body = gzip.compress(b"first, ") + gzip.compress(b"second") + b"\r\n"
+    assert decoded_text(Message.parse(http(body, "Content-Encoding: gzip"))) == "first, second"
+    assert decoded_text(Message.parse(http(b"", "Content-Encoding: gzip"))) == ""
+
+
+def test_a_compressed_payload_that_is_cut_off_is_not_passed_off_as_whole():
+    with pytest.raises(ValueError, match="cut off"):
+        decoded_text(Message.parse(http(gzip.compress(PAGE)[:-20], "Content-Encoding: gzip")))
+
+
+@pytest.mark.parametrize(
+    "encoding, declared", [("utf-16", "utf-8"), ("utf-8-sig", "iso-8859-1"), ("cp1252", "ISO-8859-1")]
+)
+def test_character_sets_are_read_as_browsers_read_them(encoding, declared):
+    response = Message.parse(http("“Grüße” 5 €".encode(encoding), f"Content-Type: text/plain; charset={declared}"))
+    assert decoded_text(response) == "“Grüße” 5 €"
