@@ -1,19 +1,20 @@
 """A quality score from document statistics, by regularised quadratic discriminant analysis (Friedman, 1989)."""
 
+import json
 import math
 import string
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.batches import map_batches, map_rows
-from meterflow.llm.tables import known_labels, texts_of
+from meterflow.llm.tables import among, known_labels, texts_of
 from meterflow.llm.words import spaced_words, word_hashes
-from meterflow.sources.folders import materialize
+from meterflow.sources.folders import materialize, read_text, write_text
 
 _CHARACTER_KINDS = {
     "capitals": string.ascii_uppercase,
@@ -88,6 +89,48 @@ class Discriminant:
         return np.exp(-np.logaddexp(0, bad - good))
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    """What ``score_quality`` learns, kept to judge other corpora that have no labels. Odd rows are treated alike."""
+
+    classes: dict[int, Moments]
+    shrinkage: Shrinkage
+
+    @classmethod
+    def fit(cls, docs: DataFrame, labels: DataFrame, shrinkage: Shrinkage = Shrinkage()) -> "QualityModel":
+        known = known_labels(labels, "quality")
+        return cls(class_moments(_described(among(docs, known)).join(known, "doc_id")), shrinkage)
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """The columns of ``score_quality``, for any documents."""
+        return self.score_statistics(materialize(_described(docs)))
+
+    def score_statistics(self, described: DataFrame) -> DataFrame:
+        discriminant = Discriminant(self.classes, self.shrinkage)
+
+        def score(batches):
+            for batch in batches:
+                points = batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS))
+                yield pa.record_batch({"doc_id": batch["doc_id"], "score": discriminant.scores(points)})
+
+        return map_batches(described, score, "doc_id bigint, score double")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file. One that is already there is an error, and is kept."""
+        write_text(spark, path, json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        if (text := read_text(spark, path)) is None:
+            raise FileNotFoundError(f"found no quality model at {path}")
+        stored = json.loads(text)
+        classes = {
+            int(label): Moments(moments["count"], np.array(moments["mean"]), np.array(moments["covariance"]))
+            for label, moments in stored["classes"].items()
+        }
+        return cls(classes, Shrinkage(**stored["shrinkage"]))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, shrinkage: Shrinkage = Shrinkage()) -> DataFrame:
     """Per row, its ``doc_id`` and a ``score`` from 0 to 1: how likely ``labels.quality`` would be 1 for its text.
 
@@ -96,16 +139,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, shrinkage: Shrinkage = Shr
     A null text is scored like an empty one. Repeated rows are each scored, and each count in the moments; a row
     without an id is only scored. Null labels and other columns are ignored, and no rows give none.
     """
-    schema = "doc_id bigint, statistics array<double>"
-    described = materialize(map_rows(texts_of(docs), lambda doc_id, text: (doc_id, text_statistics(text)), schema))
-    model = Discriminant(class_moments(described.join(known_labels(labels, "quality"), "doc_id")), shrinkage)
-
-    def score(batches):
-        for batch in batches:
-            points = batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.scores(points)})
-
-    return map_batches(described, score, "doc_id bigint, score double")
+    described = materialize(_described(docs))
+    classes = class_moments(described.join(known_labels(labels, "quality"), "doc_id"))
+    return QualityModel(classes, shrinkage).score_statistics(described)
 
 
 def text_statistics(text: str) -> np.ndarray:
@@ -137,3 +173,8 @@ def class_moments(labelled: DataFrame) -> dict[int, Moments]:
         second[upper] = second.T[upper] = mean_products
         classes[label] = Moments(count, np.array(mean), second - np.outer(mean, mean))
     return classes
+
+
+def _described(docs: DataFrame) -> DataFrame:
+    schema = "doc_id bigint, statistics array<double>"
+    return map_rows(texts_of(docs), lambda doc_id, text: (doc_id, text_statistics(text)), schema)

@@ -10,8 +10,9 @@ and a logistic layer weighs those. Keeping more than one lets it tell a stray wo
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
+from io import BytesIO
 
 import numpy as np
 import pandas as pd
@@ -86,6 +87,16 @@ class TextCnn:
         network._descend(examples, labels, random)
         return network
 
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "TextCnn":
+        return cls(**np.load(BytesIO(stored)))
+
+    def to_bytes(self) -> bytes:
+        """The arrays in NumPy's archive format, which holds no code."""
+        archive = BytesIO()
+        np.savez(archive, **asdict(self))
+        return archive.getvalue()
+
     def score(self, text: str) -> float:
         return self.forward(self.rows(hashed_words(text)))[0]
 

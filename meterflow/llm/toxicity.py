@@ -1,13 +1,14 @@
 """Scoring and removing toxic documents with a convolutional classifier and a threshold for each language."""
 
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
+from posixpath import join
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.batches import map_partitions
 from meterflow.llm.matches import record
-from meterflow.llm.tables import known_labels, or_empty, texts_of, without
+from meterflow.llm.tables import among, known_labels, or_empty, texts_of, without
 from meterflow.llm.text_cnn import TextCnn
 from meterflow.operators.joins import lookup
 from meterflow.sources.folders import materialize, scratch_scope
@@ -27,6 +28,35 @@ class SampleBound:
     text_bytes: int = 16 * 2**20
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """What ``score_toxicity`` learns, kept to judge other corpora that have no labels. Odd rows are treated alike."""
+
+    network: TextCnn
+    # The ``threshold`` of each ``lang``.
+    thresholds: DataFrame
+
+    @classmethod
+    def fit(cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> "ToxicityModel":
+        with scratch_scope() as keep:
+            network, known = _trained(docs, labels, bound)
+            return cls(network, keep(calibrate(_scores(among(docs, known), network).join(known, "doc_id"))))
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """The columns of ``score_toxicity``, for any documents."""
+        return _judged(materialize(_scores(docs, self.network)), self.thresholds)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a folder. One that is already there is an error, and is kept."""
+        self.thresholds.write.parquet(join(path, "thresholds"))
+        from_records(spark, [{"arrays": self.network.to_bytes()}], "arrays binary").write.parquet(join(path, "network"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        network = TextCnn.from_bytes(spark.read.parquet(join(path, "network")).first().arrays)
+        return cls(network, spark.read.parquet(join(path, "thresholds")))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1, its language's ``threshold``, and whether it is ``rejected``.
 
@@ -38,22 +68,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = Samp
     any toxic example nothing is rejected. Other columns are ignored, and no rows give none.
     """
     with scratch_scope() as keep:
-        known = materialize(known_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "left_semi"))
-        trained = TextCnn.fit(*_sample(docs, known, bound))
-        # The sample's bound also bounds the network's vocabulary, and so this broadcast.
-        arrays = docs.sparkSession.sparkContext.broadcast(astuple(trained))
-
-        def score(rows):
-            network = TextCnn(*arrays.value)
-            return ((doc_id, lang, network.score(text)) for doc_id, lang, text in rows)
-
-        inputs = docs.select(F.col("doc_id").cast("bigint"), or_empty("lang"), or_empty("text"))
-        scored = keep(map_partitions(inputs, score, "doc_id bigint, lang string, score double"))
-        thresholds = keep(calibrate(scored.join(known, "doc_id")))
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return lookup(scored, thresholds, ["lang"]).select(
-        "doc_id", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")
-    )
+        network, known = _trained(docs, labels, bound)
+        scored = keep(_scores(docs, network))
+        return _judged(scored, keep(calibrate(scored.join(known, "doc_id"))))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> DataFrame:
@@ -71,6 +88,31 @@ def calibrate(scored: DataFrame) -> DataFrame:
     return scored.groupBy("lang").agg(F.least(*map(cost, THRESHOLDS))["threshold"].alias("threshold"))
 
 
+def _trained(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> tuple[TextCnn, DataFrame]:
+    """The network, and the stored ``label`` of every document that has one."""
+    known = materialize(known_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "left_semi"))
+    return TextCnn.fit(*_sample(docs, known, bound)), known
+
+
+def _scores(docs: DataFrame, network: TextCnn) -> DataFrame:
+    # The sample's bound also bounds the network's vocabulary, and so this broadcast.
+    stored = docs.sparkSession.sparkContext.broadcast(network.to_bytes())
+
+    def score(rows):
+        own = TextCnn.from_bytes(stored.value)
+        return ((doc_id, lang, own.score(text)) for doc_id, lang, text in rows)
+
+    inputs = docs.select(F.col("doc_id").cast("bigint"), or_empty("lang"), or_empty("text"))
+    return map_partitions(inputs, score, "doc_id bigint, lang string, score double")
+
+
+def _judged(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
+    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
+    return lookup(scored, thresholds, ["lang"]).select(
+        "doc_id", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")
+    )
+
+
 def _sample(docs: DataFrame, known: DataFrame, bound: SampleBound) -> tuple[list[str], list[int]]:
     """Texts and their labels, drawn by a hash of the id. Sizes are read first, so that no more is collected."""
     draw = F.xxhash64("doc_id").alias("draw")
