@@ -1,12 +1,14 @@
 """From raw documents to packed training sequences.
 
-    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR [--resume]
 
 Each stage works on what the one before it kept, and is written as a Parquet table that the next one reads.
 """
 
 import argparse
+import hashlib
 import logging
+from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +21,14 @@ from meterflow.llm.queries import default_tokenizer
 from meterflow.llm.tables import read_corpus_table
 from meterflow.llm.toxicity import drop_toxic
 from meterflow.session import build_session
-from meterflow.sources.folders import output_folder, scratch_scope
-from meterflow.sources.tables import publish
+from meterflow.sources.folders import output_folder, read_text, scratch_scope, write_text
+from meterflow.sources.tables import publish, table_path
 
 log = logging.getLogger("meterflow.corpus_pipeline")
 
+# The last file written to a stage's table. It tells from which files the table was made.
+MADE_FROM = "_made_from"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the folder's ``labels`` rejects. Empty texts stay."""
@@ -59,29 +64,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's ``documents``, write each as ``<stage>.parquet``, and return the last.
 
     Each operator's docstring says what becomes of null ids, repeated rows and further columns. No documents give
     five empty tables.
+
+    With ``resume``, a stage is skipped if its table is complete and was made from the files that it would read now.
+    Spark names its files anew in every write, so a stage that runs again makes all later ones do so. Input tables
+    that were changed in place are not noticed, and need a run without ``resume``.
     """
     folder = output_folder(spark, output_dir, "corpus_pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        table, source = table_path(folder, name), _digest_of_file_names(docs)
+        if resume and read_text(spark, join(table, MADE_FROM)) == source:
+            docs = spark.read.parquet(table)
+            log.info("%s is already done", name)
+            continue
         with scratch_scope():
             docs = publish(stage(spark, docs, sf_dir), folder, name)
+        write_text(spark, join(table, MADE_FROM), source)
         log.info("%s wrote %d rows", name, docs.count())
     return docs
 
 
+def _digest_of_file_names(table: DataFrame) -> str:
+    return hashlib.sha256("\n".join(sorted(table.inputFiles())).encode()).hexdigest()
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
     parser.add_argument("output_dir", help="folder to write one table per stage to")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a stopped run has finished")
     arguments = parser.parse_args()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meterflow").setLevel(logging.INFO)
-    run(build_session(), arguments.data_dir, arguments.output_dir)
+    run(build_session(), arguments.data_dir, arguments.output_dir, arguments.resume)
 
 
 if __name__ == "__main__":

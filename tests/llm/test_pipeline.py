@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -71,3 +72,27 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     for report in (queries.personal_data, queries.quality_scores, queries.license_labels):
         assert report(spark, data_dir).collect() == []
     assert fingerprint_documents(read_corpus_table(spark, data_dir, "documents")).collect() == []
+
+
+def test_a_resumed_run_keeps_finished_stages_and_replaces_outdated_ones(spark, tmp_path, monkeypatch):
+    data_dir = write_corpus(spark, tmp_path, documents=[(1, "", None, None, 0)])
+    started = []
+
+    def run(mark, stop_at=None, resume=False):
+        def stage(name):
+            def add_mark(spark, docs, sf_dir):
+                started.append(name + mark)
+                if name == stop_at:
+                    raise InterruptedError
+                return docs.selectExpr("doc_id", f"text || '{name}{mark}' AS text")
+
+            return name, add_mark
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "abc")))
+        return corpus_pipeline.run(spark, data_dir, str(tmp_path / "out"), resume).first().text
+
+    assert run("1", resume=True) == "a1b1c1"
+    with pytest.raises(InterruptedError):
+        run("2", stop_at="b")
+    assert run("3", resume=True) == run("4", resume=True) == "a2b3c3"
+    assert started == ["a1", "b1", "c1", "a2", "b2", "b3", "c3"]
