@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from meterflow.ml.encoding import NOMINAL_SIZES, SLOT_PREDICTORS, Encoding, fit_encoding
 from meterflow.ml.settings import TreeSettings
+from meterflow.operators.joins import key_sample
+from meterflow.operators.reshape import over_all_cores
 from meterflow.session import cached, concurrently
-from meterflow.sources.folders import list_names, read_text, write_text
+from meterflow.sources.folders import list_names, materialize, read_text, write_text
 
 log = logging.getLogger(__name__)
 
@@ -83,14 +85,18 @@ class Examples:
 
     Their layout depends on nothing but their content. Spark samples by position in a partition, so this is what
     makes a seeded fit repeatable. Equal rows become one with a ``weight``, so a flood of copies costs nothing.
+
+    The encoded rows are stored before they are cached. A cache keeps its plan, so Spark would otherwise send all
+    the joins and expressions of the encoding along with the tasks of every level of every tree.
     """
 
     def __init__(self, rows: DataFrame, folds: int = 0):
         self.spark, self.encoding = rows.sparkSession, fit_encoding(rows, folds)
-        described = self.encoding.describe(rows if folds else rows.withColumn("fold", F.lit(-1)), held_out=True)
+        folded = rows if folds else rows.withColumn("fold", F.lit(-1))
+        described = self.encoding.describe(over_all_cores(folded), key_sample(folded), held_out=True)
         count, content = self.encoding.summaries[0].row_count, ["label", "fold", *self.encoding.columns]
         tasks = max(min(math.ceil(count / MIN_TASK_ROWS), ENOUGH_TASKS), math.ceil(count / MAX_TASK_ROWS), 2)
-        weighted = described.groupBy(*content).agg(F.count("*").alias("weight"))
+        weighted = materialize(described.select(*content)).groupBy(*content).agg(F.count("*").alias("weight"))
         self._rows = weighted.coalesce(tasks).sortWithinPartitions(*content).persist()
 
         constant = F.get(F.lit([summary.mean_label for summary in self.encoding.summaries]), "fold")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from meterflow.operators.features import BUILDING_PREDICTORS, CATEGORIES, NULLABLE_NUMBERS, WEATHER_PREDICTORS
-from meterflow.operators.joins import key_sample, lookup
+from meterflow.operators.joins import is_small, key_sample, lookup
 from meterflow.operators.reshape import stack, with_tie_breaker
 from meterflow.session import concurrently
 from meterflow.sources.folders import materialize, read_text, scratch_folder, write_text
@@ -115,7 +115,9 @@ class Encoding:
             for name, part in _parts(rows).items()
             for model in range(models)
         ]
-        described = with_tie_breaker(rows).selectExpr(
+        # One sort serves all the joins that salt their keys, and broadcast ones need none.
+        numbered = rows if all(map(is_small, self.profiles.values())) else with_tie_breaker(rows)
+        described = numbered.selectExpr(
             "*",
             f"{_log_area(rows)} AS _area",
             *entries,

@@ -45,6 +45,12 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def over_all_cores(stored: DataFrame) -> DataFrame:
+    """Deal out the rows of a table that has fewer files than there are cores, ahead of a costly step per row."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if len(stored.inputFiles()) < cores else stored
+
+
 def with_tie_breaker(rows: DataFrame, in_file_order: bool = False) -> DataFrame:
     """Add ``TIE_BREAKER``, a number that lets a shuffle split even identical rows over tasks, unless it is there.
 

@@ -203,3 +203,9 @@ def test_no_rows_are_refused(labelled):
 def test_a_category_that_is_still_text_is_refused(labelled):
     with pytest.raises(TypeError, match="encode primary_use"):
         fit_encoding(labelled.withColumn("primary_use", F.lit("Office")))
+
+
+def test_training_tasks_do_not_carry_the_plan_of_the_encoding(spark):
+    with Examples(rows_with(spark, 100, building_id="id % 5", label=NOISE)) as examples:
+        plan = examples.of(0)._jdf.queryExecution().analyzed().toString()
+    assert "parquet" in plan and "Join" not in plan
