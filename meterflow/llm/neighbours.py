@@ -1,6 +1,9 @@
 """Sorting a table into ranges that overlap, so that each task sees the neighbours of all its rows."""
 
 import json
+from bisect import bisect_left
+from collections import defaultdict
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +30,35 @@ def overlapping_ranges(rows: DataFrame, keys: DataFrame, reach: int) -> DataFram
     return copied.repartitionById(len(cuts) // 3 + 1, "range_no")
 
 
+def ranges_with_landmarks(rows: DataFrame, keys: DataFrame, landmarks: DataFrame, reach: int) -> DataFrame:
+    """Like ``overlapping_ranges``, but only the keys in ``landmarks`` count as neighbours, however far off they lie.
+
+    The cuts follow all ``keys``, so a long stretch without a landmark is still spread over many ranges.
+    """
+    (key,), spark = keys.schema, rows.sparkSession
+    ranged = keys.repartitionByRange(shuffle_partitions(spark), key.name).withColumn("part", F.spark_partition_id())
+    cuts = sorted(first for _, first in ranged.groupBy("part").agg(F.min(key.name)).collect())[1:]
+    home = _count_up_to(F.col(key.name), cuts, key.dataType)
+
+    outer, visits = _outermost(landmarks.withColumn("range_no", home), key.name, reach), defaultdict(list)
+    for range_no, (start, end) in enumerate(pairwise([0, *(bisect_left(outer, cut) for cut in cuts), len(outer)])):
+        for landmark in outer[max(start - reach, 0) : start] + outer[end : end + reach]:
+            visits[landmark].append(range_no)
+    visitors = spark.createDataFrame(list(visits.items()), keys.schema.toDDL() + ", _visits array<int>")
+
+    homes = F.posexplode(F.concat(F.array(home), F.coalesce("_visits", F.array()))).alias("_at", "range_no")
+    placed = rows.join(F.broadcast(visitors), key.name, "left").select("*", homes)
+    copied = placed.select(*rows.columns, "range_no", (F.col("_at") == 0).alias("is_own"))
+    return copied.repartitionById(len(cuts) + 1, "range_no")
+
+
+def _outermost(ranged: DataFrame, key: str, count: int) -> list:
+    """The first and the last ``count`` different keys of every range, in ascending order."""
+    places = [F.dense_rank().over(Window.partitionBy("range_no").orderBy(order(key))) for order in (F.asc, F.desc)]
+    outer = ranged.withColumn("place", F.least(*places)).where(F.col("place") <= count)
+    return sorted(row[0] for row in outer.select(key, "range_no").distinct().collect())
+
+
 def _cuts(keys: DataFrame, reach: int) -> list:
     """Three keys per shuffle partition: where an overlap begins, where the cut in it lies, and the first after it."""
     (key,) = keys.columns

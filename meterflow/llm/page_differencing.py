@@ -3,27 +3,28 @@
 Pages at neighbouring paths usually come from one template, so what they have in common is not their article.
 """
 
+import pickle
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, groupby, repeat
 from os.path import commonprefix
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.batches import map_partitions, map_rows
+from meterflow.llm.batches import BATCH_BYTES, map_partitions, map_rows
 from meterflow.llm.html_lines import ARTICLE, FURNITURE, MAIN, UNMARKED, parse_page
-from meterflow.llm.neighbours import overlapping_ranges
+from meterflow.llm.neighbours import ranges_with_landmarks
+from meterflow.llm.page_versions import OUTLINE, content_of, is_most, is_prose, outline, page_roles
 from meterflow.llm.tables import or_empty
 
-# A page is compared with this many others, chosen among twice as many around it in the order of paths.
+# A page is compared with this many others, chosen among as many different pages on each side in the order of paths.
 PARTNERS = 8
 # Markup is only trusted to point out the article if that is at least this share of what is left of the page.
 MIN_MARKED_SHARE = 0.2
-# Text of this length is prose, and no longer a label or a slogan.
-PROSE_CHARS = 80
 
 _URL = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?(?:[^/?#@]*+@)?([^/?#]*+)([^#]*+)"
 _SEPARATOR = "\x01"
@@ -31,17 +32,41 @@ _SEPARATOR = "\x01"
 
 @dataclass(frozen=True)
 class _Page:
+    key: str
     page_id: int | None
     url: str | None
     host: str
     path: str
     lines: list[str]
     zones: bytes
-    # A hash of the lines that are not marked as furniture. Pages that agree in it are copies.
-    content: int
+    prose: set[str]
+    content: str
+    leads: bool
+    is_later_version: bool
     is_own: bool
 
 
+class _Run:
+    """A leader and the pages between it and the next. However many those are, they wait on disk to be read once."""
+
+    def __init__(self, leader: _Page | None = None):
+        self.leader, self._count, self._waiting = leader, 0, None
+
+    def add(self, page: _Page) -> None:
+        if not self._count:
+            self._waiting = SpooledTemporaryFile(BATCH_BYTES)
+        pickle.dump(vars(page), self._waiting)
+        self._count += 1
+
+    def pages(self) -> Iterator[_Page]:
+        if self.leader and self.leader.is_own:
+            yield self.leader
+        if self._count:
+            with self._waiting as waiting:
+                waiting.seek(0)
+                yield from (_Page(**pickle.load(waiting)) for _ in range(self._count))
+
+
 def extract_main_text(pages: DataFrame, partners: int = PARTNERS) -> DataFrame:
     """Per page: ``page_id``, ``url``, its main ``text`` with one line per block, and ``n_chars``.
 
@@ -49,7 +74,8 @@ def extract_main_text(pages: DataFrame, partners: int = PARTNERS) -> DataFrame:
     ``n_shared_lines`` that most of them share are deleted. Articles do quote each other, so a line in an article
     element goes only if a full set of partners all have it. Copies of a page are never its partners, and neither
     are its versions: pages that repeat most of its prose. A page with less prose of its own than its unmarked
-    template has therefore keeps that template, rather than risk its article.
+    template has therefore keeps that template, rather than risk its article. One leader stands for each run of
+    copies or versions, so the search for partners passes over any number of them, and of empty pages.
 
     Differencing cannot see furniture that varies, such as reader comments, nor anything on a host's only page.
     The ``n_marked_lines`` that remain and that the markup places outside the article are removed afterwards.
@@ -60,19 +86,31 @@ def extract_main_text(pages: DataFrame, partners: int = PARTNERS) -> DataFrame:
     each get a result. Other columns are ignored, and no rows give none.
     """
 
+    def outlined(rows):
+        for key, html in rows:
+            host, page = key.split(_SEPARATOR)[0], parse_page(html)
+            if host and page.lines:
+                content = content_of(host, page.lines, page.zones)
+                yield f"{key}{_SEPARATOR}{content}", content, *outline(host, page.lines, page.zones)
+
     def cut_into_lines(key, page_id, url, html):
         page = parse_page(html)
-        return key, page_id, url, "\n".join(page.lines), bytes(page.zones)
+        content = content_of(key.split(_SEPARATOR)[0], page.lines, page.zones)
+        return f"{key}{_SEPARATOR}{content}", page_id, url, "\n".join(page.lines), bytes(page.zones)
 
     def extract(rows):
-        for _, of_host in groupby(map(_page, rows), key=lambda page: page.host):
-            for page, around in _with_surroundings(of_host, partners):
-                if page.is_own:
+        for _, of_host in groupby(_pages(rows), key=lambda page: page.host):
+            for run, around in _with_surroundings(_runs(of_host), partners):
+                for page in run.pages():
                     yield _main_text(page, _nearest(page, around)[:partners], partners)
 
     keyed = pages.select(_sort_key(), F.col("page_id").cast("bigint"), "url", or_empty("html"))
+    roles = page_roles(map_partitions(keyed.select("key", "html"), outlined, OUTLINE), partners)
     lined = map_rows(keyed, cut_into_lines, "key string, page_id bigint, url string, lines string, zones binary")
-    ranges = overlapping_ranges(lined, keyed.select("key"), partners).drop("range_no")
+    # A role is sorted in just before its page. Joining the two would move all lines a second time.
+    rows = lined.unionByName(roles, allowMissingColumns=True)
+    leaders = roles.where("leads").select("key")
+    ranges = ranges_with_landmarks(rows, keyed.select("key"), leaders, partners + 1).drop("range_no")
     return map_partitions(
         ranges.sortWithinPartitions("key", "lines"),
         extract,
@@ -120,41 +158,59 @@ def _sort_key() -> Column:
     """Host, then path and query, then id."""
     url = F.replace(F.coalesce("url", F.lit("")), F.lit(_SEPARATOR))
     host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
-    return F.concat_ws(_SEPARATOR, host, path, F.lpad(F.hex("page_id"), 16, "0")).alias("key")
-
-
-def _page(row: tuple) -> _Page:
-    key, page_id, url, text, zones, is_own = row
-    host, path = key.split(_SEPARATOR)[:2]
-    lines = text.split("\n") if text else []
-    content = hash(tuple(line for line, zone in zip(lines, zones) if zone != FURNITURE))
-    return _Page(page_id, url, host, path, lines, zones, content, is_own)
-
-
-def _with_surroundings(pages: Iterable[_Page], reach: int) -> Iterator[tuple[_Page, list[_Page]]]:
-    """Each page with those within ``reach`` places of it, the closest first."""
+    page_id = F.coalesce(F.lpad(F.hex("page_id"), 16, "0"), F.lit(""))
+    return F.concat_ws(_SEPARATOR, host, path, page_id).alias("key")
+
+
+def _pages(rows: Iterable[tuple]) -> Iterator[_Page]:
+    """Pages with their roles, from rows of either. Of repeated rows, only the first can lead."""
+    for key, of_key in groupby(rows, key=lambda row: row[0]):
+        host, path, _, content = key.split(_SEPARATOR)
+        leads, is_later_version = False, False
+        for _, page_id, url, text, zones, *role, is_own in of_key:
+            if text is None:
+                leads, is_later_version = role
+                continue
+            lines = text.split("\n") if text else []
+            prose = {line for line, zone in zip(lines, zones) if is_prose(line, zone)}
+            yield _Page(key, page_id, url, host, path, lines, zones, prose, content, leads, is_later_version, is_own)
+            leads = False
+
+
+def _runs(pages: Iterable[_Page]) -> Iterator[_Run]:
+    run = _Run()
+    for page in pages:
+        if page.leads:
+            yield run
+            run = _Run(page)
+        elif page.is_own:
+            run.add(page)
+    yield run
+
+
+def _with_surroundings(runs: Iterable[_Run], reach: int) -> Iterator[tuple[_Run, list[_Page]]]:
+    """Each run with the leaders within ``reach`` places of it, the closest first."""
     window = deque([None] * (2 * reach), maxlen=2 * reach + 1)
-    outwards = [reach + side * step for step in range(1, reach + 1) for side in (-1, 1)]
-    for page in chain(pages, repeat(None, reach)):
-        window.append(page)
+    outwards = sorted(range(2 * reach + 1), key=lambda at: abs(at - reach))
+    for run in chain(runs, repeat(None, reach)):
+        window.append(run)
         if window[reach]:
-            yield window[reach], [window[at] for at in outwards if window[at]]
+            yield window[reach], [window[at].leader for at in outwards if window[at] and window[at].leader]
 
 
 def _nearest(page: _Page, around: list[_Page]) -> list[_Page]:
-    """One page of each other content, those that share the longest start of the path first."""
-    zoned = zip(page.lines, page.zones)
-    prose = {line for line, zone in zoned if zone == ARTICLE or (zone != FURNITURE and len(line) >= PROSE_CHARS)}
-    most = max(sum(map(len, prose)) / 2, PROSE_CHARS)
+    """The leaders that are no copies or versions of the page, those that share the longest start of the path first."""
+    prose_chars = sum(map(len, page.prose))
+    # Over many versions, a page may have drifted far from the one that leads them.
+    related = (other for other in around if other.key < page.key and not page.prose.isdisjoint(other.prose))
+    origin = next(related, None) if page.is_later_version else None
 
     def is_version(other):
-        return other.content == page.content or sum(map(len, prose.intersection(other.lines))) >= most
+        shared_chars = sum(map(len, page.prose.intersection(other.lines)))
+        return other is origin or other.content == page.content or is_most(shared_chars, prose_chars)
 
-    by_content = {}
-    for other in sorted(around, key=lambda other: -len(commonprefix([page.path, other.path]))):
-        if page.host and other.lines and not is_version(other):
-            by_content.setdefault(other.content, other)
-    return list(by_content.values())
+    others = [other for other in around if not is_version(other)]
+    return sorted(others, key=lambda other: -len(commonprefix([page.path, other.path])))
 
 
 def _main_text(page: _Page, partners: list[_Page], full_set: int) -> tuple:

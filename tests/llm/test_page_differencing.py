@@ -97,6 +97,36 @@ def test_versions_still_lose_the_template_that_other_pages_share(spark):
     assert tuples(extracted(spark, rows), "page_id", "text") == list(enumerate(map("\n".join, articles)))
 
 
+@pytest.mark.parametrize("kind", ["copies", "versions", "alternating versions", "empty"])
+@pytest.mark.parametrize("opening", ["<article>", "<div>"])
+def test_partners_are_found_beyond_a_long_run_that_spans_tasks(spark, kind, opening):
+    dice = random.Random(0)
+    stories = [" ".join(prose(dice, 30)) for _ in range(11)]
+    articles = {f"{'az'[number % 2]}{number}": [story] for number, story in enumerate(stories[3:])}
+    for number in range(160):
+        story = stories[number % 2 if kind == "alternating versions" else 0]
+        articles[f"m?v={number:03}"] = {"copies": [story], "empty": []}.get(kind, [story, f"Updated {number} times"])
+    articles["m?v=080a"] = [stories[2]]
+    rows = [
+        (n, f"http://a.test/{path}", f"Welcome{opening}" + "<p>".join([*lines, "Pass it on"]) if lines else "")
+        for n, (path, lines) in enumerate(articles.items())
+    ]
+    with eight_partitions(spark):
+        result = extracted(spark, rows)
+        assert largest_partition(result) < 60
+        assert tuples(result, "page_id", "text", "n_partners") == [
+            (page_id, "\n".join(lines), 8) for page_id, lines in enumerate(articles.values())
+        ]
+
+
+def test_a_page_that_grows_with_every_version_keeps_its_first_paragraphs(spark):
+    dice = random.Random(0)
+    story = [" ".join(prose(dice, 30)) for _ in range(40)]
+    articles = [story[:length] for length in range(3, 40)]
+    rows = [(n, f"http://a.test/live?v={n:02}", "<p>".join(lines)) for n, lines in enumerate(articles)]
+    assert tuples(extracted(spark, rows), "page_id", "text") == list(enumerate(map("\n".join, articles)))
+
+
 def test_lone_pages_copies_and_odd_rows_keep_their_article(spark):
     furnished = """<body class="has-sidebar"><header>Site</header><div><a href="/">Home</a> <a href="/b">Blog</a></div>
         <div id="cookieNotice">Cookies</div><main><article><header><h1>Title 😀</h1></header><p>Text
