@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.batches import BATCH_BYTES, map_partitions, map_rows
 from meterflow.llm.html_lines import ARTICLE, FURNITURE, MAIN, UNMARKED, parse_page
 from meterflow.llm.neighbours import ranges_with_landmarks
-from meterflow.llm.page_versions import OUTLINE, content_of, is_most, is_prose, outline, page_roles
+from meterflow.llm.page_versions import OUTLINE, content_of, host_hash, is_most, is_prose, outline, page_roles
 from meterflow.llm.tables import or_empty
 
 # A page is compared with this many others, chosen among as many different pages on each side in the order of paths.
@@ -73,9 +73,9 @@ def extract_main_text(pages: DataFrame, partners: int = PARTNERS) -> DataFrame:
     The page is aligned with each of its nearest ``n_partners`` by longest common subsequence, and the
     ``n_shared_lines`` that most of them share are deleted. Articles do quote each other, so a line in an article
     element goes only if a full set of partners all have it. Copies of a page are never its partners, and neither
-    are its versions: pages that repeat most of its prose. A page with less prose of its own than its unmarked
-    template has therefore keeps that template, rather than risk its article. One leader stands for each run of
-    copies or versions, so the search for partners passes over any number of them, and of empty pages.
+    are its versions: pages that repeat most of its prose, not counting the lines of the host's template. One leader
+    stands for each run of copies or versions, so the search for partners passes over any number of them, and of
+    empty pages.
 
     Differencing cannot see furniture that varies, such as reader comments, nor anything on a host's only page.
     The ``n_marked_lines`` that remain and that the markup places outside the article are removed afterwards.
@@ -88,10 +88,10 @@ def extract_main_text(pages: DataFrame, partners: int = PARTNERS) -> DataFrame:
 
     def outlined(rows):
         for key, html in rows:
-            host, page = key.split(_SEPARATOR)[0], parse_page(html)
+            (host, path, _), page = key.split(_SEPARATOR), parse_page(html)
             if host and page.lines:
                 content = content_of(host, page.lines, page.zones)
-                yield f"{key}{_SEPARATOR}{content}", content, *outline(host, page.lines, page.zones)
+                yield f"{key}{_SEPARATOR}{content}", content, *outline(host, path, page.lines, page.zones)
 
     def cut_into_lines(key, page_id, url, html):
         page = parse_page(html)
@@ -108,7 +108,7 @@ def extract_main_text(pages: DataFrame, partners: int = PARTNERS) -> DataFrame:
     roles = page_roles(map_partitions(keyed.select("key", "html"), outlined, OUTLINE), partners)
     lined = map_rows(keyed, cut_into_lines, "key string, page_id bigint, url string, lines string, zones binary")
     # A role is sorted in just before its page. Joining the two would move all lines a second time.
-    rows = lined.unionByName(roles, allowMissingColumns=True)
+    rows = lined.unionByName(roles, allowMissingColumns=True).withColumn("template", F.coalesce("template", F.array()))
     leaders = roles.where("leads").select("key")
     ranges = ranges_with_landmarks(rows, keyed.select("key"), leaders, partners + 1).drop("range_no")
     return map_partitions(
@@ -166,13 +166,15 @@ def _pages(rows: Iterable[tuple]) -> Iterator[_Page]:
     """Pages with their roles, from rows of either. Of repeated rows, only the first can lead."""
     for key, of_key in groupby(rows, key=lambda row: row[0]):
         host, path, _, content = key.split(_SEPARATOR)
-        leads, is_later_version = False, False
-        for _, page_id, url, text, zones, *role, is_own in of_key:
+        leads, is_later_version, template = False, False, set()
+        for _, page_id, url, text, zones, *role, template_hashes, is_own in of_key:
             if text is None:
-                leads, is_later_version = role
+                (leads, is_later_version), template = role, set(template_hashes.tolist())
                 continue
             lines = text.split("\n") if text else []
             prose = {line for line, zone in zip(lines, zones) if is_prose(line, zone)}
+            if template:
+                prose = {line for line in prose if host_hash(host, line) not in template}
             yield _Page(key, page_id, url, host, path, lines, zones, prose, content, leads, is_later_version, is_own)
             leads = False
 

@@ -1,5 +1,6 @@
 """Which pages of a host are copies or versions of each other, judged on hashes of their lines."""
 
+import re
 from collections import deque
 from collections.abc import Sequence
 
@@ -14,8 +15,14 @@ from meterflow.sources.folders import materialize, scratch_scope
 
 # Text of this length is prose, and no longer a label or a slogan.
 PROSE_CHARS = 80
+# A host is not taken to consist of nothing but one unmarked article at this many paths.
+MANY_PATHS = 8
 
-OUTLINE = "key string, content bigint, hashes array<bigint>, sizes array<int>"
+OUTLINE = (
+    "key string, content bigint, host bigint, path bigint, hashes array<bigint>, sizes array<int>, kinds array<tinyint>"
+)
+
+_LABEL, _UNMARKED_PROSE, _ARTICLE_PROSE = range(3)
 
 
 def host_hash(host: str, text: str) -> int:
@@ -37,10 +44,16 @@ def is_most(shared_chars: int, prose_chars: int) -> bool:
     return shared_chars >= max(prose_chars / 2, PROSE_CHARS)
 
 
-def outline(host: str, lines: Sequence[str], zones: bytes) -> tuple:
-    """The fields of ``OUTLINE`` that follow the content."""
-    sizes = {host_hash(host, line): len(line) for line, zone in zip(lines, zones) if is_prose(line, zone)}
-    return list(sizes), list(sizes.values())
+def outline(host: str, path: str, lines: Sequence[str], zones: bytes) -> tuple:
+    """The fields of ``OUTLINE`` that follow the content. The path counts without its query and parameters."""
+    kinds = {}
+    for line, zone in zip(lines, zones):
+        if zone == ARTICLE:
+            kinds[line] = _ARTICLE_PROSE
+        elif zone != FURNITURE:
+            kinds.setdefault(line, _UNMARKED_PROSE if is_prose(line, zone) else _LABEL)
+    place = host_hash(host, ""), host_hash(host, re.split("[?;]", path)[0])
+    return *place, [host_hash(host, line) for line in kinds], list(map(len, kinds)), list(kinds.values())
 
 
 def page_roles(outlines: DataFrame, reach: int) -> DataFrame:
@@ -48,27 +61,65 @@ def page_roles(outlines: DataFrame, reach: int) -> DataFrame:
 
     Of a host's copies, only the one with the first key can lead. It does unless it and one of the ``reach``
     contents before it are versions of each other, so a run of any length has one leader, even if it alternates
-    with other runs.
+    with other runs. Versions are judged without the page's ``template`` lines, whose hashes are given too.
     """
     with scratch_scope() as keep:
         outlines = materialize(outlines)
         first = F.min(F.struct(*outlines.drop("content").columns)).alias("first")
         contents = materialize(outlines.groupBy("content").agg(first).select("content", "first.*"))
-        pages = outlines.select("key", "content").join(_later_versions(contents, reach), "content")
+        templated = contents.join(materialize(_template_lines(contents)), "content", "left")
+        judged = _later_versions(templated, contents.select("key"), reach)
+        pages = outlines.select("key", "content").join(judged, "content")
         leads = (F.col("key") == F.col("first_key")) & ~F.col("is_later_version")
-        return keep(pages.select("key", leads.alias("leads"), "is_later_version"))
+        return keep(pages.select("key", leads.alias("leads"), "is_later_version", "template"))
+
 
+def _template_lines(contents: DataFrame) -> DataFrame:
+    """Per ``content`` that has any, the hashes of the prose lines that belong to its host's ``template``.
 
-def _later_versions(contents: DataFrame, reach: int) -> DataFrame:
+    Many versions share their lines too, so a count of pages alone would give their article away. A line must stand
+    beside two articles that outweigh all the prose they share, or unmarked on all of a host's pages with prose.
+    """
+    kind, size = F.col("kind"), F.col("size")
+    fields = F.inline(F.arrays_zip("hashes", "sizes", "kinds")).alias("line", "size", "kind")
+    lines = contents.select("content", "host", "path", fields)
+    repeated = materialize(lines.groupBy("line").count().where("count > 1").select("line", F.lit(True).alias("shared")))
+
+    is_own, in_prose = F.col("shared").isNull(), kind != _LABEL
+    parts = {"own_text": is_own, "own_prose": is_own & in_prose, "shared_prose": ~is_own & in_prose}
+    sums = [F.sum(F.when(part, size).otherwise(0)).alias(name) for name, part in parts.items()]
+    weights = lines.join(repeated, "line", "left").groupBy("content").agg(*sums).where("shared_prose > 0")
+    shared = lines.where(in_prose).join(repeated, "line", "left_semi")
+
+    # Short lines also vary between the versions at one path, so they only tell articles at different paths apart.
+    by_prose = F.col("own_prose") > F.col("shared_prose")
+    by_text = (F.col("own_text") > F.col("shared_prose")) & (kind == _UNMARKED_PROSE)
+    articles = F.when(by_prose, F.col("content")), F.when(by_text, F.col("path"))
+    evidence = shared.join(weights, "content").groupBy("host", "line").agg(
+        F.greatest(*[F.min(article) != F.max(article) for article in articles]).alias("beside_articles"),
+        F.count_if(kind == _UNMARKED_PROSE).alias("n_unmarked"),
+        F.count_distinct("path").alias("n_paths"),
+    )
+    hosts = contents.where(F.array_max("kinds") != _LABEL).groupBy("host").agg(F.count("*").alias("n_contents"))
+    is_everywhere = (F.col("n_unmarked") == F.col("n_contents")) & (F.col("n_paths") >= MANY_PATHS)
+    template = evidence.join(hosts, "host").where(F.col("beside_articles") | is_everywhere).select("line")
+    return shared.join(template, "line").groupBy("content").agg(F.collect_list("line").alias("template"))
+
+
+def _later_versions(contents: DataFrame, keys: DataFrame, reach: int) -> DataFrame:
     def judge(rows):
         before = deque(maxlen=reach)
-        for content, key, hashes, sizes, is_own in rows:
-            prose = dict(zip(hashes.tolist(), sizes.tolist()))
+        for content, key, hashes, sizes, kinds, template, is_own in rows:
+            prose = dict(zip(hashes[kinds != _LABEL].tolist(), sizes[kinds != _LABEL].tolist()))
+            for line in template.tolist():
+                del prose[line]
             chars = sum(prose.values())
             if is_own:
                 shares = ((sum(map(prose.get, prose.keys() & other)), max(chars, size)) for other, size in before)
-                yield content, key, any(is_most(*share) for share in shares)
+                yield content, key, any(is_most(*share) for share in shares), template
             before.append((prose.keys(), chars))
 
-    ranges = overlapping_ranges(contents, contents.select("key"), reach).drop("range_no").sortWithinPartitions("key")
-    return map_partitions(ranges, judge, "content bigint, first_key string, is_later_version boolean")
+    template = F.coalesce("template", F.array()).alias("template")
+    ranges = overlapping_ranges(contents.select("content", "key", "hashes", "sizes", "kinds", template), keys, reach)
+    fields = "content bigint, first_key string, is_later_version boolean, template array<bigint>"
+    return map_partitions(ranges.drop("range_no").sortWithinPartitions("key"), judge, fields)

@@ -127,6 +127,24 @@ def test_a_page_that_grows_with_every_version_keeps_its_first_paragraphs(spark):
     assert tuples(extracted(spark, rows), "page_id", "text") == list(enumerate(map("\n".join, articles)))
 
 
+def test_a_long_unmarked_notice_does_not_make_versions_of_short_articles(spark):
+    dice = random.Random(0)
+
+    def lines(count, words):
+        return [" ".join(prose(dice, words)) for _ in range(count)]
+
+    notice, story = lines(1, 40), lines(3, 30)
+    articles = {
+        **{f"short.test/{n}": lines(1, 5 + n) for n in range(12)},
+        **{f"short.test/story/{n}": [*story, f"Updated {n} times"] for n in range(30)},
+        **{f"poems.test/{n}": lines(12, 5) for n in range(3)},
+        **{f"mixed.test/?p={n}": lines(1, words) for n, words in enumerate((5, 80, 80))},
+    }
+    htmls = ["<p>".join(["Welcome", *article, *notice]) for article in articles.values()]
+    rows = [(n, f"http://{url}", html) for n, (url, html) in enumerate(zip(articles, htmls))]
+    assert tuples(extracted(spark, rows), "page_id", "text") == list(enumerate(map("\n".join, articles.values())))
+
+
 def test_lone_pages_copies_and_odd_rows_keep_their_article(spark):
     furnished = """<body class="has-sidebar"><header>Site</header><div><a href="/">Home</a> <a href="/b">Blog</a></div>
         <div id="cookieNotice">Cookies</div><main><article><header><h1>Title 😀</h1></header><p>Text
