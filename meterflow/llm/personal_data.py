@@ -88,15 +88,16 @@ class Recognizer:
     supporting_words: str
     validator: Callable[[Column], Column] | None = None
 
-    def spans(self, text: Column) -> Column:
+    def spans(self, text: Column, wide: Column) -> Column:
+        """The scored matches in a text, which ``wide`` holds in UTF-32."""
         found = find_all(text, F.lit(self.pattern))
         if self.validator:
             found = F.filter(found, lambda match: self.validator(match["value"]))
-        return F.transform(found, lambda match: self._scored(match))
+        return F.transform(found, lambda match: self._scored(match, wide))
 
-    def _scored(self, match: Column) -> Column:
-        reach = F.lit(CONTEXT_CHARS)
-        context = F.concat_ws(" ", F.right(match["before"], reach), F.left(match["after"], reach))
+    def _scored(self, match: Column, wide: Column) -> Column:
+        before = _between(wide, F.greatest(match["start"] - CONTEXT_CHARS, F.lit(0)), match["start"])
+        context = F.concat_ws(" ", before, _between(wide, match["end"], match["end"] + CONTEXT_CHARS))
 
         def mentions(words):
             return context.rlike(rf"(?iu)(?<!\p{{L}})({'|'.join(words.split())})(?!\p{{L}})").cast("int")
@@ -181,8 +182,8 @@ def personal_spans(text: Column, min_score: float = MIN_SCORE, kinds: Sequence[s
     overlap, and a match that fails its check is not tried again in part. Spans of different kinds may overlap.
     """
     chosen = [recognizer for recognizer in RECOGNIZERS if kinds is None or recognizer.kind in kinds]
-    found = gather(F.array(*[recognizer.spans(text) for recognizer in chosen]))
-    likely = F.filter(found, lambda span: span["score"] >= min_score)
+    found = let(F.encode(text, "UTF-32"), lambda wide: F.array(*[kind.spans(text, wide) for kind in chosen]))
+    likely = F.filter(gather(found), lambda span: span["score"] >= min_score)
     return F.when(text.rlike(_TELLTALE), likely).otherwise(F.array())
 
 
@@ -211,20 +212,21 @@ def redact_personal_data(
     return docs.withColumn("text", let(F.sort_array(personal_spans(text, min_score, kinds)), redacted))
 
 
-def _replace_spans(text: Column, spans: Column) -> Column:
+def _between(wide: Column, start: Column, end: Column) -> Column:
     """Slices are taken from UTF-32, because every slice of a Spark string walks it from its start."""
+    # The decoder drops one leading byte-order mark, which must not be the text's own.
+    marked = F.concat(F.lit("\ufeff".encode("utf-32-be")), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+    return F.decode(marked, "UTF-32")
 
-    def rebuilt(wide, covered):
-        def between(start, end):
-            # The decoder drops one leading byte-order mark, which must not be the text's own.
-            marked = F.concat(F.lit("\ufeff".encode("utf-32-be")), F.substring(wide, 4 * start + 1, 4 * (end - start)))
-            return F.decode(marked, "UTF-32")
 
+def _replace_spans(text: Column, spans: Column) -> Column:
+    def rebuilt(wide, covered):
         def up_to(span, at):
-            replaced = F.concat(between(covered[at], span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            kept = _between(wide, covered[at], span["start"])
+            replaced = F.concat(kept, F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(span["start"] >= covered[at], replaced)
 
-        rest = between(F.element_at(covered, -1), F.length(text))
+        rest = _between(wide, F.element_at(covered, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     return let(F.encode(text, "UTF-32"), lambda wide: let(furthest_ends(spans), lambda ends: rebuilt(wide, ends)))

@@ -77,6 +77,19 @@ def test_checksums_confirm_and_context_decides(spark):
     assert [text for _, text in tuples(redacted, "doc_id", "text")] == [new or old for old, new in cases.items()]
 
 
+def test_context_reaches_past_neighbouring_matches(spark):
+    cases = {
+        "SSN: 219-09-9999, 219-09-9998": "SSN: [SSN], [SSN]",
+        "SSN: 666-09-9999, 219-09-9998": "SSN: 666-09-9999, [SSN]",
+        "call 555-555-0100 or 555-555-0101": "call [LOCAL_PHONE] or [LOCAL_PHONE]",
+        "555-555-0100, 555-555-0101 (fax)": "[LOCAL_PHONE], [LOCAL_PHONE] (fax)",
+        f"ssn 219-09-9999{'😀' * 25}219-09-9998": f"ssn [SSN]{'😀' * 25}[SSN]",
+        f"ssn 219-09-9999{'😀' * 26}219-09-9998": f"ssn [SSN]{'😀' * 26}219-09-9998",
+    }
+    redacted = redact_personal_data(documents(spark, enumerate(cases)))
+    assert [text for _, text in tuples(redacted, "doc_id", "text")] == list(cases.values())
+
+
 def test_odd_rows_and_very_long_texts_keep_their_place_and_columns(spark):
     harmless = [None, "", "1" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "+1" + " " * 300_000]
     rows = [*enumerate(harmless), *[(7, "é a@b.cd " * 30_000)] * 2, (8, "x@y" + ".z" * 100_000), (None, "a@b.cd")]
