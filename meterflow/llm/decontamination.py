@@ -4,9 +4,9 @@ A *seed* hashes the words under the ones of a mask and ignores those under its z
 substitution there. Equal seeds align a document with an item, and the words around them are then compared.
 """
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import combinations
 
 import numpy as np
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.batches import map_partitions
 from meterflow.llm.tables import texts_of, without
-from meterflow.llm.words import bare_words, window_hashes, word_hashes
+from meterflow.llm.words import bare_tokens, window_hashes, word_hashes
 from meterflow.sources.folders import materialize, scratch_scope
 
+log = logging.getLogger(__name__)
+
 # The filter of benchmark seeds has 2**20 words of 64 bits, 8 MB whatever the benchmark. With ten million seeds it
 # lets one other seed in 14 through, which costs time but never changes the result.
 _FILTER_ADDRESS_BITS = 20
@@ -30,47 +32,56 @@ _OVERLAPS = "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, n
 class OverlapRule:
     """A document overlaps an item if ``window`` words of each, in a row, differ in at most ``substitutions`` places.
 
-    A shorter item must occur whole and unchanged, and one under ``min_words`` is too common a phrase to count.
-    The masks must leave no such overlap without a seed.
+    A shorter item must occur whole, with at most ``short_substitutions``, and one under ``min_words`` is too common
+    a phrase to count. The masks, or for shorter items the ``short_masks``, must leave no such overlap without a seed.
     """
 
     window: int = 13
     substitutions: int = 2
     min_words: int = 8
     masks: tuple[str, ...] = ("1111111", "1110100111", "11001110101")
+    short_substitutions: int = 1
+    short_masks: tuple[str, ...] = ("1011111", "1110111", "1111101")
 
     def __post_init__(self) -> None:
-        changed = combinations(range(self.window), self.substitutions)
-        if not (self._is_seeded(self.min_words, ()) and all(self._is_seeded(self.window, at) for at in changed)):
-            raise ValueError(f"the masks {', '.join(self.masks)} would miss some overlaps")
-
-    @cached_property
-    def offsets(self) -> list[list[int]]:
-        return [[at for at, sign in enumerate(mask) if sign == "1"] for mask in self.masks]
+        for item_words in (self.min_words, self.window):
+            masks, (width, allowed) = self.masks_for(item_words), self._tolerance(item_words)
+            if not all(_is_seeded(masks, width, changed) for changed in combinations(range(width), allowed)):
+                raise ValueError(f"the masks {', '.join(masks)} would miss some overlaps")
 
-    def seeds(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The seed of every mask at every position of the hashed words, and those positions."""
-        per_mask = [window_hashes(words, offsets) for offsets in self.offsets]
-        return np.concatenate(per_mask), np.concatenate([np.arange(len(seeds)) for seeds in per_mask])
+    def masks_for(self, item_words: int) -> tuple[str, ...]:
+        return self.masks if item_words >= self.window else self.short_masks
 
     def covered(self, differs: np.ndarray, item_words: int) -> np.ndarray:
         """The aligned positions that lie in an overlap, given at which of them the words differ."""
-        width, allowed = (self.window, self.substitutions) if item_words >= self.window else (item_words, 0)
+        width, allowed = self._tolerance(item_words)
         if len(differs) < width:
             return np.empty(0, int)
         window = np.ones(width, int)
         return np.flatnonzero(np.convolve(np.convolve(differs, window, "valid") <= allowed, window))
 
-    def _is_seeded(self, length: int, changed: tuple[int, ...]) -> bool:
-        placements = ([start + at for at in mask] for mask in self.offsets for start in range(length - mask[-1]))
-        return any(map(set(changed).isdisjoint, placements))
+    def _tolerance(self, item_words: int) -> tuple[int, int]:
+        """How many words in a row are compared, and how many may differ. A shorter item never allows more."""
+        if item_words >= self.window:
+            return self.window, self.substitutions
+        return item_words, min(self.short_substitutions, self.substitutions)
+
+
+def _offsets(masks: Iterable[str]) -> list[list[int]]:
+    return [[at for at, sign in enumerate(mask) if sign == "1"] for mask in masks]
+
+
+def _is_seeded(masks: Iterable[str], length: int, changed: tuple[int, ...]) -> bool:
+    placements = ([start + at for at in mask] for mask in _offsets(masks) for start in range(length - mask[-1]))
+    return any(map(set(changed).isdisjoint, placements))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """One row for each alignment of a document with a benchmark item under which they overlap.
 
     It gives ``doc_id``, ``item_id``, the document's ``first_word`` in the overlap (from 0), the ``n_words`` in it,
-    how many of them are ``n_substituted``, and the ``item_words``. Case and punctuation do not matter.
+    how many of them are ``n_substituted``, and the ``item_words``. Case and punctuation do not matter. In scripts
+    without spaces, each character counts as a word. Items too short to be searched are counted in a warning.
 
     Only seeds that pass a filter of fixed size are joined, so clean text is read once and never shuffled. The
     joins are between stored tables, which lets adaptive execution split an item that very many documents quote.
@@ -79,10 +90,16 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     not searched. Items with the same text count as the one with the smallest id, and repeated rows give one
     result. Other columns are ignored, and no documents or no items give no rows.
     """
+    longest = max(rule.window, rule.min_words)
     with scratch_scope() as keep:
         items = materialize(_seeded_items(benchmark, rule))
+        lengths = dict(items.groupBy(F.least(F.size("words"), F.lit(longest))).count().collect())
+        if unsearched := sum(count for length, count in lengths.items() if length < rule.min_words):
+            log.warning("%d benchmark items have under %d words and are not searched", unsearched, rule.min_words)
+        masks = {mask for length in lengths if length >= rule.min_words for mask in rule.masks_for(length)}
+
         item_seeds = _one_row_per_seed(items, "item_no", "item_position")
-        suspects = materialize(_suspects(texts_of(docs).dropna(), _seed_filter(item_seeds), rule))
+        suspects = materialize(_suspects(texts_of(docs).dropna(), _seed_filter(item_seeds), masks or rule.masks))
 
         hits = _one_row_per_seed(suspects, "doc_id", "position").join(item_seeds, "seed")
         alignments = hits.select("doc_id", "item_no", F.expr("position - item_position AS shift")).distinct()
@@ -106,14 +123,20 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     return without(docs, find_overlaps(docs, benchmark, rule))
 
 
+def _seeds(words: np.ndarray, masks: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The seed of every mask, given by its offsets, at every position of the hashed words, and those positions."""
+    per_mask = [window_hashes(words, offsets) for offsets in masks]
+    return np.concatenate(per_mask), np.concatenate([np.arange(len(seeds)) for seeds in per_mask])
+
+
 def _seeded_items(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """Items are told apart by ``item_no``, a hash of the text, since their ids may be null or repeated."""
 
     def seeded(rows):
         for item_no, item_id, text in rows:
-            words = word_hashes(bare_words(text))
-            if len(words) >= rule.min_words:
-                yield item_no, item_id, words, *rule.seeds(words)
+            words = word_hashes(bare_tokens(text))
+            searched = words if len(words) >= rule.min_words else words[:0]
+            yield item_no, item_id, words, *_seeds(searched, _offsets(rule.masks_for(len(words))))
 
     distinct = benchmark.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("item_id").alias("item_id"))
     numbered = distinct.select(F.xxhash64("text").alias("item_no"), F.col("item_id").cast("bigint"), "text")
@@ -139,14 +162,14 @@ def _passes(seed_filter: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(words >> (seeds >> rest - 6 & 63) & words >> (seeds >> rest - 12 & 63) & 1)
 
 
-def _suspects(texts: DataFrame, seed_filter: np.ndarray, rule: OverlapRule) -> DataFrame:
+def _suspects(texts: DataFrame, seed_filter: np.ndarray, masks: Iterable[str]) -> DataFrame:
     """The documents that have a seed which passes the filter, with those seeds only."""
-    shared = texts.sparkSession.sparkContext.broadcast(seed_filter)
+    shared, offsets = texts.sparkSession.sparkContext.broadcast(seed_filter), _offsets(masks)
 
     def screen(rows):
         for doc_id, text in rows:
-            words = word_hashes(bare_words(text))
-            seeds, positions = rule.seeds(words)
+            words = word_hashes(bare_tokens(text))
+            seeds, positions = _seeds(words, offsets)
             if len(passing := _passes(shared.value, seeds)):
                 yield doc_id, words, seeds[passing], positions[passing]
 

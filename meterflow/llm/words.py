@@ -2,6 +2,7 @@
 
 import re
 import string
+import unicodedata
 from collections.abc import Sequence
 
 import numpy as np
@@ -10,6 +11,13 @@ from xxhash import xxh3_64_intdigest
 _ASCII_MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # The punctuation and spaces of Latin-1, of the general punctuation block, and of Chinese and Japanese.
 _OTHER_MARKS = re.compile("[\u0080-\u00bf\u2000-\u206f\u3000-\u303f\ufeff\uff01-\uff0f\uff1a-\uff1f]")
+# Thai, Lao, Tibetan, Burmese and Khmer, then kana and Han characters.
+_UNSPACED = (
+    "\u0e00-\u109f\u1780-\u17ff"
+    "\u3040-\u30ff\u31f0-\u31ff\uff66-\uff9f\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+)
+_COMBINING = "".join(sign for sign in map(chr, range(0x0E00, 0x3100)) if unicodedata.category(sign).startswith("M"))
+_UNSPACED_CHARACTER = re.compile(f"([{_UNSPACED}][{_COMBINING}]*)")
 
 
 def spaced_words(text: str) -> list[bytes]:
@@ -25,6 +33,11 @@ def bare_words(text: str) -> list[bytes]:
     return folded.encode().translate(_ASCII_MARKS).split()
 
 
+def bare_tokens(text: str) -> list[bytes]:
+    """Like ``bare_words``, but in scripts that do not space their words, each character with its marks is one."""
+    return bare_words(text if text.isascii() else " ".join(_UNSPACED_CHARACTER.split(text)))
+
+
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 

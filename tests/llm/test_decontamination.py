@@ -17,7 +17,7 @@ def items(spark, rows):
 
 def brute_force(words: list[str], item: list[str]):
     """Slide the item along the whole document, and try every window under every alignment."""
-    width, allowed = (13, 2) if len(item) >= 13 else (max(len(item), 8), 0)
+    width, allowed = (13, 2) if len(item) >= 13 else (max(len(item), 8), 1)
     for shift in range(-len(item), len(words)):
         aligned = range(max(shift, 0), min(len(words), shift + len(item)))
         differs = {at: words[at] != item[at - shift] for at in aligned}
@@ -57,6 +57,24 @@ def test_case_punctuation_length_and_odd_rows_do_not_hide_a_quote(spark):
     ]
 
 
+def test_short_and_unspaced_items_are_found_and_those_too_short_are_counted(spark, caplog):
+    dice = random.Random(2)
+    short = {length: prose(dice, length) for length in range(8, 13)}
+    quotes = {100 * n + at: edited(dice, item, [at]) for n, item in short.items() for at in range(n)}
+    # These questions are made up for the test.
+    chinese, japanese = "哪一条河流经过这座古老的城市？", "この町でいちばん古い橋はどれですか"
+    benchmark = [(1, chinese), (2, japanese), (3, "too short"), *((n, " ".join(item)) for n, item in short.items())]
+    rows = [(1, f"他问{chinese}没人知道"), (2, f"問{japanese}答"), (3, "too short")]
+    rows += [(doc_id, " ".join(words)) for doc_id, words in quotes.items()]
+    found = find_overlaps(documents(spark, rows), items(spark, benchmark))
+    assert tuples(found, "doc_id", "item_id", "first_word", "n_substituted") == [
+        (1, 1, 2, 0),
+        (2, 2, 1, 0),
+        *((doc_id, doc_id // 100, 0, 1) for doc_id in quotes),
+    ]
+    assert "1 benchmark items have under 8 words" in caplog.text
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert find_overlaps(documents(spark, [(1, "a " * 20)]), items(spark, [])).isEmpty()
 
