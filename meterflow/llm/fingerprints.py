@@ -16,6 +16,8 @@ from meterflow.llm.tables import texts_of
 # Three independent hashes, 93 bits in all. The primes are small enough for sums of residues to fit 64 bits.
 PRIMES = (2_147_483_647, 2_147_483_629, 2_147_483_587)
 BASES = (1_583_458_089, 950_706_376, 742_938_285)
+# Between their differences, texts are matched by spans of this length. Shorter ones agree by chance, as words do.
+ANCHOR_CHARS = 16
 
 
 class Hasher:
@@ -45,6 +47,7 @@ class PrefixHashes:
 
     def __init__(self, sums: np.ndarray, powers: np.ndarray):
         self.length = sums.shape[1] - 1
+        self._sums, self._powers = sums, powers
         self._rows = list(zip(map(memoryview, sums), map(memoryview, powers), PRIMES))
 
     @property
@@ -82,6 +85,44 @@ class PrefixHashes:
         prefix, suffix = self.extension(0, other, 0), self.extension(self.length, other, other.length, backwards=True)
         return prefix, min(suffix, self.length - prefix, other.length - prefix)
 
+    def common_middle(self, other: "PrefixHashes", prefix: int, suffix: int) -> int:
+        """How many code points between the common ends lie in stretches that both texts have there, in any order.
+
+        A stretch has at least ``ANCHOR_CHARS``, and counts only as often as both texts have it.
+        """
+        texts = self, other
+        counts = [text.length - prefix - suffix - ANCHOR_CHARS + 1 for text in texts]
+        if min(counts) <= 0:
+            return 0
+        longer = max(texts, key=lambda text: text.length)
+        falling = longer._powers[:, longer.length :: -1]
+        hashes = [text._anchors(0, slice(prefix, prefix + count), falling) for text, count in zip(texts, counts)]
+
+        # A table of the low bits rules out most spans that only one text has, before anything is sorted.
+        seen = np.zeros(8 << min(counts).bit_length(), np.uint8)
+        slots = [own & len(seen) - 1 for own in hashes]
+        seen[slots[0]] = 1
+        seen[slots[1]] |= 2
+        starts = [np.flatnonzero(seen[own] == 3) for own in slots]
+        keys = [own[at] << 31 | text._anchors(1, prefix + at, falling) for text, own, at in zip(texts, hashes, starts)]
+        return min(_covered(starts[0], *keys), _covered(starts[1], *keys[::-1]))
+
+    def _anchors(self, row: int, starts: slice | np.ndarray, falling: np.ndarray) -> np.ndarray:
+        """One hash of the span at each start. The falling powers make it the same wherever the span stands."""
+        sums, prime = self._sums[row], PRIMES[row]
+        hashes = sums[ANCHOR_CHARS:][starts] - sums[starts]
+        hashes = (hashes - hashes // prime * prime) * falling[row][starts]
+        return (hashes - hashes // prime * prime).view(np.int64)
+
+
+def _covered(starts: np.ndarray, keys: np.ndarray, other_keys: np.ndarray) -> int:
+    """The code points in those spans, at ascending starts, for which an equal one of the other text is left."""
+    order = np.argsort(keys, kind="stable")
+    ours, theirs = keys[order], np.sort(other_keys)
+    repeats = np.arange(len(ours)) - ours.searchsorted(ours)
+    matched = np.sort(starts[order[repeats < theirs.searchsorted(ours, "right") - theirs.searchsorted(ours)]])
+    return ANCHOR_CHARS + int(np.minimum(np.diff(matched), ANCHOR_CHARS).sum()) if len(matched) else 0
+
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Per row, its ``doc_id`` and the ``fingerprint`` of its whole text. Equal texts have equal fingerprints.
@@ -96,8 +137,9 @@ def compare_versions(texts: Sequence[Column | str]) -> Column:
     """Fingerprint several texts of a row, such as revisions, and locate where each differs from the first.
 
     Gives one struct per text: ``fingerprint``, ``n_chars``, the ``common_prefix`` and ``common_suffix`` with the
-    first, and ``likeness``, the share of the longer text that those two cover. Null counts as empty, and two empty
-    texts have the likeness 1. A text takes 24 bytes per code point while its row is compared.
+    first, and ``likeness``, the share of the longer text that those two and all common stretches between them cover.
+    Moved stretches count too, but only equal texts have the likeness 1. Null counts as empty. A text takes 24 bytes
+    per code point while its row is compared, and several times that while its middle is matched.
     """
     hasher = Hasher()
 
@@ -106,7 +148,8 @@ def compare_versions(texts: Sequence[Column | str]) -> Column:
         compared = []
         for version in hashed:
             ends, longer = hashed[0].common_ends(version), max(hashed[0].length, version.length)
-            compared.append((version.fingerprint, version.length, *ends, sum(ends) / longer if longer else 1.0))
+            common = min(sum(ends) + hashed[0].common_middle(version, *ends), longer - 1)
+            compared.append((version.fingerprint, version.length, *ends, common / longer if ends[0] < longer else 1.0))
         return compared
 
     fields = "fingerprint string, n_chars bigint, common_prefix bigint, common_suffix bigint, likeness double"

@@ -1,3 +1,5 @@
+import random
+from collections import Counter
 from os.path import commonprefix
 
 from hypothesis import given, settings
@@ -5,13 +7,38 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from meterflow.llm.fingerprints import BASES, PRIMES, Hasher, common_extensions, compare_versions, fingerprint_documents
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, edited, prose
 from tests.made_up import frame, tuples
 
 TEXTS = st.text("ab\0\U0010ffff", max_size=30)
 POSITIONS = st.integers(0, 12)
 
 
+def plain_common_chars(left: str, right: str) -> int:
+    """The common ends, and between them the characters in spans of 16 that the other text has as often."""
+
+    def covered(ours, theirs):
+        unused, places = Counter(theirs[at : at + 16] for at in range(len(theirs) - 15)), set()
+        for at in range(len(ours) - 15):
+            if unused[span := ours[at : at + 16]]:
+                unused[span] -= 1
+                places.update(range(at, at + 16))
+        return len(places)
+
+    prefix = len(commonprefix([left, right]))
+    suffix = len(commonprefix([left[prefix:][::-1], right[prefix:][::-1]]))
+    left, right = left[prefix : len(left) - suffix], right[prefix : len(right) - suffix]
+    return prefix + suffix + min(covered(left, right), covered(right, left))
+
+
+@given(*[st.lists(st.sampled_from(["a", "\0", "ab" * 9, "\U0010ffff" * 17, "the quick brown fox"])).map("".join)] * 2)
+@settings(deadline=None, max_examples=300)
+def test_common_stretches_equal_comparing_the_characters(left, right):
+    ours, theirs = map(Hasher(), (left, right))
+    ends = ours.common_ends(theirs)
+    assert sum(ends) + ours.common_middle(theirs, *ends) == plain_common_chars(left, right)
+
+
 @given(TEXTS, TEXTS, POSITIONS, POSITIONS, POSITIONS)
 @settings(deadline=None, max_examples=500)
 def test_spans_and_extensions_equal_comparing_the_characters(left, right, start, other_start, length):
@@ -49,6 +76,17 @@ def test_versions_are_compared_with_the_first(spark):
     assert tuples(compared.drop("fingerprint")) == [(1, 12, 4, 4, 8 / 12), (2, 0, 0, 0, 1.0), (3, 0, 0, 0, 0.0)]
 
 
+def test_likeness_counts_what_agrees_between_the_differences(spark):
+    dice = random.Random(0)
+    words = prose(dice, 400)
+    others = [edited(dice, words, [0, 100, 250, 399]), words[200:] + words[:200], prose(dice, 400)]
+    versions = [(n, " ".join(words), " ".join(other)) for n, other in enumerate(others)]
+    rows = frame(spark, "n int, old string, new string", versions)
+    compared = rows.select("n", compare_versions(["old", "new"])[1]["likeness"].alias("likeness"))
+    changed, moved, unrelated = (likeness for _, likeness in tuples(compared))
+    assert 0.98 < changed < 1 and 0.98 < moved < 1 and unrelated < 0.01
+
+
 def test_many_extensions_are_answered_from_one_hashing(spark):
     schema = "text string, starts array<int>, others array<int>"
     rows = frame(spark, schema, [("abracadabra", [0, 0, 3, -1, 99], [7, 0, 5, 0, 0]), (None, None, None)])
