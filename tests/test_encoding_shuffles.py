@@ -1,6 +1,7 @@
 import re
 
 from meterflow.ml.encoding import fit_encoding
+from meterflow.operators import grouping
 from tests.execution import on_every_write, plan_of
 from tests.test_boosting import IN_ORDER, NOISE, rows_with
 
@@ -14,7 +15,8 @@ def shuffled_columns(plan: str) -> list[str]:
     return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
 
 
-def test_rows_are_shuffled_once_and_before_they_are_repeated_for_every_trend(spark):
+def test_rows_are_shuffled_once_and_before_they_are_repeated_for_every_trend(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "TASK_ROWS", 100)
     plans = []
     with on_every_write(lambda rows, _: plans.append(plan_of(rows, "formatted"))):
         fit_encoding(varied_rows(spark))

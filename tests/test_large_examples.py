@@ -6,14 +6,14 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 
 from meterflow.ml import boosting
-from meterflow.ml.boosting import Examples
+from meterflow.ml.boosting import Booster, Examples
 from meterflow.operators import lots
 from meterflow.operators.lots import COPIES, Lots
 from meterflow.sources.folders import materialize
 from tests.comparison import assert_same_rows
 from tests.execution import largest_partition, nothing_is_small, plan_of
 from tests.made_up import tuples
-from tests.test_boosting import IN_ORDER, NOISE, rows_with
+from tests.test_boosting import IN_ORDER, NOISE, STUMPS, rows_with
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +53,19 @@ def test_many_examples_get_one_task_per_core_whatever_their_order(spark, rows, n
         assert examples.of(0).collect() == rearranged.of(0).collect()
 
 
+def test_examples_kept_in_files_train_block_by_block_like_cached_ones(spark, labelled, request):
+    def curve():
+        with Examples(labelled.selectExpr("*", "month(ts) % 2 AS fold"), 2) as examples:
+            booster = Booster(examples, 0, STUMPS)
+            for count in (2, 1):
+                booster.grow(count)
+        return booster.train_curve
+
+    expected = curve()
+    request.getfixturevalue("nothing_is_cached")
+    assert curve() == pytest.approx(expected)
+
+
 def test_lots_spread_a_hot_key_and_meet_the_table_without_moving_again(spark, no_broadcasts, nothing_is_cached):
     rows = spark.range(8000).selectExpr("nullif(least(id, 4000), 7) AS key", "id")
     table = spark.range(3000, 5000).selectExpr("id AS key", "-id AS value")
