@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 
 from meterflow.ml import capacity
-from meterflow.ml.boosting import BoostedTrees
+from meterflow.ml.boosting import BoostedTrees, Examples
 from meterflow.ml.capacity import room_for, row_limit
 from meterflow.session import concurrently
 from tests.test_boosting import NOISE, STUMPS, rows_with
@@ -35,3 +35,12 @@ def test_small_fits_run_side_by_side_even_after_an_oversized_one_failed(spark):
             return together.wait()
 
     assert sorted(concurrently(spark, [fit] * 3)) == [0, 1, 2]
+
+
+def test_a_fit_stores_no_examples_while_it_waits_for_its_turn(spark, monkeypatch):
+    events, store, remove = [], Examples.__init__, Examples.__exit__
+    monkeypatch.setattr(Examples, "__init__", lambda *given: events.append("store") or store(*given))
+    monkeypatch.setattr(Examples, "__exit__", lambda *given: remove(*given) or events.append("remove"))
+    monkeypatch.setattr(capacity, "row_limit", lambda spark: 150)
+    concurrently(spark, [lambda: BoostedTrees(STUMPS).fit(rows_with(spark, 100, label=NOISE))] * 2)
+    assert events == ["store", "remove"] * 2
