@@ -1,13 +1,18 @@
 import time
+from pathlib import Path
 from threading import Barrier
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
+from meterflow.jobs import comparison
 from meterflow.ml import capacity
 from meterflow.ml.boosting import BoostedTrees, Examples
 from meterflow.ml.capacity import room_for, row_limit
 from meterflow.session import concurrently
+from meterflow.sources.folders import materialize
+from meterflow.sources.tables import read_table
 from tests.test_boosting import NOISE, STUMPS, rows_with
 
 
@@ -44,3 +49,19 @@ def test_a_fit_stores_no_examples_while_it_waits_for_its_turn(spark, monkeypatch
     monkeypatch.setattr(capacity, "row_limit", lambda spark: 150)
     concurrently(spark, [lambda: BoostedTrees(STUMPS).fit(rows_with(spark, 100, label=NOISE))] * 2)
     assert events == ["store", "remove"] * 2
+
+
+def test_large_forecasters_are_compared_with_the_working_tables_of_one_at_a_time(spark, learnable_tables, monkeypatch):
+    files, found = [], []
+
+    def forecaster(spark, data_dir, **options):
+        working = materialize(read_table(spark, data_dir, "forecast_requests"))
+        files.append(Path(urlparse(working.inputFiles()[0]).path))
+        found.append(sum(file.exists() for file in files))
+        return working.selectExpr("row_id", "1D AS meter_reading")
+
+    for name in ("score_with_saved_models", "baseline_forecast", "mean_profile_forecast"):
+        monkeypatch.setattr(comparison, name, forecaster)
+    monkeypatch.setattr(capacity, "row_limit", lambda spark: 150)
+    comparison.compare_forecasters(spark, learnable_tables)
+    assert found == [1, 1, 1]
