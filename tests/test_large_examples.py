@@ -74,3 +74,19 @@ def test_lots_spread_a_hot_key_and_meet_the_table_without_moving_again(spark, no
     assert largest_partition(joined) < 2000
     assert len(re.findall(r"Exchange hashpartitioning\(key", plan_of(joined))) == 2
     assert_same_rows(joined.drop("_lot", COPIES).toArrow(), rows.join(table, "key", "left").toArrow())
+
+
+def test_the_errors_of_many_examples_take_one_pass_for_both_sides(spark, rows, monkeypatch):
+    passes, error_curves = [], boosting._error_curves
+    monkeypatch.setattr(boosting, "_error_curves", lambda *block: passes.append(block) or error_curves(*block))
+
+    def curves(examples):
+        booster = Booster(examples, 1, STUMPS)
+        for count in (3, 2):
+            booster.grow(count)
+        return booster.train_curve + booster.validation_curve
+
+    with Examples(rows, 2) as examples:
+        expected = curves(examples)
+        monkeypatch.setattr(boosting, "MAX_CACHED_ROWS", 0)
+        assert curves(examples) == pytest.approx(expected, rel=1e-12) and len(passes) == 2
