@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 
 from meterflow.ml import boosting
 from meterflow.ml.boosting import Booster, Examples
+from meterflow.ml.validation import CrossValidation
 from meterflow.operators import lots
 from meterflow.operators.lots import COPIES, Lots
 from meterflow.sources.folders import materialize
@@ -90,3 +91,13 @@ def test_the_errors_of_many_examples_take_one_pass_for_both_sides(spark, rows, m
         expected = curves(examples)
         monkeypatch.setattr(boosting, "MAX_CACHED_ROWS", 0)
         assert curves(examples) == pytest.approx(expected, rel=1e-12) and len(passes) == 2
+
+
+def test_cross_validation_scores_each_row_only_in_its_own_fold(spark, monkeypatch):
+    scored, error_curves = [], boosting._error_curves
+    monkeypatch.setattr(boosting, "_error_curves", lambda *block: scored.append(block[1]) or error_curves(*block))
+    with CrossValidation(rows_with(spark, 600, ts=IN_ORDER, hour="id % 24", label=NOISE)) as validation:
+        expected = validation.curves(STUMPS).mean
+        monkeypatch.setattr(boosting, "MAX_CACHED_ROWS", 0)
+        assert validation.curves(STUMPS).mean == pytest.approx(expected, rel=1e-12)
+        assert sum(side.groupBy().sum("weight").first()[0] for side in scored) == 600
