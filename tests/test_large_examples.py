@@ -101,3 +101,9 @@ def test_cross_validation_scores_each_row_only_in_its_own_fold(spark, monkeypatc
         monkeypatch.setattr(boosting, "MAX_CACHED_ROWS", 0)
         assert validation.curves(STUMPS).mean == pytest.approx(expected, rel=1e-12)
         assert sum(side.groupBy().sum("weight").first()[0] for side in scored) == 600
+
+
+def test_dealt_rows_meet_the_table_without_being_sorted(spark, no_broadcasts):
+    rows, table = spark.range(400).selectExpr("id % 50 AS key", "id"), spark.range(50).selectExpr("id AS key", "-id")
+    by_key = Lots.of(rows, ["key"])
+    assert "Sort" not in plan_of(by_key.join(by_key.deal(rows), table))
