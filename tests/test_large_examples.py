@@ -12,7 +12,7 @@ from meterflow.operators import lots
 from meterflow.operators.lots import COPIES, Lots
 from meterflow.sources.folders import materialize
 from tests.comparison import assert_same_rows
-from tests.execution import largest_partition, nothing_is_small, plan_of
+from tests.execution import largest_partition, nothing_is_small, on_every_write, plan_of
 from tests.made_up import tuples
 from tests.test_boosting import IN_ORDER, NOISE, STUMPS, rows_with
 
@@ -107,3 +107,13 @@ def test_dealt_rows_meet_the_table_without_being_sorted(spark, no_broadcasts):
     rows, table = spark.range(400).selectExpr("id % 50 AS key", "id"), spark.range(50).selectExpr("id AS key", "-id")
     by_key = Lots.of(rows, ["key"])
     assert "Sort" not in plan_of(by_key.join(by_key.deal(rows), table))
+
+
+def test_most_of_the_shuffle_is_released_before_the_last_examples_are_written(rows, nothing_is_cached, monkeypatch):
+    events = []
+    monkeypatch.setattr(boosting, "release_shuffles", lambda spark: events.append("release"))
+    with on_every_write(lambda written, _: "weight" in written.columns and events.append(written.count())):
+        with Examples(rows, 2) as examples:
+            assert sum(examples.fold_sizes.values()) == 3300
+    first, between, last, after = events[-4:]
+    assert between == after == "release" and first == 3000 - last and 0 < last < first
