@@ -2,7 +2,9 @@ import re
 
 from meterflow.ml.encoding import fit_encoding
 from meterflow.operators import grouping
-from tests.execution import on_every_write, plan_of
+from meterflow.sources.tables import estimated_bytes
+from tests.comparison import assert_same_rows
+from tests.execution import configured, on_every_write, plan_of
 from tests.test_boosting import IN_ORDER, NOISE, rows_with
 
 
@@ -28,3 +30,13 @@ def test_rows_carry_no_trends_through_the_joins_to_large_profiles(spark, no_broa
     rows = varied_rows(spark)
     shuffles = shuffled_columns(plan_of(fit_encoding(rows).describe(rows), "formatted"))
     assert shuffles and not any("_cos24" in columns for columns in shuffles)
+
+
+def test_rows_are_not_sorted_to_meet_profiles_of_which_a_task_can_hold_its_share(spark):
+    rows = varied_rows(spark)
+    encoding = fit_encoding(rows)
+    expected, size = encoding.describe(rows).toArrow(), estimated_bytes(encoding.profiles["building_id"])
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", str(size // 2)):
+        described = encoding.describe(rows)
+        assert "ShuffledHashJoin" in plan_of(described) and "Sort" not in plan_of(described)
+        assert_same_rows(described.toArrow(), expected)
