@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
+from meterflow import session
 from meterflow.jobs import comparison
 from meterflow.ml import capacity
 from meterflow.ml.boosting import BoostedTrees, Examples
@@ -65,3 +66,22 @@ def test_large_forecasters_are_compared_with_the_working_tables_of_one_at_a_time
     monkeypatch.setattr(capacity, "row_limit", lambda spark: 150)
     comparison.compare_forecasters(spark, learnable_tables)
     assert found == [1, 1, 1]
+
+
+def test_finished_shuffles_are_dropped_while_a_large_fit_still_runs(spark, monkeypatch):
+    def shuffles():
+        return set(spark._jsc.sc().env().mapOutputTracker().shuffleStatuses().keySet().mkString(" ").split())
+
+    monkeypatch.setattr(session, "SWEEP_SECONDS", 0.5)
+    monkeypatch.setattr(session, "SWEEP_SHARE", 1)
+    earlier, dealt = shuffles(), spark.range(100).repartition(2)
+    dealt.collect()
+    own = shuffles() - earlier
+    # A plan that has survived a full collection is only freed by another.
+    spark._jvm.System.gc()
+    with room_for(spark, row_limit(spark)):
+        del dealt
+        deadline = time.monotonic() + 60
+        while own & shuffles() and time.monotonic() < deadline:
+            time.sleep(0.5)
+        assert own and not own & shuffles()
