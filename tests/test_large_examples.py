@@ -117,3 +117,11 @@ def test_most_of_the_shuffle_is_released_before_the_last_examples_are_written(ro
             assert sum(examples.fold_sizes.values()) == 3300
     first, between, last, after = events[-4:]
     assert between == after == "release" and first == 3000 - last and 0 < last < first
+
+
+def test_the_training_tasks_of_fold_models_are_about_equally_large(spark, nothing_is_cached):
+    columns = {"building_id": "if(id % 4 = 0, 0, id % 20011)", "fold": "int(id % 3)"}
+    many = materialize(rows_with(spark, 60_000, **columns, ts=IN_ORDER, hour="id % 24", label=NOISE))
+    with Examples(many, 3) as examples:
+        assert sum(examples.fold_sizes.values()) == 60_000
+        assert largest_partition(examples.of(0)) < 1.25 * 60_000 / spark.sparkContext.defaultParallelism
