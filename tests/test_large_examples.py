@@ -1,4 +1,5 @@
 import re
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -125,3 +126,24 @@ def test_the_training_tasks_of_fold_models_are_about_equally_large(spark, nothin
     with Examples(many, 3) as examples:
         assert sum(examples.fold_sizes.values()) == 60_000
         assert largest_partition(examples.of(0)) < 1.25 * 60_000 / spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("bagging, scored_rows", [(1.0, 1650), (0.8, 3300)], ids=["all rows", "bagged"])
+def test_training_rows_are_only_scored_if_the_trees_have_not_seen_them_all(rows, monkeypatch, bagging, scored_rows):
+    scored, error_curves = [], boosting._error_curves
+
+    def counted(trees, side):
+        scored.append(side.groupBy().sum("weight").first()[0])
+        return error_curves(trees, side)
+
+    def curves(examples):
+        booster = Booster(examples, 1, replace(STUMPS, num_leaves=16, feature_fraction=0.85, bagging_fraction=bagging))
+        for count in (1, 3, 1):
+            booster.grow(count)
+        return booster.train_curve + booster.validation_curve
+
+    monkeypatch.setattr(boosting, "_error_curves", counted)
+    with Examples(rows, 2) as examples:
+        expected = curves(examples)
+        monkeypatch.setattr(boosting, "MAX_CACHED_ROWS", 0)
+        assert curves(examples) == pytest.approx(expected, rel=1e-12) and scored == [scored_rows] * 3
