@@ -3,6 +3,7 @@ from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.functions import vector_to_array
 
@@ -147,3 +148,11 @@ def test_training_rows_are_only_scored_if_the_trees_have_not_seen_them_all(rows,
         expected = curves(examples)
         monkeypatch.setattr(boosting, "MAX_CACHED_ROWS", 0)
         assert curves(examples) == pytest.approx(expected, rel=1e-12) and scored == [scored_rows] * 3
+
+
+def test_many_examples_are_stored_without_dictionaries(rows, nothing_is_cached):
+    with Examples(rows.drop("fold")) as examples:
+        groups = [pq.read_metadata(urlparse(file).path).row_group(0) for file in examples.of(0).inputFiles()]
+    columns = [group.column(number) for group in groups for number in range(group.num_columns)]
+    assert sum(group.num_rows for group in groups) == 3000
+    assert not any(column.has_dictionary_page for column in columns)
